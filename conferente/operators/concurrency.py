@@ -1,0 +1,21 @@
+"""Submitting independent Spark jobs together, so that the tail of one doesn't idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run the jobs at once and return their results in order.
+
+    They inherit the caller's job group and scratch scope. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
+    return [job.result() for job in started]

@@ -1,0 +1,26 @@
+"""Small conveniences for building and combining frames."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of known rows, such as a job's counters, as a frame that needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    return literal_frame(spark, [], schema).limit(0)

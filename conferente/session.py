@@ -1,0 +1,21 @@
+"""A Spark session with the settings that suit these jobs. Results don't depend on any of them."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where that costs the next operator its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create the session. Master, memory and `spark.checkpoint.dir` are the cluster's."""
+    builder = SparkSession.builder.appName("conferente")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -1,0 +1,63 @@
+"""The few file operations that need no Spark job, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, resolved with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """Bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def last_match(self) -> str | None:
+        """Read the path as a glob and return its last match in name order."""
+        matches = self._fs.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Make a new file appear with all its content at once. It must not exist yet."""
+        unfinished = self._to_path(self._path.getParent(), f".{uuid4().hex}.tmp")
+        stream = self._fs.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(unfinished, self._path):
+            raise FileExistsError(self.uri)
+
+
+class TemporaryFolder(Location):
+    """A new folder with a random name. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

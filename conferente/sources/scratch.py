@@ -1,0 +1,72 @@
+"""Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
+
+A written table outlives any executor, cuts the lineage, can be read column by column, and tells
+the optimizer its true size before a join strategy is chosen.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from conferente.sources.filesystem import TemporaryFolder
+
+_run_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once, now, and read it back, by default in the frame's own session."""
+    spark = spark or frame.sparkSession
+    path = scratch_path(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, also evaluating aggregates over all rows in the same pass."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(frame.observe(observation, *named)), observation.get
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the enclosing `scratch_scope`, or the application, ends."""
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends."""
+    folder = TemporaryFolder(spark, _current_folder(spark), "scope")
+    token = _scope.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session can do without the setting."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.split("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def _current_folder(spark: SparkSession) -> str:
+    if scope := _scope.get():
+        return scope
+    shared = shared_folder(spark)
+    if shared not in _run_folders:
+        folder = TemporaryFolder(spark, shared, "conferente")
+        folder.remove_at_exit()
+        _run_folders[shared] = folder.uri
+    return _run_folders[shared]
