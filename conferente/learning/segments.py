@@ -41,8 +41,9 @@ def with_segment(frame: DataFrame, features: Sequence[str], segments: int, seed:
     if not standardised:
         return frame.withColumn("segment", F.lit(0))
     points = frame.withColumn("features", F.array(*standardised))
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-    return clustering.fit(points).transform(points).drop("features")
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+    return model.setPredictionCol("segment").transform(points).drop("features")
 
 
 def supplier_segments(

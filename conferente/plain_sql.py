@@ -8,9 +8,14 @@ A statement selects from the input tables, and from other statements by writing
 import re
 from pathlib import Path
 
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def statement_names() -> set[str]:
+    return set(_FILES)
+
 
 def statement(name: str) -> str:
     """The named statement, with those that it builds on written out as subqueries."""
-    (file,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    text = file.read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)\}", lambda used: f"(\n{statement(used[1])})", text)

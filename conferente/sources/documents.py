@@ -87,7 +87,10 @@ DOCUMENT = pa.struct(
 
 
 class InvoiceReader:
-    """Finds the first invoice of a document and the text of its fields, within one namespace."""
+    """Finds the first invoice of a document and the text of its fields, within one namespace.
+
+    External entities are never fetched; a document that needs one counts as malformed.
+    """
 
     def __init__(self, namespace: str):
         self._prefix = f"{{{namespace}}}"
