@@ -38,13 +38,14 @@ def has_valid_check_digit(digits: Column, length: int) -> Column:
     They are weighted 2 to 9, over and over, from right to left.
     """
 
-    def digit(position: int) -> Column:
-        return F.ascii(F.substring(digits, position, 1)) - ord("0")
+    def code(position: int) -> Column:
+        return F.ascii(F.substring(digits, position, 1))
 
-    right_to_left = range(length - 1, 0, -1)
-    terms = (digit(at) * weight for at, weight in zip(right_to_left, cycle(range(2, 10))))
+    weights = dict(zip(range(length - 1, 0, -1), cycle(range(2, 10))))
+    weighted = reduce(add, (code(position) * weight for position, weight in weights.items()))
+    total = weighted - ord("0") * sum(weights.values())
     # Remainders 0 and 1 would need the digits 11 and 10; both become 0.
-    return F.pmod(-reduce(add, terms), 11) % 10 == digit(length)
+    return F.pmod(-total, 11) % 10 == code(length) - ord("0")
 
 
 def item_id() -> Column:

@@ -10,8 +10,8 @@ from conferente.functions.money import amount_text, cents_or_zero, round2
 
 TAXES = ("icms", "pis", "cofins")
 
-# Differences up to this many reais are put down to rounding.
-TOLERANCE = 0.02
+# Differences up to this many cents are put down to rounding.
+TOLERANCE_CENTS = 2
 
 # Severities, worst first, and the divergence in reais that one tax must exceed to reach each.
 HIGH, MEDIUM, LOW = SEVERITIES = ("ALTA", "MÉDIA", "BAIXA")
@@ -31,8 +31,12 @@ def tax_due(base: Column, rate: Column) -> Column:
 
 
 def exceeds_tolerance(difference: Column | str) -> Column:
-    """Whether a difference is more than rounding explains; null for a null difference."""
-    return F.abs(difference) > TOLERANCE
+    """Whether a difference, once rounded to cents, is above the tolerance; null for null.
+
+    Comparing with the point where rounding tips over gives the same answer as rounding first, and
+    keeps a pushed-down filter small enough for the JVM to compile.
+    """
+    return F.abs(difference) * 100.0 >= TOLERANCE_CENTS + 0.5
 
 
 def with_taxes(items: DataFrame) -> DataFrame:
@@ -40,18 +44,20 @@ def with_taxes(items: DataFrame) -> DataFrame:
 
     Flags have three values: a tax without rate or amount is neither right nor wrong.
     """
-    return reduce(lambda frame, step: frame.withColumns(step), _recomputation_steps(), items)
+    amounts, findings = _recomputation()
+    return items.withColumns(amounts).withColumns(findings)
 
 
 @cache
-def _recomputation_steps() -> tuple[dict[str, Column], ...]:
+def _recomputation() -> tuple[dict[str, Column], dict[str, Column]]:
     amounts, divergences, flags = {}, {}, {}
+    base = F.col("valor_produto")
     for tax in TAXES:
-        recomputed, divergence = f"{tax}_valor_calculado", f"{tax}_divergencia"
-        amounts[recomputed] = tax_due(F.col("valor_produto"), F.col(f"{tax}_aliquota"))
-        divergences[divergence] = round2(F.col(f"{tax}_valor_declarado") - F.col(recomputed))
-        flags[f"flag_{tax}_inconsistente"] = exceeds_tolerance(divergence)
-    return amounts, divergences, {**flags, "flag_item_inconsistente": reduce(or_, flags.values())}
+        amounts[f"{tax}_valor_calculado"] = tax_due(base, F.col(f"{tax}_aliquota"))
+        difference = F.col(f"{tax}_valor_declarado") - F.col(f"{tax}_valor_calculado")
+        divergences[f"{tax}_divergencia"] = round2(difference)
+        flags[f"flag_{tax}_inconsistente"] = exceeds_tolerance(difference)
+    return amounts, {**divergences, **flags, "flag_item_inconsistente": reduce(or_, flags.values())}
 
 
 def is_inconsistent(item: Column) -> Column:

@@ -18,7 +18,7 @@ class Model:
 
     `subject` is the column that tells which record a row is about, `control` the amount that a
     build totals as a cross-check, `stamp` the column for the build time, and `order` the order in
-    which rows are written and delivered.
+    which rows are delivered, and written within each file.
     """
 
     name: str
@@ -33,10 +33,9 @@ class Model:
 
     def write(self, draft: Snapshot, rows: DataFrame, built_at: datetime) -> DataFrame:
         """Replace the stored table, and return the written rows for the models that follow."""
-        rows = self.in_order(rows)
-        if self.stamp:
-            rows = rows.withColumn(self.stamp, F.lit(built_at))
-        draft.replace(self.table, rows)
+        if self.order:
+            rows = rows.sortWithinPartitions(*self.order())
+        draft.replace(self.table, self.stamped(rows, built_at))
         return draft.read(self.table)
 
     def publish(self, rows: DataFrame, store: TableStore | None = None) -> DataFrame:
@@ -45,6 +44,9 @@ class Model:
             written = self.write(draft, rows, datetime.now(UTC))
         return self.in_order(written.select(*rows.columns))
 
+    def stamped(self, rows: DataFrame, built_at: datetime) -> DataFrame:
+        return rows.withColumn(self.stamp, F.lit(built_at)) if self.stamp else rows
+
     def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*self.order()) if self.order else rows
 

@@ -1,49 +1,32 @@
-"""How the six models depend on each other."""
-
-from collections.abc import Callable
+"""All six models straight from the bronze tables, for jobs that don't need silver written."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from conferente.functions.taxes import with_taxes
 from conferente.models import catalog, gold, silver
-from conferente.models.catalog import Model
 from conferente.operators.concurrency import in_parallel
-
-
-def derive_models(
-    items: DataFrame,
-    headers: DataFrame,
-    keep: Callable[[Model, DataFrame], DataFrame] = lambda model, rows: rows,
-    keep_test_invoices: bool = False,
-) -> dict[str, DataFrame]:
-    """All models by name, independent branches side by side.
-
-    `keep` gets each model's rows and returns what later models build on. A build passes a function
-    that writes the rows and reads them back; by default they stay lazy.
-    """
-    spark = items.sparkSession
-    models = {}
-
-    def derive(model: Model, rows: DataFrame) -> DataFrame:
-        models[model.name] = keep(model, rows)
-        return models[model.name]
-
-    taxed_items = derive(catalog.SILVER_ITEMS, silver.enrich_items(items, headers))
-    operations = gold.invoice_operations(taxed_items.where(~F.col("flag_nota_homologacao")))
-
-    def derive_from_invoices() -> None:
-        invoices = derive(catalog.SILVER_INVOICES, silver.summarise_invoices(taxed_items, headers))
-        reported = gold.reported_invoices(invoices, keep_test_invoices)
-        in_parallel(
-            spark,
-            lambda: derive(catalog.GOLD_SUPPLIER_TAXES, gold.rank_suppliers(reported)),
-            lambda: derive(catalog.GOLD_MONTHLY_TREND, gold.monthly_totals(reported)),
-        )
-
-    in_parallel(
-        spark,
-        derive_from_invoices,
-        lambda: derive(catalog.GOLD_ALERTS, gold.rank_alerts(taxed_items)),
-        lambda: derive(catalog.GOLD_CFOP_PROFILE, gold.operation_profile(operations)),
+from conferente.sources.scratch import materialize
+
+
+def derive_models(items: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
+    """The models by name. The gold ones are computed now; the large silver ones stay lazy."""
+    taxed_items = with_taxes(items)
+    silver_items = silver.enrich_items(items, headers)
+    invoices = silver.summarise_invoices(taxed_items, headers)
+    reported = gold.reported_invoices(invoices, keep_test_invoices=False)
+    operations = silver.join_production(gold.invoice_operations(taxed_items), headers)
+    suppliers, alerts, months, profile = in_parallel(
+        items.sparkSession,
+        lambda: gold.rank_suppliers(reported),
+        lambda: gold.rank_alerts(silver_items),
+        lambda: materialize(gold.monthly_totals(reported)),
+        lambda: gold.operation_profile(operations),
     )
-    return {model.name: models[model.name] for model in catalog.MODELS}
+    return {
+        catalog.SILVER_ITEMS.name: silver_items,
+        catalog.SILVER_INVOICES.name: invoices,
+        catalog.GOLD_SUPPLIER_TAXES.name: suppliers,
+        catalog.GOLD_ALERTS.name: alerts,
+        catalog.GOLD_MONTHLY_TREND.name: months,
+        catalog.GOLD_CFOP_PROFILE.name: profile,
+    }

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conferente.operators.frames import union_all
+from conferente.operators.joins import ROWS_PER_TASK
 from conferente.sources.scratch import materialize, materialize_measured
 
+_MAX_FRONTIERS_IN_PLAN = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it is connected to; direction is ignored.
@@ -50,34 +53,44 @@ def _small_star(links: DataFrame) -> DataFrame:
     return materialize(smallest.union(neighbours).toDF("src", "dst").distinct())
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float, edges_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """`node` and `score` after a fixed number of iterations over edges with a `weight`.
 
     A node without outgoing edges shares its score among all nodes, so the scores add up to 1.
+    The edges are partitioned once, a hub's over several salts; after that only scores move.
     """
-    outgoing = materialize(
+    nodes, measured = materialize_measured(
         union_all([edges.select("src", "weight"), edges.select(edges.dst.alias("src"))])
         .groupBy("src")
-        .agg(F.sum("weight").alias("total"))
+        .agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_task).alias("salts")),
+        size=F.count("*"),
     )
-    # An edge from each node to itself that carries nothing keeps the node in every iteration.
-    shares = edges.join(outgoing, "src").select("src", "dst", F.expr("weight / total AS share"))
-    loops = outgoing.select("src", outgoing.src.alias("dst"), F.lit(0.0).alias("share"))
-    shares, measured = materialize_measured(
-        shares.union(loops), nodes=F.count_if(F.col("share") == 0)
+    size = max(measured["size"], 1)
+    shares = edges.join(nodes, "src").selectExpr(
+        "src", "dst", "pmod(xxhash64(dst), salts) AS salt", "weight / total AS share"
     )
-    nodes = max(measured["nodes"], 1)
-    scores = outgoing.select("src", F.lit(1 / nodes).alias("score"))
-    for _ in range(iterations):
-        passed = F.sum(F.col("score") * F.col("share")).alias("received")
-        received, measured = materialize_measured(
-            shares.join(scores, "src").groupBy("dst").agg(passed), along_edges=F.sum("received")
-        )
-        # Whatever did not travel along an edge is spread evenly.
-        evenly = (1 - damping * (measured["along_edges"] or 0)) / nodes
-        score = received.received * damping + evenly
-        scores = received.select(received.dst.alias("src"), score.alias("score"))
-    return scores.withColumnRenamed("src", "node")
+    # An edge to itself that carries no score keeps each node, and its salts, in every iteration.
+    loops = nodes.selectExpr("src", "src AS dst", "0 AS salt", "0 AS share", "salts")
+    place = ["src", "salt"]
+    links = union_all([shares, loops]).repartition(*place).sortWithinPartitions(*place).persist()
+    scores = nodes.withColumn("score", F.lit(1 / size))
+    try:
+        for _ in range(iterations):
+            copies = scores.selectExpr("src", "score", "explode(sequence(0, salts - 1)) AS salt")
+            received, measured = materialize_measured(
+                links.join(copies, place)
+                .groupBy(links.dst.alias("src"))
+                .agg(F.expr("sum(score * share) AS received"), F.max("salts").alias("salts")),
+                along_edges=F.sum("received"),
+            )
+            # Whatever did not travel along an edge is spread evenly.
+            evenly = (1 - damping * (measured["along_edges"] or 0)) / size
+            scores = received.withColumn("score", received.received * damping + evenly)
+    finally:
+        links.unpersist()
+    return scores.select(scores.src.alias("node"), "score")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -86,19 +99,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Gives each reachable `node` its distance in `hops` and the smallest `source` that close.
     """
     edges = materialize(edges.select(edges.src.alias("node"), "dst").distinct())
-    reached = sources.select("node", F.lit(0).alias("hops"), sources.node.alias("source"))
-    reached, hops = materialize(reached), 0
+    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))
+    reached = [frontier]
     while True:
-        frontier = reached.where(reached.hops == hops)
-        hops += 1
-        beyond = frontier.join(edges, "node").select("dst", F.lit(hops), "source")
-        nearest = F.min(F.struct("hops", "source")).alias("nearest")
-        reached, measured = materialize_measured(
-            reached.union(beyond).groupBy("node").agg(nearest).select("node", "nearest.*"),
-            farthest=F.max("hops"),
+        frontier, measured = materialize_measured(
+            frontier.join(edges, "node")
+            .groupBy(edges.dst.alias("node"))
+            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+            .join(union_all(reached), "node", "left_anti"),
+            size=F.count("*"),
         )
-        if measured["farthest"] != hops:
-            return reached
+        if not measured["size"]:
+            return union_all(reached)
+        reached.append(frontier)
+        if len(reached) > _MAX_FRONTIERS_IN_PLAN:
+            reached = [materialize(union_all(reached))]
 
 
 def directed_triangles(edges: DataFrame, scope: str) -> DataFrame:

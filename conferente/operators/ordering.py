@@ -8,25 +8,31 @@ the blocks are materialized: a retry can never see other boundaries than the fir
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from conferente.sources.scratch import materialize, materialize_measured
+from conferente.sources.scratch import materialize_measured
+
+# `monotonically_increasing_id` counts rows in this many low bits, below the partition's number.
+_ROW_BITS = 33
 
 
 def with_position(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with a single shuffle."""
-    places = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    blocks = materialize(frame.orderBy(*order).withColumns(places))
-    # One row per shuffle partition. Serials are consecutive within a block.
-    extents = blocks.groupBy("_block").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, position = {}, 1
-    for block, first_serial, size in sorted(extents):
-        shifts[block] = position - first_serial
-        position += size
-    listed = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
-    return blocks.withColumn(name, F.expr(f"_serial + array({listed})[_block]")).drop(*places)
+    serial = F.col("_serial")
+    block = F.shiftright(serial, _ROW_BITS)
+    blocks, measured = materialize_measured(
+        frame.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()),
+        last_block=F.max(block),
+    )
+    last_block = measured["last_block"] or 0
+    # One row per shuffle partition.
+    sizes = dict(blocks.groupBy(block).count().collect()) if last_block else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(last_block)), initial=1)
+    start = F.expr(f"array({', '.join(map(str, starts))})")[block]
+    return blocks.withColumn(name, start + serial % 2**_ROW_BITS).drop("_serial")
 
 
 @dataclass(frozen=True)

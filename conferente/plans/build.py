@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.money import sum_money
-from conferente.models.catalog import MODELS
-from conferente.models.layers import derive_models
-from conferente.operators.frames import union_all
+from conferente.models import catalog, gold, silver
+from conferente.models.catalog import MODELS, Model
+from conferente.operators.concurrency import in_parallel
+from conferente.operators.frames import literal_frame, union_all
 from conferente.schemas import HEADERS, ITEMS
 from conferente.sources.scratch import scratch_scope
 from conferente.sources.store import TableStore
@@ -20,16 +21,33 @@ def build_models(
 ) -> dict[str, DataFrame]:
     """Write all six models and return them by name.
 
-    They replace their earlier versions in one commit, so no reader ever mixes two builds.
+    Each is computed from the written tables before it, independent branches side by side. They
+    replace their earlier versions in one commit, so no reader ever mixes two builds.
     """
-    built_at = datetime.now(UTC)
-    with scratch_scope(store.spark), store.transaction() as draft:
-        return derive_models(
-            items,
-            headers,
-            keep=lambda model, rows: model.write(draft, rows, built_at),
-            keep_test_invoices=keep_test_invoices,
+    spark, built_at = store.spark, datetime.now(UTC)
+    with scratch_scope(spark), store.transaction() as draft:
+
+        def write(model: Model, rows: DataFrame) -> DataFrame:
+            return model.write(draft, rows, built_at)
+
+        def write_invoice_models() -> None:
+            invoices = write(catalog.SILVER_INVOICES, silver.summarise_invoices(taxed, headers))
+            reported = gold.reported_invoices(invoices, keep_test_invoices)
+            in_parallel(
+                spark,
+                lambda: write(catalog.GOLD_SUPPLIER_TAXES, gold.rank_suppliers(reported)),
+                lambda: write(catalog.GOLD_MONTHLY_TREND, gold.monthly_totals(reported)),
+            )
+
+        taxed = write(catalog.SILVER_ITEMS, silver.enrich_items(items, headers))
+        operations = gold.invoice_operations(taxed.where(~taxed.flag_nota_homologacao))
+        in_parallel(
+            spark,
+            write_invoice_models,
+            lambda: write(catalog.GOLD_ALERTS, gold.rank_alerts(taxed)),
+            lambda: write(catalog.GOLD_CFOP_PROFILE, gold.operation_profile(operations)),
         )
+    return built_models(store)
 
 
 def built_models(store: TableStore) -> dict[str, DataFrame]:
@@ -47,11 +65,14 @@ def build_layers(
     """Build all models and give each one's row count and control total, to compare the layers."""
     items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
     built = build_models(items, headers, store or TableStore.temporary(spark), keep_test_invoices)
-    return union_all(
-        built[model.name].agg(
-            F.lit(model.name).alias("model"),
-            F.count("*").alias("row_count"),
-            sum_money(model.control).alias("control_total"),
-        )
+    # The row of zeros keeps an empty model in the result.
+    zeros = literal_frame(spark, ((model.name, 0) for model in MODELS), "model string, rows int")
+    amounts = (
+        built[model.name].selectExpr(f"'{model.name}' model", "1 rows", f"{model.control} amount")
         for model in MODELS
     )
+    return (
+        union_all([zeros, *amounts])
+        .groupBy("model")
+        .agg(F.sum("rows").alias("row_count"), sum_money("amount").alias("control_total"))
+    )

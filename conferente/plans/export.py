@@ -1,14 +1,15 @@
 """Publish the gold tables to the dashboard's store."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.models.catalog import GOLD_MODELS
+from conferente.models.layers import derive_models
 from conferente.operators.concurrency import in_parallel
 from conferente.operators.frames import empty_frame, union_all
-from conferente.plans.build import build_models
 from conferente.schemas import HEADERS, ITEMS
 from conferente.sources.store import TableStore
 from conferente.sources.tables import read_tables
@@ -36,17 +37,15 @@ def export_gold(models: Mapping[str, DataFrame], target: ExportTarget) -> dict[s
 
 def describe_table(name: str, rows: DataFrame) -> DataFrame:
     """One row per column, with its SQL type, the table's rows and the column's nulls."""
-    columns = (
-        F.struct(
-            F.lit(name).alias("model"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(sql_type(field.dataType)).alias("sql_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(field.name)).alias("null_count"),
-        )
-        for field in rows.schema
+    columns = ", ".join(
+        f"'{field.name}', '{sql_type(field.dataType)}', count({field.name})" for field in rows.schema
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    counts = rows.selectExpr(
+        "count(*) AS row_count",
+        f"stack({len(rows.columns)}, {columns}) AS (column_name, sql_type, filled)",
+    )
+    nulls = (counts.row_count - counts.filled).alias("null_count")
+    return counts.select(F.lit(name).alias("model"), "column_name", "sql_type", "row_count", nulls)
 
 
 def gold_export(
@@ -54,7 +53,9 @@ def gold_export(
 ) -> DataFrame:
     """Build and export the gold tables, unchecked, and describe what the target then holds."""
     target = target or FolderTarget(TableStore.temporary(spark))
-    items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
-    exported = export_gold(build_models(items, headers, TableStore.temporary(spark)), target)
+    models = derive_models(*read_tables(spark, data_dir, ITEMS, HEADERS))
+    built_at = datetime.now(UTC)
+    stamped = {model.name: model.stamped(models[model.name], built_at) for model in GOLD_MODELS}
+    exported = export_gold(stamped, target)
     described = (describe_table(name, target.read(name)) for name in exported if exported[name])
     return union_all([empty_frame(spark, _DESCRIPTION), *described])

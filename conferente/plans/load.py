@@ -7,7 +7,7 @@ replaces the same invoices once more.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.operators.concurrency import in_parallel
@@ -67,15 +67,18 @@ class LoadResult:
 
 def not_yet_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files without a success in the ledger, with their `previous_status` if they have one."""
-    known = ledger.select("arquivo", F.col("status").alias("previous_status"))
-    return files.join(known, "arquivo", "left").where(~known.previous_status.eqNullSafe(SUCCESS))
+    return _with_previous_status(files, ledger).where(_is_pending())
 
 
 def find_backlog(inbox: Inbox, ledger: DataFrame) -> Backlog:
     """Compare the inbox with the ledger, by names alone."""
-    listed, listing = materialize_measured(inbox.names(), files=F.count("*"))
-    names, backlog = materialize_measured(not_yet_loaded(listed, ledger), files=F.count("*"))
-    return Backlog(names, pending=backlog["files"], skipped=listing["files"] - backlog["files"])
+    names, counted = materialize_measured(
+        _with_previous_status(inbox.names(), ledger),
+        only=_is_pending(),
+        pending=F.count_if(_is_pending()),
+        skipped=F.count_if(~_is_pending()),
+    )
+    return Backlog(names, **counted)
 
 
 def load_inbox(
@@ -187,3 +190,12 @@ def manual_first_load(
         "qtd_itens",
         "vnf_total",
     )
+
+
+def _with_previous_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    known = ledger.select("arquivo", F.col("status").alias("previous_status"))
+    return files.join(known, "arquivo", "left")
+
+
+def _is_pending() -> Column:
+    return ~F.col("previous_status").eqNullSafe(SUCCESS)

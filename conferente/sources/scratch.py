@@ -27,11 +27,13 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also evaluating aggregates over all rows in the same pass."""
+def materialize_measured(
+    frame: DataFrame, only: Column | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` all rows, or `only` some, and evaluate aggregates over all in the same pass."""
     observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return materialize(frame.observe(observation, *named)), observation.get
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed if only is None else observed.where(only)), observation.get
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
