@@ -30,7 +30,7 @@ SAMPLING_INTERVALS = {HIGH: 1, MEDIUM: 5, LOW: 20}
 
 
 def monthly_sketches(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per month, its item count and a mergeable sketch of its suppliers, recipients and products."""
+    """Per month, the item count and mergeable sketches of suppliers, recipients and products."""
     month = issue_month().alias("ano_mes")
     lines = join_production(items, headers, "emit_cnpj", "dest_cnpj", month)
     # The sketch would ignore an empty string; its hash counts like any other value.

@@ -10,8 +10,8 @@ from conferente.functions.taxes import HIGH, severity, with_taxes
 from conferente.models.silver import join_production
 from conferente.operators import graph
 from conferente.operators.joins import join_group_values
+from conferente.runtime.scratch import materialize
 from conferente.schemas import HEADERS, ITEMS, KEY, TOTALS
-from conferente.sources.scratch import materialize
 from conferente.sources.tables import read_table, read_tables
 
 

@@ -1,6 +1,9 @@
 WITH
 invoices AS (
-    SELECT *, regexp_replace(emit_cnpj, '[^0-9]', '', 'g') AS cnpj, nullif(emit_nome, '') AS spelling
+    SELECT
+        *,
+        regexp_replace(emit_cnpj, '[^0-9]', '', 'g') AS cnpj,
+        nullif(emit_nome, '') AS spelling
     FROM {production_invoices}
     WHERE cnpj <> ''
 ),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conferente.functions.money import from_cents, round2, sum_money, to_cents
 from conferente.functions.taxes import TAXES, exceeds_tolerance, tax_due, with_taxes
 from conferente.models.silver import join_production
-from conferente.operators.frames import literal_frame
+from conferente.runtime.frames import literal_frame
 from conferente.schemas import HEADERS, ITEMS, KEY, TOTALS
 from conferente.sources.tables import read_table, read_tables
 

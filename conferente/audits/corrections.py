@@ -11,10 +11,10 @@ from conferente.functions.money import round2
 from conferente.functions.taxes import with_taxes
 from conferente.models.gold import find_alerts, monthly_totals
 from conferente.models.silver import join_production, read_invoices, summarise_whole_invoices
+from conferente.runtime.scratch import materialize
 from conferente.schemas import DELIVERIES, HEADERS, ITEM_FIELDS, ITEMS, KEY
 from conferente.sources.deliveries import winning_deliveries
 from conferente.sources.invoices import explode_items
-from conferente.sources.scratch import materialize
 from conferente.sources.tables import read_table, read_tables
 
 # The monthly figures that a restatement compares, and their column in the monthly table.

@@ -22,12 +22,16 @@ def access_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that are malformed, fail their check digit, or name another issuer or month."""
     key = F.col(KEY)
     headers = read_table(spark, data_dir, HEADERS).withColumns(
-        {"well_formed": is_digits(key, ACCESS_KEY_LENGTH), "month": issue_month()}
+        {
+            "well_formed": is_digits(key, ACCESS_KEY_LENGTH),
+            "checks_out": has_valid_check_digit(KEY, ACCESS_KEY_LENGTH),
+            "month": issue_month(),
+        }
     )
     header_month = F.concat(F.substring("month", 3, 2), F.substring("month", 6, 2))
     problems = {
         "format": ~headers.well_formed,
-        "check_digit": headers.well_formed & ~has_valid_check_digit(key, ACCESS_KEY_LENGTH),
+        "check_digit": headers.well_formed & ~headers.checks_out,
         "issuer": headers.well_formed & (key_issuer(key) != headers.emit_cnpj),
         "month": headers.well_formed & (key_month(key) != header_month),
     }

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from conferente.functions.classification import is_production
 from conferente.functions.dates import issue_day, month_label, month_number, utc_date
 from conferente.operators.checks import one_row_per_problem
-from conferente.operators.frames import union_all
 from conferente.operators.joins import join_group_values
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize
 from conferente.schemas import (
+    ERROR,
     FILES,
     HEADER_FIELDS,
     HEADERS,
     ITEM_FIELDS,
     KEY,
+    LEDGER,
     LOADED_AT,
     SUCCESS,
     TOTAL_FIELDS,
@@ -22,7 +25,6 @@ from conferente.schemas import (
 from conferente.sources.inbox import Inbox, TableInbox
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, is_accepted, parse_files
 from conferente.sources.invoices import explode_items
-from conferente.sources.scratch import materialize
 from conferente.sources.tables import read_table, read_tables
 
 
@@ -131,6 +133,26 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(KEY, "problem", "arquivo_origem", "qtd_itens")
 
 
+def load_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the ledger's failed files failed, so that the most common cause can be fixed first.
+
+    A cause is the opening of the error text, up to a colon or line break, with numbers masked.
+    """
+    opening = F.regexp_extract("detalhes", r"^[^:\n]*", 0)
+    cause = F.nullif(F.trim(F.regexp_replace(opening, "[0-9]+", "#")), F.lit(""))
+    return (
+        read_table(spark, data_dir, LEDGER)
+        .where(F.col("status") == ERROR)
+        .groupBy(cause.alias("cause"))
+        .agg(
+            F.count("*").alias("files"),
+            F.min("processado_em").alias("oldest_attempt"),
+            F.max("processado_em").alias("latest_attempt"),
+            F.max_by("arquivo", F.struct("processado_em", "arquivo")).alias("latest_file"),
+        )
+    )
+
+
 def load_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from issue to load, per issue month: how long to wait before closing a month.
 

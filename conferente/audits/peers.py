@@ -15,8 +15,9 @@ from conferente.functions.taxes import tax_due
 from conferente.models.silver import join_production
 from conferente.operators.joins import join_group_values
 from conferente.operators.ordering import group_sum, over_groups, running_sum
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize
 from conferente.schemas import HEADERS, ITEMS, KEY
-from conferente.sources.scratch import materialize
 from conferente.sources.tables import read_tables
 
 
@@ -123,34 +124,30 @@ def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     forward through those days, which the calendar bounds.
     """
     items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
-    is_return = F.col("cfop").isin(RETURN_CODES)
-    issuer, recipient = F.col("emit_cnpj"), F.col("dest_cnpj")
-    traded = items.where(F.col("cfop").isin(SALE_CODES + RETURN_CODES))
-    lines = join_production(traded, headers, issuer, recipient, issue_day().alias("day")).select(
-        KEY,
-        "num_item",
-        "codigo_produto",
-        "icms_aliquota",
-        "day",
-        is_return.alias("is_return"),
-        F.when(is_return, recipient).otherwise(issuer).alias("seller"),
-        F.when(is_return, issuer).otherwise(recipient).alias("buyer"),
-    )
+
+    def lines(codes: list[str], seller: str, buyer: str) -> DataFrame:
+        fields = (headers[seller].alias("seller"), headers[buyer].alias("buyer"))
+        coded = items.where(items.cfop.isin(codes))
+        coded = coded.select(KEY, "num_item", "codigo_produto", "icms_aliquota")
+        return join_production(coded, headers, *fields, issue_day().alias("day"))
+
     route = ["codigo_produto", "seller", "buyer"]
+    returns = materialize(lines(RETURN_CODES, seller="dest_cnpj", buyer="emit_cnpj"))
+    # Few routes ever see a return. Their hashes are enough to discard the sales of all others.
+    hashes = materialize(returns.select(F.xxhash64(*route).alias("route")).distinct())
+    sales = lines(SALE_CODES, seller="emit_cnpj", buyer="dest_cnpj")
+    sales = sales.join(hashes, F.xxhash64(*route) == hashes.route, "left_semi")
     # The greatest struct has the greatest key and, within it, the smallest non-null number.
     first_line = (-F.col("num_item").cast("long")).alias("first_line")
     sale = F.struct(KEY, first_line, "num_item", "icms_aliquota", "day")
     days = (
-        lines.dropna(subset=[*route, "day"])
+        union_all([sales.withColumn("sale", sale), returns])
+        .dropna(subset=[*route, "day"])
         .groupBy(*route, "day")
-        .agg(
-            F.max(F.when(~F.col("is_return"), sale)).alias("sale"),
-            F.count_if("is_return").alias("returns"),
-        )
+        .agg(F.max("sale").alias("sale"), F.count_if(F.isnull("sale")).alias("returns"))
     )
     last_sale = F.last("sale", ignorenulls=True).over(Window.partitionBy(*route).orderBy("day"))
     matches = days.withColumn("sale", last_sale).where("returns > 0 AND sale IS NOT NULL")
-    returns = lines.where("is_return")
     return join_group_values(returns, matches, [*route, "day"], size="returns", how="left").select(
         KEY,
         "num_item",

@@ -23,11 +23,14 @@ SELECT
         if(a.valor_produto IS DISTINCT FROM b.valor_produto, 'valor_produto', NULL),
         if(a.icms_bc IS DISTINCT FROM b.icms_bc, 'icms_bc', NULL),
         if(a.icms_aliquota IS DISTINCT FROM b.icms_aliquota, 'icms_aliquota', NULL),
-        if(a.icms_valor_declarado IS DISTINCT FROM b.icms_valor_declarado, 'icms_valor_declarado', NULL),
+        if(a.icms_valor_declarado IS DISTINCT FROM b.icms_valor_declarado,
+            'icms_valor_declarado', NULL),
         if(a.pis_aliquota IS DISTINCT FROM b.pis_aliquota, 'pis_aliquota', NULL),
-        if(a.pis_valor_declarado IS DISTINCT FROM b.pis_valor_declarado, 'pis_valor_declarado', NULL),
+        if(a.pis_valor_declarado IS DISTINCT FROM b.pis_valor_declarado,
+            'pis_valor_declarado', NULL),
         if(a.cofins_aliquota IS DISTINCT FROM b.cofins_aliquota, 'cofins_aliquota', NULL),
-        if(a.cofins_valor_declarado IS DISTINCT FROM b.cofins_valor_declarado, 'cofins_valor_declarado', NULL)
+        if(a.cofins_valor_declarado IS DISTINCT FROM b.cofins_valor_declarado,
+            'cofins_valor_declarado', NULL)
     ) END AS changed_columns,
     a.valor_produto AS valor_before,
     b.valor_produto AS valor_after

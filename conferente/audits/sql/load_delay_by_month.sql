@@ -7,7 +7,9 @@ SELECT
     max(delay) AS max_days
 FROM (
     SELECT
-        *, make_timestamp(epoch_us(carregado_em))::DATE AS loaded, (loaded - issue_day)::INT AS delay
+        *,
+        make_timestamp(epoch_us(carregado_em))::DATE AS loaded,
+        (loaded - issue_day)::INT AS delay
     FROM {production_headers}
     WHERE issue_day IS NOT NULL
 )

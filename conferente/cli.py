@@ -15,8 +15,8 @@ from conferente.plans.export import export_gold
 from conferente.plans.load import load_inbox
 from conferente.plans.merge import merge_attempts, merge_deliveries
 from conferente.plans.scheduled import RunFailed, RunOptions, run_once
+from conferente.runtime.session import build_session
 from conferente.schemas import ATTEMPTS, DELIVERIES, FILES, HEADERS, ITEMS
-from conferente.session import build_session
 from conferente.sources.inbox import FolderInbox, Inbox, TableInbox, files_in_folder, stream_folder
 from conferente.sources.invoice_xml import OFFICIAL_NAMESPACE
 from conferente.sources.store import TableStore
@@ -115,6 +115,12 @@ def compact(store: TableStore, args: argparse.Namespace) -> None:
     compact_warehouse(store)
 
 
+def superseded(store: TableStore, args: argparse.Namespace) -> None:
+    """List the data folders that only earlier versions of the tables use."""
+    for folder in store.superseded_folders():
+        print(folder)
+
+
 def stream(store: TableStore, args: argparse.Namespace) -> None:
     """Run a stream job on the feeds of a data folder."""
     start, feeds = STREAMS[args.name]
@@ -154,7 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("conferente", description=sys.modules[__package__].__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
-    for command in (run, load, watch, adopt, merge, build, check, export, compact, stream, report):
+    stages = (run, load, build, check, export)
+    for command in (*stages, report, watch, stream, merge, adopt, compact, superseded):
         parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         parsers[command].set_defaults(command=command)
         parsers[command].add_argument("warehouse", help="the folder that holds the tables")

@@ -38,9 +38,9 @@ GOODS_CATEGORIES = {
     "94": "Móveis e Mobiliário",
 }
 
-# Header codes: `ambiente` of the tax authority's test system, `tipo_nf` of an outbound invoice.
+# Header codes: the `ambiente` of the tax authority's test system, and the two values of `tipo_nf`.
 TEST_ENVIRONMENT = "2"
-OUTBOUND = "1"
+INBOUND, OUTBOUND = "0", "1"
 
 
 def domestic_outbound_codes(*endings: str) -> list[str]:

@@ -1,8 +1,6 @@
 """Access keys, tax ids and surrogate ids."""
 
-from functools import reduce
 from itertools import cycle
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from conferente.schemas import KEY
 
 ACCESS_KEY_LENGTH = 44
+_DIGITS_PER_BIGINT = 18
 
 
 def is_digits(text: Column, shortest: int, longest: int | None = None) -> Column:
@@ -32,20 +31,23 @@ def key_issuer(key: Column) -> Column:
     return F.substring(key, 7, 14)
 
 
-def has_valid_check_digit(digits: Column, length: int) -> Column:
+def has_valid_check_digit(column: str, length: int) -> Column:
     """Whether digit number `length` is the modulo-11 check digit of those before it.
 
     They are weighted 2 to 9, over and over, from right to left.
     """
 
-    def code(position: int) -> Column:
-        return F.ascii(F.substring(digits, position, 1))
+    def digit(position: int) -> str:
+        # Parsing a few long runs and dividing is far cheaper than cutting out single characters.
+        start = position - (position - 1) % _DIGITS_PER_BIGINT
+        end = min(start + _DIGITS_PER_BIGINT - 1, length)
+        run = f"try_cast(substring({column}, {start}, {end - start + 1}) AS BIGINT)"
+        return f"{run} DIV {10 ** (end - position)} % 10"
 
-    weights = dict(zip(range(length - 1, 0, -1), cycle(range(2, 10))))
-    weighted = reduce(add, (code(position) * weight for position, weight in weights.items()))
-    total = weighted - ord("0") * sum(weights.values())
+    weights = zip(range(length - 1, 0, -1), cycle(range(2, 10)))
+    total = " + ".join(f"{digit(position)} * {weight}" for position, weight in weights)
     # Remainders 0 and 1 would need the digits 11 and 10; both become 0.
-    return F.pmod(-total, 11) % 10 == code(length) - ord("0")
+    return F.expr(f"pmod(-({total}), 11) % 10 = {digit(length)}")
 
 
 def item_id() -> Column:

@@ -65,7 +65,7 @@ def is_inconsistent(item: Column) -> Column:
 
     def flag(tax: str) -> Column:
         due = tax_due(item["valor_produto"], item[f"{tax}_aliquota"])
-        return exceeds_tolerance(round2(item[f"{tax}_valor_declarado"] - due))
+        return exceeds_tolerance(item[f"{tax}_valor_declarado"] - due)
 
     return reduce(or_, map(flag, TAXES))
 

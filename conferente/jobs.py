@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from conferente.analytics import estimates, network, recipients, suppliers, taxes
-from conferente.audits import amounts, corrections, headers, loads, peers
+from conferente.audits import amounts, corrections, headers, loads, peers, rules
 from conferente.learning import anomalies, chapters, forecast, matching, risk, segments
 from conferente.models import gold, quality, report, silver
 from conferente.plans import (
@@ -85,11 +85,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         loads.duplicate_files,
         loads.changed_loaded_files,
         loads.warehouse_integrity_audit,
+        loads.load_error_causes,
         loads.load_delay_by_month,
         peers.icms_rate_outliers,
         peers.unit_price_outliers,
         peers.ncm_conflicts,
         peers.returns_matched_to_sales,
+        rules.statutory_rate_audit,
+        rules.operation_code_audit,
         estimates.approx_active_counts,
         estimates.approx_value_quantiles,
         estimates.approx_frequent_products,

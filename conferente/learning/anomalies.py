@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from conferente.functions.classification import goods_chapter, is_production
 from conferente.functions.dates import issue_day, utc_date
 from conferente.functions.identifiers import is_digits
-from conferente.functions.money import sum_money
+from conferente.functions.money import round2, sum_money
 from conferente.operators.joins import join_group_values
+from conferente.runtime.scratch import materialize
 from conferente.schemas import HEADERS, ITEMS, KEY, LOADED_AT, TOTALS
-from conferente.sources.scratch import materialize
 from conferente.sources.tables import read_tables
 
 # The numeric measures, each with the spread that is assumed until an issuer has a history.
@@ -81,39 +81,49 @@ def score_profiles(profiles: DataFrame) -> DataFrame:
         F.count("*").alias("issuer_invoices"),
         *(value.alias(f"{m}_moments") for m, value in zip(TYPICAL_SPREADS, moments, strict=True)),
     )
-    compared = join_group_values(profiles.drop(*TRAITS), issuers, ["emit_cnpj"], "issuer_invoices")
-    compared = compared.join(_rarest_traits(profiles), KEY, "left")
+    issuers = issuers.join(_trait_counts(profiles), "emit_cnpj", "left")
+    compared = join_group_values(profiles, issuers, ["emit_cnpj"], size="issuer_invoices")
 
     surprise = {measure: _distance_surprise(measure) for measure in TYPICAL_SPREADS}
-    surprise |= {trait: F.log(F.col("issuer_invoices") / F.col(trait)) for trait in TRAITS}
+    surprise |= {trait: _rarity_surprise(trait) for trait in TRAITS}
     scores = {
-        f"{aspect}_score": F.round(F.greatest(F.lit(0.0), *(surprise[part] for part in parts)), 4)
+        f"{aspect}_score": F.greatest(F.lit(0.0), *(surprise[part] for part in parts))
         for aspect, parts in ASPECTS.items()
     }
     named = (F.struct(F.col(f"{a}_score").alias("score"), F.lit(a).alias("name")) for a in ASPECTS)
-    return compared.withColumns(scores).select(
+    rounded = compared.withColumns(scores).withColumns({s: round2(F.col(s)) for s in scores})
+    return rounded.select(
         KEY,
         "emit_cnpj",
         "issuer_invoices",
         "total_produtos",
         *scores,
-        F.round(reduce(add, map(F.col, scores)), 4).alias("anomaly_score"),
+        round2(reduce(add, map(F.col, scores))).alias("anomaly_score"),
         F.greatest(*named)["name"].alias("main_reason"),
     )
 
 
-def _rarest_traits(profiles: DataFrame) -> DataFrame:
-    """Per invoice and trait: how many of the issuer's invoices share its least common value."""
-    by_name = F.create_map(*(part for trait in TRAITS for part in (F.lit(trait), F.col(trait))))
-    values = (
-        profiles.select(KEY, "emit_cnpj", F.explode(by_name).alias("trait", "values"))
-        .select(KEY, "emit_cnpj", "trait", F.explode("values").alias("value"))
+def _trait_counts(profiles: DataFrame) -> DataFrame:
+    """Per issuer and trait, a map from each value (about a hundred at most) to its invoices."""
+    counts = (
+        profiles.select("emit_cnpj", F.posexplode(F.array(*TRAITS)).alias("trait", "values"))
+        .select("emit_cnpj", "trait", F.explode("values").alias("value"))
         .dropna()
+        .groupBy("emit_cnpj", "trait", "value")
+        .count()
     )
-    group = ["emit_cnpj", "trait", "value"]
-    counted = join_group_values(values, values.groupBy(*group).count(), group, size="count")
-    rarest = (F.min(F.when(counted.trait == t, F.col("count"))).alias(t) for t in TRAITS)
-    return counted.groupBy(KEY).agg(*rarest)
+    entry = F.struct("value", "count")
+    maps = (
+        F.map_from_entries(F.collect_list(F.when(counts.trait == n, entry))).alias(f"{t}_counts")
+        for n, t in enumerate(TRAITS)
+    )
+    return counts.groupBy("emit_cnpj").agg(*maps)
+
+
+def _rarity_surprise(trait: str) -> Column:
+    """The surprise of the invoice's value that the fewest of the issuer's invoices share."""
+    sharing = F.transform(trait, lambda value: F.col(f"{trait}_counts")[value])
+    return F.log(F.col("issuer_invoices") / F.array_min(sharing))
 
 
 def _distance_surprise(measure: str) -> Column:

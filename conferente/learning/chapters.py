@@ -15,8 +15,8 @@ from conferente.functions.classification import goods_chapter
 from conferente.functions.identifiers import is_digits
 from conferente.functions.text import distinct_words, fold
 from conferente.operators.joins import join_group_values
+from conferente.runtime.scratch import materialize
 from conferente.schemas import ITEMS, LOADED_AT
-from conferente.sources.scratch import materialize
 from conferente.sources.tables import read_table
 
 # Votes are whole numbers on this scale, so their sums don't depend on row order.

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.text import distinct_words, fold
-from conferente.operators.frames import union_all
 from conferente.operators.joins import join_group_values
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize
 from conferente.schemas import ITEMS
-from conferente.sources.scratch import materialize
 from conferente.sources.tables import read_table
 
 # Labels whose next word identifies a batch or a single unit, not the product.

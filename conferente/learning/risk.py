@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from conferente.functions.dates import issue_day, month_number
 from conferente.functions.taxes import TAXES, exceeds_tolerance, with_taxes
 from conferente.models.silver import join_production
-from conferente.operators.frames import literal_frame
 from conferente.operators.joins import join_group_values
+from conferente.runtime.frames import literal_frame
+from conferente.runtime.scratch import materialize, materialize_measured
 from conferente.schemas import HEADERS, ITEMS, KEY
-from conferente.sources.scratch import materialize, materialize_measured
 from conferente.sources.tables import read_tables
 
 # An issuer's track record starts as this many invoices of average quality.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conferente.functions.money import sum_money_or_zero
 from conferente.models.silver import read_production_invoices
-from conferente.sources.scratch import materialize_measured
+from conferente.runtime.scratch import materialize_measured
 
 
 def supplier_features(invoices: DataFrame) -> DataFrame:

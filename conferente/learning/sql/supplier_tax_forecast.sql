@@ -14,7 +14,8 @@ series AS (
 ),
 lines AS (
     SELECT
-        emit_cnpj, count(*)::INT AS months, regr_intercept(y, x) AS level, regr_slope(y, x) AS slope,
+        emit_cnpj, count(*)::INT AS months,
+        regr_intercept(y, x) AS level, regr_slope(y, x) AS slope,
         unnest([1, 2, 3]) AS ahead
     FROM series
     GROUP BY emit_cnpj

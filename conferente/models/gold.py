@@ -19,8 +19,8 @@ from conferente.functions.taxes import (
 from conferente.models import catalog
 from conferente.models.silver import count_flagged, enrich_items, join_production, read_invoices
 from conferente.operators.ordering import with_position
+from conferente.runtime.scratch import materialize_measured
 from conferente.schemas import HEADERS, ITEMS, KEY
-from conferente.sources.scratch import materialize_measured
 from conferente.sources.store import TableStore
 from conferente.sources.tables import read_tables
 

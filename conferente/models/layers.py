@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from conferente.functions.taxes import with_taxes
 from conferente.models import catalog, gold, silver
-from conferente.operators.concurrency import in_parallel
-from conferente.sources.scratch import materialize
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.scratch import materialize
 
 
 def derive_models(items: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:

@@ -18,8 +18,8 @@ from conferente.operators.checks import (
     count_failures,
     list_failures,
 )
+from conferente.runtime.scratch import materialize_measured
 from conferente.schemas import HEADERS, ITEMS, KEY
-from conferente.sources.scratch import materialize_measured
 from conferente.sources.tables import read_tables
 
 # To extend the list, pass `[*CHECKS, ...]` wherever a function takes `checks`.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conferente.functions.taxes import severity_rank, with_taxes
 from conferente.models.gold import find_alerts, rank_suppliers
 from conferente.models.silver import join_production, read_production_invoices
-from conferente.operators.frames import union_all
+from conferente.runtime.frames import union_all
 from conferente.schemas import HEADERS, ITEMS
 from conferente.sources.tables import read_tables
 

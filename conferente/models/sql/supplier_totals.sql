@@ -15,7 +15,8 @@ FROM (
         round(fsum(pis_declarado), 2) AS pis_total,
         round(fsum(cofins_declarado), 2) AS cofins_total,
         round(icms_total_declarado + pis_total + cofins_total, 2) AS carga_tributaria_total,
-        round(carga_tributaria_total * 100 / nullif(total_mercadorias, 0), 2) AS pct_carga_tributaria,
+        round(carga_tributaria_total * 100 / nullif(total_mercadorias, 0), 2)
+            AS pct_carga_tributaria,
         sum(nota_tem_inconsistencia::INT)::BIGINT AS notas_com_inconsistencia,
         round(notas_com_inconsistencia * 100 / qtd_notas, 1) AS pct_notas_inconsistentes
     FROM reported

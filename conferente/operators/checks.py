@@ -9,8 +9,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conferente.operators.frames import empty_frame, literal_frame, union_all
 from conferente.operators.joins import join_group_values
+from conferente.runtime.frames import empty_frame, literal_frame, union_all
 
 
 @dataclass(frozen=True)

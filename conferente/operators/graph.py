@@ -8,9 +8,9 @@ so plans stay flat and a lost executor costs one iteration at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conferente.operators.frames import union_all
 from conferente.operators.joins import ROWS_PER_TASK
-from conferente.sources.scratch import materialize, materialize_measured
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize, materialize_measured
 
 _MAX_FRONTIERS_IN_PLAN = 8
 

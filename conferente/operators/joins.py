@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conferente.sources.scratch import materialize_measured
+from conferente.runtime.scratch import materialize_measured
 
 # A group with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 250_000

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from conferente.sources.scratch import materialize_measured
+from conferente.runtime.scratch import materialize_measured
 
 # `monotonically_increasing_id` counts rows in this many low bits, below the partition's number.
 _ROW_BITS = 33

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conferente.operators.frames import union_all
+from conferente.runtime.frames import union_all
 
 
 class Batch(NamedTuple):

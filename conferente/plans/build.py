@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from conferente.functions.money import sum_money
 from conferente.models import catalog, gold, silver
 from conferente.models.catalog import MODELS, Model
-from conferente.operators.concurrency import in_parallel
-from conferente.operators.frames import literal_frame, union_all
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.frames import literal_frame, union_all
+from conferente.runtime.scratch import scratch_scope
 from conferente.schemas import HEADERS, ITEMS
-from conferente.sources.scratch import scratch_scope
 from conferente.sources.store import TableStore
 from conferente.sources.tables import read_tables
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.dates import issue_month
-from conferente.operators.concurrency import in_parallel
-from conferente.operators.frames import union_all
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.frames import union_all
 from conferente.schemas import HEADERS, INVOICE_TABLES, KEY, Table
 from conferente.sources.store import TableStore
 from conferente.sources.warehouse import copy_warehouse

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from conferente.models.catalog import GOLD_MODELS
 from conferente.models.layers import derive_models
-from conferente.operators.concurrency import in_parallel
-from conferente.operators.frames import empty_frame, union_all
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.frames import empty_frame, union_all
 from conferente.schemas import HEADERS, ITEMS
 from conferente.sources.store import TableStore
 from conferente.sources.tables import read_tables
@@ -38,7 +38,8 @@ def export_gold(models: Mapping[str, DataFrame], target: ExportTarget) -> dict[s
 def describe_table(name: str, rows: DataFrame) -> DataFrame:
     """One row per column, with its SQL type, the table's rows and the column's nulls."""
     columns = ", ".join(
-        f"'{field.name}', '{sql_type(field.dataType)}', count({field.name})" for field in rows.schema
+        f"'{column.name}', '{sql_type(column.dataType)}', count({column.name})"
+        for column in rows.schema
     )
     counts = rows.selectExpr(
         "count(*) AS row_count",

@@ -7,6 +7,7 @@ plays a part, so an invoice that is in several files appears once for each.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conferente.runtime.scratch import materialize
 from conferente.schemas import HEADER_FIELDS, KEY, QUARANTINE
 from conferente.sources.inbox import Inbox, TableInbox
 from conferente.sources.invoice_xml import (
@@ -16,30 +17,31 @@ from conferente.sources.invoice_xml import (
     parse_files,
 )
 from conferente.sources.invoices import explode_items
-from conferente.sources.scratch import materialize
 from conferente.sources.store import Snapshot, TableStore
 
 
-def extract_invoices(inbox: Inbox, namespace: str = OFFICIAL_NAMESPACE) -> DataFrame:
-    """One whole invoice per acceptable file."""
-    return parse_files(inbox.files(), namespace).where(is_accepted())
-
-
 def extract_headers(inbox: Inbox, namespace: str = OFFICIAL_NAMESPACE) -> DataFrame:
-    return extract_invoices(inbox, namespace).select("arquivo_origem", KEY, *HEADER_FIELDS)
+    """One header per acceptable file."""
+    parsed = parse_files(inbox.files(), namespace, with_item_fields=False)
+    return parsed.where(is_accepted()).select("arquivo_origem", KEY, *HEADER_FIELDS)
 
 
 def extract_items(inbox: Inbox, namespace: str = OFFICIAL_NAMESPACE) -> DataFrame:
-    return explode_items(extract_invoices(inbox, namespace), "arquivo_origem", KEY)
+    """One row per item of an acceptable file."""
+    parsed = parse_files(inbox.files(), namespace)
+    return explode_items(parsed.where(is_accepted()), "arquivo_origem", KEY)
 
 
 def extract_totals(inbox: Inbox, namespace: str = OFFICIAL_NAMESPACE) -> DataFrame:
-    return extract_invoices(inbox, namespace).select("arquivo_origem", KEY, "totais.*")
+    """One row of totals per acceptable file."""
+    parsed = parse_files(inbox.files(), namespace, with_item_fields=False)
+    return parsed.where(is_accepted()).select("arquivo_origem", KEY, "totais.*")
 
 
 def judge_files(inbox: Inbox, store: TableStore, namespace: str = OFFICIAL_NAMESPACE) -> DataFrame:
     """Return every file's verdict, and put the rejected files in the store's quarantine."""
-    judged = materialize(parse_files(inbox.files(), namespace).select("status", *QUARANTINE.columns))
+    parsed = parse_files(inbox.files(), namespace, with_item_fields=False)
+    judged = materialize(parsed.select("status", *QUARANTINE.columns))
     with store.transaction() as draft:
         update_quarantine(draft, judged)
     return judged.select("arquivo", "status", "reason")
@@ -78,7 +80,8 @@ def xml_parse_summary(
     spark: SparkSession, data_dir: str, namespace: str = EXAMPLE_NAMESPACE
 ) -> DataFrame:
     """How many inbox files are acceptable and how many fail for each reason, with an example."""
-    parsed = parse_files(TableInbox.read(spark, data_dir).files(), namespace)
+    files = TableInbox.read(spark, data_dir).files()
+    parsed = parse_files(files, namespace, with_item_fields=False)
     return parsed.groupBy("status", "reason").agg(
         F.count("*").alias("files"), F.min("arquivo").alias("first_file")
     )

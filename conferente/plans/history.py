@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conferente.operators.frames import union_all
 from conferente.operators.ordering import following, over_groups, row_number
+from conferente.runtime.frames import union_all
 from conferente.schemas import DELIVERIES, HEADERS, KEY, LOADED_AT, TOTALS, Table
 from conferente.sources.deliveries import is_loadable
 from conferente.sources.store import TableStore

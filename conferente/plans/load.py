@@ -10,18 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conferente.operators.concurrency import in_parallel
 from conferente.operators.versions import latest_per_key
 from conferente.plans.extract import update_quarantine
-from conferente.schemas import (
-    ERROR,
-    INVOICE_COLUMNS,
-    KEY,
-    LEDGER,
-    LOADED_AT,
-    SKIPPED,
-    SUCCESS,
-)
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.scratch import materialize, materialize_measured
+from conferente.schemas import ERROR, INVOICE_COLUMNS, KEY, LEDGER, LOADED_AT, SKIPPED, SUCCESS
 from conferente.sources.inbox import Inbox, TableInbox
 from conferente.sources.invoice_xml import (
     EXAMPLE_NAMESPACE,
@@ -29,7 +22,6 @@ from conferente.sources.invoice_xml import (
     is_accepted,
     parse_files,
 )
-from conferente.sources.scratch import materialize, materialize_measured
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import read_table_if_present
 from conferente.sources.warehouse import (

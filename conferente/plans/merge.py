@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.identifiers import item_id
-from conferente.operators.concurrency import in_parallel
 from conferente.operators.versions import latest_per_key
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.scratch import materialize
 from conferente.schemas import (
     ATTEMPTS,
     DELIVERIES,
@@ -28,7 +29,6 @@ from conferente.schemas import (
 )
 from conferente.sources.deliveries import is_loadable, winning_deliveries
 from conferente.sources.invoices import explode_items
-from conferente.sources.scratch import materialize
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import read_table, read_tables
 from conferente.sources.warehouse import copy_warehouse, require_unique_ids, store_invoices

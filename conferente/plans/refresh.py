@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.models.silver import read_invoices, summarise_whole_invoices
-from conferente.operators.concurrency import in_parallel
 from conferente.operators.versions import with_stored_version
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.scratch import materialize_measured, scratch_scope
 from conferente.schemas import DELIVERIES, KEY, Table
 from conferente.sources.deliveries import DELIVERY_ORDER, winning_deliveries
-from conferente.sources.scratch import materialize_measured, scratch_scope
 from conferente.sources.store import TableStore
 from conferente.sources.tables import read_table
 

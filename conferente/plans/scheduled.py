@@ -14,14 +14,14 @@ from conferente.models.catalog import GOLD_ALERTS, GOLD_SUPPLIER_TAXES, SILVER_I
 from conferente.models.quality import CHECKS, check_models
 from conferente.models.report import closing_report
 from conferente.operators.checks import Check
-from conferente.operators.frames import literal_frame, union_all
 from conferente.plans.build import build_models
 from conferente.plans.export import export_gold
 from conferente.plans.load import find_backlog, load_inbox
+from conferente.runtime.frames import literal_frame, union_all
+from conferente.runtime.scratch import materialize_measured
 from conferente.schemas import HEADERS, ITEMS, LEDGER
 from conferente.sources.inbox import Inbox, TableInbox
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, OFFICIAL_NAMESPACE
-from conferente.sources.scratch import materialize_measured
 from conferente.sources.store import TableStore
 from conferente.sources.targets import ExportTarget, FolderTarget
 from conferente.sources.warehouse import copy_warehouse

@@ -15,4 +15,6 @@ FROM (
     FROM {distinct_deliveries}
     WHERE loadable
 )
-WINDOW in_order AS (PARTITION BY chave_acesso ORDER BY entrega_id IS NOT NULL, valid_from, entrega_id)
+WINDOW in_order AS (
+    PARTITION BY chave_acesso ORDER BY entrega_id IS NOT NULL, valid_from, entrega_id
+)

@@ -25,8 +25,12 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def matches(self) -> list[str]:
+        """Read the path as a glob and return what it matches."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or ()]
+
     def last_match(self) -> str | None:
-        """Read the path as a glob and return its last match in name order."""
+        """The last of `matches` in name order, without fetching the others."""
         matches = self._fs.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

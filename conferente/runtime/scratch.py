@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from conferente.sources.filesystem import TemporaryFolder
+from conferente.runtime.filesystem import TemporaryFolder
 
 _run_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

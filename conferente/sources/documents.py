@@ -79,9 +79,8 @@ DOCUMENT = pa.struct(
     {
         "fault": pa.string(),
         "missing_block": pa.string(),
-        "header": _texts(HEADER_ELEMENTS, "id"),
+        "fields": _texts(HEADER_ELEMENTS | TOTAL_ELEMENTS, "id"),
         "items": pa.list_(_texts(ITEM_ELEMENTS, "num_item")),
-        "totals": _texts(TOTAL_ELEMENTS),
     }
 )
 
@@ -92,7 +91,8 @@ class InvoiceReader:
     External entities are never fetched; a document that needs one counts as malformed.
     """
 
-    def __init__(self, namespace: str):
+    def __init__(self, namespace: str, with_item_fields: bool = True):
+        self._with_item_fields = with_item_fields
         self._prefix = f"{{{namespace}}}"
         self._columns = {
             block: {self._prefix + element: column for element, column in columns.items()}
@@ -112,28 +112,27 @@ class InvoiceReader:
         invoice = next((e for e in root.iter(self._prefix + "infNFe") if e is not root), None)
         if invoice is None:
             return {}
-
-        header, totals, items, missing = {"id": invoice.get("Id")}, {}, [], []
-
-        def require(name: str, block: Element | None, row: dict) -> None:
-            if block is None:
-                missing.append(name)
-            else:
-                self._fill(row, name, block)
-
-        for name in HEADER_ELEMENTS:
-            require(name, invoice.find(self._prefix + name), header)
-        for name in TOTAL_ELEMENTS:
-            require(name, next(invoice.iter(self._prefix + name), None), totals)
-        for line in invoice.findall(self._prefix + "det"):
-            number = line.get("nItem")
-            items.append(item := {"num_item": number.strip() if number else None})
-            require("prod", line.find(self._prefix + "prod"), item)
+        blocks = {name: invoice.find(self._prefix + name) for name in HEADER_ELEMENTS}
+        blocks["ICMSTot"] = next(invoice.iter(self._prefix + "ICMSTot"), None)
+        lines = invoice.findall(self._prefix + "det")
+        missing = [name for name, block in blocks.items() if block is None]
+        missing += ["prod" for line in lines if line.find(self._prefix + "prod") is None]
+        if missing:
+            return {"missing_block": missing[0], "items": []}
+        fields = {"id": invoice.get("Id")}
+        for name, block in blocks.items():
+            self._fill(fields, name, block)
+        return {"fields": fields, "items": [self._item(line) for line in lines]}
+
+    def _item(self, line: Element) -> dict:
+        number = line.get("nItem")
+        item = {"num_item": number.strip() if number else None}
+        if self._with_item_fields:
+            self._fill(item, "prod", line.find(self._prefix + "prod"))
             if (taxes := line.find(self._prefix + "imposto")) is not None:
                 for tax in ("ICMS", "PIS", "COFINS"):
                     self._fill(item, tax, self._first_group(taxes, tax))
-        gap = missing[0] if missing else None
-        return {"missing_block": gap, "header": header, "items": items, "totals": totals}
+        return item
 
     def _first_group(self, taxes: Element, tax: str) -> Element | tuple:
         """A tax's values lie in a child named after the regime: ICMS00, PISAliq and so on."""

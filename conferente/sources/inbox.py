@@ -6,9 +6,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conferente.runtime.filesystem import Location
 from conferente.schemas import FILES
 from conferente.sources import documents
-from conferente.sources.filesystem import Location
 from conferente.sources.tables import read_table
 
 INBOX_FOLDER = "raw"

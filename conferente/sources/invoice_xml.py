@@ -22,13 +22,17 @@ _NUMBER_PATTERNS = {
 }
 
 
-def parse_files(files: DataFrame, namespace: str = OFFICIAL_NAMESPACE) -> DataFrame:
+def parse_files(
+    files: DataFrame, namespace: str = OFFICIAL_NAMESPACE, with_item_fields: bool = True
+) -> DataFrame:
     """Parse `arquivo` and `conteudo` into one row per file. No content can fail the job.
 
     Every row has `arquivo`, `status` and the columns of a whole invoice. A rejected file also has
-    a `reason` code, an explanation in `detalhes`, and keeps its bytes in `conteudo`.
+    a `reason` code, an explanation in `detalhes`, and keeps its bytes in `conteudo`. Without
+    `with_item_fields` items have only their number, which saves a third of the time.
     """
-    read = F.arrow_udf(InvoiceReader(namespace).read_batch, from_arrow_type(DOCUMENT))
+    reader = InvoiceReader(namespace, with_item_fields)
+    read = F.arrow_udf(reader.read_batch, from_arrow_type(DOCUMENT))
     # Without the mark, the optimizer would parse again for each filter that it pushes down.
     document = read.asNondeterministic()("conteudo")
     located = files.select("arquivo", "conteudo", document.alias("document"))
@@ -52,13 +56,13 @@ def is_accepted() -> Column:
 
 @cache
 def _invoice_columns() -> dict[str, Column]:
-    header = F.col("document.header")
+    fields = F.col("document.fields")
     return {
-        KEY: F.replace(F.nullif(header["id"], F.lit("")), F.lit("NFe")),
-        **{name: header[name] for name in HEADER_FIELDS},
+        KEY: F.replace(F.nullif(fields["id"], F.lit("")), F.lit("NFe")),
+        **{name: fields[name] for name in HEADER_FIELDS},
         "arquivo_origem": F.col("arquivo"),
         "itens": F.transform("document.items", lambda item: _typed(item, ITEM_FIELDS)),
-        "totais": _typed(F.col("document.totals"), TOTAL_FIELDS),
+        "totais": _typed(fields, TOTAL_FIELDS),
     }
 
 

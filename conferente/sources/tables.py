@@ -6,12 +6,12 @@ warehouse that the load jobs maintain, or both. Every report runs on either.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conferente.runtime.filesystem import Location
 from conferente.schemas import HEADERS, ITEMS, Table
-from conferente.sources.filesystem import Location
 from conferente.sources.store import TableStore
 
-# Upper bound on the input of one micro-batch, unless a single file is larger.
-MICRO_BATCH_BYTES = 16 * 2**30
+# A backlog is cut into micro-batches of at most this much input per core, or one file.
+MICRO_BATCH_BYTES_PER_CORE = 2**30
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -42,7 +42,8 @@ def read_table_if_present(spark: SparkSession, data_dir: str, table: Table) -> D
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table's Parquet files as a stream: those present, then those that are added."""
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    batch_bytes = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
     # The braces make the path a glob, the only way a file stream accepts a single file as well.
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.money import sum_money
-from conferente.operators.concurrency import in_parallel
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.filesystem import Location
 from conferente.schemas import HEADERS, INVOICE_TABLES, ITEMS, KEY, TOTALS, WAREHOUSE_TABLES, Table
-from conferente.sources.filesystem import Location
 from conferente.sources.invoices import TABLE_ROWS
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import table_path

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from conferente.operators.concurrency import in_parallel
-from conferente.operators.frames import union_all
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.frames import union_all
 from conferente.schemas import HEADERS, ITEMS, KEY, LOADED_AT, Table
 from conferente.sources.store import Snapshot, TableStore
 from conferente.streaming.runner import catch_up, start_stream

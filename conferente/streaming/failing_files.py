@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from conferente.operators.concurrency import in_parallel
 from conferente.operators.ordering import over_groups, running_sum
 from conferente.plans.merge import ATTEMPT_ORDER
+from conferente.runtime.concurrency import in_parallel
 from conferente.schemas import ATTEMPTS, ERROR, Table
 from conferente.sources.store import Snapshot, TableStore
 from conferente.streaming.runner import catch_up, start_stream

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from conferente.operators.concurrency import in_parallel
 from conferente.operators.versions import with_stored_version
 from conferente.plans.load import attempt_files, not_yet_loaded, record_attempts, winning_files
 from conferente.plans.merge import set_aside_rejected
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.scratch import materialize
 from conferente.schemas import DELIVERIES, HEADERS, KEY, LEDGER, Table
 from conferente.sources.deliveries import DELIVERY_ORDER, winning_deliveries
 from conferente.sources.inbox import spread
 from conferente.sources.invoice_xml import OFFICIAL_NAMESPACE, is_accepted
-from conferente.sources.scratch import materialize
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.warehouse import store_invoices, stored_invoices
 from conferente.streaming.runner import catch_up, start_stream

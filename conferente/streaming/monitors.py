@@ -84,13 +84,14 @@ def start_intake(
 ) -> StreamingQuery:
     """Keep `INTAKE`: what was received in each half hour, and how much of it could be loaded."""
     is_late = F.datediff(utc_date("recebido_em"), issue_day()) > LATE_AFTER_DAYS
-    facts = deliveries.select(
+    facts = deliveries.withColumn("loadable", is_loadable())
+    facts = facts.select(
         "entrega_id",
         "recebido_em",
-        is_loadable().alias("loadable"),
-        is_late.alias("late"),
-        F.size("itens").alias("lines"),
-        item_cents("valor_produto").alias("cents"),
+        "loadable",
+        (facts.loadable & is_late).alias("late"),
+        F.when(facts.loadable, F.size("itens")).otherwise(0).alias("lines"),
+        F.when(facts.loadable, item_cents("valor_produto")).otherwise(0).alias("cents"),
     )
     windows = (
         facts.dropDuplicates(["entrega_id"])
@@ -98,9 +99,9 @@ def start_intake(
         .agg(
             F.count("*").alias("deliveries"),
             F.count_if(~facts.loadable).alias("rejected"),
-            F.count_if(facts.loadable & facts.late).alias("late_invoices"),
-            F.sum(F.when(facts.loadable, facts.lines).otherwise(0)).alias("qtd_itens"),
-            from_cents(F.sum(F.when(facts.loadable, facts.cents).otherwise(0))).alias("valor_total"),
+            F.count_if("late").alias("late_invoices"),
+            F.sum("lines").alias("qtd_itens"),
+            from_cents(F.sum("cents")).alias("valor_total"),
         )
         .withColumn("window_start", F.col("window.start"))
     )

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from conferente.runtime.scratch import materialize, scratch_scope
 from conferente.schemas import Table
-from conferente.sources.scratch import materialize, scratch_scope
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import stream_table
 
@@ -18,6 +18,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

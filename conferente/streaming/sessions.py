@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from conferente.operators.concurrency import in_parallel
 from conferente.operators.joins import join_group_values
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.scratch import materialize_measured
 from conferente.schemas import DELIVERIES, KEY, Table
 from conferente.sources.deliveries import is_loadable
-from conferente.sources.scratch import materialize_measured
 from conferente.sources.store import Snapshot, TableStore
 from conferente.streaming.runner import catch_up, start_stream
 
@@ -68,7 +68,7 @@ def _apply_uploads(draft: Snapshot, arrived: DataFrame) -> None:
 
 
 def _touched_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The new slots and the stored sessions that they reach, each with its merged `session` start."""
+    """The new slots and the stored sessions they reach, each with its merged `session` start."""
     new = arrived.groupBy("emit_cnpj", _slot("recebido_em")).agg(
         F.min("recebido_em").alias("session_start"),
         F.max("recebido_em").alias("session_end"),
@@ -92,8 +92,9 @@ def _touched_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def _count_sessions(uploads: DataFrame, spans: DataFrame) -> DataFrame:
+    covered = F.sequence(_slot("session_start"), _slot("session_end"))
     slots = (
-        spans.withColumn("slot", F.explode(F.sequence(_slot("session_start"), _slot("session_end"))))
+        spans.withColumn("slot", F.explode(covered))
         .groupBy("emit_cnpj", "slot", "session")
         .agg(F.sum("deliveries").alias("at_most"))
     )

@@ -9,7 +9,8 @@ LEFT JOIN (
         chave_acesso AS entrega_id,
         count(*) AS lines,
         fsum(valor_produto) AS goods,
-        fsum(list_sum([icms_valor_declarado, pis_valor_declarado, cofins_valor_declarado])) AS taxes,
+        fsum(list_sum([icms_valor_declarado, pis_valor_declarado, cofins_valor_declarado]))
+            AS taxes,
         count(*) FILTER (flag_item_inconsistente) AS flagged
     FROM {checked_items}
     GROUP BY chave_acesso

@@ -2,7 +2,10 @@ WITH
 deliveries AS {distinct_deliveries},
 nfe_itens AS {delivered_items},
 nfe_cabecalho AS (
-    SELECT * REPLACE (entrega_id AS chave_acesso), chave_acesso AS invoice, recebido_em AS carregado_em
+    SELECT
+        * REPLACE (entrega_id AS chave_acesso),
+        chave_acesso AS invoice,
+        recebido_em AS carregado_em
     FROM deliveries
 )
 SELECT

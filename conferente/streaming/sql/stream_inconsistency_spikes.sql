@@ -1,4 +1,7 @@
-SELECT emit_cnpj, window_start, count(*) AS deliveries, count(*) FILTER (flagged > 0) AS inconsistent
+SELECT
+    emit_cnpj, window_start,
+    count(*) AS deliveries,
+    count(*) FILTER (flagged > 0) AS inconsistent
 FROM (
     SELECT
         *,

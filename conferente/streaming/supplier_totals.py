@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from conferente.functions.classification import is_production
 from conferente.functions.money import from_cents
 from conferente.functions.taxes import TAXES
-from conferente.operators.concurrency import in_parallel
-from conferente.operators.frames import union_all
 from conferente.operators.versions import latest_per_key, with_stored_version
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize
 from conferente.schemas import DELIVERIES, KEY, Table
 from conferente.sources.deliveries import DELIVERY_ORDER, is_loadable
 from conferente.sources.invoices import inconsistent_items, item_cents
-from conferente.sources.scratch import materialize
 from conferente.sources.store import Snapshot, TableStore
 from conferente.streaming.runner import catch_up, start_stream
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from conferente.session import build_session
+from conferente.runtime.session import build_session
 from conferente.sources.store import TableStore
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables

@@ -104,7 +104,8 @@ class Warehouse:
     def invoices(self):
         """Every header with its item count, goods value and billed total."""
         for key, header in self.headers.items():
-            amounts = [i["valor_produto"] for i in self.items[key] if i["valor_produto"] is not None]
+            amounts = [item["valor_produto"] for item in self.items[key]]
+            amounts = [amount for amount in amounts if amount is not None]
             yield header | {
                 "qtd_itens": len(self.items[key]),
                 "total_produtos": round(sum(amounts), 2) if amounts else None,

@@ -53,7 +53,8 @@ def test_frequent_products_are_found_among_more_products_than_counters(spark, tm
     lines |= dict.fromkeys(map(str, range(100_000 - sum(lines.values()))), 1)
     items = [item("1", n, codigo_produto=code) for n, code in enumerate(Counter(lines).elements())]
     items += [item("1", None), item("test", codigo_produto="rare")]
-    data_dir = write_tables(tmp_path, items=items, headers=[header("1"), header("test", ambiente="2")])
+    headers = [header("1"), header("test", ambiente="2")]
+    data_dir = write_tables(tmp_path, items=items, headers=headers)
     result = rows_of(estimates.approx_frequent_products(spark, data_dir))
     assert sorted(row["codigo_produto"] for row in result) == ["", "frequent", "hot"]
     for row in result:
@@ -69,7 +70,8 @@ def test_the_sample_has_exact_sizes_and_no_bias(spark, data_dir):
     for severity, interval in {"ALTA": 1, "MÉDIA": 5, "BAIXA": 20}.items():
         population = sorted(p for p, alert in alerts.items() if alert["severidade"] == severity)
         drawn = [row["prioridade"] for row in sample if row["severidade"] == severity]
-        assert len(set(drawn) & set(population)) == len(drawn) == math.ceil(len(population) / interval)
+        assert len(set(drawn) & set(population)) == len(drawn)
+        assert len(drawn) == math.ceil(len(population) / interval)
         early = sum(p < population[len(population) // 2] for p in drawn) / len(drawn)
         assert abs(early - 0.5) <= 2.5 / math.sqrt(len(drawn))
 
@@ -79,4 +81,5 @@ def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_dir,
     backwards = write_tables(tmp_path, items=items, headers=headers)
     sample = estimates.audit_sample(spark, awkward_dir)
     assert_same_rows(estimates.audit_sample(spark, backwards), sample)
-    assert set(estimates.audit_sample(spark, awkward_dir, seed=2).collect()) != set(sample.collect())
+    reseeded = estimates.audit_sample(spark, awkward_dir, seed=2)
+    assert set(reseeded.collect()) != set(sample.collect())

@@ -3,9 +3,9 @@ from unittest.mock import MagicMock
 import pytest
 
 from conferente.models.catalog import GOLD_MODELS
-from conferente.operators.frames import literal_frame
 from conferente.plain_sql import statement
 from conferente.plans.export import export_gold, gold_export
+from conferente.runtime.frames import literal_frame
 from conferente.sources.targets import FolderTarget, JdbcTarget
 from tests.support.compare import assert_same_rows
 from tests.support.tables import at, run_sql

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conferente.functions import classification, dates, identifiers, money, text
-from conferente.operators.frames import literal_frame
+from conferente.runtime.frames import literal_frame
 
 
 @pytest.fixture
@@ -22,15 +22,18 @@ def evaluate(spark):
 
 
 def test_rounding_works_on_the_binary_value_with_halves_away_from_zero(evaluate):
-    values = [1.005, 0.125, -0.125, 2.675, 0.004999999999999999, 1e20, -1e300, math.inf, None]
-    assert evaluate(money.round2, values) == [1.0, 0.13, -0.13, 2.68, 0, 1e20, -1e300, math.inf, None]
+    values = [1.005, 0.125, -0.125, 2.675, 0.004999999999999999]
+    assert evaluate(money.round2, values) == [1.0, 0.13, -0.13, 2.68, 0]
+    unchanged = [1e20, -1e300, math.inf, None]
+    assert evaluate(money.round2, unchanged) == unchanged
     assert evaluate(money.round1, [0.25, 33.349]) == [0.3, 33.3]
     assert math.isnan(evaluate(money.round2, [math.nan])[0])
     assert math.copysign(1, evaluate(money.round2, [-0.001])[0]) == 1
 
 
 def test_rounding_is_exact_on_both_sides_of_every_half(evaluate):
-    halves = [sign * (2**power + 0.5 - odd) for power in range(54) for odd in (0, 1) for sign in (1, -1)]
+    halves = [2**power + half for power in range(54) for half in (0.5, -0.5)]
+    halves += [-half for half in halves]
     values = [math.nextafter(half, toward) for half in halves for toward in (0, half, 2 * half)]
     exact = [float(Decimal(value).to_integral_value(ROUND_HALF_UP)) for value in values]
     assert evaluate(money.round_half_away, values) == exact
@@ -59,7 +62,8 @@ def test_amounts_print_as_the_shortest_decimal_without_exponent(evaluate):
 def test_the_issue_day_ignores_time_and_offset(evaluate):
     valid = ["2024-01-31T22:30:00-03:00", "2024-01-31", "2024-01-319"]
     invalid = ["2023-02-29", "2024-1-31", "31/01/2024", " 2024-01-31", "2024", "", None]
-    assert evaluate(dates.issue_day, valid + invalid, "string") == [date(2024, 1, 31)] * 3 + [None] * 7
+    days = evaluate(dates.issue_day, valid + invalid, "string")
+    assert days == [date(2024, 1, 31)] * 3 + [None] * 7
     assert evaluate(dates.issue_month, valid + invalid, "string") == ["2024-01"] * 3 + [None] * 7
 
 
@@ -93,7 +97,7 @@ def test_only_ascii_digits_are_digits(evaluate):
 def test_check_digits(evaluate):
     # Weighted sums 2, 11 and 12: the remainders 2, 0 and 1 give the digits 9, 0 and 0.
     texts = ["019", "018", "140", "060", "061"]
-    valid = evaluate(lambda x: identifiers.has_valid_check_digit(x, 3), texts, "string")
+    valid = evaluate(lambda _: identifiers.has_valid_check_digit("x", 3), texts, "string")
     assert valid == [True, False, True, True, False]
 
 

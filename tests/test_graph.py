@@ -6,8 +6,8 @@ import pytest
 
 from conferente.analytics.network import supplier_importance
 from conferente.operators import graph
-from conferente.operators.frames import literal_frame
 from conferente.plain_sql import statement
+from conferente.runtime.frames import literal_frame
 from tests.support.compare import rows_of
 from tests.support.tables import run_sql
 

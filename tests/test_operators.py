@@ -13,9 +13,9 @@ from conferente.operators.checks import (
     count_failures,
     list_failures,
 )
-from conferente.operators.concurrency import in_parallel
-from conferente.operators.frames import literal_frame
 from conferente.operators.joins import join_group_values
+from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.frames import literal_frame
 from tests.support.compare import assert_same_rows
 
 ROWS = 3_000

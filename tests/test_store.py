@@ -5,10 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from conferente.operators.frames import literal_frame
+from conferente.runtime.frames import literal_frame
+from conferente.runtime.scratch import materialize, scratch_scope, shared_folder
 from conferente.schemas import Table
 from conferente.sources import store as store_module
-from conferente.sources.scratch import materialize, scratch_scope, shared_folder
 from conferente.sources.store import TableStore
 
 PAIRS = Table("pairs", {"k": "string", "v": "int"}, key=("k",), nullable_key=True)
@@ -67,6 +67,7 @@ def test_a_reader_keeps_its_version(spark, store):
     with store.transaction() as draft:
         draft.replace(OTHER, spark.range(2))
     assert (earlier.read(OTHER).count(), store.read(OTHER).count()) == (1, 2)
+    assert set(store.superseded_folders()) == earlier.folders()
 
 
 def test_the_slower_of_two_writers_fails(spark, store):

@@ -2,8 +2,8 @@ from collections import Counter
 
 import pytest
 
-from conferente.operators.frames import literal_frame
 from conferente.plans import extract
+from conferente.runtime.frames import literal_frame
 from conferente.schemas import KEY, QUARANTINE
 from conferente.sources.inbox import FolderInbox
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, OFFICIAL_NAMESPACE, parse_files
@@ -74,7 +74,7 @@ def test_a_later_tax_group_fills_no_gaps(parsed):
 
 
 def test_the_official_namespace_is_the_default(spark, tmp_path):
-    files = {"real.xml": wrapped(invoice("1"), namespace=OFFICIAL_NAMESPACE), "b.xml": document("2")}
+    files = {"real.xml": wrapped(invoice(), namespace=OFFICIAL_NAMESPACE), "b.xml": document("2")}
     headers = extract.extract_headers(FolderInbox(spark, write_folder(tmp_path, files)))
     assert headers.select("arquivo_origem", "numero_nf").collect() == [("real.xml", "010")]
 
