@@ -33,7 +33,8 @@ def icms_rate_outliers(
     rated = (
         join_production(items, headers, "emit_cnpj")
         .select(KEY, "num_item", *group, "icms_aliquota", "valor_produto")
-        .dropna(subset=[*group, "icms_aliquota"])
+        .where(items.icms_aliquota.isNotNull())
+        .dropna(subset=group)
     )
     per_rate = rated.groupBy(*group, "icms_aliquota").agg(F.count("*").alias("items"))
     groups = per_rate.groupBy(*group).agg(

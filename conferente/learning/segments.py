@@ -1,5 +1,6 @@
 """Clustering suppliers, so that similar ones can be audited alike."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -27,14 +28,18 @@ def supplier_features(invoices: DataFrame) -> DataFrame:
 
 
 def with_segment(frame: DataFrame, features: Sequence[str], segments: int, seed: int) -> DataFrame:
-    """Add the k-means `segment` of each row, all features weighing the same."""
+    """Add the k-means `segment` of each row, all features weighing the same.
+
+    A feature that is NaN or infinite in a row counts as average there.
+    """
+    finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in features}
     moments = {
-        name: F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
-        for name in features
+        name: F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
+        for name, value in finite.items()
     }
     frame, measured = materialize_measured(frame, **moments)
     standardised = [
-        F.zeroifnull((F.col(name) - mean) / deviation)
+        F.zeroifnull((finite[name] - mean) / deviation)
         for name, (mean, deviation) in measured.items()
         if deviation
     ]

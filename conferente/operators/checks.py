@@ -108,7 +108,8 @@ def list_failures(
 def one_row_per_problem(frame: DataFrame, problems: Mapping[str, Column]) -> DataFrame:
     """Repeat each row for every condition that is true of it, naming that in `problem`."""
     found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
-    return frame.withColumn("problem", F.explode(found)).dropna(subset="problem")
+    listed = frame.withColumn("problem", found)
+    return listed.withColumn("problem", F.explode_outer("problem")).dropna(subset="problem")
 
 
 def _can_run(check: Check, tables: Mapping[str, DataFrame]) -> bool:

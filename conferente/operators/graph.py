@@ -64,17 +64,22 @@ def page_rank(
     nodes, measured = materialize_measured(
         union_all([edges.select("src", "weight"), edges.select(edges.dst.alias("src"))])
         .groupBy("src")
-        .agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_task).alias("salts")),
+        .agg(F.sum("weight").alias("total"), (F.count("weight") + 1).alias("links"))
+        .withColumn("salts", F.ceil(F.col("links") / edges_per_task)),
         size=F.count("*"),
+        links=F.sum("links"),
     )
     size = max(measured["size"], 1)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (measured["links"] or 0) // edges_per_task)
     shares = edges.join(nodes, "src").selectExpr(
         "src", "dst", "pmod(xxhash64(dst), salts) AS salt", "weight / total AS share"
     )
     # An edge to itself that carries no score keeps each node, and its salts, in every iteration.
     loops = nodes.selectExpr("src", "src AS dst", "0 AS salt", "0 AS share", "salts")
     place = ["src", "salt"]
-    links = union_all([shares, loops]).repartition(*place).sortWithinPartitions(*place).persist()
+    links = union_all([shares, loops]).repartition(tasks, *place).sortWithinPartitions(*place)
+    links.persist()
     scores = nodes.withColumn("score", F.lit(1 / size))
     try:
         for _ in range(iterations):

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,16 @@ def export_gold(models: Mapping[str, DataFrame], target: ExportTarget) -> dict[s
 
     An empty table is skipped, so the dashboard keeps showing its last rows.
     """
-    tables = {model.name: models[model.name] for model in GOLD_MODELS}
-    spark = next(iter(tables.values())).sparkSession
-    sizes = in_parallel(spark, *(rows.count for rows in tables.values()))
-    exported = dict(zip(tables, sizes, strict=True))
-    for name, row_count in exported.items():
+
+    def export(name: str) -> int:
+        row_count = models[name].count()
         if row_count:
-            target.replace(name, tables[name], row_count)
-    return exported
+            target.replace(name, models[name], row_count)
+        return row_count
+
+    names = [model.name for model in GOLD_MODELS]
+    exported = in_parallel(models[names[0]].sparkSession, *(partial(export, n) for n in names))
+    return dict(zip(names, exported, strict=True))
 
 
 def describe_table(name: str, rows: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """The few file operations that need no Spark job, on any file system that Spark can reach."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but a local disk doesn't.
+_renaming = Lock()
+
 
 class Location:
     """A file or folder, resolved with the session's Hadoop settings."""
@@ -41,16 +45,21 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make a new file appear with all its content at once. It must not exist yet."""
+    def create_text(self, text: str) -> bool:
+        """Make a new file appear with all its content at once; false if it exists already."""
         unfinished = self._to_path(self._path.getParent(), f".{uuid4().hex}.tmp")
         stream = self._fs.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(unfinished, self._path):
-            raise FileExistsError(self.uri)
+        with _renaming:
+            if not self.exists() and self._fs.rename(unfinished, self._path):
+                return True
+        self._fs.delete(unfinished, False)
+        if not self.exists():
+            raise OSError(f"could not create {self.uri}")
+        return False
 
 
 class TemporaryFolder(Location):

@@ -10,6 +10,7 @@ It imports nothing from the package and is sent to executors by value, so they n
 import codecs
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 from xml.etree.ElementTree import Element, ParseError, fromstring
 
 import pyarrow as pa
@@ -190,4 +191,5 @@ def _file_system(hadoop_uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = hadoop_uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")

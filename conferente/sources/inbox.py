@@ -83,14 +83,13 @@ def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark's file stream offers a name only once and skips empty and hidden files. Those stay
     pending in the ledger, so a batch load of the same folder deals with them.
     """
+    folder = Location(spark, str(folder)).uri
     landed = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .load(f"{folder}/*{INVOICE_SUFFIX}")
     )
-    # The name is percent-encoded as in a URI, where a plus sign means itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return landed.select(name.alias("arquivo"), F.col("content").alias("conteudo"))
+    return files_in_folder(landed.selectExpr("path AS caminho", "content AS conteudo"), folder)
 
 
 def spread(files: DataFrame) -> DataFrame:

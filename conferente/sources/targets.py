@@ -67,13 +67,13 @@ class JdbcTarget:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections_per_table: int = 4,
         rows_per_insert: int = 5_000,
     ):
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
-        self._write_options = {"numPartitions": connections, "batchsize": rows_per_insert}
+        self._write_options = {"numPartitions": connections_per_table, "batchsize": rows_per_insert}
 
     def replace(self, name: str, rows: DataFrame, row_count: int) -> None:
         table, staging = _quoted(name), _quoted(f"{name}_staging")

@@ -14,6 +14,10 @@ from conferente.sources.invoices import TABLE_ROWS
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import table_path
 
+# Session setting. Checking new item ids reads the ids of all stored items, and from a few billion
+# items on some 64-bit ids are bound to collide. No job joins on them, so it can be set to false.
+VERIFY_ITEM_IDS = "spark.conferente.verifyItemIds"
+
 
 class ItemIdCollision(RuntimeError):
     """Two different items would be stored under one id."""
@@ -58,17 +62,19 @@ def store_invoices(
     keys = invoices.select(KEY)
     rows = {table: TABLE_ROWS[table](invoices) for table in tables}
     jobs = [partial(draft.upsert, table, rows[table], keys) for table in tables]
-    if ITEMS in tables:
-        rivals = draft.read(ITEMS).join(rows[ITEMS], "id", "left_semi")
-        jobs.append(partial(require_unique_ids, rows[ITEMS].unionByName(rivals)))
+    if ITEMS in tables and draft.spark.conf.get(VERIFY_ITEM_IDS, "true") == "true":
+        jobs.append(partial(require_unique_ids, rows[ITEMS], draft.read(ITEMS)))
     in_parallel(draft.spark, *jobs)
 
 
-def require_unique_ids(items: DataFrame) -> None:
-    """Raise if two items that differ in key or number have the same `id`."""
+def require_unique_ids(items: DataFrame, stored: DataFrame | None = None) -> None:
+    """Raise if one of `items` shares its `id` with an item, stored or not, of another line."""
     # An unrelated second hash tells the items apart at a fraction of the width of their keys.
-    identity = F.xxhash64(F.lit("identity"), "num_item", KEY)
-    uses = items.groupBy("id").agg((F.min(identity) != F.max(identity)).alias("shared"))
+    identity = F.xxhash64(F.lit("identity"), "num_item", KEY).alias("identity")
+    ids = items.select("id", identity)
+    if stored is not None:
+        ids = ids.union(stored.select("id", identity).join(ids, "id", "left_semi"))
+    uses = ids.groupBy("id").agg((F.min("identity") != F.max("identity")).alias("shared"))
     clash = uses.where("shared").agg(F.min("id")).first()[0]
     if clash is not None:
         raise ItemIdCollision(f"two items have the id {clash}; nothing was stored")

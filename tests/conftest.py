@@ -2,10 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from conferente.runtime.session import build_session
 from conferente.sources.store import TableStore
 from tests.support.awkward import awkward_tables
+from tests.support.plans import assert_scalable
 from tests.support.tables import write_tables
 
 
@@ -40,6 +42,18 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(autouse=True)
+def every_written_plan_is_scalable(monkeypatch):
+    """Jobs run most of their work while writing tables, so each such plan is inspected too."""
+    writer_of = DataFrame.write.fget
+
+    def checked_writer(frame):
+        assert_scalable(frame)
+        return writer_of(frame)
+
+    monkeypatch.setattr(DataFrame, "write", property(checked_writer))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """An empty store that treats every table as large, so that changes pile up as batches."""

@@ -67,6 +67,15 @@ def test_triangles_match_trying_every_triple(spark, like_a_cluster):
     assert sorted(rings) == sorted(expected)
 
 
+def test_salting_a_hub_changes_no_score(spark, like_a_cluster):
+    spokes = range(1, 60)
+    edges = [(0, spoke, spoke) for spoke in spokes] + [(spoke, 0, 1) for spoke in spokes[::2]]
+    frame = literal_frame(spark, edges, "src int, dst int, weight int")
+    salted = graph.page_rank(frame, iterations=3, damping=0.85, edges_per_task=10)
+    plain = graph.page_rank(frame, iterations=3, damping=0.85)
+    assert dict(salted.collect()) == pytest.approx(dict(plain.collect()), rel=1e-12)
+
+
 def test_importance_matches_plain_iteration(spark, awkward_dir):
     pairs = [tuple(row.values()) for row in run_sql(awkward_dir, statement("trading_pairs"))]
     companies = {company for seller, buyer, _ in pairs for company in (seller, buyer)}

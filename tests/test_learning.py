@@ -93,6 +93,14 @@ def test_equal_suppliers_share_a_segment(spark, tmp_path, amounts):
     assert found.select("segment").distinct().count() == len(set(amounts))
 
 
+def test_an_unusable_amount_does_not_fail_the_clustering(spark, tmp_path):
+    amounts = [5.0, 900.0, math.nan, math.inf]
+    headers = [header(str(n), emit_cnpj=str(n)) for n in range(len(amounts))]
+    items = [item(str(n), valor_produto=amount) for n, amount in enumerate(amounts)]
+    found = supplier_segments(spark, write_tables(tmp_path, headers=headers, items=items))
+    assert found.where("segment BETWEEN 0 AND 4").count() == len(amounts)
+
+
 def test_matched_descriptions_mostly_share_their_product_code(spark, small_dir):
     codes = defaultdict(Counter)
     for row in read_rows(small_dir, ITEMS):

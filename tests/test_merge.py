@@ -17,6 +17,7 @@ from conferente.schemas import (
 from conferente.sources.tables import read_table, read_tables
 from conferente.sources.warehouse import ItemIdCollision, copy_warehouse
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import plan_of
 from tests.support.tables import delivery, item, run_sql, write_tables
 
 
@@ -85,5 +86,4 @@ def test_compaction_keeps_every_row_and_lets_a_month_be_read_alone(spark, awkwar
 
     items = store.read(by_month(ITEMS))
     assert len(items.inputFiles()) == items.select("ano_mes").distinct().count()
-    plan = items.where("ano_mes = '2024-01'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(ano_mes" in plan
+    assert "PartitionFilters: [isnotnull(ano_mes" in plan_of(items.where("ano_mes = '2024-01'"))

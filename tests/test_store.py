@@ -1,15 +1,17 @@
 import shutil
+from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 
+from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.frames import literal_frame
 from conferente.runtime.scratch import materialize, scratch_scope, shared_folder
 from conferente.schemas import Table
 from conferente.sources import store as store_module
-from conferente.sources.store import TableStore
+from conferente.sources.store import ConflictingWrite, TableStore
 
 PAIRS = Table("pairs", {"k": "string", "v": "int"}, key=("k",), nullable_key=True)
 OTHER = Table("other")
@@ -70,14 +72,25 @@ def test_a_reader_keeps_its_version(spark, store):
     assert set(store.superseded_folders()) == earlier.folders()
 
 
-def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(FileExistsError), store.transaction() as slower:
+def test_the_slower_of_two_writers_to_one_table_fails(spark, store):
+    with pytest.raises(ConflictingWrite), store.transaction() as slower:
         with store.transaction() as faster:
             faster.replace(OTHER, spark.range(1))
         slower.replace(OTHER, spark.range(2))
     assert store.read(OTHER).count() == 1
 
 
+def test_writers_to_different_tables_all_succeed(spark, store):
+    tables = [Table(f"table_{size}") for size in range(8)]
+
+    def write(size):
+        with store.transaction() as draft:
+            draft.replace(tables[size], spark.range(size))
+
+    in_parallel(spark, *(partial(write, size) for size in range(8)))
+    assert [store.read(table).count() for table in tables] == list(range(8))
+
+
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
     with store.transaction() as draft:
         draft.append(PAIRS, pairs(spark, ("a", 1)))
