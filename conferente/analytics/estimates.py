@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.dates import issue_month
-from conferente.functions.taxes import HIGH, LOW, MEDIUM
-from conferente.models.gold import rank_alerts
-from conferente.models.silver import enrich_items, join_production, with_labels
+from conferente.functions.taxes import HIGH, LOW, MEDIUM, with_taxes
+from conferente.models.gold import find_alerts, with_priority
+from conferente.models.silver import join_production, with_labels
 from conferente.operators.ordering import group_size, over_groups, row_number
 from conferente.schemas import HEADERS, ITEMS, KEY, Table
 from conferente.sources.store import TableStore
@@ -31,16 +31,19 @@ SAMPLING_INTERVALS = {HIGH: 1, MEDIUM: 5, LOW: 20}
 
 def monthly_sketches(items: DataFrame, headers: DataFrame) -> DataFrame:
     """Per month, the item count and mergeable sketches of suppliers, recipients and products."""
+    # A sketch would ignore an empty string; its hash counts like any other, and is shorter to join.
+    suppliers, recipients, products = (
+        F.when(F.isnotnull(column), F.xxhash64(column)).alias(name)
+        for name, column in ACTIVE.items()
+    )
     month = issue_month().alias("ano_mes")
-    lines = join_production(items, headers, "emit_cnpj", "dest_cnpj", month)
-    # The sketch would ignore an empty string; its hash counts like any other value.
-    hashed = {name: F.when(F.isnotnull(c), F.xxhash64(c)) for name, c in ACTIVE.items()}
+    lines = join_production(items.select(KEY, products), headers, suppliers, recipients, month)
     return (
         lines.where(lines.ano_mes.isNotNull())
         .groupBy("ano_mes")
         .agg(
             F.count("*").alias("qtd_itens"),
-            *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in hashed.items()),
+            *(F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in ACTIVE),
         )
     )
 
@@ -122,6 +125,9 @@ def sample_alerts(alerts: DataFrame, intervals: Mapping[str, int], seed: int) ->
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A repeatable stratified sample of the alerts; `weight` is how many each one stands for."""
-    alerts = rank_alerts(enrich_items(*read_tables(spark, data_dir, ITEMS, HEADERS)))
-    listed = alerts.select(KEY, "num_item", "prioridade", "severidade")
+    items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
+    alerts = join_production(find_alerts(with_taxes(items)), headers).select(
+        KEY, "num_item", "severidade", "divergencia_total_abs", "descricao_problema"
+    )
+    listed = with_priority(alerts).select(KEY, "num_item", "prioridade", "severidade")
     return sample_alerts(listed, SAMPLING_INTERVALS, seed)

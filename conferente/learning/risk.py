@@ -4,8 +4,8 @@ from datetime import date
 from functools import reduce
 from operator import add
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,7 +87,7 @@ def _fit_logistic(examples: DataFrame, features: dict[str, Column], label: Colum
     neutral = ((*[0.0] * len(features), outcome, 1) for outcome in (0.0, 1.0))
     cells = cells.union(literal_frame(cells.sparkSession, neutral, cells.schema.toDDL()))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3)
+    solver = LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-4)
     model = solver.fit(assembler.transform(materialize(cells)))
     # Rounding removes the noise that the order of floating-point sums leaves in the weights.
     weights = (round(float(weight), 6) for weight in model.coefficients)

@@ -86,7 +86,7 @@ def find_alerts(taxed_items: DataFrame) -> DataFrame:
 
 
 def rank_alerts(silver_items: DataFrame) -> DataFrame:
-    """The alerts of production invoices, numbered from the largest divergence down."""
+    """The alerts of production invoices, with their priority and what it takes to judge them."""
     alerts = find_alerts(silver_items.where(~F.col("flag_nota_homologacao"))).select(
         "severidade",
         KEY,
@@ -102,6 +102,11 @@ def rank_alerts(silver_items: DataFrame) -> DataFrame:
         "descricao_problema",
         *(name for tax in TAXES for name in (f"flag_{tax}_inconsistente", f"{tax}_divergencia")),
     )
+    return with_priority(alerts)
+
+
+def with_priority(alerts: DataFrame) -> DataFrame:
+    """Put `prioridade` in front: 1 for the largest total divergence, unknown totals last."""
     ties = map(F.asc_nulls_last, (KEY, "num_item", "descricao_problema"))
     order = [F.desc_nulls_last("divergencia_total_abs"), *ties]
     return with_position(alerts, order, "prioridade").select("prioridade", *alerts.columns)

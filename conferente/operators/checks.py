@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conferente.operators.joins import join_group_values
 from conferente.runtime.frames import empty_frame, literal_frame, union_all
+from conferente.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def count_failures(
 
     A check of a missing table or column fails with a null count, and the others still run.
     """
-    found = _failing_values(_suspects(spark, tables, checks, {}), checks)
+    found = _failing_values(_suspects(spark, tables, checks, {}), checks, F.count("*"))
     nothing_found = literal_frame(
         spark,
         ((n, 0 if _can_run(check, tables) else None) for n, check in enumerate(checks)),
@@ -95,13 +96,17 @@ def list_failures(
     subjects: Mapping[str, str],
 ) -> DataFrame:
     """The offending rows of each check, counted per value of the table's `subjects` column."""
-    suspects = _suspects(spark, tables, checks, subjects)
-    failing = _failing_values(suspects, checks)
+    suspects = materialize(
+        _suspects(spark, tables, checks, subjects)
+        .groupBy("check", "value", "subject")
+        .agg(F.count("*").alias("offending_rows"))
+    )
+    failing = _failing_values(suspects, checks, F.sum("offending_rows"))
     return (
         join_group_values(suspects, failing, ["check", "value"], size="rows")
         .groupBy("check", "subject")
-        .count()
-        .select(*_labels(checks), "subject", F.col("count").alias("offending_rows"))
+        .agg(F.sum("offending_rows").alias("offending_rows"))
+        .select(*_labels(checks), "subject", "offending_rows")
     )
 
 
@@ -143,9 +148,9 @@ def _entry(number: int, check: Check) -> Column:
     return F.struct(F.lit(number).alias("check"), value.alias("value"))
 
 
-def _failing_values(suspects: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def _failing_values(suspects: DataFrame, checks: Sequence[Check], rows: Column) -> DataFrame:
     failures = F.array(*(check.failures(F.col("rows")) for check in checks))[F.col("check")]
-    values = suspects.groupBy("check", "value").agg(F.count("*").alias("rows"))
+    values = suspects.groupBy("check", "value").agg(rows.alias("rows"))
     return values.withColumn("failures", failures.cast("long")).where(F.col("failures") > 0)
 
 

@@ -1,4 +1,4 @@
-"""Joining values computed per group back to the group's rows."""
+"""Two kinds of join for which Spark, left alone, picks a poor plan on large tables."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,16 @@ ROWS_PER_TASK = 250_000
 MAX_SALTED_GROUPS = 10_000
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of `rows`, whose keys are distinct, with a table that may be far larger.
+
+    The left side of a left join is never broadcast, so a few rows would cost a shuffle of the whole
+    table. As the right side of a semi join their keys can be, if Spark finds them small enough,
+    and then the table is only scanned.
+    """
+    return rows.join(table.join(rows.select(key), key, "left_semi"), key, "left")
+
+
 def join_group_values(
     rows: DataFrame,
     groups: DataFrame,

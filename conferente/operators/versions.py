@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from conferente.operators.joins import look_up
 from conferente.runtime.frames import union_all
 
 
@@ -37,7 +38,7 @@ def with_stored_version(
     known = stored.select(key, F.struct(*stored.drop(key).columns).alias("stored"))
     stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in version))
     is_newer = F.col("stored").isNull() | (F.struct(*version) > stored_version)
-    return candidates.join(known, key, "left").withColumn("is_newer", is_newer)
+    return look_up(candidates, known, key).withColumn("is_newer", is_newer)
 
 
 def merge_batches(batches: Sequence[Batch], key: Sequence[str], nullable_key: bool) -> Batch:

@@ -14,32 +14,35 @@ HISTORY = Table("invoice_history")
 
 
 def version_history(headers: DataFrame, totals: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Number each invoice's versions, the stored one first, and give each its period."""
+    """Number each invoice's versions, the stored one first, and give each its period.
+
+    Only deliveries are sorted. A stored version just needs to know when the first of them came.
+    """
     content = ("arquivo_origem", "ambiente", "vnf_total")
-    stored = headers.join(totals.select(KEY, "vnf_total"), KEY, "left").select(
-        KEY, *content, F.col(LOADED_AT).alias("valid_from")
-    )
-    delivered = (
+    delivered = over_groups(
         deliveries.where(is_loadable())
         .withColumn("vnf_total", F.col("totais.vnf_total"))
-        .select(KEY, *content, F.col("recebido_em").alias("valid_from"), "entrega_id")
-        .distinct()
-    )
-    versions = over_groups(
-        union_all([stored, delivered]),
+        .select(KEY, "entrega_id", *content, F.col("recebido_em").alias("valid_from"))
+        .distinct(),
         group_by=[KEY],
-        order=[F.col("entrega_id").isNotNull(), "valid_from", "entrega_id"],
-        version=row_number(),
+        order=["valid_from", "entrega_id"],
+        place=row_number(),
         valid_to=following("valid_from"),
     )
-    return versions.select(
-        KEY,
-        F.col("version").cast("int"),
-        "entrega_id",
-        *content,
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+    replaced = delivered.where("place = 1").select(KEY, F.col("valid_from").alias("valid_to"))
+    stored_versions = (
+        headers.join(totals.select(KEY, "vnf_total"), KEY, "left")
+        .select(KEY, F.lit(1).alias("version"), *content, F.col(LOADED_AT).alias("valid_from"))
+        .join(replaced, KEY, "left")
+    )
+    is_stored = headers.select(KEY, F.lit(1).alias("stored"))
+    delivered_versions = delivered.join(is_stored, KEY, "left").withColumn(
+        "version", (F.col("place") + F.zeroifnull("stored")).cast("int")
+    )
+    return (
+        union_all([stored_versions, delivered_versions])
+        .select(KEY, "version", "entrega_id", *content, "valid_from", "valid_to")
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conferente.operators.joins import look_up
 from conferente.operators.versions import latest_per_key
 from conferente.plans.extract import update_quarantine
 from conferente.runtime.concurrency import in_parallel
@@ -186,7 +187,7 @@ def manual_first_load(
 
 def _with_previous_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
     known = ledger.select("arquivo", F.col("status").alias("previous_status"))
-    return files.join(known, "arquivo", "left")
+    return look_up(files, known, "arquivo")
 
 
 def _is_pending() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.identifiers import item_id
+from conferente.operators.joins import look_up
 from conferente.operators.versions import latest_per_key
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.scratch import materialize
@@ -112,5 +113,5 @@ def _merged_with_action(spark: SparkSession, data_dir: str, table: Table) -> Dat
     warehouse = copy_warehouse(spark, data_dir)
     stored = warehouse.read(table).select(KEY, F.lit("replaced").alias("action"))
     winners = merge_deliveries(warehouse, read_table(spark, data_dir, DELIVERIES), [table])
-    changes = winners.select(KEY).join(stored, KEY, "left").fillna({"action": "inserted"})
+    changes = look_up(winners.select(KEY), stored, KEY).fillna({"action": "inserted"})
     return warehouse.read(table).join(changes, KEY, "left").fillna({"action": "kept"})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.runtime.filesystem import Location
+from conferente.runtime.scratch import materialize
 from conferente.schemas import FILES
 from conferente.sources import documents
 from conferente.sources.tables import read_table
@@ -40,7 +41,8 @@ class FolderInbox:
     def names(self) -> DataFrame:
         listing = partial(documents.list_files, self._folder)
         names = self.spark.range(1, numPartitions=1).mapInArrow(listing, "arquivo string")
-        return names.where(names.arquivo.endswith(INVOICE_SUFFIX))
+        # Written down, the listing stays the same while files keep landing, and its size is known.
+        return materialize(names.where(names.arquivo.endswith(INVOICE_SUFFIX)))
 
     def files(self, names: DataFrame | None = None) -> DataFrame:
         wanted = spread((self.names() if names is None else names).select("arquivo"))

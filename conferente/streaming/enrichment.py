@@ -39,7 +39,9 @@ def start_enrichment(
 def _settle(draft: Snapshot, arrived: DataFrame) -> None:
     new_headers = arrived.where(arrived.id.isNull()).select(*SEEN_HEADERS.columns)
     new_items = arrived.where(arrived.id.isNotNull()).select(*WAITING_ITEMS.columns)
-    headers = draft.read(SEEN_HEADERS).union(new_headers)
+    # An item that waits has none of the earlier headers, so only new items need to look there.
+    earlier = draft.read(SEEN_HEADERS).join(new_items.select(KEY).distinct(), KEY, "left_semi")
+    headers = earlier.union(new_headers)
     items = draft.read(WAITING_ITEMS).union(new_items)
     apart = F.abs(F.unix_micros(LOADED_AT) - F.unix_micros("header_time"))
     settled = (
@@ -61,6 +63,9 @@ def enriched_items(stored: Snapshot) -> DataFrame:
     return union_all([stored.read(SETTLED_ITEMS), waiting])
 
 
-def stream_item_header_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_header_join(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """All streamed items, each with its header's fields or marked as not matched in time."""
-    return enriched_items(catch_up(spark, data_dir, start_enrichment, ITEMS, HEADERS))
+    stored = catch_up(spark, data_dir, store, start_enrichment, ITEMS, HEADERS)
+    return enriched_items(stored)

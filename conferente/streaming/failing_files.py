@@ -76,6 +76,8 @@ def start_failure_watch(
     return start_stream(distinct, store, STREAKS.name, update, interval)
 
 
-def stream_failing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failing_files(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Every streak of failures that outlasted the retries, and when it ended if it has."""
-    return catch_up(spark, data_dir, start_failure_watch, ATTEMPTS).read(STREAKS)
+    return catch_up(spark, data_dir, store, start_failure_watch, ATTEMPTS).read(STREAKS)

@@ -113,6 +113,9 @@ def invoices_from_deliveries(stored: Snapshot) -> DataFrame:
     )
 
 
-def stream_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_invoice_upsert(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Stream the feed into an empty warehouse and list the current version of every invoice."""
-    return invoices_from_deliveries(catch_up(spark, data_dir, start_delivery_load, DELIVERIES))
+    stored = catch_up(spark, data_dir, store, start_delivery_load, DELIVERIES)
+    return invoices_from_deliveries(stored)

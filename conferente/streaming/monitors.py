@@ -135,16 +135,20 @@ def start_spike_watch(
     return start_stream(windows, store, SPIKES.name, update, interval)
 
 
-def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The alerts raised while the feed streams in: once each, for every version of an invoice."""
-    return catch_up(spark, data_dir, start_alerts, DELIVERIES).read(LIVE_ALERTS)
+    return catch_up(spark, data_dir, store, start_alerts, DELIVERIES).read(LIVE_ALERTS)
 
 
-def stream_half_hour_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_half_hour_intake(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Deliveries, rejects, late invoices, items and value per half hour of the streamed feed."""
-    return catch_up(spark, data_dir, start_intake, DELIVERIES).read(INTAKE)
+    return catch_up(spark, data_dir, store, start_intake, DELIVERIES).read(INTAKE)
 
 
-def stream_inconsistency_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inconsistency_spikes(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """The days on which a supplier's deliveries went wrong together, as after a bad release."""
-    return catch_up(spark, data_dir, start_spike_watch, DELIVERIES).read(SPIKES)
+    return catch_up(spark, data_dir, store, start_spike_watch, DELIVERIES).read(SPIKES)

@@ -56,10 +56,14 @@ def start_stream(
 
 
 def catch_up(
-    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *feeds: Table
+    spark: SparkSession,
+    data_dir: str,
+    store: TableStore | None,
+    start: Callable[..., StreamingQuery],
+    *feeds: Table,
 ) -> Snapshot:
-    """Run a stream job over all that the feeds hold now, into a temporary store."""
-    store = TableStore.temporary(spark)
+    """Stream all that the feeds hold now: from where `store` left off, or into a temporary one."""
+    store = store or TableStore.temporary(spark)
     start(*(stream_table(spark, data_dir, feed) for feed in feeds), store).awaitTermination()
     return store.snapshot()
 

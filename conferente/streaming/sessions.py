@@ -116,6 +116,8 @@ def _slot(instant: str) -> Column:
     return ((micros - F.pmod(micros, GAP_MICROSECONDS)) / GAP_MICROSECONDS).cast("long")
 
 
-def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_sessions(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Each issuer's upload sessions in the streamed feed, with their invoices and rejects."""
-    return catch_up(spark, data_dir, start_sessions, DELIVERIES).read(SESSIONS)
+    return catch_up(spark, data_dir, store, start_sessions, DELIVERIES).read(SESSIONS)

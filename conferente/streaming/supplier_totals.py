@@ -92,6 +92,9 @@ def live_supplier_totals(stored: Snapshot) -> DataFrame:
     )
 
 
-def stream_supplier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_supplier_totals(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None
+) -> DataFrame:
     """Each supplier's invoices, goods and taxes once the whole feed has streamed in."""
-    return live_supplier_totals(catch_up(spark, data_dir, start_supplier_totals, DELIVERIES))
+    stored = catch_up(spark, data_dir, store, start_supplier_totals, DELIVERIES)
+    return live_supplier_totals(stored)

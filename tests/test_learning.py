@@ -2,18 +2,21 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conferente.learning.anomalies import invoice_anomaly_scores
 from conferente.learning.chapters import ncm_chapter_classifier
 from conferente.learning.matching import product_matching
-from conferente.learning.risk import invoice_risk_model
+from conferente.learning.risk import invoice_facts, invoice_risk_model, score_invoices
 from conferente.learning.segments import supplier_segments
 from conferente.plain_sql import statement
 from conferente.schemas import HEADERS, ITEMS, KEY
+from conferente.sources.tables import read_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import at, header, item, read_rows, run_sql, write_tables
 
@@ -47,13 +50,26 @@ def test_every_description_gets_a_chapter_from_earlier_items_alone(spark, tmp_pa
     assert ncm_chapter_classifier(spark, untaught).collect() == [(4, "73", None, False)]
 
 
+def area_under_curve(scored):
+    """How often an inconsistent invoice has a higher risk than another one; ties count half."""
+    wrong, right = scored.inconsistent.sum(), (~scored.inconsistent).sum()
+    return (scored.risk.rank()[scored.inconsistent].mean() - (wrong + 1) / 2) / right
+
+
 def test_inconsistent_invoices_get_higher_risks(spark, small_dir):
     scored = invoice_risk_model(spark, small_dir).toPandas()
-    wrong, right = (scored.risk[scored.inconsistent == flag].to_numpy() for flag in (True, False))
-    assert np.mean(np.sign(wrong[:, None] - right[None, :])) / 2 + 0.5 > 0.8
+    assert area_under_curve(scored) > 0.9
     assert scored.risk.mean() == pytest.approx(scored.inconsistent.mean(), abs=0.03)
 
 
+def test_the_fit_stays_sound_on_far_more_invoices(spark, small_dir):
+    facts = invoice_facts(*read_tables(spark, small_dir, ITEMS, HEADERS))
+    copies = facts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(400))))
+    many_issuers = copies.withColumn("emit_cnpj", F.concat_ws("-", "emit_cnpj", "copy"))
+    scored = score_invoices(many_issuers, date(2024, 7, 1)).where("copy = 1").toPandas()
+    assert area_under_curve(scored) > 0.9
+
+
 def test_no_risk_depends_on_the_declared_taxes_of_scored_invoices(spark, awkward_dir, tmp_path):
     scored = invoice_risk_model(spark, awkward_dir)
     recent = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conferente.analytics.recipients import recipient_review_queue
 from conferente.analytics.suppliers import supplier_master
 from conferente.models import gold, silver
+from conferente.operators.joins import look_up
 from conferente.plans.extract import xml_items
 from conferente.plans.load import pending_files
 from conferente.schemas import HEADERS, ITEMS
@@ -37,7 +38,15 @@ def test_unscalable_plans_are_recognised(spark):
 
 
 def test_finding_pending_files_reads_no_content(spark, tiny_dir):
-    assert columns_read(pending_files(spark, tiny_dir)) == [["caminho"], ["arquivo", "status"]]
+    scans = columns_read(pending_files(spark, tiny_dir))
+    assert scans == [["caminho"], ["arquivo", "status"], ["caminho"]]
+
+
+def test_a_few_rows_never_cause_a_shuffle_of_the_whole_table_they_look_up(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    table = spark.range(10**9).withColumn("twice", F.col("id") * 2)
+    plan = plan_of(look_up(spark.range(10), table, "id"))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Range \(0, 1000000000", plan)
 
 
 def test_each_file_is_parsed_once(spark, tiny_dir):
