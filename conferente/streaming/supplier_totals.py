@@ -65,9 +65,9 @@ def _apply_contributions(draft: Snapshot, offered: DataFrame) -> None:
         "stored.emit_cnpj", *((-accepted.stored[name]).alias(name) for name in _MEASURES)
     )
     changes = accepted.select(*SUPPLIER_TOTALS.columns).unionByName(taken_back)
-    touched = changes.select(F.col("emit_cnpj").alias("touched")).distinct()
-    stored = draft.read(SUPPLIER_TOTALS)
-    so_far = stored.join(touched, stored.emit_cnpj.eqNullSafe(touched.touched), "left_semi")
+    touched = changes.select("emit_cnpj").distinct()
+    same_supplier = F.expr("emit_cnpj <=> touched")
+    so_far = draft.read(SUPPLIER_TOTALS).join(touched.toDF("touched"), same_supplier, "left_semi")
     totals = (
         union_all([so_far, changes])
         .groupBy("emit_cnpj")
@@ -76,7 +76,7 @@ def _apply_contributions(draft: Snapshot, offered: DataFrame) -> None:
     in_parallel(
         draft.spark,
         lambda: draft.upsert(CONTRIBUTIONS, accepted),
-        lambda: draft.upsert(SUPPLIER_TOTALS, totals.where("qtd_notas > 0"), keys=changes),
+        lambda: draft.upsert(SUPPLIER_TOTALS, totals.where("qtd_notas > 0"), keys=touched),
     )
 
 

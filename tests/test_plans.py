@@ -46,7 +46,7 @@ def test_a_few_rows_never_cause_a_shuffle_of_the_whole_table_they_look_up(spark,
     settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
     table = spark.range(10**9).withColumn("twice", F.col("id") * 2)
     plan = plan_of(look_up(spark.range(10), table, "id"))
-    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Range \(0, 1000000000", plan)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Project.*\n.*Range \(0, 1000000000", plan)
 
 
 def test_each_file_is_parsed_once(spark, tiny_dir):
