@@ -1,6 +1,6 @@
 """Tax totals across dimensions, and each company's monthly ICMS balance."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conferente.functions.classification import is_outbound
@@ -40,10 +40,7 @@ def tax_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # In the order of the grouping id's last two bits.
     groupings = (categories, categories[:1], categories[1:], [])
-    marks = {
-        f"mark_{n}": F.row_number().over(Window.partitionBy(KEY, *kept).orderBy(*categories)) == 1
-        for n, kept in enumerate(groupings)
-    }
+    marks = {f"mark_{n}": _is_first_cell(kept, categories) for n, kept in enumerate(groupings)}
     finest = (
         join_production(cells.withColumns(marks), headers, issue_month().alias("ano_mes"))
         .groupBy("ano_mes", *categories)
@@ -63,6 +60,14 @@ def tax_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("level", *cube.drop("level").columns)
 
 
+def _is_first_cell(kept: list[str], categories: list[str]) -> Column:
+    """True for one of an invoice's cells among those that agree in the `kept` categories."""
+    others = [name for name in categories if name not in kept]
+    if not others:
+        return F.lit(True)
+    return F.row_number().over(Window.partitionBy(KEY, *kept).orderBy(*others)) == 1
+
+
 def icms_credit_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's ICMS on sales less that on purchases, unused credit moving to later months.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conferente.schemas import KEY
 
 ACCESS_KEY_LENGTH = 44
-_DIGITS_PER_BIGINT = 18
+_DIGITS_PER_RUN = 15
 
 
 def is_digits(text: Column, shortest: int, longest: int | None = None) -> Column:
@@ -38,11 +38,12 @@ def has_valid_check_digit(column: str, length: int) -> Column:
     """
 
     def digit(position: int) -> str:
-        # Parsing a few long runs and dividing is far cheaper than cutting out single characters.
-        start = position - (position - 1) % _DIGITS_PER_BIGINT
-        end = min(start + _DIGITS_PER_BIGINT - 1, length)
-        run = f"try_cast(substring({column}, {start}, {end - start + 1}) AS BIGINT)"
-        return f"{run} DIV {10 ** (end - position)} % 10"
+        # Read as hexadecimal, a long run has each digit in four bits of its own. Shifting them out
+        # is far cheaper than cutting the text into characters.
+        start = position - (position - 1) % _DIGITS_PER_RUN
+        end = min(start + _DIGITS_PER_RUN - 1, length)
+        run = f"try_cast(conv(substring({column}, {start}, {end - start + 1}), 16, 10) AS BIGINT)"
+        return f"(shiftright({run}, {4 * (end - position)}) & 15)"
 
     weights = zip(range(length - 1, 0, -1), cycle(range(2, 10)))
     total = " + ".join(f"{digit(position)} * {weight}" for position, weight in weights)

@@ -1,6 +1,7 @@
 """The scheduled run: look for new files, load, build, check, export, report.
 
-Every stage either commits or leaves nothing behind, so a scheduler can simply call it again.
+Every stage either commits or changes nothing, and the warehouse remembers a run that broke off. So
+a scheduler can simply call it again: the retry goes on even if all files are loaded by then.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from conferente.models.report import closing_report
 from conferente.operators.checks import Check
 from conferente.plans.build import build_models
 from conferente.plans.export import export_gold
-from conferente.plans.load import find_backlog, load_inbox
+from conferente.plans.load import Backlog, find_backlog, load_inbox
 from conferente.runtime.frames import literal_frame, union_all
 from conferente.runtime.scratch import materialize_measured
 from conferente.schemas import HEADERS, ITEMS, LEDGER
@@ -29,6 +30,8 @@ from conferente.sources.warehouse import copy_warehouse
 STAGES = ("gate", "load", "build", "checks", "export", "report")
 OK, STOPPED, FAILED, SKIPPED = "ok", "stopped", "failed", "skipped"
 
+_UNFINISHED = "unfinished_run"
+_SECTIONS = ["load", "checks", "export", "alerts", "suppliers"]
 _REPORT_SCHEMA = (
     "section string, position int, label string, qtd bigint, "
     "total_mercadorias double, carga_tributaria_total double"
@@ -37,10 +40,7 @@ _REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class RunOptions:
-    """The switches of a run.
-
-    Turn `stop_when_idle` off to finish a run whose files are loaded but whose later stages failed.
-    """
+    """The switches of a run. Without `stop_when_idle` it also publishes what feeds have merged."""
 
     namespace: str = OFFICIAL_NAMESPACE
     keep_test_invoices: bool = False
@@ -78,7 +78,8 @@ class RunResult:
             for position, (label, count) in enumerate(counts.items(), start=1)
         )
         counters = literal_frame(self.spark, lines, _REPORT_SCHEMA)
-        return counters if self.closing is None else union_all([counters, self.closing])
+        report = counters if self.closing is None else union_all([counters, self.closing])
+        return report.orderBy(F.array_position(F.lit(_SECTIONS), report.section), "position")
 
     def finish(self, stage: str, figure: int, must_be_zero: bool = False) -> None:
         failed = must_be_zero and figure > 0
@@ -99,14 +100,37 @@ def run_once(
     inbox: Inbox, warehouse: TableStore, target: ExportTarget, options: RunOptions = RunOptions()
 ) -> RunResult:
     """Go through all stages. Raises `RunFailed` when a rejected file or a check stops the run."""
-    run = RunResult(warehouse.spark)
-
-    backlog = find_backlog(inbox, warehouse.read(LEDGER))
-    if options.stop_when_idle and not backlog.pending:
+    run, stored = RunResult(warehouse.spark), warehouse.snapshot()
+    backlog = find_backlog(inbox, stored.read(LEDGER))
+    if options.stop_when_idle and not backlog.pending and not stored.progress.get(_UNFINISHED):
         run.stages["gate"] = Outcome(STOPPED, 0)
         return run
     run.finish("gate", backlog.pending)
 
+    _mark_unfinished(warehouse, True)
+    try:
+        _load_and_publish(run, inbox, backlog, warehouse, target, options)
+    except RunFailed:
+        # A verdict on the data, which a retry would only repeat.
+        _mark_unfinished(warehouse, False)
+        raise
+    _mark_unfinished(warehouse, False)
+    return run
+
+
+def _mark_unfinished(warehouse: TableStore, unfinished: bool) -> None:
+    with warehouse.transaction() as draft:
+        draft.progress[_UNFINISHED] = unfinished
+
+
+def _load_and_publish(
+    run: RunResult,
+    inbox: Inbox,
+    backlog: Backlog,
+    warehouse: TableStore,
+    target: ExportTarget,
+    options: RunOptions,
+) -> None:
     load = load_inbox(inbox, warehouse, options.namespace, backlog)
     run.counters["load"] = load.counts
     run.finish("load", load.rejected, must_be_zero=options.stop_on_rejected_files)
@@ -127,7 +151,6 @@ def run_once(
     closing = closing_report(models[GOLD_ALERTS.name], models[GOLD_SUPPLIER_TAXES.name])
     run.closing, measured = materialize_measured(closing, lines=F.count("*"))
     run.finish("report", measured["lines"])
-    return run
 
 
 def scheduled_run(

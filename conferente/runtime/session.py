@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results don't depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Master, memory and `spark.checkpoint.dir` are the cluster's."""
     builder = SparkSession.builder.appName("conferente")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,12 +1,13 @@
 """Starting streams that write to a table store, each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from conferente.runtime.scratch import materialize, scratch_scope
+from conferente.runtime.session import changed_settings
 from conferente.schemas import Table
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import stream_table
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     # Counting the state's rows would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def start_stream(
@@ -51,8 +53,12 @@ def start_stream(
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _default_settings(rows.sparkSession, STATE_SETTINGS):
-        return writer.start()
+    spark = rows.sparkSession
+    # A stream copies the session's settings as it starts, so they can be put back right after.
+    with _starting:
+        unset = {k: value for k, value in STATE_SETTINGS.items() if not spark.conf.get(k, None)}
+        with changed_settings(spark, unset):
+            return writer.start()
 
 
 def catch_up(
@@ -66,16 +72,3 @@ def catch_up(
     store = store or TableStore.temporary(spark)
     start(*(stream_table(spark, data_dir, feed) for feed in feeds), store).awaitTermination()
     return store.snapshot()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right after."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

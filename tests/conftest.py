@@ -1,13 +1,15 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from conferente.runtime.session import build_session
+from conferente.runtime.session import build_session, changed_settings
 from conferente.sources.store import TableStore
 from tests.support.awkward import awkward_tables
-from tests.support.plans import assert_scalable
+from tests.support.plans import LIKE_A_CLUSTER, assert_scalable
 from tests.support.tables import write_tables
 
 
@@ -42,8 +44,8 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(autouse=True)
-def every_written_plan_is_scalable(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def every_written_plan_is_scalable():
     """Jobs run most of their work while writing tables, so each such plan is inspected too."""
     writer_of = DataFrame.write.fget
 
@@ -51,7 +53,8 @@ def every_written_plan_is_scalable(monkeypatch):
         assert_scalable(frame)
         return writer_of(frame)
 
-    monkeypatch.setattr(DataFrame, "write", property(checked_writer))
+    with patch.object(DataFrame, "write", property(checked_writer)):
+        yield
 
 
 @pytest.fixture
@@ -63,28 +66,10 @@ def store(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def like_a_cluster(settings):
-    """Treat small tables like large ones: nothing is broadcast, and partitions stay apart."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-        }
-    )
+    settings(LIKE_A_CLUSTER)

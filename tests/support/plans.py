@@ -2,6 +2,13 @@
 
 import re
 
+# Settings that treat small tables like large ones: nothing is broadcast, and partitions stay apart.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+}
+
 # Operators that pair all rows, or call Python once per row.
 _FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 # A window or sort that gets all rows in one partition.
