@@ -53,7 +53,8 @@ def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the deliveries open, close, or change in severity or size."""
     deliveries, headers, items = read_tables(spark, data_dir, DELIVERIES, HEADERS, ITEMS)
     winners = materialize(winning_deliveries(deliveries, "ambiente", "itens"))
-    before = join_production(find_alerts(with_taxes(items)), headers.join(winners, KEY, "semi"))
+    replaced = materialize(join_production(winners.select(KEY), headers))
+    before = find_alerts(with_taxes(items.join(replaced, KEY, "left_semi")))
     after = find_alerts(with_taxes(explode_items(winners.where(is_production()), KEY)))
     return _changed_lines(before, after, ["severidade", "divergencia_total_abs"]).select(
         KEY,
@@ -67,7 +68,8 @@ def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the new version of a stored invoice adds, removes or edits, and where."""
     deliveries, headers, items = read_tables(spark, data_dir, DELIVERIES, HEADERS, ITEMS)
-    corrections = materialize(winning_deliveries(deliveries, "itens").join(headers, KEY, "semi"))
+    winners = winning_deliveries(deliveries, "itens")
+    corrections = materialize(winners.join(headers.select(KEY), KEY))
     before = items.join(corrections.select(KEY, "entrega_id"), KEY)
     after = explode_items(corrections, KEY, "entrega_id")
     compared = [name for name in ITEM_FIELDS if name != "num_item"]

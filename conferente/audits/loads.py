@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conferente.functions.classification import is_production
 from conferente.functions.dates import issue_day, month_label, month_number, utc_date
 from conferente.operators.checks import one_row_per_problem
-from conferente.operators.joins import join_group_values
+from conferente.operators.joins import join_group_values, look_up
 from conferente.runtime.frames import union_all
 from conferente.runtime.scratch import materialize
 from conferente.schemas import (
@@ -61,42 +61,44 @@ def changed_loaded_files(
     """
     headers, items, totals, ledger = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
     inbox = inbox or TableInbox.read(spark, data_dir)
-    skipped = inbox.names().join(ledger.where(ledger.status == SUCCESS), "arquivo", "left_semi")
+    loaded = ledger.where(ledger.status == SUCCESS).select("arquivo")
+    skipped = materialize(loaded.join(inbox.names(), "arquivo", "left_semi"))
     header = F.struct(*HEADER_FIELDS)
     stored_headers = headers.select(
         KEY, F.col("arquivo_origem").alias("stored_file"), header.alias("stored_header")
     )
-    stored_totals = totals.select(KEY, F.struct(*TOTAL_FIELDS).alias("stored_totals"))
-    same_but_for_items = header.eqNullSafe(F.col("stored_header")) & F.col("totais").eqNullSafe(
-        F.col("stored_totals")
-    )
     verdict = (
         F.when(~is_accepted(), "unreadable")
         .when(F.col("stored_file").isNull(), "not_stored")
         .when(F.col("stored_file") != F.col("arquivo"), "other_file")
-        .when(~same_but_for_items, "changed")
+        .when(header != F.col("stored_header"), "changed")
     )
     files = materialize(
         parse_files(inbox.files(skipped), namespace)
         .withColumn(KEY, F.when(is_accepted(), F.col(KEY)))
-        .join(stored_headers.join(stored_totals, KEY, "left"), KEY, "left")
-        .select("arquivo", KEY, "itens", verdict.alias("verdict"))
+        .join(stored_headers, KEY, "left")
+        .select("arquivo", KEY, "itens", "totais", verdict.alias("verdict"))
     )
     # At most one file per key is still undecided: the one that the stored header names.
-    undecided = files.where(files.verdict.isNull())
-    in_file = explode_items(undecided, "arquivo", F.lit(1).alias("side"))
-    in_store = items.join(undecided.select(KEY, "arquivo", F.lit(-1).alias("side")), KEY)
+    changed = _differing_files(files.where(files.verdict.isNull()), items, totals)
+    return files.join(changed.withColumn("inside", F.lit("changed")), "arquivo", "left").select(
+        "arquivo", KEY, F.coalesce("verdict", "inside", F.lit("same")).alias("verdict")
+    )
+
+
+def _differing_files(files: DataFrame, items: DataFrame, totals: DataFrame) -> DataFrame:
+    """The names of the files whose items or totals are not exactly those stored for their key."""
+    in_file = explode_items(files, "arquivo", F.lit(1).alias("side"))
+    in_store = items.join(files.select(KEY, "arquivo", F.lit(-1).alias("side")), KEY)
     other_items = (
         in_file.unionByName(in_store.select(*in_file.columns))
         .groupBy("arquivo", *ITEM_FIELDS)
         .agg(F.sum("side").alias("surplus"))
         .where("surplus != 0")
-        .select("arquivo", F.lit("changed").alias("item_verdict"))
-        .distinct()
-    )
-    return files.join(other_items, "arquivo", "left").select(
-        "arquivo", KEY, F.coalesce("verdict", "item_verdict", F.lit("same")).alias("verdict")
     )
+    stored_totals = totals.select(KEY, F.struct(*TOTAL_FIELDS).alias("stored"))
+    other_totals = look_up(files, stored_totals, KEY).where("NOT totais <=> stored")
+    return other_items.select("arquivo").union(other_totals.select("arquivo")).distinct()
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

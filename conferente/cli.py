@@ -1,6 +1,7 @@
 """The command line: `python -m conferente <command>`, or the same through `spark-submit`."""
 
 import argparse
+import inspect
 import os
 import sys
 from collections.abc import Sequence
@@ -130,7 +131,9 @@ def stream(store: TableStore, args: argparse.Namespace) -> None:
 
 def report(store: TableStore, args: argparse.Namespace) -> None:
     """Run an audit or report on a warehouse or data folder, which stays unchanged."""
-    rows = JOBS[args.name](store.spark, store.root)
+    job = JOBS[args.name]
+    reads_xml = "namespace" in inspect.signature(job).parameters
+    rows = job(store.spark, store.root, **({"namespace": args.namespace} if reads_xml else {}))
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -176,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     loaders = [run, load, watch]
     option(loaders, "--inbox", "the folder of XML files", required=True)
     option(loaders, "--packed-in", "data folder whose table of files holds the inbox folder")
-    option(loaders, "--namespace", "XML namespace of the invoices", default=OFFICIAL_NAMESPACE)
+    option([*loaders, report], "--namespace", "of the invoice XML", default=OFFICIAL_NAMESPACE)
     option([run, export], "--target", "a JDBC URL or a folder", required=True)
     option([adopt, merge, stream], "--data", "the folder of input tables", required=True)
     option([watch, stream], "--every", "keep running at this interval, such as '1 minute'")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from conferente.operators.ordering import over_groups, running_sum
 from conferente.plans.merge import ATTEMPT_ORDER
 from conferente.runtime.concurrency import in_parallel
+from conferente.runtime.scratch import materialize
 from conferente.schemas import ATTEMPTS, ERROR, Table
 from conferente.sources.store import Snapshot, TableStore
 from conferente.streaming.runner import catch_up, start_stream
@@ -64,7 +65,7 @@ def start_failure_watch(
     """
 
     def update(draft: Snapshot, arrived: DataFrame) -> None:
-        files = arrived.select("arquivo").distinct()
+        files = materialize(arrived.select("arquivo").distinct())
         earlier = draft.read(ATTEMPT_HISTORY).join(files, "arquivo", "left_semi")
         in_parallel(
             draft.spark,

@@ -6,11 +6,12 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from conferente.runtime.filesystem import Location
 from conferente.runtime.scratch import materialize, scratch_scope
 from conferente.runtime.session import changed_settings
 from conferente.schemas import Table
 from conferente.sources.store import Snapshot, TableStore
-from conferente.sources.tables import stream_table
+from conferente.sources.tables import stream_table, table_path
 
 # No watermark may drop a late row, so state only grows. These defaults keep it off the heap and
 # make a checkpoint as large as the changes, not as the state. The session's own settings win.
@@ -69,6 +70,9 @@ def catch_up(
     *feeds: Table,
 ) -> Snapshot:
     """Stream all that the feeds hold now: from where `store` left off, or into a temporary one."""
+    for path in (table_path(data_dir, feed) for feed in feeds):
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(path)
     store = store or TableStore.temporary(spark)
     start(*(stream_table(spark, data_dir, feed) for feed in feeds), store).awaitTermination()
     return store.snapshot()

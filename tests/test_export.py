@@ -1,6 +1,7 @@
 from unittest.mock import MagicMock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from conferente.models.catalog import GOLD_MODELS
 from conferente.plain_sql import statement
@@ -75,3 +76,10 @@ def test_a_wrong_row_count_leaves_the_database_table_in_place(spark, database):
         target.replace("t", spark.range(2), row_count=2)
     assert 'DROP TABLE IF EXISTS "t"' not in executed(connection)
     connection.rollback.assert_called_once()
+
+
+def test_a_database_that_java_cannot_reach_fails_the_export(spark):
+    # Address and login are made up for the test.
+    target = JdbcTarget(spark, "jdbc:nothing://database.invalid", {"user": "nobody"})
+    with pytest.raises(Py4JJavaError, match="SQLException.*jdbc:nothing"):
+        target.replace("t", spark.range(1), row_count=1)
