@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from conferente.jobs import JOBS
 from conferente.models.quality import check_models
-from conferente.plans.build import build_models, built_models
+from conferente.plans.build import build_models, built_models, control_totals
 from conferente.plans.compaction import compact_warehouse
 from conferente.plans.export import export_gold
 from conferente.plans.load import load_inbox
@@ -21,7 +21,7 @@ from conferente.schemas import ATTEMPTS, DELIVERIES, FILES, HEADERS, ITEMS
 from conferente.sources.inbox import FolderInbox, Inbox, TableInbox, files_in_folder, stream_folder
 from conferente.sources.invoice_xml import OFFICIAL_NAMESPACE
 from conferente.sources.store import TableStore
-from conferente.sources.tables import read_table_if_present, read_tables, stream_table
+from conferente.sources.tables import read_table_if_present, stream_table
 from conferente.sources.targets import ExportTarget, FolderTarget, JdbcTarget
 from conferente.sources.warehouse import copy_warehouse
 from conferente.streaming import (
@@ -54,6 +54,7 @@ def run(store: TableStore, args: argparse.Namespace) -> int:
     options = RunOptions(
         namespace=args.namespace,
         keep_test_invoices=args.keep_test_invoices,
+        incremental=args.incremental,
         stop_when_idle=not args.even_if_idle,
         stop_on_rejected_files=not args.allow_rejected_files,
         stop_on_failed_checks=not args.allow_failed_checks,
@@ -95,8 +96,8 @@ def merge(store: TableStore, args: argparse.Namespace) -> None:
 
 def build(store: TableStore, args: argparse.Namespace) -> None:
     """Rebuild the silver and gold tables."""
-    items, headers = read_tables(store.spark, store.root, ITEMS, HEADERS)
-    build_models(items, headers, store, args.keep_test_invoices)
+    built = build_models(store, args.keep_test_invoices, args.incremental)
+    control_totals(store.spark, built).show(truncate=False)
 
 
 def check(store: TableStore, args: argparse.Namespace) -> int:
@@ -187,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     option([report], "name", f"one of: {', '.join(JOBS)}", choices=JOBS, metavar="name")
     option([report], "--output", "write all rows to this new Parquet folder")
     switch([run, build], "--keep-test-invoices", "count them in the supplier and monthly tables")
+    switch([run, build], "--incremental", "recompute silver only for newly stored invoices")
     switch([run], "--even-if-idle", "go on although no file is pending")
     switch([run], "--allow-rejected-files", "go on although files were rejected")
     switch([run], "--allow-failed-checks", "export although checks failed")

@@ -29,13 +29,18 @@ class Model:
 
     @property
     def table(self) -> Table:
-        return Table(self.name)
+        return Table(self.name, key=(self.subject,))
 
-    def write(self, draft: Snapshot, rows: DataFrame, built_at: datetime) -> DataFrame:
-        """Replace the stored table, and return the written rows for the models that follow."""
+    def write(
+        self, draft: Snapshot, rows: DataFrame, built_at: datetime, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the stored table, or `only` some subjects in it, and return all its rows."""
         if self.order:
             rows = rows.sortWithinPartitions(*self.order())
-        draft.replace(self.table, self.stamped(rows, built_at))
+        if only is None:
+            draft.replace(self.table, self.stamped(rows, built_at))
+        else:
+            draft.upsert(self.table, self.stamped(rows, built_at), keys=only)
         return draft.read(self.table)
 
     def publish(self, rows: DataFrame, store: TableStore | None = None) -> DataFrame:

@@ -1,53 +1,75 @@
 """Rebuild the silver and gold tables."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.functions.money import sum_money
+from conferente.functions.taxes import with_taxes
 from conferente.models import catalog, gold, silver
 from conferente.models.catalog import MODELS, Model
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.frames import literal_frame, union_all
 from conferente.runtime.scratch import scratch_scope
 from conferente.schemas import HEADERS, ITEMS
-from conferente.sources.store import TableStore
-from conferente.sources.tables import read_tables
+from conferente.sources.store import Snapshot, TableStore
+from conferente.sources.warehouse import BUILT_UP_TO, CHANGE_LOG, changed_invoices, copy_warehouse
 
 
 def build_models(
-    items: DataFrame, headers: DataFrame, store: TableStore, keep_test_invoices: bool = False
+    warehouse: TableStore, keep_test_invoices: bool = False, incremental: bool = False
 ) -> dict[str, DataFrame]:
-    """Write all six models and return them by name.
+    """Build all six models in one commit, so that no reader mixes two builds; return them by name.
 
-    Each is computed from the written tables before it, independent branches side by side. They
-    replace their earlier versions in one commit, so no reader ever mixes two builds.
+    An `incremental` build gives the same rows but recomputes silver only for the invoices stored
+    since the last build. That spares it the one shuffle and write of all items. Gold holds ranks
+    and shares, so it is always rebuilt, from the few silver columns that it needs.
     """
-    spark, built_at = store.spark, datetime.now(UTC)
-    with scratch_scope(spark), store.transaction() as draft:
-
-        def write(model: Model, rows: DataFrame) -> DataFrame:
-            return model.write(draft, rows, built_at)
-
-        def write_invoice_models() -> None:
-            invoices = write(catalog.SILVER_INVOICES, silver.summarise_invoices(taxed, headers))
-            reported = gold.reported_invoices(invoices, keep_test_invoices)
-            in_parallel(
-                spark,
-                lambda: write(catalog.GOLD_SUPPLIER_TAXES, gold.rank_suppliers(reported)),
-                lambda: write(catalog.GOLD_MONTHLY_TREND, gold.monthly_totals(reported)),
-            )
-
-        taxed = write(catalog.SILVER_ITEMS, silver.enrich_items(items, headers))
-        operations = gold.invoice_operations(taxed.where(~taxed.flag_nota_homologacao))
+    with scratch_scope(warehouse.spark), warehouse.transaction() as draft:
+        built_up_to = draft.progress.get(BUILT_UP_TO)
+        if incremental and built_up_to is not None:
+            items, headers, keys = changed_invoices(draft, after=built_up_to)
+        else:
+            items, headers, keys = draft.read(ITEMS), draft.read(HEADERS), None
+        _write_models(draft, items, headers, keys, keep_test_invoices)
+        draft.progress[BUILT_UP_TO] = draft.progress.get(CHANGE_LOG.name, 0)
+    return built_models(warehouse)
+
+
+def _write_models(
+    draft: Snapshot,
+    items: DataFrame,
+    headers: DataFrame,
+    keys: DataFrame | None,
+    keep_test_invoices: bool,
+) -> None:
+    """Compute each model from the written ones before it, independent branches side by side."""
+    built_at = datetime.now(UTC)
+
+    def write(model: Model, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        return model.write(draft, rows, built_at, only)
+
+    taxed = write(catalog.SILVER_ITEMS, silver.enrich_items(items, headers), keys)
+    summaries = silver.summarise_invoices(taxed if keys is None else with_taxes(items), headers)
+    operations = gold.invoice_operations(taxed.where(~taxed.flag_nota_homologacao))
+
+    def write_invoice_models() -> None:
+        invoices = write(catalog.SILVER_INVOICES, summaries, keys)
+        reported = gold.reported_invoices(invoices, keep_test_invoices)
         in_parallel(
-            spark,
-            write_invoice_models,
-            lambda: write(catalog.GOLD_ALERTS, gold.rank_alerts(taxed)),
-            lambda: write(catalog.GOLD_CFOP_PROFILE, gold.operation_profile(operations)),
+            draft.spark,
+            lambda: write(catalog.GOLD_SUPPLIER_TAXES, gold.rank_suppliers(reported)),
+            lambda: write(catalog.GOLD_MONTHLY_TREND, gold.monthly_totals(reported)),
         )
-    return built_models(store)
+
+    in_parallel(
+        draft.spark,
+        write_invoice_models,
+        lambda: write(catalog.GOLD_ALERTS, gold.rank_alerts(taxed)),
+        lambda: write(catalog.GOLD_CFOP_PROFILE, gold.operation_profile(operations)),
+    )
 
 
 def built_models(store: TableStore) -> dict[str, DataFrame]:
@@ -56,15 +78,13 @@ def built_models(store: TableStore) -> dict[str, DataFrame]:
     return {model.name: stored.read(model.table) for model in MODELS}
 
 
-def build_layers(
-    spark: SparkSession,
-    data_dir: str,
-    store: TableStore | None = None,
-    keep_test_invoices: bool = False,
-) -> DataFrame:
-    """Build all models and give each one's row count and control total, to compare the layers."""
-    items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
-    built = build_models(items, headers, store or TableStore.temporary(spark), keep_test_invoices)
+def build_layers(spark: SparkSession, data_dir: str, keep_test_invoices: bool = False) -> DataFrame:
+    """Build all models in a copy of the warehouse and return their `control_totals`."""
+    return control_totals(spark, build_models(copy_warehouse(spark, data_dir), keep_test_invoices))
+
+
+def control_totals(spark: SparkSession, built: Mapping[str, DataFrame]) -> DataFrame:
+    """Each model's row count and goods value, which show that no layer lost or doubled anything."""
     # The row of zeros keeps an empty model in the result.
     zeros = literal_frame(spark, ((model.name, 0) for model in MODELS), "model string, rows int")
     amounts = (

@@ -20,7 +20,7 @@ from conferente.plans.export import export_gold
 from conferente.plans.load import Backlog, find_backlog, load_inbox
 from conferente.runtime.frames import literal_frame, union_all
 from conferente.runtime.scratch import materialize_measured
-from conferente.schemas import HEADERS, ITEMS, LEDGER
+from conferente.schemas import LEDGER
 from conferente.sources.inbox import Inbox, TableInbox
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, OFFICIAL_NAMESPACE
 from conferente.sources.store import TableStore
@@ -44,6 +44,7 @@ class RunOptions:
 
     namespace: str = OFFICIAL_NAMESPACE
     keep_test_invoices: bool = False
+    incremental: bool = False
     stop_when_idle: bool = True
     stop_on_rejected_files: bool = True
     stop_on_failed_checks: bool = True
@@ -135,10 +136,7 @@ def _load_and_publish(
     run.counters["load"] = load.counts
     run.finish("load", load.rejected, must_be_zero=options.stop_on_rejected_files)
 
-    loaded = warehouse.snapshot()
-    models = build_models(
-        loaded.read(ITEMS), loaded.read(HEADERS), warehouse, options.keep_test_invoices
-    )
+    models = build_models(warehouse, options.keep_test_invoices, options.incremental)
     run.finish("build", models[SILVER_ITEMS.name].count())
 
     quality = check_models(run.spark, models, options.checks)

@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 from conferente.functions.money import sum_money
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.filesystem import Location
-from conferente.schemas import HEADERS, INVOICE_TABLES, ITEMS, KEY, TOTALS, WAREHOUSE_TABLES, Table
+from conferente.runtime.scratch import materialize_measured
+from conferente.schemas import (
+    HEADERS,
+    INVOICE_TABLES,
+    ITEMS,
+    KEY,
+    LOADED_AT,
+    TOTALS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from conferente.sources.invoices import TABLE_ROWS
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import table_path
@@ -18,6 +28,11 @@ from conferente.sources.tables import table_path
 # items on some 64-bit ids are bound to collide. No job joins on them, so it can be set to false.
 VERIFY_ITEM_IDS = "spark.conferente.verifyItemIds"
 
+# Every invoice that was stored, under the number of the change that did it. The store's progress
+# holds the last number under the table's name, and the last one in the models under `BUILT_UP_TO`.
+CHANGE_LOG = Table("notas_alteradas", {KEY: "string", LOADED_AT: "timestamp", "change": "bigint"})
+BUILT_UP_TO = "models_built_up_to"
+
 
 class ItemIdCollision(RuntimeError):
     """Two different items would be stored under one id."""
@@ -64,9 +79,31 @@ def store_invoices(
     jobs = [partial(draft.upsert, table, rows[table], keys) for table in tables]
     if ITEMS in tables and draft.spark.conf.get(VERIFY_ITEM_IDS, "true") == "true":
         jobs.append(partial(require_unique_ids, rows[ITEMS], draft.read(ITEMS)))
+    if set(tables) == set(INVOICE_TABLES):
+        draft.progress[CHANGE_LOG.name] = change = draft.progress.get(CHANGE_LOG.name, 0) + 1
+        logged = invoices.withColumn("change", F.lit(change).cast("bigint"))
+        jobs.append(partial(draft.append, CHANGE_LOG, logged))
+    else:
+        # The log describes whole invoices only, so the next build has to be a full one.
+        draft.progress[BUILT_UP_TO] = None
     in_parallel(draft.spark, *jobs)
 
 
+def changed_invoices(stored: Snapshot, after: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Items, headers and keys of the invoices stored since change number `after`."""
+    logged = stored.read(CHANGE_LOG).where(F.col("change") > after)
+    keys, measured = materialize_measured(
+        logged.groupBy(KEY).agg(F.min(F.unix_micros(LOADED_AT)).alias("micros")),
+        earliest=F.min("micros"),
+    )
+    # Parquet's statistics let the scans skip everything that was loaded before.
+    recent = F.col(LOADED_AT) >= F.timestamp_micros(F.lit(measured["earliest"]).cast("bigint"))
+    items, headers = (
+        stored.read(table).where(recent).join(keys, KEY, "left_semi") for table in (ITEMS, HEADERS)
+    )
+    return items, headers, keys.select(KEY)
+
+
 def require_unique_ids(items: DataFrame, stored: DataFrame | None = None) -> None:
     """Raise if one of `items` shares its `id` with an item, stored or not, of another line."""
     # An unrelated second hash tells the items apart at a fraction of the width of their keys.

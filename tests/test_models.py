@@ -3,8 +3,11 @@
 import pytest
 
 from conferente.models import catalog, gold, silver
-from conferente.plans.build import build_layers, built_models
-from conferente.schemas import KEY
+from conferente.plans.build import build_models, control_totals
+from conferente.plans.merge import merge_deliveries
+from conferente.schemas import DELIVERIES, HEADERS, KEY
+from conferente.sources.tables import read_table
+from conferente.sources.warehouse import copy_warehouse
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import header, item, write_tables
 
@@ -79,16 +82,41 @@ def test_test_invoices_count_only_on_request(spark, cases_dir):
 
 
 def test_a_build_replaces_all_tables_at_once_and_stamps_them(spark, tiny_dir, store):
-    first = rows_of(build_layers(spark, tiny_dir, store))
-    assert_same_rows(build_layers(spark, tiny_dir, store), first)
-    assert store.snapshot().version == 2
+    first = control_totals(spark, build_models(copy_warehouse(spark, tiny_dir, store)))
+    version = store.snapshot().version
+    built = build_models(store)
+    assert_same_rows(control_totals(spark, built), first)
+    assert store.snapshot().version == version + 1
 
-    built = built_models(store)
     stamped = [model for model in catalog.MODELS if model is not catalog.GOLD_MONTHLY_TREND]
     times = {time for m in stamped for (time,) in built[m.name].select(m.stamp).collect()}
     assert len(times) == 1 and None not in times
 
 
+def test_incremental_builds_equal_a_full_one_but_leave_other_invoices_alone(
+    spark, awkward_dir, store
+):
+    deliveries = read_table(spark, awkward_dir, DELIVERIES)
+    early, late, last = (deliveries.where(deliveries.entrega_id % 3 == n) for n in range(3))
+    first = build_models(copy_warehouse(spark, awkward_dir, store), incremental=True)
+    for merges in ([early, late], [last], []):
+        for part in merges:
+            merge_deliveries(store, part)
+        updated = build_models(store, incremental=True)
+    assert set(first["silver_items"].inputFiles()) < set(updated["silver_items"].inputFiles())
+
+    rebuilt = build_models(store)
+    for model in catalog.MODELS:
+        assert_same_rows(*(m[model.name].drop(model.stamp or "") for m in (updated, rebuilt)))
+
+
+def test_merging_part_of_an_invoice_makes_the_next_build_a_full_one(spark, tiny_dir, store):
+    first = build_models(copy_warehouse(spark, tiny_dir, store))["silver_items"]
+    merge_deliveries(store, read_table(spark, tiny_dir, DELIVERIES), [HEADERS])
+    second = build_models(store, incremental=True)["silver_items"]
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+
+
 def test_months_and_operations_are_delivered_in_order(spark, awkward_dir, like_a_cluster):
     *months, last = [row["ano_mes"] for row in rows_of(gold.gold_monthly_trend(spark, awkward_dir))]
     assert months == sorted(months) and last is None
