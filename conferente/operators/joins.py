@@ -9,8 +9,8 @@ from conferente.runtime.scratch import materialize_measured
 
 # A group with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 250_000
-# Only the largest groups are salted, which bounds the list that every task needs. Any other group
-# holds less than this fraction (one in so many) of all rows, and is joined as it is.
+# To be salted, a group must also hold more than one in this many of all rows. So there can't be
+# more such groups than this, which bounds the list that is broadcast.
 MAX_SALTED_GROUPS = 10_000
 
 
@@ -39,15 +39,12 @@ def join_group_values(
     rows pick one each, and its single row in `groups` is repeated for all of them.
     """
     on = list(on)
-    groups, measured = materialize_measured(groups, largest=F.max(size))
-    if (measured["largest"] or 0) <= rows_per_task:
+    groups, measured = materialize_measured(groups, largest=F.max(size), rows=F.sum(size))
+    hot_above = max(rows_per_task, (measured["rows"] or 0) / MAX_SALTED_GROUPS)
+    if (measured["largest"] or 0) <= hot_above:
         return rows.join(groups, on, how)
-    hot = F.broadcast(
-        groups.where(F.col(size) > rows_per_task)
-        .orderBy(F.desc(size), *on)
-        .limit(MAX_SALTED_GROUPS)
-        .select(*on, F.ceil(F.col(size) / rows_per_task).alias("_salts"))
-    )
+    needed = F.ceil(F.col(size) / rows_per_task).alias("_salts")
+    hot = F.broadcast(groups.where(F.col(size) > hot_above).select(*on, needed))
     salts = F.coalesce("_salts", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))

@@ -23,4 +23,4 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return literal_frame(spark, [], schema).limit(0)
+    return literal_frame(spark, [], schema)

@@ -16,7 +16,12 @@ from tests.support.tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        {"spark.master": "local[*]", "spark.driver.memory": "4g", "spark.sql.shuffle.partitions": 8}
+        {
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": 8,
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -1,6 +1,7 @@
 """The skew-proof operators give the rows of their plain counterparts, in balanced tasks."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from conferente.operators.checks import (
 from conferente.operators.joins import join_group_values
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.frames import literal_frame
+from conferente.runtime.scratch import materialize_measured
 from tests.support.compare import assert_same_rows
 
 ROWS = 3_000
@@ -89,6 +91,19 @@ def test_salting_keeps_the_rows_and_spreads_the_hot_group(skewed, how):
     assert tasks.count().agg(F.max("count")).first()[0] < ROWS / 4
 
 
+def test_tasks_that_die_halfway_change_no_count_and_no_position(skewed):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failure made up for the test")
+
+    flaky = skewed.mapInArrow(die_once, skewed.schema)
+    written, measured = materialize_measured(flaky, rows=F.count("*"))
+    assert written.count() == measured["rows"] == ROWS
+    places = ordering.with_position(flaky, by_score(), "place").select("place").collect()
+    assert sorted(place for (place,) in places) == list(range(1, ROWS + 1))
+
+
 class Positive(Check):
     kind = "positive"
 

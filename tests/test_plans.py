@@ -11,8 +11,9 @@ from conferente.analytics.suppliers import supplier_master
 from conferente.models import gold, silver
 from conferente.operators.joins import look_up
 from conferente.plans.extract import xml_items
-from conferente.plans.load import pending_files
-from conferente.schemas import HEADERS, ITEMS
+from conferente.plans.load import not_yet_loaded, pending_files
+from conferente.schemas import HEADERS, ITEMS, LEDGER
+from conferente.sources.inbox import TableInbox
 from conferente.sources.tables import read_tables
 from tests.support.plans import assert_scalable, plan_of
 
@@ -49,6 +50,11 @@ def test_a_few_rows_never_cause_a_shuffle_of_the_whole_table_they_look_up(spark,
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Project.*\n.*Range \(0, 1000000000", plan)
 
 
+def test_a_table_that_was_never_written_costs_no_join(spark, store, tiny_dir):
+    names = TableInbox.read(spark, tiny_dir).names()
+    assert "Join" not in plan_of(not_yet_loaded(names, store.read(LEDGER)))
+
+
 def test_each_file_is_parsed_once(spark, tiny_dir):
     assert plan_of(xml_items(spark, tiny_dir)).count("ArrowEvalPython") == 1
 
