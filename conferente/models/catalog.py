@@ -50,9 +50,11 @@ class Model:
         return self.in_order(written.select(*rows.columns))
 
     def stamped(self, rows: DataFrame, built_at: datetime) -> DataFrame:
+        """Add the build time, if this model carries it."""
         return rows.withColumn(self.stamp, F.lit(built_at)) if self.stamp else rows
 
     def in_order(self, rows: DataFrame) -> DataFrame:
+        """Sort for delivery; reading Parquet files back keeps no order between them."""
         return rows.orderBy(*self.order()) if self.order else rows
 
 

@@ -12,6 +12,7 @@ _FILES = {file.stem: file for file in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def statement_names() -> set[str]:
+    """The names of all statements, the building blocks of the jobs' own included."""
     return set(_FILES)
 
 

@@ -83,6 +83,7 @@ class RunResult:
         return report.orderBy(F.array_position(F.lit(_SECTIONS), report.section), "position")
 
     def finish(self, stage: str, figure: int, must_be_zero: bool = False) -> None:
+        """Record a stage's figure, and fail the run if that must be zero and isn't."""
         failed = must_be_zero and figure > 0
         self.stages[stage] = Outcome(FAILED if failed else OK, figure)
         if failed:

@@ -9,7 +9,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even where that costs the next operator its partitioning.
+    # Split a hot join key early, and even where that costs the next operator its partitioning.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run compiles several hundred classes; keeping them lets the next one start warm.
     "spark.sql.codegen.cache.maxEntries": "2000",

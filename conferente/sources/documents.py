@@ -101,9 +101,11 @@ class InvoiceReader:
         }
 
     def read_batch(self, contents: pa.Array) -> pa.Array:
+        """One `DOCUMENT` for each file content."""
         return pa.array([self.read(content) for content in contents.to_pylist()], DOCUMENT)
 
     def read(self, content: bytes | None) -> dict:
+        """The parts of a `DOCUMENT` that one file has. It never raises for a file's content."""
         if content is None:
             return {"fault": "the file could not be read"}
         try:

@@ -17,6 +17,8 @@ INVOICE_SUFFIX = ".xml"
 
 
 class Inbox(Protocol):
+    """What a load needs from its input: the names first, then only the contents it wants."""
+
     spark: SparkSession
 
     def names(self) -> DataFrame:
@@ -59,6 +61,7 @@ class TableInbox:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, folder: str = INBOX_FOLDER) -> "TableInbox":
+        """A folder of a data folder's table of files."""
         return cls(read_table(spark, data_dir, FILES), folder)
 
     def names(self) -> DataFrame:

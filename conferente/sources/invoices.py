@@ -37,6 +37,7 @@ def header_rows(invoices: DataFrame) -> DataFrame:
 
 
 def item_rows(invoices: DataFrame) -> DataFrame:
+    """The rows of the item table, each with its stable id."""
     items = explode_items(invoices, KEY, LOADED_AT)
     return items.withColumn("id", item_id()).select(*ITEMS.columns)
 

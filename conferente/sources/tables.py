@@ -15,6 +15,7 @@ MICRO_BATCH_BYTES_PER_CORE = 2**30
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a plain data folder keeps a table."""
     return f"{data_dir}/{table.name}.parquet"
 
 
@@ -30,6 +31,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read one table; it is an error if the folder has none of that name."""
     return read_tables(spark, data_dir, table)[0]
 
 

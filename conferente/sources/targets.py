@@ -33,6 +33,8 @@ def with_plain_types(rows: DataFrame) -> DataFrame:
 
 
 class ExportTarget(Protocol):
+    """A place that takes whole tables. Different tables may be replaced at the same time."""
+
     def replace(self, name: str, rows: DataFrame, row_count: int) -> None:
         """Recreate one table from `row_count` rows. Readers see the old one until it is done."""
 

@@ -71,6 +71,21 @@ def test_a_report_on_invoices_reads_only_its_own_columns_and_rows(spark, tiny_di
     assert "Not(EqualTo(ambiente,2))" in plan_of(report)
 
 
+def test_a_huge_invoice_is_split_when_it_meets_its_header(spark, tiny_dir, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        }
+    )
+    items, headers = read_tables(spark, tiny_dir, ITEMS, HEADERS)
+    key = F.when(items.id % 3 == 0, "huge").otherwise(items.chave_acesso)
+    enriched = silver.enrich_items(items.repartition(8).withColumn("chave_acesso", key), headers)
+    enriched.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(enriched)
+
+
 def test_queues_are_trimmed_before_the_shuffle(spark, tiny_dir):
     plan = plan_of(recipient_review_queue(spark, tiny_dir))
     assert re.search(r"Exchange.*dest_cnpj.*\n.*WindowGroupLimit.*Partial", plan)
