@@ -52,6 +52,22 @@ def test_a_change_to_a_large_table_leaves_its_files_alone(spark, store):
     assert sorted(store.read(PAIRS).collect()) == [("a", 2), ("b", 1)]
 
 
+def test_small_batches_are_merged_without_rewriting_the_large_ones(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_BATCHES", 4)
+
+    def append(rows):
+        with store.transaction() as draft:
+            draft.append(PAIRS, spark.range(0, rows, 1, 1).selectExpr("md5(string(id)) k", "1 v"))
+        return store.snapshot().folders()
+
+    append(8_000)
+    large = append(2_000)
+    for _ in range(8):
+        folders = append(1)
+    assert large < folders and len(folders) <= 5
+    assert store.read(PAIRS).count() == 10_008
+
+
 def test_a_failed_transaction_changes_no_table(spark, store):
     with pytest.raises(KeyboardInterrupt), store.transaction() as draft:
         draft.append(PAIRS, pairs(spark, ("a", 1)))
