@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conferente.operators.joins import look_up
 from conferente.runtime.frames import union_all
 
 
@@ -16,6 +15,13 @@ class Batch(NamedTuple):
     rows: DataFrame
     replaced_keys: DataFrame | None
 
+    def matching(self, wanted: DataFrame) -> "Batch":
+        """The part of the batch that agrees with a row of `wanted` in that frame's columns."""
+        rows, keys = self
+        if keys is not None and set(wanted.columns) <= set(keys.columns):
+            keys = keys.join(wanted, wanted.columns, "left_semi")
+        return Batch(rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns), keys)
+
 
 def latest_per_key(
     frame: DataFrame, key: str, version: Sequence[str], **measures: Column
@@ -38,7 +44,7 @@ def with_stored_version(
     known = stored.select(key, F.struct(*stored.drop(key).columns).alias("stored"))
     stored_version = F.struct(*(F.col("stored")[name].alias(name) for name in version))
     is_newer = F.col("stored").isNull() | (F.struct(*version) > stored_version)
-    return look_up(candidates, known, key).withColumn("is_newer", is_newer)
+    return candidates.join(known, key, "left").withColumn("is_newer", is_newer)
 
 
 def merge_batches(batches: Sequence[Batch], key: Sequence[str], nullable_key: bool) -> Batch:

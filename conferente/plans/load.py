@@ -63,10 +63,11 @@ def not_yet_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return _with_previous_status(files, ledger).where(_is_pending())
 
 
-def find_backlog(inbox: Inbox, ledger: DataFrame) -> Backlog:
-    """Compare the inbox with the ledger, by names alone."""
+def find_backlog(inbox: Inbox, stored: Snapshot) -> Backlog:
+    """Compare the inbox with a warehouse's ledger, by names alone."""
+    listed = inbox.names()
     names, counted = materialize_measured(
-        _with_previous_status(inbox.names(), ledger),
+        _with_previous_status(listed, stored.read(LEDGER, matching=listed)),
         only=_is_pending(),
         pending=F.count_if(_is_pending()),
         skipped=F.count_if(~_is_pending()),
@@ -82,7 +83,7 @@ def load_inbox(
 ) -> LoadResult:
     """Load every pending file. Bad files are quarantined and counted; they stop nothing."""
     create_warehouse(warehouse)
-    backlog = backlog or find_backlog(inbox, warehouse.read(LEDGER))
+    backlog = backlog or find_backlog(inbox, warehouse.snapshot())
     attempts, loaded, rejected = attempt_files(inbox.files(backlog.names), namespace)
     if loaded:
         with warehouse.transaction() as draft:

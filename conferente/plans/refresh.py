@@ -36,7 +36,7 @@ def refresh_summary(store: TableStore, deliveries: DataFrame) -> int:
     applied before, or are older than one that was, change nothing.
     """
     with scratch_scope(store.spark), store.transaction() as draft:
-        applied = draft.read(SUMMARY_SOURCES)
+        applied = draft.read(SUMMARY_SOURCES, matching=deliveries.select(KEY).distinct())
         compared = with_stored_version(winning_deliveries(deliveries), applied, KEY, DELIVERY_ORDER)
         newer, measured = materialize_measured(compared.where("is_newer"), invoices=F.count("*"))
         if measured["invoices"]:

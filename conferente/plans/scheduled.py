@@ -20,7 +20,6 @@ from conferente.plans.export import export_gold
 from conferente.plans.load import Backlog, find_backlog, load_inbox
 from conferente.runtime.frames import literal_frame, union_all
 from conferente.runtime.scratch import materialize_measured
-from conferente.schemas import LEDGER
 from conferente.sources.inbox import Inbox, TableInbox
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, OFFICIAL_NAMESPACE
 from conferente.sources.store import TableStore
@@ -103,7 +102,7 @@ def run_once(
 ) -> RunResult:
     """Go through all stages. Raises `RunFailed` when a rejected file or a check stops the run."""
     run, stored = RunResult(warehouse.spark), warehouse.snapshot()
-    backlog = find_backlog(inbox, stored.read(LEDGER))
+    backlog = find_backlog(inbox, stored)
     if options.stop_when_idle and not backlog.pending and not stored.progress.get(_UNFINISHED):
         run.stages["gate"] = Outcome(STOPPED, 0)
         return run

@@ -78,7 +78,8 @@ def store_invoices(
     rows = {table: TABLE_ROWS[table](invoices) for table in tables}
     jobs = [partial(draft.upsert, table, rows[table], keys) for table in tables]
     if ITEMS in tables and draft.spark.conf.get(VERIFY_ITEM_IDS, "true") == "true":
-        jobs.append(partial(require_unique_ids, rows[ITEMS], draft.read(ITEMS)))
+        same_ids = draft.read(ITEMS, matching=rows[ITEMS].select("id"))
+        jobs.append(partial(require_unique_ids, rows[ITEMS].unionByName(same_ids)))
     if set(tables) == set(INVOICE_TABLES):
         draft.progress[CHANGE_LOG.name] = change = draft.progress.get(CHANGE_LOG.name, 0) + 1
         logged = invoices.withColumn("change", F.lit(change).cast("bigint"))
@@ -98,20 +99,16 @@ def changed_invoices(stored: Snapshot, after: int) -> tuple[DataFrame, DataFrame
     )
     # Parquet's statistics let the scans skip everything that was loaded before.
     recent = F.col(LOADED_AT) >= F.timestamp_micros(F.lit(measured["earliest"]).cast("bigint"))
-    items, headers = (
-        stored.read(table).where(recent).join(keys, KEY, "left_semi") for table in (ITEMS, HEADERS)
-    )
-    return items, headers, keys.select(KEY)
+    keys = keys.select(KEY)
+    items, headers = (stored.read(table, keys).where(recent) for table in (ITEMS, HEADERS))
+    return items, headers, keys
 
 
-def require_unique_ids(items: DataFrame, stored: DataFrame | None = None) -> None:
-    """Raise if one of `items` shares its `id` with an item, stored or not, of another line."""
+def require_unique_ids(items: DataFrame) -> None:
+    """Raise if two items that differ in key or number have the same `id`."""
     # An unrelated second hash tells the items apart at a fraction of the width of their keys.
-    identity = F.xxhash64(F.lit("identity"), "num_item", KEY).alias("identity")
-    ids = items.select("id", identity)
-    if stored is not None:
-        ids = ids.union(stored.select("id", identity).join(ids, "id", "left_semi"))
-    uses = ids.groupBy("id").agg((F.min("identity") != F.max("identity")).alias("shared"))
+    identity = F.xxhash64(F.lit("identity"), "num_item", KEY)
+    uses = items.groupBy("id").agg((F.min(identity) != F.max(identity)).alias("shared"))
     clash = uses.where("shared").agg(F.min("id")).first()[0]
     if clash is not None:
         raise ItemIdCollision(f"two items have the id {clash}; nothing was stored")

@@ -43,9 +43,10 @@ def start_file_load(
     """
 
     def load(draft: Snapshot, arrived: DataFrame) -> None:
-        pending = not_yet_loaded(arrived, draft.read(LEDGER))
+        pending = not_yet_loaded(arrived, draft.read(LEDGER, matching=arrived.select("arquivo")))
         attempts, _, _ = attempt_files(spread(pending).dropDuplicates(["arquivo"]), namespace)
-        stored = draft.read(HEADERS).select(KEY, "arquivo_origem")
+        keys = attempts.select(KEY).distinct()
+        stored = draft.read(HEADERS, matching=keys).select(KEY, "arquivo_origem")
         compared = with_stored_version(winning_files(attempts), stored, KEY, ["arquivo_origem"])
         in_parallel(
             draft.spark,
@@ -64,9 +65,8 @@ def start_delivery_load(
 
     def load(draft: Snapshot, arrived: DataFrame) -> None:
         winners = winning_deliveries(arrived, versions=F.count("*"))
-        compared = materialize(
-            with_stored_version(winners, draft.read(CURRENT_DELIVERIES), KEY, DELIVERY_ORDER)
-        )
+        stored = draft.read(CURRENT_DELIVERIES, matching=arrived.select(KEY).distinct())
+        compared = materialize(with_stored_version(winners, stored, KEY, DELIVERY_ORDER))
         newest = {
             name: F.when(compared.is_newer, F.col(name)).otherwise(compared.stored[name])
             for name in DELIVERY_ORDER

@@ -53,8 +53,9 @@ def start_sessions(
 
 
 def _apply_uploads(draft: Snapshot, arrived: DataFrame) -> None:
+    sessions = draft.read(SESSIONS, matching=arrived.select("emit_cnpj").distinct())
     spans, measured = materialize_measured(
-        _touched_spans(arrived, draft.read(SESSIONS)), earliest=F.min(F.unix_micros("session"))
+        _touched_spans(arrived, sessions), earliest=F.min(F.unix_micros("session"))
     )
     if measured["earliest"] is None:
         return
@@ -75,7 +76,7 @@ def _touched_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
         F.count("*").alias("deliveries"),
     )
     span = ["emit_cnpj", "session_start", "session_end", "deliveries"]
-    stored = sessions.join(new, "emit_cnpj", "left_semi").select(*span, F.lit(False))
+    stored = sessions.select(*span, F.lit(False))
     spans = new.select(*span, F.lit(True).alias("is_new")).union(stored)
 
     in_time = Window.partitionBy("emit_cnpj").orderBy("session_start", "is_new")

@@ -59,7 +59,8 @@ def start_supplier_totals(
 
 def _apply_contributions(draft: Snapshot, offered: DataFrame) -> None:
     newest = latest_per_key(offered, KEY, DELIVERY_ORDER)
-    compared = with_stored_version(newest, draft.read(CONTRIBUTIONS), KEY, DELIVERY_ORDER)
+    stored = draft.read(CONTRIBUTIONS, matching=offered.select(KEY).distinct())
+    compared = with_stored_version(newest, stored, KEY, DELIVERY_ORDER)
     accepted = materialize(compared.where("is_newer"))
     taken_back = accepted.where(accepted.stored.isNotNull()).select(
         "stored.emit_cnpj", *((-accepted.stored[name]).alias(name) for name in _MEASURES)

@@ -40,6 +40,8 @@ def test_a_series_of_changes_matches_a_list(spark, tmp_path, monkeypatch, rewrit
                 draft.append(PAIRS, pairs(spark, *rows))
         expected += rows
         assert sorted(map(tuple, store.read(PAIRS).collect()), key=str) == sorted(expected, key=str)
+        wanted = store.snapshot().read(PAIRS, matching=pairs(spark, ("a", 0)).select("k"))
+        assert sorted(wanted.collect()) == sorted(row for row in expected if row[0] == "a")
         assert len(store.snapshot().folders()) <= (1 if rewrite_below else 7)
 
 
@@ -50,6 +52,8 @@ def test_a_change_to_a_large_table_leaves_its_files_alone(spark, store):
         draft.upsert(PAIRS, pairs(spark, ("a", 2)))
     assert bulk in store.snapshot().folders()
     assert sorted(store.read(PAIRS).collect()) == [("a", 2), ("b", 1)]
+    by_old_value = store.snapshot().read(PAIRS, matching=pairs(spark, ("", 1)).select("v"))
+    assert by_old_value.collect() == [("b", 1)]
 
 
 def test_small_batches_are_merged_without_rewriting_the_large_ones(spark, store, monkeypatch):
