@@ -1 +1,7 @@
 """What every job needs from Spark: a session, shared scratch space, files and threads."""
+
+from pyspark import cloudpickle
+
+from conferente.runtime import task_files
+
+cloudpickle.register_pickle_by_value(task_files)

@@ -1,21 +1,22 @@
-"""The only per-row Python in the library: reading files, and finding fields in their XML.
+"""The only per-row Python of the invoice jobs: reading files, and finding fields in their XML.
 
 Spark's own XML functions don't resolve namespaces, can't look for an element at any depth, and
 ignore a file's declared encoding. This module does just that, on Arrow batches inside tasks, and
 hands back plain text. Typing and judging the result is left to column expressions.
 
-It imports nothing from the package and is sent to executors by value, so they need no install.
+It is sent to executors by value, so they need no install.
 """
 
 import codecs
 import re
 from collections.abc import Iterator
-from urllib.parse import quote
 from xml.etree.ElementTree import Element, ParseError, fromstring
 
 import pyarrow as pa
 from pyarrow import fs
 
+from conferente.runtime.task_files import file_system
+
 # The column that each element of the NF-e layout fills, by the block that holds it.
 HEADER_ELEMENTS = {
     "ide": {
@@ -107,7 +108,7 @@ class InvoiceReader:
     def read(self, content: bytes | None) -> dict:
         """The parts of a `DOCUMENT` that one file has. It never raises for a file's content."""
         if content is None:
-            return {"fault": "the file could not be read"}
+            return {"fault": "the file is gone"}
         try:
             root = fromstring(_decode(content))
         except (ParseError, LookupError, ValueError) as error:
@@ -164,22 +165,25 @@ def _decode(content: bytes) -> str:
 
 def list_files(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The names of the files directly in a folder; none if it doesn't exist."""
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     names = pa.array((entry.base_name for entry in entries if entry.is_file), pa.string())
     yield from pa.table({"arquivo": names}).to_batches(max_chunksize=100_000)
 
 
 def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each named file's bytes, or null for a file that has vanished or can't be opened."""
-    system, path = _file_system(folder)
+    """Add each named file's bytes, or null for a file that has vanished.
+
+    Any other failure to read says nothing about the file, so it fails the task for Spark to retry.
+    """
+    system, path = file_system(folder)
     schema = pa.schema({"arquivo": pa.string(), "conteudo": pa.binary()})
     rows, size = [], 0
     for name in (name for batch in batches for name in batch["arquivo"].to_pylist()):
         try:
             with system.open_input_file(f"{path}/{name}") as stream:
                 content = stream.read()
-        except OSError:
+        except FileNotFoundError:
             content = None
         rows.append({"arquivo": name, "conteudo": content})
         size += len(name) + len(content or b"")
@@ -187,11 +191,3 @@ def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield pa.RecordBatch.from_pylist(rows, schema)
             rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _file_system(hadoop_uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = hadoop_uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
