@@ -12,7 +12,9 @@ import numpy as np
 # Before seeing any data, a voter is thought to fire on this share of clean and of toxic texts,
 # as firmly as after so many texts of each class.
 _PRIOR_RATES, _PRIOR_TEXTS = np.array([0.02, 0.3]), 2.0
-_ITERATIONS = 40
+# The information, in nats per text, that a dependency needs at each iteration. A weak one is
+# admitted late, or it would explain away agreement that is really due to the class.
+_ADMISSION = np.geomspace(0.1, 1e-5, 200)
 
 
 class LabelModel:
@@ -24,9 +26,12 @@ class LabelModel:
     def __init__(
         self, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guesses: np.ndarray
     ):
-        for _ in range(_ITERATIONS):
+        # Below this, a dependency isn't worth its parameters by the Bayesian information criterion.
+        significant = np.log(counts.sum() + 1) / (counts.sum() + 1)
+        for needed in np.maximum(_ADMISSION, significant):
             toxic = np.where(np.isnan(labels), guesses, labels)
             self._maximize(votes, counts * np.stack([1 - toxic, toxic]))
+            self.parents = _strongest_forest(self.dependence, needed)
             guesses = self.posterior(votes)
 
     @property
@@ -57,7 +62,7 @@ class LabelModel:
         expected = np.stack([1 - _PRIOR_RATES, _PRIOR_RATES], axis=-1)
         prior = np.einsum("ca,cb,ij->cijab", expected, expected, np.ones((len(voters),) * 2))
         prior[:, voters, voters] = (expected[:, :, None] * np.eye(2))[:, None]
-        pairs = np.einsum("cp,pia,pjb->cijab", weights, outcomes, outcomes, optimize=True)
+        pairs = np.tensordot(weights[..., None, None] * outcomes, outcomes, (1, 0)).swapaxes(2, 3)
         sizes = weights.sum(axis=1) + _PRIOR_TEXTS
         self.class_shares = sizes / sizes.sum()
         self._pairs = (pairs + _PRIOR_TEXTS * prior) / sizes.reshape(2, 1, 1, 1, 1)
@@ -66,13 +71,12 @@ class LabelModel:
         lift = self._pairs / np.einsum("cia,cjb->cijab", single, single)
         information = self._pairs * np.log(lift, out=np.zeros_like(lift), where=lift > 0)
         self.dependence = np.einsum("c,cijab->ij", self.class_shares, information)
-        self.parents = _strongest_tree(self.dependence)
 
 
-def _strongest_tree(strengths: np.ndarray) -> list[int]:
-    """Each node's parent in a maximum spanning tree, by Prim's method; the root is its own."""
+def _strongest_forest(strengths: np.ndarray, needed: float) -> list[int]:
+    """Each node's parent in a maximum spanning tree without its weak edges; a root is its own."""
     parents = {0: 0}
     while outside := [node for node in range(len(strengths)) if node not in parents]:
-        _, node, parent = max((strengths[a, b], a, b) for a in outside for b in parents)
-        parents[node] = parent
+        strength, node, parent = max((strengths[a, b], a, b) for a in outside for b in parents)
+        parents[node] = parent if strength > needed else node
     return [parents[node] for node in range(len(strengths))]

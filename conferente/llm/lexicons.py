@@ -6,6 +6,7 @@ and an asterisk, which stands for all of its inflections.
 
 import string
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from conferente.llm.tables import write_down
 from conferente.llm.words import split_words, word_hashes
 
 _STEM_LETTERS = 5
+_MIN_TEXTS = 1.5
 _WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 _SHINGLE_WORDS, _SKETCH_SIZE = 5, 4
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
@@ -55,9 +57,9 @@ class Terms:
             numbers = terms.indices.fill_null(size).to_numpy().take(self._which)
             pairs = np.sort(self._rows * (size + 1) + numbers)
             rows, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size + 1)
-            sums = {name: np.bincount(numbers, x[rows], size + 1) for name, x in values.items()}
+            sums = {name: np.bincount(numbers, x[rows])[:size] for name, x in values.items()}
             if size:
-                yield pa.record_batch({"term": terms.dictionary} | {n: x[:-1] for n, x in sums.items()})
+                yield pa.record_batch({"term": terms.dictionary, **sums})
 
 
 def weigh_examples(examples: DataFrame) -> DataFrame:
@@ -77,22 +79,49 @@ def weigh_examples(examples: DataFrame) -> DataFrame:
     return weighted.fillna({"weight": 1.0}).select("text", "label", "weight")
 
 
-def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> pa.Table:
-    """The `limit` terms with the most `evidence` of being toxic, in `weigh_examples`' result.
-
-    A term's precision is the share of toxic texts among those that hold it. Its evidence is the log
-    likelihood ratio of that precision against the share among all texts.
-    """
-    totals = examples.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).first()
-    base = ((totals[0] or 0) + 1) / ((totals[1] or 0) + 2)
-    counted = examples.mapInArrow(_count_terms, "term string, toxic double, texts double")
-    counts = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    precision, clean = counts.toxic / counts.texts, counts.texts - counts.toxic
-    against = F.zeroifnull(clean * F.log((1 - precision) / (1 - base)))
-    # Rounded, so that the order in which the weights were added can't decide a tie.
-    evidence = F.round(counts.toxic * F.log(precision / base) + against, 6).alias("evidence")
-    telling = counts.where((precision >= max(min_precision, base)) & (counts.toxic >= 1.5))
-    return telling.select("term", evidence).orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+@dataclass(frozen=True)
+class MinedTerms:
+    """Terms with the weight of the `toxic` texts and of all `texts` that hold them."""
+
+    terms: list[str]
+    toxic: np.ndarray
+    texts: np.ndarray
+    toxic_share: float
+
+    def evidence(
+        self,
+        terms: np.ndarray | slice = slice(None),
+        own_label: np.ndarray | float = 0.0,
+        own_weight: np.ndarray | float = 0.0,
+    ) -> np.ndarray:
+        """The log likelihood ratio of each term's share of toxic texts against the overall share.
+
+        A text that the terms were mined from can leave itself out by its own label and weight.
+        """
+        toxic = np.maximum(self.toxic[terms] - own_weight * own_label, 1e-9)
+        clean = np.maximum(self.texts[terms] - own_weight - toxic, 1e-9)
+        expected_toxic = self.toxic_share * (toxic + clean)
+        expected_clean = toxic + clean - expected_toxic
+        ratio = toxic * np.log(toxic / expected_toxic) + clean * np.log(clean / expected_clean)
+        return ratio * (toxic > expected_toxic)
+
+
+def mine_terms(examples: DataFrame, limit: int, min_precision: float = 0.85) -> MinedTerms:
+    """The `limit` most used terms that few but toxic texts hold, in `weigh_examples`' result."""
+    toxic, texts = examples.selectExpr("sum(label * weight)", "sum(weight)").first()
+    # Rounded, so that the order in which the weights are added can't decide a tie.
+    sums = (F.round(F.sum(name), 6).alias(name) for name in ("toxic", "texts"))
+    mined = (
+        examples.mapInArrow(_count_terms, "term string, toxic double, texts double")
+        .groupBy("term")
+        .agg(*sums)
+        .where(F.col("toxic") >= F.greatest(min_precision * F.col("texts"), F.lit(_MIN_TEXTS)))
+        .orderBy(F.desc("toxic"), "term")
+        .limit(limit)
+        .toArrow()
+    )
+    counts = (mined[name].to_numpy() for name in ("toxic", "texts"))
+    return MinedTerms(mined["term"].to_pylist(), *counts, ((toxic or 0) + 1) / ((texts or 0) + 2))
 
 
 def _sketches(texts: pa.Array) -> pa.Array:

@@ -20,12 +20,14 @@ from conferente.llm.adam import Adam
 from conferente.llm.arrays import lists
 from conferente.llm.batches import piecewise_udf, struct_array
 from conferente.llm.label_model import LabelModel
-from conferente.llm.lexicons import Terms, telling_terms, weigh_examples
+from conferente.llm.lexicons import MinedTerms, Terms, mine_terms, weigh_examples
 from conferente.llm.voters import LEXICONS, Voters
 from conferente.runtime.scratch import materialize
 
 THRESHOLD = 0.5
 _FEATURES = "array<struct<feature: long, value: double>>"
+_TIER_EVIDENCE = (4.0, 8.0, 12.0, 20.0)
+_TOP_TIER = len(_TIER_EVIDENCE)
 _ITERATIONS, _RATE, _PENALTY = 400, 0.1, 0.3
 
 
@@ -53,10 +55,11 @@ def fit_toxicity(
     labels are ignored, and several for one id are averaged.
     """
     averaged = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.avg("toxic"))
-    known = materialize(averaged.orderBy(F.xxhash64("doc_id")).limit(sample_size).toDF("doc_id", "label"))
+    known = averaged.orderBy(F.xxhash64("doc_id")).limit(sample_size)
+    known = materialize(known.toDF("doc_id", "label"))
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
     labelled = weigh_examples(texts.where(texts.label.isNotNull()))
-    voters = Voters.with_mined(telling_terms(labelled, 0.85, max_terms))
+    voters = Voters.with_mined(mine_terms(labelled, max_terms))
 
     ballot = piecewise_udf(voters.ballots, "long")("text").alias("ballot")
     # At most three rows for each of the 2 ** 16 ballots.
@@ -70,9 +73,9 @@ def fit_toxicity(
     posterior = piecewise_udf(partial(_posteriors, voters, label_model), "double")("text")
     sample = texts.where(lot < sample_size).withColumn("label", F.coalesce("label", posterior))
     examples = weigh_examples(sample)
-    vocabulary = Vocabulary.of(telling_terms(examples, 0.7, max_terms))
-    features = piecewise_udf(vocabulary.features, _FEATURES)("text").alias("features")
-    training = examples.select(features, "label", "weight").toArrow()
+    vocabulary = Vocabulary(mine_terms(examples, max_terms))
+    features = piecewise_udf(vocabulary.features, _FEATURES)("text", "label", "weight")
+    training = examples.select(features.alias("features"), "label", "weight").toArrow()
     return ToxicityModel(voters, label_model, vocabulary, _fit_weights(training, vocabulary.size))
 
 
@@ -81,39 +84,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-@dataclass(frozen=True)
 class Vocabulary:
     """The classifier's features: log counts of each term, of each tier of terms, and of all words.
 
-    Tiers group the terms by their evidence, so that a rare one profits from what others teach.
+    Tiers group the terms by their evidence, so that a rare one profits from what others teach. The
+    standard lexicons are in the highest, and only there does a term have a feature of its own.
     """
 
-    terms: list[str]
-    tiers: np.ndarray
-    _TIER_EVIDENCE = (6.0, 9.0, 12.0, 20.0)
-
-    @classmethod
-    def of(cls, mined: pa.Table) -> "Vocabulary":
-        """The mined terms, and in the highest tier those of the standard lexicons."""
-        tiers = np.digitize(mined["evidence"].to_numpy(), cls._TIER_EVIDENCE)
-        tiers = dict(zip(mined["term"].to_pylist(), tiers, strict=True))
-        tiers |= {term: len(cls._TIER_EVIDENCE) for terms in LEXICONS.values() for term in terms}
-        return cls(list(tiers), np.array(list(tiers.values())))
-
-    @property
-    def size(self) -> int:
-        """The terms, the tiers, the length and a constant."""
-        return len(self.terms) + len(self._TIER_EVIDENCE) + 3
-
-    def features(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's features that aren't zero."""
+    def __init__(self, mined: MinedTerms):
+        standard = {term for terms in LEXICONS.values() for term in terms}
+        added = sorted(standard - set(mined.terms))
+        counts = (np.pad(weights, (0, len(added))) for weights in (mined.toxic, mined.texts))
+        self._mined = MinedTerms(mined.terms + added, *counts, mined.toxic_share)
+        self._is_standard = np.array([term in standard for term in self._mined.terms])
+        self._first_tier = len(self._mined.terms)
+        # After the terms and the tiers come the text's length and a constant.
+        self.size = self._first_tier + _TOP_TIER + 3
+
+    def features(self, texts: pa.Array, *labels_and_weights: pa.Array) -> pa.ListArray:
+        """Each text's features that aren't zero.
+
+        A training text gives its label and weight, so that its terms are ranked by other texts
+        alone. The classifier would otherwise trust chance terms far more than new texts bear out.
+        """
         words = Terms(texts)
-        rows, terms = words.hits(self.terms)
+        rows, terms = words.hits(self._mined.terms)
+        evidence = self._mined.evidence(terms, *(x.to_numpy()[rows] for x in labels_and_weights))
+        tiers = np.where(self._is_standard[terms], _TOP_TIER, np.digitize(evidence, _TIER_EVIDENCE))
         origins = np.arange(len(texts) + 1) * self.size
-        hits = origins[rows] + np.stack([terms, len(self.terms) + self.tiers[terms]])
+        own = (origins[rows] + terms)[tiers == _TOP_TIER]
+        hits = np.append(own, origins[rows] + self._first_tier + tiers)
         cells, counts = np.unique(hits, return_counts=True)
         cells = np.concatenate([cells, origins[1:] - 2, origins[1:] - 1])
-        values = np.concatenate([np.log1p(counts), np.log1p(words.n_words / 1000), np.ones(len(texts))])
+        values = np.append(np.log1p(np.append(counts, words.n_words / 1000)), np.ones(len(texts)))
         order = np.argsort(cells)
         entries = struct_array(feature=cells[order] % self.size, value=values[order])
         return lists(entries, np.searchsorted(cells[order], origins))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from conferente.llm.lexicons import Terms
+from conferente.llm.lexicons import MinedTerms, Terms
 
 # Common English abuse, by kind. Other languages come from labelled texts.
 LEXICONS = {
@@ -40,9 +40,9 @@ class Voters:
     patterns: Mapping[str, str]
 
     @classmethod
-    def with_mined(cls, mined: pa.Table) -> "Voters":
-        """The standard voters, and more from `telling_terms`."""
-        terms, evidence = np.array(mined["term"].to_pylist()), mined["evidence"].to_numpy()
+    def with_mined(cls, mined: MinedTerms) -> "Voters":
+        """The standard voters, and more from the mined terms."""
+        terms, evidence = np.array(mined.terms, object), mined.evidence()
         sure = terms[evidence >= _SURE_EVIDENCE].tolist()
         likely = terms[(evidence >= _LIKELY_EVIDENCE) & (evidence < _SURE_EVIDENCE)].tolist()
         lexicons = dict(LEXICONS)
