@@ -19,4 +19,5 @@ class Adam:
         self._mean += (1 - self._MOMENTUM) * (gradient - self._mean)
         self._square += (1 - self._MEMORY) * (np.square(gradient) - self._square)
         unbiased = (1 - self._MEMORY**self.steps) ** 0.5 / (1 - self._MOMENTUM**self.steps)
-        self._weights -= self._rate * unbiased * self._mean / (np.sqrt(self._square) + self._EPSILON)
+        spread = np.sqrt(self._square) + self._EPSILON
+        self._weights -= self._rate * unbiased * self._mean / spread

@@ -166,7 +166,7 @@ class _Builder:
         return Transform(bwt, lcp, self._pending.rows[np.argsort(self._pending.strings)])
 
     def _piles(self, source: pa.NativeFile, column: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each pile with its pending suffixes inserted: BWT, LCP and a zero, their rows, strings."""
+        """Each pile once its new suffixes are in: BWT, LCP and a zero, their rows and strings."""
         borders = offsets_of(self._pile_sizes)
         shares = np.searchsorted(self._pending.rows, borders)
         for pile in np.flatnonzero(self._pile_sizes):

@@ -151,7 +151,8 @@ class _Probes:
         gap = np.full(self._longest + 3 * self._most_edits + 1, _GAP, np.uint32)
         spans = zip(offsets.tolist(), lengths.tolist(), strict=False)
         parts = (part for start, length in spans for part in (codes[start : start + length], gap))
-        return np.concatenate([gap, *parts]), len(gap) + offsets_of(lengths + len(gap))[:-1], lengths
+        starts = len(gap) + offsets_of(lengths + len(gap))[:-1]
+        return np.concatenate([gap, *parts]), starts, lengths
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """Different q-grams may share a slot, which can only add to the counts."""
@@ -209,7 +210,7 @@ class _Probes:
     def _summarize(
         self, n_texts: int, rows: np.ndarray, probes: np.ndarray, edits: np.ndarray
     ) -> pa.Array:
-        matches = pa.table({"row": rows, "item": self._items[probes], "probe": probes, "edits": edits})
+        matches = pa.table(dict(row=rows, item=self._items[probes], probe=probes, edits=edits))
         by_item = matches.group_by(["row", "item"], use_threads=False)
         leaks = by_item.aggregate([("edits", "min"), ("probe", "count_distinct")]).sort_by("row")
         items = leaks["item"].to_numpy()

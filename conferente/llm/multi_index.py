@@ -157,7 +157,8 @@ class MultiIndex:
         # A block that many queries visit is copied, so that no group has more than it can hold.
         copies = F.ceil(F.count("*") / self._block_size).alias("copies")
         copies = materialize(probes.groupBy("block").agg(copies))
-        one_copy, every_copy = "pmod(xxhash64(query_id), copies)", "explode(sequence(0, copies - 1))"
+        one_copy = "pmod(xxhash64(query_id), copies)"
+        every_copy = "explode(sequence(0, copies - 1))"
         tasks = tasks_for(queries, max(measured["rows"], self.size), 16 * self._block_size)
         probes, entries = (
             frame.join(copies.toDF("block", "copies"), "block")
@@ -172,7 +173,8 @@ class MultiIndex:
     def depth_for(self, recall: float, queries: DataFrame, k: int, sample_size: int = 256) -> int:
         """The depth at which a sample of the queries finds that share of its true neighbours."""
         sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(sample_size))
-        true_cells = self.search(sample, k, self.size).groupBy("query_id").agg(F.collect_list("cell"))
+        exhaustive = self.search(sample, k, depth=self.size)
+        true_cells = exhaustive.groupBy("query_id").agg(F.collect_list("cell"))
         wanted = true_cells.toDF("vec_id", "cells").join(sample, "vec_id")
         depths = wanted.mapInArrow(partial(_depths, self._directory), "depth long").toArrow()
         return int(np.quantile(depths["depth"], recall, method="higher")) if len(depths) else 0
@@ -254,7 +256,8 @@ def _probe(
 def _depths(directory: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The least depth at which each query visits each of its wanted cells."""
     for batch in batches:
-        for cells, vector in zip(batch["cells"].to_pylist(), _matrix(batch["embedding"]), strict=True):
+        vectors = _matrix(batch["embedding"])
+        for cells, vector in zip(batch["cells"].to_pylist(), vectors, strict=True):
             visits = (visit for visit in directory.value.visit(vector) if visit[0] in cells)
             before = dict(islice(visits, len(set(cells))))
             yield pa.record_batch({"depth": [before[cell] + 1 for cell in cells]})
@@ -269,7 +272,7 @@ def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
         vectors, queries = _matrix(entries["embedding"]), _matrix(probes["query"])
         norms, query_norms = _norms(vectors), _norms(queries)
         for probe, wanted in enumerate(probes["cells"]):
-            starts, ends = (np.searchsorted(cells, wanted.values, side) for side in ("left", "right"))
+            starts, ends = (cells.searchsorted(wanted.values, side) for side in ("left", "right"))
             rows = ranges(starts, ends - starts)
             # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
             products = np.einsum("ij,j->i", vectors.take(rows, axis=0), queries[probe])
@@ -281,4 +284,4 @@ def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
             found.append((np.full(len(best), probe), rows[best], scores[best]))
     asked, rows, scores = map(np.concatenate, zip(*found, strict=True))
     query_ids = probes["query_id"].take(asked)
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids[rows], "score": scores, "cell": cells[rows]})
+    return pa.table(dict(query_id=query_ids, vec_id=vec_ids[rows], score=scores, cell=cells[rows]))

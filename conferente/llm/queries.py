@@ -47,7 +47,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret.kind.isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     return found.select(
         "doc_id",
@@ -68,8 +69,10 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's probability of being toxic, by a model that saw 4 in 5 texts and their labels."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
-    model = toxicity.fit_toxicity(docs.where(~held_out), read_labels(spark, data_dir).where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(docs.text).alias("score"))
+    labels = read_labels(spark, data_dir)
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels.where(~held_out))
+    score = model.score(docs.text).alias("score")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (scored.score >= toxicity.THRESHOLD).cast("int"))
 
 
@@ -80,13 +83,17 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint, "component_id")
 
 
-def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_records(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """`encode_and_read_back` for all documents, in a folder that lasts as long as the session."""
     folder = scratch_path(spark, "records")
     return encode_and_read_back(read_documents(spark, data_dir), folder, tokenizer_dir)
 
 
-def encode_and_read_back(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_and_read_back(
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write documents as binary records, and report each one's place and checksum in the files."""
     records.write_records(docs, folder, tokenizer_path(VOCABULARY, tokenizer_dir), END_ID)
     stored = records.read_records(docs.sparkSession, folder)
@@ -123,4 +130,4 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _total_length(spans: Column) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)

@@ -22,7 +22,9 @@ from conferente.llm.words import split_words
 _NOBODY = np.iinfo(np.int32).max
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 13, layout: Layout = Layout()) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, window: int = 13, layout: Layout = Layout()
+) -> DataFrame:
     """Remove each word in a run of `window` words that a document with a smaller id also holds.
 
     Returns each `document`, its `length` and removed `spans` in words, and the words `kept`, joined
@@ -64,7 +66,9 @@ class ReferenceBlock:
             deeper = (sizes[nodes] > 1) & (remaining[positions] > depth + 1)
             positions, nodes = positions[deeper], nodes[deeper]
 
-    def holds(self, positions: np.ndarray, length: np.ndarray | int, before: np.ndarray) -> np.ndarray:
+    def holds(
+        self, positions: np.ndarray, length: np.ndarray | int, before: np.ndarray
+    ) -> np.ndarray:
         """Whether a document `before` each given one holds the `length` words at each position."""
         return self.earliest[length - 1, positions] < before
 

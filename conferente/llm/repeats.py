@@ -15,7 +15,7 @@ such that equal windows always meet, and a `Search` then decides within each blo
 Hashes only decide where a passage goes. Whether it is removed is decided on the text itself.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -109,7 +109,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: Search, layout: La
         named.groupBy("text").agg(F.min("doc_id").alias("doc_id")),
         size=F.sum(F.octet_length("text")),
     )
-    found = _find_spans(texts, parts_for(measured["size"], layout.shard_bytes), windows, search, layout)
+    shards = parts_for(measured["size"], layout.shard_bytes)
+    found = _find_spans(texts, shards, windows, search, layout)
     spans, _ = write_down(
         texts.select("doc_id", F.xxhash64("text").alias("text_hash"))
         .unionByName(found, allowMissingColumns=True)
@@ -123,7 +124,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: Search, layout: La
     returns = "length long, spans array<struct<start: long, end: long>>, kept "
     cut = piecewise_udf(partial(_cut_out, windows), returns + windows.symbols.sql_type)
     return (
-        docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"))
+        docs.select(F.struct("*"), "doc_id", F.xxhash64("text"))
+        .toDF("document", "doc_id", "text_hash")
         .join(spans, ["doc_id", "text_hash"], "left")
         .select("document", cut("document.text", removed).alias("result"))
         .select("document", "result.*")

@@ -90,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
     keyed = docs.select(
         F.struct("*").alias("document"),
-        F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key"),
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
     )
     repeats = Window.partitionBy("key").orderBy(F.col("document").dropFields("text").cast("string"))
     once = keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
@@ -139,7 +139,9 @@ def _tiles(distinct: DataFrame, zones: int, bands: int, tile_size: int) -> DataF
     values = (F.shiftrightunsigned(F.shiftleft(fingerprint, a), 64 - b + a) for a, b in borders)
     numbers = (F.pmod(F.xxhash64(value), zones) * bands + band for band, value in enumerate(values))
     placed = distinct.select(
-        fingerprint, F.explode(F.array(*numbers)).alias("zone"), F.bit_count(fingerprint).alias("ones")
+        fingerprint,
+        F.explode(F.array(*numbers)).alias("zone"),
+        F.bit_count(fingerprint).alias("ones"),
     )
     parts = placed.groupBy("zone", "ones").agg(F.ceil(F.count("*") / tile_size).alias("parts"))
     return materialize(

@@ -9,12 +9,12 @@ windows AS (
   FROM places
   WINDOW ahead AS (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
 judged AS (
-  SELECT *, coalesce(run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) < doc_id, false) AS repeated
+  SELECT *, (run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) < doc_id) IS TRUE AS repeated
   FROM windows),
 covered AS (
   SELECT *, bool_or(repeated) OVER (PARTITION BY line ORDER BY place ROWS 12 PRECEDING) AS removed
   FROM judged)
 SELECT texts.doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+  sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM texts LEFT JOIN covered USING (line)
 GROUP BY line, texts.doc_id

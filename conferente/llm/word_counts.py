@@ -56,7 +56,7 @@ class WordCounts:
         rare = (
             looked_up.select("row", F.explode("words.rare").alias("word"))
             .join(self._counts.where(~self._is_frequent), "word")
-            .select("row", F.lit(1).alias("n_known"), F.log10(F.col("count") + 1).alias("log_counts"))
+            .selectExpr("row", "1 AS n_known", "log10(count + 1) AS log_counts")
         )
         frequent = looked_up.select("row", "words.n_tokens", "words.n_known", "words.log_counts")
         log_total = float(np.log10(self.tokens + self.distinct + 1))

@@ -119,7 +119,8 @@ def test_the_parse_is_greedy_and_a_window_across_two_factors_is_found():
 @settings(deadline=None, max_examples=150)
 def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path_factory, strings, pile_rows):
     folder = tmp_path_factory.getbasetemp() / "transforms"
-    built = collection_bwt.build_transform(*bytes_of(pa.array(strings)), f"file:{folder}", pile_rows)
+    data, offsets = bytes_of(pa.array(strings))
+    built = collection_bwt.build_transform(data, offsets, f"file:{folder}", pile_rows)
     suffixes = sorted((s[i:], n, i) for n, s in enumerate(strings) for i in range(len(s) + 1))
     texts = [suffix for suffix, _, _ in suffixes]
     assert built.bwt.tolist() == [strings[n][i - 1] + 1 if i else 0 for _, n, i in suffixes]

@@ -71,7 +71,7 @@ def test_boundaries_and_odd_rows_without_python(spark, like_a_cluster, tmp_path)
 
 
 def test_each_further_rule_through_a_stored_index(spark):
-    docs = documents(spark, [(i, f"see {text} here") for i, text in enumerate(OTHER_KINDS.values())])
+    docs = documents(spark, enumerate(f"see {text} here" for text in OTHER_KINDS.values()))
     found = secrets.find_secrets(docs, index=materialize(secrets.trigram_index(docs)))
     kinds = dict(tuples(found.select("doc_id", "secrets.kind")))
     assert kinds == {i: [kind] for i, kind in enumerate(OTHER_KINDS)}

@@ -47,7 +47,8 @@ def test_small_tiles_and_many_zones_lose_no_link(spark, like_a_cluster, monkeypa
     chance, values = random.Random(radius), [0, 2**64 - 1]
     for _ in range(600):
         value = chance.choice(values[-20:]) if chance.random() < 0.9 else chance.getrandbits(64)
-        values.append(value ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 6))))
+        flipped = chance.sample(range(64), chance.randint(0, 6))
+        values.append(value ^ sum(1 << bit for bit in flipped))
     monkeypatch.setattr(simhash, "simhash", lambda text, _: text.cast("long"))
     docs = documents(spark, [(i, str(v - (v >> 63 << 64))) for i, v in enumerate(values)])
     groups = simhash.near_duplicate_groups(docs, radius=radius, zone_size=100, tile_size=4)
