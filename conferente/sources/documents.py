@@ -10,7 +10,7 @@ It is sent to executors by value, so they need no install.
 import codecs
 import re
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, ParseError, fromstring
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 import pyarrow as pa
 from pyarrow import fs
@@ -109,8 +109,10 @@ class InvoiceReader:
         """The parts of a `DOCUMENT` that one file has. It never raises for a file's content."""
         if content is None:
             return {"fault": "the file is gone"}
+        # Kept as nodes, comments and processing instructions end a run of text as tags do.
+        builder = TreeBuilder(insert_comments=True, insert_pis=True)
         try:
-            root = fromstring(_decode(content))
+            root = fromstring(_decode(content), XMLParser(target=builder))
         except (ParseError, LookupError, ValueError) as error:
             return {"fault": str(error)}
         invoice = next((e for e in root.iter(self._prefix + "infNFe") if e is not root), None)
@@ -142,12 +144,12 @@ class InvoiceReader:
         """A tax's values lie in a child named after the regime: ICMS00, PISAliq and so on."""
         for holder in taxes.iter(self._prefix + tax):
             for group in holder:
-                if group.tag.startswith(self._prefix):
+                if isinstance(group.tag, str) and group.tag.startswith(self._prefix):
                     return group
         return ()
 
     def _fill(self, row: dict, name: str, block: Element | tuple) -> None:
-        """Give each of the block's columns the trimmed text of its first non-empty element."""
+        """Give each of the block's columns the first run of text in its elements, trimmed."""
         columns = self._columns[name]
         for leaf in block:
             column = columns.get(leaf.tag)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from itertools import groupby
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -130,8 +131,10 @@ def _texts(blocks, tags):
     for tag in tags.split():
         leaves = _children(blocks[0], tag) if blocks else []
         texts = [
-            "".join(node.data for node in leaf.childNodes if isinstance(node, minidom.Text))
+            "".join(node.data for node in run)
             for leaf in leaves
+            for is_text, run in groupby(leaf.childNodes, lambda n: isinstance(n, minidom.Text))
+            if is_text
         ]
         yield next((text.strip() for text in texts if text), None)
 

@@ -3,10 +3,11 @@
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conferente.sources.documents import InvoiceReader
+from conferente.sources.documents import InvoiceReader, read_files
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE
 from tests.support.documents import document, invoice
 
@@ -44,6 +45,26 @@ def test_no_corruption_disturbs_the_other_files(start, lost, junk):
     assert neighbour["fields"]["id"] == "NFe2"
 
 
+@pytest.mark.parametrize(
+    ("content", "value"),
+    [("A<!--x-->B", "A"), ("<!--x-->B", "B"), ("A<?x y?>B", "A"), ("<b>x</b>A<![CDATA[&]]>", "A&")],
+)
+def test_a_value_is_its_first_run_of_text(content, value):
+    commented = document(name=f"<xNome>{content}</xNome>").replace(b"<ICMS>", b"<ICMS><!--x-->")
+    found = READER.read(commented)
+    assert (found["fields"]["emit_nome"], found["items"][0]["icms_bc"]) == (value, "100.00")
+
+
+def test_only_a_missing_file_is_blamed_on_the_file(tmp_path):
+    def contents(name):
+        return next(read_files(f"file:{tmp_path}", [pa.record_batch({"arquivo": [name]})]))
+
+    assert contents("gone.xml")["conteudo"].to_pylist() == [None]
+    (tmp_path / "unreadable.xml").mkdir()
+    with pytest.raises(OSError):
+        contents("unreadable.xml")
+
+
 def test_an_entity_bomb_is_refused():
     entities = "".join(f'<!ENTITY e{n} "' + f"&e{n - 1};" * 10 + '">' for n in range(1, 10))
     bomb = f'<!DOCTYPE a [<!ENTITY e0 "made up">{entities}]><a>&e9;</a>'
