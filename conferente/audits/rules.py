@@ -16,6 +16,8 @@ from conferente.sources.tables import read_tables
 
 # The ICMS rates that the Senate has set for sales between states; exempt goods declare 0.
 INTERSTATE_ICMS_RATES = (0.0, 4.0, 7.0, 12.0)
+# No state taxes any goods above this rate, surcharges included.
+HIGHEST_ICMS_RATE = 40.0
 # The COFINS rate that goes with each PIS rate: zero-rated, cumulative and non-cumulative regime.
 COFINS_RATE_BY_PIS_RATE = {0.0: 0.0, 0.65: 3.0, 1.65: 7.6}
 
@@ -24,13 +26,16 @@ INBOUND_DIGITS, OUTBOUND_DIGITS = "123", "567"
 
 
 def statutory_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items with an ICMS rate that no interstate sale has, or PIS and COFINS of two regimes."""
+    """The items with a rate that the law doesn't know, or PIS and COFINS of two regimes."""
     items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
     icms, pis, cofins = items.icms_aliquota, items.pis_aliquota, items.cofins_aliquota
     due = F.coalesce(*(F.when(pis == p, c) for p, c in COFINS_RATE_BY_PIS_RATE.items()))
-    is_interstate_sale = items.cfop.startswith(OUTBOUND_DIGITS[1])
+    is_interstate = F.substring("cfop", 1, 1).isin(INBOUND_DIGITS[1], OUTBOUND_DIGITS[1])
     problems = {
-        "interstate_rate": is_interstate_sale & ~icms.isin(*INTERSTATE_ICMS_RATES),
+        "interstate_rate": is_interstate & ~icms.isin(*INTERSTATE_ICMS_RATES),
+        "icms_out_of_range": ~icms.between(0, HIGHEST_ICMS_RATE),
+        "unlisted_pis_rate": ~pis.isin(*COFINS_RATE_BY_PIS_RATE),
+        "unlisted_cofins_rate": ~cofins.isin(*COFINS_RATE_BY_PIS_RATE.values()),
         "mixed_regimes": cofins != due,
         "lone_contribution": pis.isNull() != cofins.isNull(),
     }
