@@ -9,7 +9,13 @@ from conferente.functions.money import cents_or_zero, from_cents, to_cents
 from conferente.functions.taxes import declared_tax_cents
 from conferente.models.gold import by_volume, supplier_totals
 from conferente.models.silver import read_production_invoices
-from conferente.operators.ordering import group_sum, over_groups, row_number, running_sum
+from conferente.operators.ordering import (
+    group_size,
+    group_sum,
+    over_groups,
+    row_number,
+    running_sum,
+)
 
 # A supplier is in a class while those ranked before it hold less than this percentage of goods.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -94,23 +100,26 @@ def supplier_abc(spark: SparkSession, data_dir: str) -> DataFrame:
         "emit_cnpj",
         "emit_nome",
         "total_mercadorias",
-        to_cents("total_mercadorias").try_cast("decimal(24, 0)").alias("cents"),
+        to_cents("total_mercadorias").alias("cents"),
     )
     ranked = over_groups(
         sellers,
         group_by=[],
         order=by_volume(),
         ranking_volume=row_number(),
+        sellers=group_size(),
         so_far=running_sum("cents"),
         overall=group_sum("cents"),
     )
     ahead = ranked.so_far - ranked.cents
     classes = (F.when(ahead * 100 < ranked.overall * top, c) for c, top in ABC_LIMITS.items())
+    # Sums too large to be exact may differ in their last bit with the order of adding.
+    is_last = ranked.ranking_volume == ranked.sellers
     return ranked.select(
         "ranking_volume",
         "emit_cnpj",
         "emit_nome",
         "total_mercadorias",
-        (ranked.so_far.cast("double") / ranked.overall.cast("double")).alias("cumulative_share"),
+        F.when(is_last, 1.0).otherwise(ranked.so_far / ranked.overall).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
