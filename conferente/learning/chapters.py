@@ -21,50 +21,50 @@ from conferente.sources.tables import read_table
 
 # Votes are whole numbers on this scale, so their sums don't depend on row order.
 _FULL_VOTE = 10**9
-# Stands for "any description" among the words. Its vote is scaled down so far that it only decides
-# for descriptions without a known word.
-_ANY_TEXT = ""
-_ANY_TEXT_VOTE = 10**5
 
 
 @dataclass(frozen=True)
 class ChapterModel:
-    """`votes` has a row per `word` and `chapter`: at most a hundred rows per word."""
+    """`votes` has a row per `word` and `chapter`, of which there are at most a hundred.
+
+    `chapters` lists those from the most common down. That order settles ties, and so decides for
+    a description without a known word.
+    """
 
     votes: DataFrame
+    chapters: list[str]
 
     @classmethod
     def train(cls, items: DataFrame) -> "ChapterModel":
         """Learn from items with `descricao_produto` and a `declared_chapter`."""
         chapter = items.declared_chapter.alias("chapter")
-        seen = (
-            items.groupBy(_description(), chapter)
-            .count()
-            .withColumn("word", _each_word())
-            .groupBy("word", "chapter")
-            .agg(F.sum("count").alias("items"))
-        )
+        described = materialize(items.groupBy(_description(), chapter).count())
+        total = F.sum("count").alias("items")
+        seen = described.withColumn("word", _each_word()).groupBy("word", "chapter").agg(total)
         # One more in the divisor makes a word that was seen once count for half.
         share = F.col("items") / (F.sum("items").over(Window.partitionBy("word")) + 1)
-        scale = F.when(seen.word == _ANY_TEXT, _ANY_TEXT_VOTE).otherwise(_FULL_VOTE)
-        return cls(materialize(seen.select("word", "chapter", F.ceil(share * scale).alias("vote"))))
+        votes = seen.select("word", "chapter", F.ceil(share * _FULL_VOTE).alias("vote"))
+        sizes = dict(described.groupBy("chapter").agg(total).collect())
+        return cls(materialize(votes), sorted(sizes, key=lambda name: (-sizes[name], name)))
 
     def predict(self, items: DataFrame) -> DataFrame:
         """Add `predicted_chapter`. Each distinct description is scored once."""
         # A digest stands in for the text, which may be long, in every shuffle of words.
         items = items.withColumn("text", F.md5(_description()))
+        texts = materialize(items.groupBy("text", _description()).agg(F.count("*").alias("items")))
         scores = (
-            items.groupBy("text", _description())
-            .agg(F.count("*").alias("items"))
-            .select("text", "items", _each_word().alias("word"))
+            texts.select("text", _each_word().alias("word"))
             .join(self.votes, "word")
-            .groupBy("text", "items", "chapter")
+            .groupBy("text", "chapter")
             .agg(F.sum("vote").alias("score"))
         )
-        best = F.min_by("chapter", F.struct(-scores.score, "chapter")).alias("predicted_chapter")
-        predictions = scores.groupBy("text", "items").agg(best)
-        labelled = join_group_values(items, predictions, ["text"], size="items", how="left")
-        return labelled.drop("text", "items")
+        chapters = F.lit(self.chapters).cast("array<string>")
+        worst_last = F.struct(-scores.score, F.array_position(chapters, scores.chapter))
+        best = scores.groupBy("text").agg(F.min_by("chapter", worst_last).alias("best"))
+        predictions = texts.join(best, "text", "left").select(
+            "text", "items", F.coalesce("best", F.get(chapters, 0)).alias("predicted_chapter")
+        )
+        return join_group_values(items, predictions, ["text"], size="items").drop("text", "items")
 
 
 def _description() -> Column:
@@ -72,7 +72,7 @@ def _description() -> Column:
 
 
 def _each_word() -> Column:
-    return F.explode(F.array_append(distinct_words(fold("description")), _ANY_TEXT))
+    return F.explode(distinct_words(fold("description")))
 
 
 def ncm_chapter_classifier(

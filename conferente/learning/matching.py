@@ -1,9 +1,9 @@
 """Recognising one product behind the different descriptions that issuers give it.
 
-A description's wording is its set of words, without case, accents and batch notes. Wordings that
-are equal but for one word teach two things: which words can be left out without naming another
-product, and what an abbreviation stands for. Rewriting every wording with that dictionary gives a
-canonical form, and equal forms are one product.
+A description's wording is its set of words, without case and accents. Wordings that are equal but
+for a word or two teach three things: which labels open a note such as "lote 77", which words can
+be left out without naming another product, and what an abbreviation stands for. Rewriting every
+wording with that dictionary gives a canonical form, and equal forms are one product.
 
 Descriptions are never compared in pairs, and similar ones can't chain into one giant group. A set
 of words is identified by the XOR of their hashes, so leaving a word out takes one more XOR.
@@ -19,11 +19,12 @@ from conferente.runtime.scratch import materialize
 from conferente.schemas import ITEMS
 from conferente.sources.tables import read_table
 
-# Labels whose next word identifies a batch or a single unit, not the product.
-TRACEABILITY_LABELS = ("LOTE", "SERIE", "S/N", "VALIDADE")
-# A word is a filler if at least this share and number of its wordings also occur without it.
-FILLER_MIN_SHARE = 0.4
-FILLER_MIN_WORDINGS = 2
+# A word is a filler, or labels a note, if at least this share and number of the wordings that have
+# it also occur without it.
+OPTIONAL_MIN_SHARE = 0.4
+OPTIONAL_MIN_WORDINGS = 2
+# What may be a note: a word without digits, other than the first, and a word with some.
+_LABELLED_CODE = "(?<= )([^ 0-9]+) ([^ 0-9]*[0-9][^ ]*)"
 
 
 def match_descriptions(items: DataFrame) -> DataFrame:
@@ -32,37 +33,76 @@ def match_descriptions(items: DataFrame) -> DataFrame:
         items.where(items.descricao_produto != "")
         .groupBy("descricao_produto")
         .agg(F.count("*").alias("qtd_itens"))
-        .withColumn("words", _product_words("descricao_produto"))
-        .withColumn("wording", F.aggregate("words", F.lit(0).cast("long"), _toggle))
+        .withColumn("folded", fold("descricao_produto"))
+        .withColumn("spelling", F.xxhash64("folded"))
     )
-    wordings = materialize(descriptions.select("wording", "words").distinct())
+    spellings = materialize(_without_notes(descriptions.select("spelling", "folded").distinct()))
+    forms = spellings.join(_canonical_forms(spellings), "wording", "left").select(
+        "spelling", "notes", F.coalesce("canonical", "wording").alias("form")
+    )
+    forms = materialize(forms)
+    plain = forms.where(forms.notes == 0).select("form", F.lit(True).alias("is_plain")).distinct()
+    # "Série 100" names a product, not a batch, unless that product also occurs without it.
+    product = F.when(F.col("is_plain"), F.col("form")).otherwise(F.expr("form ^ notes"))
+    named = forms.join(materialize(plain), "form", "left").withColumn("product", product)
+    members = materialize(
+        descriptions.join(named, "spelling").select("descricao_produto", "qtd_itens", "product")
+    )
+    products = members.groupBy("product").agg(
+        F.min("descricao_produto").alias("product_group"), F.count("*").alias("members")
+    )
+    return join_group_values(members, products, ["product"], "members").drop("product", "members")
+
+
+def _without_notes(spellings: DataFrame) -> DataFrame:
+    """Each `spelling`'s `words` and `wording` apart from its notes, and the id of those `notes`."""
+    labels, codes = (F.regexp_extract_all("folded", F.lit(_LABELLED_CODE), n) for n in (1, 2))
+    pairs = F.array_distinct(F.zip_with(labels, codes, lambda label, code: F.array(label, code)))
+    words = F.sort_array(distinct_words(F.col("folded")))
+    spellings = spellings.select("spelling", words.alias("words"), pairs.alias("pairs"))
+    spellings = materialize(spellings.withColumn("wording", _set_id("words")))
+    candidates = materialize(
+        spellings.select("spelling", "wording", F.explode("pairs").alias("pair"))
+        .groupBy("spelling", "wording", F.col("pair")[0].alias("word"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("pair"))).alias("note"))
+    )
+    rests = candidates.select("word", candidates.wording.bitwiseXOR(_set_id("note")).alias("rest"))
+    wordings = spellings.select("wording").distinct()
+    notes = (
+        candidates.join(materialize(_optional(rests.distinct(), wordings)), "word", "left_semi")
+        .groupBy("spelling")
+        .agg(F.array_distinct(F.flatten(F.collect_list("note"))).alias("note"))
+    )
+    note = F.coalesce("note", F.array())
+    bare = spellings.join(notes, "spelling", "left").select(
+        "spelling", F.array_except("words", note).alias("words"), _set_id(note).alias("notes")
+    )
+    return bare.withColumn("wording", _set_id("words"))
+
+
+def _canonical_forms(spellings: DataFrame) -> DataFrame:
+    """Each `wording`'s `canonical` id: without fillers, and with abbreviations written out."""
+    wordings = materialize(spellings.select("wording", "words").distinct())
     uses = wordings.select("wording", F.explode("words").alias("word"))
     uses = uses.withColumn("rest", _toggle(uses.wording, uses.word))
+    # Sizes and model numbers always mean something.
+    fillers = _optional(uses.where(~uses.word.rlike("[0-9]")), wordings)
     dictionary = (
-        union_all([_fillers(uses, wordings), _abbreviations(uses)])
+        union_all([fillers.withColumn("meaning", F.lit("")), _abbreviations(uses)])
         .groupBy("word")
         .agg(F.max_by("meaning", F.struct("evidence", "meaning")).alias("meaning"))
     )
-    canonical = (
+    return materialize(
         uses.join(materialize(dictionary), "word", "left")
         .select("wording", F.coalesce("meaning", "word").alias("word"))
         .where(F.col("word") != "")
         .groupBy("wording")
         .agg(F.expr("bit_xor(DISTINCT xxhash64(word))").alias("canonical"))
     )
-    members = descriptions.join(materialize(canonical), "wording", "left").select(
-        "descricao_produto", "qtd_itens", F.coalesce("canonical", "wording").alias("product")
-    )
-    products = members.groupBy("product").agg(
-        F.min("descricao_produto").alias("product_group"), F.count("*").alias("members")
-    )
-    return join_group_values(members, products, ["product"], "members").drop("product", "members")
 
 
-def _product_words(description: str) -> Column:
-    # The leading space spares a description that is nothing but a note.
-    note = f" (?:{'|'.join(TRACEABILITY_LABELS)}):? [^ ]+"
-    return F.sort_array(distinct_words(F.regexp_replace(fold(description), note, "")))
+def _set_id(words: Column | str) -> Column:
+    return F.aggregate(words, F.lit(0).cast("long"), _toggle)
 
 
 def _toggle(wording: Column, word: Column) -> Column:
@@ -70,18 +110,16 @@ def _toggle(wording: Column, word: Column) -> Column:
     return wording.bitwiseXOR(F.xxhash64(word))
 
 
-def _fillers(uses: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The words that mean nothing (''). Sizes and model numbers always mean something."""
+def _optional(uses: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each `word` whose `rest` is often a wording of its own, with how often as `evidence`."""
     shorter = wordings.select(wordings.wording.alias("rest"), F.lit(True).alias("occurs"))
     words = (
-        uses.where(~uses.word.rlike("[0-9]"))
-        .join(shorter, "rest", "left")
+        uses.join(shorter, "rest", "left")
         .groupBy("word")
         .agg(F.count("occurs").alias("evidence"), F.count("*").alias("wordings"))
     )
-    needed = F.greatest(words.wordings * FILLER_MIN_SHARE, F.lit(FILLER_MIN_WORDINGS))
-    fillers = words.where(words.evidence >= needed)
-    return fillers.select("word", F.lit("").alias("meaning"), "evidence")
+    needed = F.greatest(words.wordings * OPTIONAL_MIN_SHARE, F.lit(OPTIONAL_MIN_WORDINGS))
+    return words.where(words.evidence >= needed).select("word", "evidence")
 
 
 def _abbreviations(uses: DataFrame) -> DataFrame:

@@ -134,7 +134,10 @@ def test_wordings_of_one_product_are_grouped_and_near_misses_are_not(spark, tmp_
     products = [
         ["Peça Grande A-1", "PECA  GRANDE a-1 ", "A-1 peça grande", "Peça Gra. A-1 LOTE 77"],
         ["Peça Grande A-2", "Peça Grande A-2 Oferta"],
-        ["Peça Miúda A-1"],
+        ["Peça Miúda A-1", "Peça Miúda A-1 lote 5", "Peça Miúda A-1 série 12"],
+        ["Motor Série 100", "MOTOR SERIE 100 oferta"],
+        ["Motor Série 900"],
+        ["Rolo", "Rolo Série 7", "Rolo lote 9"],
         ["Tubo B-1", "Tubo B-1 Oferta", "Tubo B-1" + " Série X9;" * 500],
         ["Tubo B-1" + " Série X9;" * 500 + " C-3"],
         ["Cabo Oferta", "Cabo"],
