@@ -13,6 +13,7 @@ from conferente.runtime.frames import union_all
 from conferente.runtime.scratch import materialize, materialize_measured
 
 _MAX_FRONTIERS_IN_PLAN = 8
+_MAX_HOPS_IN_PLAN = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -98,27 +99,60 @@ def page_rank(
     return scores.select(scores.src.alias("node"), "score")
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, edges_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Breadth-first search from all `sources` (a column `node`) at once.
 
-    Gives each reachable `node` its distance in `hops` and the smallest `source` that close.
+    Gives each reachable `node` its distance in `hops` and the smallest `source` that close. The
+    edges are partitioned once, a hub's over several salts, and each iteration follows several hops.
     """
-    edges = materialize(edges.select(edges.src.alias("node"), "dst").distinct())
-    frontier = materialize(sources.selectExpr("node", "0 AS hops", "node AS source"))
-    reached = [frontier]
-    while True:
-        frontier, measured = materialize_measured(
-            frontier.join(edges, "node")
-            .groupBy(edges.dst.alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            .join(union_all(reached), "node", "left_anti"),
-            size=F.count("*"),
-        )
-        if not measured["size"]:
-            return union_all(reached)
-        reached.append(frontier)
-        if len(reached) > _MAX_FRONTIERS_IN_PLAN:
-            reached = [materialize(union_all(reached))]
+    edges, measured = materialize_measured(edges.select("src", "dst").distinct(), size=F.count("*"))
+    needed = F.ceil(F.count("*") / edges_per_task).alias("salts")
+    salts = materialize(edges.groupBy(edges.src.alias("node")).agg(needed))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks, place = max(cores, measured["size"] // edges_per_task), ["node", "salt"]
+    links = (
+        edges.join(salts.toDF("src", "salts"), "src")
+        .join(salts.toDF("dst", "dst_salts"), "dst", "left")
+        .selectExpr("src AS node", "pmod(xxhash64(dst), salts) AS salt", "dst", "dst_salts")
+    )
+    links = materialize(links).repartition(tasks, *place).sortWithinPartitions(*place)
+    frontier = sources.selectExpr("node", "0 AS hops", "node AS source").join(salts, "node", "left")
+    reached, depth = [frontier := materialize(frontier)], 0
+    links.persist()
+    try:
+        while True:
+            for _ in range(min(depth + 2, _MAX_HOPS_IN_PLAN)):
+                frontier, depth = _follow(frontier, links, depth), depth + 1
+            found, measured = materialize_measured(
+                frontier.join(union_all(reached), "node", "left_anti"),
+                farthest=F.count_if(F.col("hops") == depth),
+            )
+            reached.append(found)
+            if not measured["farthest"]:
+                return union_all(reached).drop("salts")
+            frontier = found.where(found.hops == depth)
+            if len(reached) > _MAX_FRONTIERS_IN_PLAN:
+                reached = [materialize(union_all(reached))]
+    finally:
+        links.unpersist()
+
+
+def _follow(known: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """The known nodes, and those one hop beyond the ones that are `depth` hops away."""
+    every_salt = F.expr(f"explode_outer(if(hops = {depth}, sequence(0, salts - 1), NULL))")
+    itself = "struct(node, hops, source, salts)"
+    neighbour = "struct(dst AS node, hops + 1 AS hops, source, dst_salts AS salts)"
+    return (
+        known.withColumn("salt", every_salt)
+        .join(links, ["node", "salt"], "left")
+        .selectExpr(f"inline(array({itself}, {neighbour}))")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min(F.struct("hops", "source", "salts")).alias("nearest"))
+        .select("node", "nearest.*")
+    )
 
 
 def directed_triangles(edges: DataFrame, scope: str) -> DataFrame:

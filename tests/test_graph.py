@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import pairwise, permutations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -41,10 +42,24 @@ def test_search_takes_the_fewest_hops_then_the_smallest_source(spark):
     ]
 
 
-def test_search_follows_a_long_chain_to_its_end(spark):
+def test_search_follows_a_long_chain_in_far_fewer_steps_than_hops(spark):
     sources = literal_frame(spark, [(0,)], "node int")
-    found = graph.nearest_sources(edge_frame(spark, pairwise(range(21))), sources).collect()
-    assert sorted(found) == [(node, node, 0) for node in range(21)]
+    with patch.object(graph, "materialize_measured", wraps=graph.materialize_measured) as step:
+        found = graph.nearest_sources(edge_frame(spark, pairwise(range(41))), sources).collect()
+    assert sorted(found) == [(node, node, 0) for node in range(41)]
+    assert step.call_count <= 8
+
+
+def test_search_through_salted_hubs_and_cycles_matches_a_queue(spark, like_a_cluster):
+    random = Random(6)
+    edges = [(random.choice([5, n]), random.randrange(150)) for n in range(150) for _ in range(4)]
+    queue = [(0, 0, 0), (1, 0, 1)]
+    for node, hops, source in queue:
+        new = {b for a, b in edges if a == node} - {row[0] for row in queue}
+        queue += [(b, hops + 1, source) for b in new]
+    sources = literal_frame(spark, [(0,), (1,)], "node int")
+    found = graph.nearest_sources(edge_frame(spark, edges), sources, edges_per_task=10).collect()
+    assert sorted(found) == sorted(queue) and len(queue) > 50
 
 
 def test_triangles_match_trying_every_triple(spark, like_a_cluster):
