@@ -4,5 +4,6 @@ SELECT
     ) AS prioridade,
     severidade, chave_acesso, num_item, emit_nome, dest_nome, data_emissao, descricao_produto,
     ncm_categoria, cfop_descricao, valor_produto, divergencia_total_abs, descricao_problema,
-    COLUMNS('^flag_(icms|pis|cofins)_|_divergencia$')
+    flag_icms_inconsistente, icms_divergencia, flag_pis_inconsistente, pis_divergencia,
+    flag_cofins_inconsistente, cofins_divergencia
 FROM {graded_alerts}

@@ -4,7 +4,8 @@ SELECT
 FROM (
     SELECT
         cfop,
-        any_value(COLUMNS('^cfop_')),
+        any_value(cfop_categoria) AS cfop_categoria,
+        any_value(cfop_descricao) AS cfop_descricao,
         count(DISTINCT chave_acesso) AS qtd_notas,
         count(*) AS qtd_itens,
         round(fsum(valor_produto), 2) AS valor_total,
