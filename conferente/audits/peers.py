@@ -30,7 +30,7 @@ def icms_rate_outliers(
     """
     items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
     group = ["emit_cnpj", "ncm", "cfop"]
-    rated = (
+    rated = materialize(
         join_production(items, headers, "emit_cnpj")
         .select(KEY, "num_item", *group, "icms_aliquota", "valor_produto")
         .where(items.icms_aliquota.isNotNull())
@@ -63,7 +63,7 @@ def unit_price_outliers(
     items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
     product, price = ["codigo_produto", "unidade"], F.col("valor_unitario")
     priced = items.select(KEY, "num_item", *product, price).dropna(subset=product).where(price > 0)
-    priced = join_production(priced, headers)
+    priced = materialize(join_production(priced, headers))
     histogram = over_groups(
         priced.groupBy(*product, price).agg(F.count("*").alias("items")),
         group_by=product,

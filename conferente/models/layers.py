@@ -1,29 +1,42 @@
-"""All six models straight from the bronze tables, for jobs that don't need silver written."""
+"""All six models from one scan of the items, for jobs that don't keep what they build."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from conferente.functions.taxes import with_taxes
 from conferente.models import catalog, gold, silver
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.scratch import materialize
 
+# Silver columns that no other model reads, and texts that only the alerts do.
+_UNREAD = {"codigo_produto", "ncm", "unidade", "quantidade", "valor_unitario"}
+_UNREAD |= {"emit_cnpj", "dest_cnpj"}
+_ALERT_TEXTS = {"emit_nome", "dest_nome", "data_emissao", "descricao_produto"}
+
 
-def derive_models(items: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
-    """The models by name. The gold ones are computed now; the large silver ones stay lazy."""
-    taxed_items = with_taxes(items)
-    silver_items = silver.enrich_items(items, headers)
-    invoices = silver.summarise_invoices(taxed_items, headers)
+def derive_models(
+    items: DataFrame, headers: DataFrame, item_columns: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The models by name. Silver items are narrowed to what the others need and `item_columns`."""
+    is_alert = F.col("flag_item_inconsistente")
+    taxed = materialize(
+        silver.enrich_items(items, headers)
+        .drop(*_UNREAD.difference(item_columns))
+        .withColumns({c: F.when(is_alert, F.col(c)) for c in _ALERT_TEXTS.difference(item_columns)})
+    )
+    invoices = materialize(silver.summarise_invoices(taxed, headers))
     reported = gold.reported_invoices(invoices, keep_test_invoices=False)
-    operations = silver.join_production(gold.invoice_operations(taxed_items), headers)
+    operations = gold.invoice_operations(taxed.where(~taxed.flag_nota_homologacao))
     suppliers, alerts, months, profile = in_parallel(
         items.sparkSession,
         lambda: gold.rank_suppliers(reported),
-        lambda: gold.rank_alerts(silver_items),
+        lambda: gold.rank_alerts(taxed),
         lambda: materialize(gold.monthly_totals(reported)),
         lambda: gold.operation_profile(operations),
     )
     return {
-        catalog.SILVER_ITEMS.name: silver_items,
+        catalog.SILVER_ITEMS.name: taxed,
         catalog.SILVER_INVOICES.name: invoices,
         catalog.GOLD_SUPPLIER_TAXES.name: suppliers,
         catalog.GOLD_ALERTS.name: alerts,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conferente.functions.classification import OPERATION_CATEGORIES, UNKNOWN_OPERATION
 from conferente.functions.taxes import SEVERITIES
-from conferente.models.catalog import MODELS
+from conferente.models.catalog import MODELS, SILVER_ITEMS
 from conferente.models.layers import derive_models
 from conferente.operators.checks import (
     AcceptedValues,
@@ -71,7 +71,7 @@ def quality_checks(
     spark: SparkSession, data_dir: str, checks: Sequence[Check] = CHECKS
 ) -> DataFrame:
     """Tell which data tests the models would pass if they were built now."""
-    models = derive_models(*read_tables(spark, data_dir, ITEMS, HEADERS))
+    models = _models_for(spark, data_dir, checks)
     return check_models(spark, models, checks).results
 
 
@@ -79,5 +79,12 @@ def quality_failures(
     spark: SparkSession, data_dir: str, checks: Sequence[Check] = CHECKS
 ) -> DataFrame:
     """Name every invoice, supplier, month and code that fails a data test, for repair."""
-    models = derive_models(*read_tables(spark, data_dir, ITEMS, HEADERS))
+    models = _models_for(spark, data_dir, checks)
     return list_failures(spark, models, checks, {model.name: model.subject for model in MODELS})
+
+
+def _models_for(
+    spark: SparkSession, data_dir: str, checks: Sequence[Check]
+) -> dict[str, DataFrame]:
+    checked = {check.column for check in checks if check.model == SILVER_ITEMS.name}
+    return derive_models(*read_tables(spark, data_dir, ITEMS, HEADERS), item_columns=checked)

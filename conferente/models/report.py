@@ -1,13 +1,18 @@
 """The few lines that close a run."""
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conferente.functions.taxes import severity_rank, with_taxes
-from conferente.models.gold import find_alerts, rank_suppliers
-from conferente.models.silver import join_production, read_production_invoices
+from conferente.functions.money import round2, sum_money
+from conferente.functions.taxes import SEVERITIES, TAXES, severity, severity_rank, with_taxes
+from conferente.models.gold import by_volume
+from conferente.models.silver import join_production
+from conferente.operators.ordering import first_per_group
 from conferente.runtime.frames import union_all
-from conferente.schemas import HEADERS, ITEMS
+from conferente.schemas import HEADERS, ITEMS, KEY
 from conferente.sources.tables import read_tables
 
 TOP_SUPPLIERS = 3
@@ -34,8 +39,41 @@ def closing_report(alerts: DataFrame, ranked_suppliers: DataFrame) -> DataFrame:
 
 
 def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of the warehouse at a glance: open alerts and the three largest suppliers."""
+    """The state of the warehouse at a glance: open alerts and the three largest suppliers.
+
+    These are the lines of `closing_report`, from one scan and without building a model: each
+    invoice adds to its supplier's line and to that of each severity among its items.
+    """
     items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
-    alerts = join_production(find_alerts(with_taxes(items)), headers)
-    suppliers = rank_suppliers(read_production_invoices(spark, data_dir))
-    return closing_report(alerts, suppliers).orderBy("section", "position")
+    amounts = {"total_mercadorias": "valor_produto"} | {t: f"{t}_valor_declarado" for t in TAXES}
+    alert = F.when(F.col("flag_item_inconsistente"), severity())
+    invoices = with_taxes(items).groupBy(KEY).agg(
+        F.array(*(F.count_if(alert == label) for label in SEVERITIES)).alias("alerts"),
+        *(sum_money(amount).alias(total) for total, amount in amounts.items()),
+    )
+    contributions = ["'suppliers', emit_cnpj, emit_nome, 1L"]
+    contributions += [f"'alerts', NULL, '{name}', alerts[{n}]" for n, name in enumerate(SEVERITIES)]
+    stacked = f"stack({len(contributions)}, {', '.join(contributions)})"
+    lines = (
+        join_production(invoices, headers, "emit_cnpj", "emit_nome")
+        .selectExpr(f"{stacked} AS (section, emit_cnpj, emit_nome, qtd)", *amounts)
+        .where("qtd > 0")
+        .groupBy("section", "emit_cnpj", "emit_nome")
+        .agg(F.sum("qtd").alias("qtd"), *(sum_money(total).alias(total) for total in amounts))
+    )
+    first = first_per_group(lines, ["section"], by_volume(), max(TOP_SUPPLIERS, len(SEVERITIES)))
+    is_supplier = first.section == "suppliers"
+    tax_load = round2(reduce(add, map(F.col, TAXES)))
+    return (
+        first.where(~is_supplier | (first.position <= TOP_SUPPLIERS))
+        .withColumn("severidade", first.emit_nome)
+        .select(
+            "section",
+            F.when(is_supplier, first.position).otherwise(severity_rank()).alias("position"),
+            first.emit_nome.alias("label"),
+            "qtd",
+            F.when(is_supplier, first.total_mercadorias).alias("total_mercadorias"),
+            F.when(is_supplier, tax_load).alias("carga_tributaria_total"),
+        )
+        .orderBy("section", "position")
+    )
