@@ -38,15 +38,12 @@ def export_gold(models: Mapping[str, DataFrame], target: ExportTarget) -> dict[s
     return dict(zip(names, exported, strict=True))
 
 
-def describe_table(name: str, rows: DataFrame) -> DataFrame:
+def describe_table(name: str, target: ExportTarget) -> DataFrame:
     """One row per column, with its SQL type, the table's rows and the column's nulls."""
-    columns = ", ".join(
-        f"'{column.name}', '{sql_type(column.dataType)}', count({column.name})"
-        for column in rows.schema
-    )
-    counts = rows.selectExpr(
-        "count(*) AS row_count",
-        f"stack({len(rows.columns)}, {columns}) AS (column_name, sql_type, filled)",
+    schema = target.read(name).schema
+    columns = ", ".join(f"'{c.name}', '{sql_type(c.dataType)}', {c.name}" for c in schema)
+    counts = target.count_values(name, schema.names).selectExpr(
+        "row_count", f"stack({len(schema)}, {columns}) AS (column_name, sql_type, filled)"
     )
     nulls = (counts.row_count - counts.filled).alias("null_count")
     return counts.select(F.lit(name).alias("model"), "column_name", "sql_type", "row_count", nulls)
@@ -61,5 +58,5 @@ def gold_export(
     built_at = datetime.now(UTC)
     stamped = {model.name: model.stamped(models[model.name], built_at) for model in GOLD_MODELS}
     exported = export_gold(stamped, target)
-    described = (describe_table(name, target.read(name)) for name in exported if exported[name])
+    described = (describe_table(name, target) for name in exported if exported[name])
     return union_all([empty_frame(spark, _DESCRIPTION), *described])

@@ -1,6 +1,6 @@
 """Where the gold tables are published: a relational database, or a folder standing in for one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from typing import Any, Protocol
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conferente.schemas import Table
+from conferente.runtime.frames import literal_frame
+from conferente.schemas import Table, ddl
 from conferente.sources.store import TableStore
 
 # The plain SQL types of the dashboard: the Spark types each takes, and the one it is sent as.
@@ -41,6 +42,9 @@ class ExportTarget(Protocol):
     def read(self, name: str) -> DataFrame:
         """What the target holds."""
 
+    def count_values(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """One row: the table's `row_count`, and under each column's name its non-null values."""
+
 
 class FolderTarget:
     """A table store in place of a database."""
@@ -55,6 +59,10 @@ class FolderTarget:
     def read(self, name: str) -> DataFrame:
         return self.store.read(Table(name))
 
+    def count_values(self, name: str, columns: Sequence[str]) -> DataFrame:
+        counts = (F.count(column).alias(column) for column in columns)
+        return self.read(name).agg(F.count("*").alias("row_count"), *counts)
+
 
 class JdbcTarget:
     """PostgreSQL, or another database with transactional `ALTER TABLE ... RENAME TO`.
@@ -95,15 +103,25 @@ class JdbcTarget:
     def read(self, name: str) -> DataFrame:
         return self._spark.read.jdbc(self._url, _quoted(name), properties=self._properties)
 
+    def count_values(self, name: str, columns: Sequence[str]) -> DataFrame:
+        counts = ", ".join(f"COUNT({column})" for column in ("*", *map(_quoted, columns)))
+        with self._transaction() as sql:
+            counted = sql.executeQuery(f"SELECT {counts} FROM {_quoted(name)}")
+            counted.next()
+            row = [counted.getLong(place) for place in range(1, len(columns) + 2)]
+        schema = ddl(dict.fromkeys(["row_count", *columns], "bigint"))
+        return literal_frame(self._spark, [row], schema)
+
     def _insert(self, table: str, rows: DataFrame) -> None:
         rows.write.options(**self._write_options).jdbc(self._url, table, "append", self._properties)
 
     def _connect(self) -> Any:
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self._url, properties)
+        """Connect as Spark's tasks do. Java's own lookup misses a `driver` given with `--jars`."""
+        jvm = self._spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self._properties)
+        sql = jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(self._url, "unused", settings)
+        return sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options).apply(-1)
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:

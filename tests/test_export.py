@@ -78,8 +78,21 @@ def test_a_wrong_row_count_leaves_the_database_table_in_place(spark, database):
     connection.rollback.assert_called_once()
 
 
+def test_values_are_counted_in_the_database(database):
+    target, connection = database
+    assert target.count_values("t", ["a"]).first().asDict() == {"row_count": 1, "a": 1}
+    asked = connection.createStatement().executeQuery.call_args.args[0]
+    assert asked == 'SELECT COUNT(*), COUNT("a") FROM "t"'
+
+
+def test_a_named_jdbc_class_is_looked_for_by_spark(spark):
+    target = JdbcTarget(spark, "jdbc:nothing://database.invalid", {"driver": "made.up.Class"})
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: made.up.Class"):
+        target.replace("t", spark.range(1), row_count=1)
+
+
 def test_a_database_that_java_cannot_reach_fails_the_export(spark):
     # Address and login are made up for the test.
     target = JdbcTarget(spark, "jdbc:nothing://database.invalid", {"user": "nobody"})
-    with pytest.raises(Py4JJavaError, match="SQLException.*jdbc:nothing"):
+    with pytest.raises(Py4JJavaError, match="SQLException: No suitable"):
         target.replace("t", spark.range(1), row_count=1)
