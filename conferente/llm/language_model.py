@@ -10,7 +10,7 @@ weights on its own part of the texts, and Spark averages the results.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -105,8 +105,7 @@ class LanguageModel:
         self._classes = self._classes_by_rank[ranks]
         class_shares = np.bincount(self._classes, shares)
         self._shares = (shares / class_shares[self._classes]).astype(np.float32)
-        self._pairs = np.zeros((shape.embeddings, shape.embeddings), np.float32)
-        self._class_pairs = np.zeros((shape.embeddings, shape.classes), np.float32)
+        self.learn_pairs(*np.empty((2, 0), np.int64))
         self.weights = initial_weights(shape, class_shares, seed)
 
     def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +120,18 @@ class LanguageModel:
 
     def learn_pairs(self, pairs: np.ndarray, counts: np.ndarray) -> None:
         """Take in the totals of `count_pairs`."""
-        first, second = np.divmod(pairs, self.architecture.embeddings)
-        self._pairs[first, second] = counts
-        np.add.at(self._class_pairs, (first, self._classes_by_rank[second]), counts)
+        self._pairs, self._pair_counts = pairs.astype(np.int32), counts.astype(np.float32)
+
+    @cached_property
+    def _pair_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """After each token, the counts of tokens and of classes. Tasks unfold these themselves."""
+        shape = self.architecture
+        tokens = np.zeros((shape.embeddings, shape.embeddings), np.float32)
+        classes = np.zeros((shape.embeddings, shape.classes))
+        first, second = np.divmod(self._pairs, shape.embeddings)
+        tokens[first, second] = self._pair_counts
+        np.add.at(classes, (first, self._classes_by_rank[second]), self._pair_counts)
+        return tokens, classes.astype(np.float32)
 
     def score(self, sequence: Column) -> Column:
         """`log_probabilities` as a column `score`."""
@@ -158,9 +166,9 @@ class LanguageModel:
     def _share_of_class(
         self, before: np.ndarray, classes: np.ndarray, tokens: np.ndarray
     ) -> np.ndarray:
-        shape = self.architecture
-        seen = self._pairs.take(before * shape.embeddings + self._embeddings.take(tokens))
-        seen_in_class = self._class_pairs.take(before * shape.classes + classes)
+        shape, (pairs, class_pairs) = self.architecture, self._pair_tables
+        seen = pairs.take(before * shape.embeddings + self._embeddings.take(tokens))
+        seen_in_class = class_pairs.take(before * shape.classes + classes)
         return (seen + _PRIOR_PAIRS * self._shares.take(tokens)) / (seen_in_class + _PRIOR_PAIRS)
 
     def _inputs_and_targets(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
