@@ -52,13 +52,14 @@ def fit_toxicity(
 
     The label model sees every text. Lexicons are mined from at most `sample_size` labelled ids, and
     the classifier is fitted on about `sample_size` texts and at most `max_terms` mined terms. Null
-    labels are ignored, and several for one id are averaged.
+    labels are ignored, and several for one id are averaged. A repeated row is sampled once.
     """
     averaged = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.avg("toxic"))
     known = averaged.orderBy(F.xxhash64("doc_id")).limit(sample_size)
     known = materialize(known.toDF("doc_id", "label"))
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
-    labelled = weigh_examples(texts.where(texts.label.isNotNull()))
+    one_per_id = texts.dropna(subset="label").groupBy("doc_id", "label")
+    labelled = weigh_examples(one_per_id.agg(F.min("text").alias("text")))
     voters = Voters.with_mined(mine_terms(labelled, max_terms))
 
     ballot = piecewise_udf(voters.ballots, "long")("text").alias("ballot")
@@ -71,8 +72,8 @@ def fit_toxicity(
 
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(int(counts.sum()), 1)))
     posterior = piecewise_udf(partial(_posteriors, voters, label_model), "double")("text")
-    sample = texts.where(lot < sample_size).withColumn("label", F.coalesce("label", posterior))
-    examples = weigh_examples(sample)
+    sample = texts.where(lot < sample_size).distinct()
+    examples = weigh_examples(sample.withColumn("label", F.coalesce("label", posterior)))
     vocabulary = Vocabulary(mine_terms(examples, max_terms))
     features = piecewise_udf(vocabulary.features, _FEATURES)("text", "label", "weight")
     training = examples.select(features.alias("features"), "label", "weight").toArrow()
