@@ -2,19 +2,24 @@
 
 import os
 from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from conferente.llm.arrays import lists, offsets_of, slices
+from conferente.llm.arrays import binaries, bytes_of, lists, offsets_of, slices
 from conferente.llm.words import split_words
 
 # Every kind of white space, at both ends and between letters, digits and punctuation.
 _SPACED_TEXT = " Ab  cd\t's\n1 2\r\n. .\x0be\x0c\u0301f "
 # The library keeps about a hundred bytes for each token until a call's result is dropped.
-_BYTES_PER_CALL = 2**13
+_BYTES_PER_CALL = 2**15
+_WORDS_PER_LINE, _WORDS_PER_CALL = 64, 1024
+# One token in most vocabularies, and rare in text.
+_SEPARATOR = "`"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,13 +45,16 @@ class Encoder:
         spaced = pa.array([_SPACED_TEXT])
         by_word = self._tokenize(split_words(spaced)[0])
         self._drops_spaces = by_word.values == self._tokenize(spaced).values
+        self._separator_ids = self._tokenize(pa.array([_SEPARATOR])).values.to_pylist()
+        marks = filter(self._always_ends_a_word, punctuation)
+        self._ends_word = np.isin(np.arange(256), list(map(ord, marks)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end_id` after each, and their offsets. A null is an empty text."""
         if self._drops_spaces:
             words, first_words = split_words(texts)
             encoded = words.dictionary_encode()
-            ids = self._look_up(encoded.dictionary).take(encoded.indices)
+            ids = self._encode_words(encoded.dictionary).take(encoded.indices)
             offsets = ids.offsets.to_numpy()[first_words]
         else:
             ids = self._tokenize(texts.fill_null(""))
@@ -58,6 +66,15 @@ class Encoder:
         """Little-endian unsigned integers of two bytes if they hold every id, or else of four."""
         return np.dtype("<u2" if max(self.vocabulary_size - 1, end_id) < 2**16 else "<u4")
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Punctuation is cut off first, so that "end", "end." and "end," share their letters."""
+        data, offsets = bytes_of(words)
+        cuts = np.flatnonzero(_IS_LETTER.take(data[:-1]) & self._ends_word.take(data[1:])) + 1
+        borders = np.sort(np.append(offsets, cuts))
+        parts = binaries(data, borders).cast(pa.string()).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(borders, offsets)])
+
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._words) > self._remembered_words:
             # The words that were met first are the frequent ones.
@@ -69,10 +86,25 @@ class Encoder:
         places[asked_for[known]] = known
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[i : i + _WORDS_PER_CALL] for i in range(0, len(new), _WORDS_PER_CALL))
+        encoded = map(self._tokenize_words, calls)
+        self._ids_of_words = pa.concat_arrays([self._ids_of_words, *encoded])
         self._words = pa.concat_arrays([self._words, new])
-        self._ids_of_words = pa.concat_arrays([self._ids_of_words, self._tokenize(new)])
         return self._ids_of_words.take(places)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """The library's cost is mostly per text, so it gets lines with a separator after each word.
+
+        If the separator's id can't be told from the words' own, they are encoded one by one.
+        """
+        strings = (words.to_numpy(zero_copy_only=False) + f" {_SEPARATOR} ").tolist()
+        starts = range(0, len(strings), _WORDS_PER_LINE)
+        ids = self._tokenize(pa.array("".join(strings[i : i + _WORDS_PER_LINE]) for i in starts))
+        ends = np.flatnonzero(np.isin(ids.values, self._separator_ids))
+        if len(ends) != len(words) or len(self._separator_ids) != 1:
+            return self._tokenize(words)
+        return lists(np.delete(ids.values, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -84,3 +116,10 @@ class Encoder:
             flat = np.fromiter(chain.from_iterable(ids), np.uint32)
             parts.append(lists(flat, offsets_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
+
+    def _always_ends_a_word(self, mark: str) -> bool:
+        """Whether the tokenizer itself cuts between any ASCII letter and this punctuation mark."""
+        cutter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        if cutter is None or any(mark in token.content for token in added.values()):
+            return False
+        return all(len(cutter.pre_tokenize_str(letter + mark)) == 2 for letter in ascii_letters)

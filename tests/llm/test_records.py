@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -43,6 +45,23 @@ def test_remembering_words_changes_no_id(name):
             assert own.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+@pytest.fixture(scope="module")
+def both_encoders(tokenizer_file):
+    return Tokenizer.from_file(tokenizer_file), Encoder(tokenizer_file)
+
+
+FRAGMENTS = [*"aJsé1 \n.'`<=|\u030c\u0338\u212a\xa0", "'re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@settings(deadline=None, max_examples=500)
+def test_cutting_and_joining_words_changes_no_id(both_encoders, texts):
+    tokenizer, encoder = both_encoders
+    ids, offsets = encoder.encode(pa.array(texts), 2)
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_shuffled_reads_of_wide_ids_and_a_damaged_shard(spark, tmp_path, tokenizer_file):
     rows, folder = awkward_rows(), tmp_path / "dataset"
     docs = documents(spark, rows)
