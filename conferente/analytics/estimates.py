@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conferente.functions.dates import issue_month
 from conferente.functions.taxes import HIGH, LOW, MEDIUM, with_taxes
-from conferente.models.gold import find_alerts, with_priority
+from conferente.models.gold import ALERT_TIES, find_alerts, with_priority
 from conferente.models.silver import join_production, with_labels
 from conferente.operators.ordering import group_size, over_groups, row_number
 from conferente.schemas import HEADERS, ITEMS, KEY, Table
@@ -127,7 +127,7 @@ def audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame
     """A repeatable stratified sample of the alerts; `weight` is how many each one stands for."""
     items, headers = read_tables(spark, data_dir, ITEMS, HEADERS)
     alerts = join_production(find_alerts(with_taxes(items)), headers).select(
-        KEY, "num_item", "severidade", "divergencia_total_abs", "descricao_problema"
+        "severidade", "divergencia_total_abs", *ALERT_TIES
     )
     listed = with_priority(alerts).select(KEY, "num_item", "prioridade", "severidade")
     return sample_alerts(listed, SAMPLING_INTERVALS, seed)

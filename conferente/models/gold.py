@@ -24,6 +24,9 @@ from conferente.schemas import HEADERS, ITEMS, KEY
 from conferente.sources.store import TableStore
 from conferente.sources.tables import read_tables
 
+# What orders alerts of equal size. The amounts matter only where an item number is repeated.
+ALERT_TIES = (KEY, "num_item", *(f"{tax}_valor_declarado" for tax in TAXES))
+
 
 def reported_invoices(invoices: DataFrame, keep_test_invoices: bool) -> DataFrame:
     """Production invoices only, or, for development, all of them whatever their environment."""
@@ -87,7 +90,8 @@ def find_alerts(taxed_items: DataFrame) -> DataFrame:
 
 def rank_alerts(silver_items: DataFrame) -> DataFrame:
     """The alerts of production invoices, with their priority and what it takes to judge them."""
-    alerts = find_alerts(silver_items.where(~F.col("flag_nota_homologacao"))).select(
+    alerts = find_alerts(silver_items.where(~F.col("flag_nota_homologacao")))
+    details = [
         "severidade",
         KEY,
         "num_item",
@@ -99,17 +103,19 @@ def rank_alerts(silver_items: DataFrame) -> DataFrame:
         "cfop_descricao",
         "valor_produto",
         "divergencia_total_abs",
-        "descricao_problema",
-        *(name for tax in TAXES for name in (f"flag_{tax}_inconsistente", f"{tax}_divergencia")),
-    )
-    return with_priority(alerts)
+    ]
+    findings = [c for tax in TAXES for c in (f"flag_{tax}_inconsistente", f"{tax}_divergencia")]
+    amounts = [f"{tax}_valor_{kind}" for tax in TAXES for kind in ("declarado", "calculado")]
+    # The long description is put together only after the sort.
+    ranked = with_priority(alerts.select(*details, *findings, *amounts))
+    description = problem_description().alias("descricao_problema")
+    return ranked.select("prioridade", *details, description, *findings)
 
 
 def with_priority(alerts: DataFrame) -> DataFrame:
-    """Put `prioridade` in front: 1 for the largest total divergence, unknown totals last."""
-    ties = map(F.asc_nulls_last, (KEY, "num_item", "descricao_problema"))
-    order = [F.desc_nulls_last("divergencia_total_abs"), *ties]
-    return with_position(alerts, order, "prioridade").select("prioridade", *alerts.columns)
+    """Add `prioridade`: 1 for the largest total divergence, unknown totals last."""
+    order = [F.desc_nulls_last("divergencia_total_abs"), *map(F.asc_nulls_last, ALERT_TIES)]
+    return with_position(alerts, order, "prioridade")
 
 
 def monthly_totals(invoices: DataFrame, *group_by: str) -> DataFrame:
