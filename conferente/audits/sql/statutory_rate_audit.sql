@@ -3,7 +3,7 @@ SELECT * FROM (
         chave_acesso,
         num_item,
         unnest([
-            if(cfop ~ '[26].*' AND icms_aliquota NOT IN (0, 4, 7, 12), 'interstate_rate', NULL),
+            if(cfop GLOB '[26]*' AND icms_aliquota NOT IN (0, 4, 7, 12), 'interstate_rate', NULL),
             if(icms_aliquota NOT BETWEEN 0 AND 40, 'icms_out_of_range', NULL),
             if(pis_aliquota NOT IN (0, 0.65, 1.65), 'unlisted_pis_rate', NULL),
             if(cofins_aliquota NOT IN (0, 3, 7.6), 'unlisted_cofins_rate', NULL),

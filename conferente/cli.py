@@ -4,9 +4,11 @@ import argparse
 import inspect
 import os
 import sys
+import time
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from conferente.jobs import JOBS
 from conferente.models.quality import check_models
@@ -16,11 +18,12 @@ from conferente.plans.export import export_gold
 from conferente.plans.load import load_inbox
 from conferente.plans.merge import merge_attempts, merge_deliveries
 from conferente.plans.scheduled import RunFailed, RunOptions, run_once
+from conferente.plans.views import query_warehouse
 from conferente.runtime.session import build_session
 from conferente.schemas import ATTEMPTS, DELIVERIES, FILES, HEADERS, ITEMS
-from conferente.sources.inbox import FolderInbox, Inbox, TableInbox, files_in_folder, stream_folder
+from conferente.sources.inbox import FolderInbox, Inbox, TableInbox, files_in_folder
 from conferente.sources.invoice_xml import OFFICIAL_NAMESPACE
-from conferente.sources.store import TableStore
+from conferente.sources.store import RETENTION, TableStore
 from conferente.sources.tables import read_table_if_present, stream_table
 from conferente.sources.targets import ExportTarget, FolderTarget, JdbcTarget
 from conferente.sources.warehouse import copy_warehouse
@@ -78,9 +81,11 @@ def watch(store: TableStore, args: argparse.Namespace) -> None:
     """Load the files of an inbox as a stream."""
     if args.packed_in:
         files = files_in_folder(stream_table(store.spark, args.packed_in, FILES), args.inbox)
+        running = ingest.start_file_load(files, store, args.every, args.namespace)
     else:
-        files = stream_folder(store.spark, args.inbox)
-    ingest.start_file_load(files, store, args.every, args.namespace).awaitTermination()
+        inbox = FolderInbox(store.spark, args.inbox)
+        running = ingest.start_folder_load(inbox, store, args.every, args.namespace)
+    running.awaitTermination()
 
 
 def adopt(store: TableStore, args: argparse.Namespace) -> None:
@@ -117,10 +122,10 @@ def compact(store: TableStore, args: argparse.Namespace) -> None:
     compact_warehouse(store)
 
 
-def superseded(store: TableStore, args: argparse.Namespace) -> None:
-    """List the data folders that only earlier versions of the tables use."""
-    for folder in store.superseded_folders():
-        print(folder)
+def expired(store: TableStore, args: argparse.Namespace) -> None:
+    """List what earlier runs left that no version within the retention needs."""
+    for path in store.expired():
+        print(path)
 
 
 def stream(store: TableStore, args: argparse.Namespace) -> None:
@@ -135,6 +140,15 @@ def report(store: TableStore, args: argparse.Namespace) -> None:
     job = JOBS[args.name]
     reads_xml = "namespace" in inspect.signature(job).parameters
     rows = job(store.spark, store.root, **({"namespace": args.namespace} if reads_xml else {}))
+    _deliver(rows, args)
+
+
+def sql(store: TableStore, args: argparse.Namespace) -> None:
+    """Answer a SQL query over the warehouse's tables and the models of its last build."""
+    _deliver(query_warehouse(store.spark, store.root, args.query), args)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -144,7 +158,15 @@ def report(store: TableStore, args: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
-    return args.command(TableStore(spark or build_session(), args.warehouse), args) or 0
+    store = TableStore(spark or build_session(), args.warehouse, args.retention)
+    while (pause := getattr(args, "repeat", None)) is not None:
+        args.command(store, args)
+        time.sleep(pause.total_seconds())
+    return args.command(store, args) or 0
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
 
 
 def _inbox(spark: SparkSession, args: argparse.Namespace) -> Inbox:
@@ -155,9 +177,10 @@ def _inbox(spark: SparkSession, args: argparse.Namespace) -> Inbox:
 
 def _target(spark: SparkSession, args: argparse.Namespace) -> ExportTarget:
     if not args.target.startswith("jdbc:"):
-        return FolderTarget(TableStore(spark, args.target))
+        return FolderTarget(TableStore(spark, args.target, args.retention))
     login = {name: value for name, key in _CREDENTIALS.items() if (value := os.environ.get(key))}
-    return JdbcTarget(spark, args.target, login)
+    named_class = {"driver": args.jdbc_class} if args.jdbc_class else {}
+    return JdbcTarget(spark, args.target, login | named_class)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
     stages = (run, load, build, check, export)
-    for command in (*stages, report, watch, stream, merge, adopt, compact, superseded):
+    for command in (*stages, report, sql, watch, stream, merge, adopt, compact, expired):
         parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         parsers[command].set_defaults(command=command)
         parsers[command].add_argument("warehouse", help="the folder that holds the tables")
@@ -186,7 +209,11 @@ def _parser() -> argparse.ArgumentParser:
     option([watch, stream], "--every", "keep running at this interval, such as '1 minute'")
     option([stream], "name", "which job", choices=STREAMS)
     option([report], "name", f"one of: {', '.join(JOBS)}", choices=JOBS, metavar="name")
-    option([report], "--output", "write all rows to this new Parquet folder")
+    option([sql], "query", "the text of the query")
+    option(parsers, "--retention", "hours to keep old versions", type=_hours, default=RETENTION)
+    option([run], "--repeat", "stay up and run again after so many hours", type=_hours)
+    option([run, export], "--jdbc-class", "the JDBC class, if its jar was given with --jars")
+    option([report, sql], "--output", "write all rows to this new Parquet folder")
     switch([run, build], "--keep-test-invoices", "count them in the supplier and monthly tables")
     switch([run, build], "--incremental", "recompute silver only for newly stored invoices")
     switch([run], "--even-if-idle", "go on although no file is pending")

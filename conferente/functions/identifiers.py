@@ -51,6 +51,12 @@ def has_valid_check_digit(column: str, length: int) -> Column:
     return F.expr(f"pmod(-({total}), 11) % 10 = {digit(length)}")
 
 
+def item_identity() -> Column:
+    """A 128-bit id, as 32 hexadecimal digits, of the invoice key and the item number alone."""
+    number = F.coalesce(F.col("num_item").cast("string"), F.lit(""))
+    return F.left(F.sha2(F.concat(number, F.lit(":"), F.col(KEY)), 256), F.lit(32))
+
+
 def item_id() -> Column:
-    """A 64-bit id that depends on nothing but the invoice key and the item number."""
+    """The item table's 64-bit id. It too depends on key and number alone, but two may clash."""
     return F.xxhash64(KEY, F.col("num_item").isNull(), "num_item")

@@ -7,21 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conferente.analytics import estimates, network, recipients, suppliers, taxes
-from conferente.audits import amounts, corrections, headers, loads, peers, rules
+from conferente.analytics import estimates, network, recipients, states, suppliers, taxes
+from conferente.audits import amounts, corrections, headers, loads, peers, profile, rules
 from conferente.learning import anomalies, chapters, forecast, matching, risk, segments
 from conferente.models import gold, quality, report, silver
 from conferente.plans import (
     build,
     compaction,
-    drills,
     export,
     extract,
     history,
     load,
     merge,
     refresh,
+    retention,
     scheduled,
+    views,
 )
 from conferente.sources import tables
 from conferente.streaming import (
@@ -52,8 +53,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         silver.item_classification,
         build.build_layers,
         compaction.warehouse_compaction,
-        drills.inbox_load_rerun,
-        drills.inbox_load_resume,
+        load.inbox_load_storage_errors,
+        retention.warehouse_retention,
+        views.sql_on_built_tables,
+        states.state_trade_flows,
+        profile.warehouse_profile,
         export.gold_export,
         extract.xml_file_verdicts,
         extract.xml_headers,

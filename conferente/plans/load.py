@@ -14,12 +14,25 @@ from conferente.operators.joins import look_up
 from conferente.operators.versions import latest_per_key
 from conferente.plans.extract import update_quarantine
 from conferente.runtime.concurrency import in_parallel
-from conferente.runtime.scratch import materialize, materialize_measured
-from conferente.schemas import ERROR, INVOICE_COLUMNS, KEY, LEDGER, LOADED_AT, SKIPPED, SUCCESS
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize, materialize_measured, scratch_scope
+from conferente.schemas import (
+    ERROR,
+    HEADERS,
+    INVOICE_COLUMNS,
+    ITEMS,
+    KEY,
+    LEDGER,
+    LOADED_AT,
+    SKIPPED,
+    SUCCESS,
+)
 from conferente.sources.inbox import Inbox, TableInbox
 from conferente.sources.invoice_xml import (
     EXAMPLE_NAMESPACE,
     OFFICIAL_NAMESPACE,
+    REFUSED,
+    Constraints,
     is_accepted,
     parse_files,
 )
@@ -28,11 +41,15 @@ from conferente.sources.tables import read_table_if_present
 from conferente.sources.warehouse import (
     copy_warehouse,
     create_warehouse,
+    reserve_item_ids,
     store_invoices,
     stored_invoices,
 )
 
 SAMPLES_FOLDER = "samples"
+PRICED_ITEMS = {
+    "valor_produto must be given and not negative": lambda item: item.valor_produto >= 0,
+}
 
 
 @dataclass(frozen=True)
@@ -46,12 +63,11 @@ class Backlog:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """How many files were loaded, skipped and rejected; `attempts` has a row per file tried."""
+    """How many files were loaded, skipped and rejected."""
 
     loaded: int
     skipped: int
     rejected: int
-    attempts: DataFrame
 
     @property
     def counts(self) -> dict[str, int]:
@@ -80,30 +96,65 @@ def load_inbox(
     warehouse: TableStore,
     namespace: str = OFFICIAL_NAMESPACE,
     backlog: Backlog | None = None,
+    constraints: Constraints | None = None,
 ) -> LoadResult:
-    """Load every pending file. Bad files are quarantined and counted; they stop nothing."""
+    """Load every pending file, and leave no intermediate table behind.
+
+    A file that is bad, breaks a constraint or needs an item id that is taken stops nothing: it is
+    quarantined, counted, and stays pending.
+    """
+    with scratch_scope(warehouse.spark):
+        return load_and_list(inbox, warehouse, namespace, backlog, constraints)[0]
+
+
+def load_and_list(
+    inbox: Inbox,
+    warehouse: TableStore,
+    namespace: str = OFFICIAL_NAMESPACE,
+    backlog: Backlog | None = None,
+    constraints: Constraints | None = None,
+) -> tuple[LoadResult, DataFrame]:
+    """`load_inbox`, but also return a row for each file tried, kept in the scratch folder."""
     create_warehouse(warehouse)
     backlog = backlog or find_backlog(inbox, warehouse.snapshot())
-    attempts, loaded, rejected = attempt_files(inbox.files(backlog.names), namespace)
-    if loaded:
-        with warehouse.transaction() as draft:
+    with warehouse.transaction() as draft:
+        files = inbox.files(backlog.names)
+        attempts, loaded, rejected = attempt_files(draft, files, namespace, constraints)
+        if loaded:
             store_invoices(draft, materialize(winning_files(attempts)))
     if loaded or rejected:
         with warehouse.transaction() as draft:
             record_attempts(draft, attempts)
-    return LoadResult(loaded, backlog.skipped, rejected, attempts)
+    return LoadResult(loaded, backlog.skipped, rejected), attempts
+
+
+def attempt_files(
+    draft: Snapshot, files: DataFrame, namespace: str, constraints: Constraints | None = None
+) -> tuple[DataFrame, int, int]:
+    """Parse each file once and reserve its item ids; also count those accepted and rejected."""
+    parsed = parse_files(files, namespace, constraints=constraints)
+    attempts, accepted, rejected = _counted(parsed.withColumn(LOADED_AT, F.current_timestamp()))
+    if accepted:
+        clashing = reserve_item_ids(draft, attempts.where(is_accepted()), "arquivo")
+        if clashing is not None:
+            return _counted(_refuse(attempts, files.join(clashing, "arquivo", "left_semi")))
+    return attempts, accepted, rejected
 
 
-def attempt_files(files: DataFrame, namespace: str) -> tuple[DataFrame, int, int]:
-    """Parse each file once and stamp the time; also return the numbers accepted and rejected."""
+def _counted(attempts: DataFrame) -> tuple[DataFrame, int, int]:
     attempts, counted = materialize_measured(
-        parse_files(files, namespace).withColumn(LOADED_AT, F.current_timestamp()),
-        accepted=F.count_if(is_accepted()),
-        rejected=F.count_if(~is_accepted()),
+        attempts, accepted=F.count_if(is_accepted()), rejected=F.count_if(~is_accepted())
     )
     return attempts, counted["accepted"], counted["rejected"]
 
 
+def _refuse(attempts: DataFrame, clashing: DataFrame) -> DataFrame:
+    verdict = {"status": ERROR, "reason": REFUSED, "detalhes": f"{REFUSED}: an item id is taken"}
+    refused = attempts.drop("conteudo").join(clashing.select("arquivo", "conteudo"), "arquivo")
+    refused = refused.withColumns({name: F.lit(value) for name, value in verdict.items()})
+    return attempts.join(clashing.select("arquivo"), "arquivo", "left_anti").unionByName(refused)
+
+
 def winning_files(attempts: DataFrame) -> DataFrame:
     """One invoice per key: that of the accepted file with the greatest name."""
     invoices = attempts.where(is_accepted()).select(*INVOICE_COLUMNS, LOADED_AT)
@@ -148,8 +199,8 @@ def inbox_load_ledger(
 ) -> DataFrame:
     """Load the inbox into a copy of the warehouse and show its ledger, marking the files tried."""
     warehouse = copy_warehouse(spark, data_dir)
-    result = load_inbox(TableInbox.read(spark, data_dir), warehouse, namespace)
-    tried = result.attempts.select("arquivo", LOADED_AT)
+    _, attempts = load_and_list(TableInbox.read(spark, data_dir), warehouse, namespace)
+    tried = attempts.select("arquivo", LOADED_AT)
     return (
         warehouse.read(LEDGER)
         .join(tried, "arquivo", "left")
@@ -163,6 +214,43 @@ def inbox_load_ledger(
     )
 
 
+def inbox_load_storage_errors(
+    spark: SparkSession,
+    data_dir: str,
+    constraints: Constraints = PRICED_ITEMS,
+    namespace: str = EXAMPLE_NAMESPACE,
+) -> DataFrame:
+    """Try constraints out on a copy of the warehouse: load under them, then load without them.
+
+    Each run lists the files it tried, why they failed, and what is stored under their keys after.
+    """
+    root, runs = copy_warehouse(spark, data_dir).root, []
+    for run, in_force in enumerate([constraints, None], start=1):
+        inbox, warehouse = TableInbox.read(spark, data_dir), TableStore(spark, root)
+        _, attempts = load_and_list(inbox, warehouse, namespace, constraints=in_force)
+        runs.append(_outcomes(attempts, warehouse.snapshot()).select(F.lit(run).alias("run"), "*"))
+    return union_all(runs)
+
+
+def _outcomes(attempts: DataFrame, stored: Snapshot) -> DataFrame:
+    is_refused = attempts.reason == REFUSED
+    cause = F.when(is_refused, "storage").when(~is_accepted(), "document").alias("cause")
+    key = F.when(is_accepted() | is_refused, F.col(KEY)).alias(KEY)
+    tried = attempts.select("arquivo", cause, key)
+    keys = tried.select(KEY).distinct()
+    invoices = materialize(
+        union_all(stored.read(table, keys) for table in (HEADERS, ITEMS))
+        .groupBy(KEY)
+        .agg(F.max("arquivo_origem").alias("stored_from"), F.count("id").alias("qtd_itens"))
+    )
+    return (
+        tried.join(stored.read(LEDGER, matching=tried.select("arquivo")), "arquivo")
+        .join(invoices, KEY, "left")
+        .select("arquivo", "status", "cause", KEY, "stored_from", "qtd_itens")
+        .fillna({"qtd_itens": 0})
+    )
+
+
 def manual_first_load(
     spark: SparkSession,
     data_dir: str,
@@ -172,11 +260,11 @@ def manual_first_load(
 ) -> DataFrame:
     """Start a new warehouse from a folder of samples and tell what became of each file."""
     warehouse = warehouse or TableStore.temporary(spark)
-    result = load_inbox(TableInbox.read(spark, data_dir, folder), warehouse, namespace)
+    _, attempts = load_and_list(TableInbox.read(spark, data_dir, folder), warehouse, namespace)
     current = stored_invoices(warehouse.snapshot()).select(
         F.col("arquivo_origem").alias("arquivo"), "qtd_itens", "vnf_total"
     )
-    return result.attempts.join(current, "arquivo", "left").select(
+    return attempts.join(current, "arquivo", "left").select(
         "arquivo",
         "status",
         F.when(is_accepted(), F.col(KEY)).alias(KEY),

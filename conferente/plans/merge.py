@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conferente.functions.identifiers import item_id
+from conferente.functions.identifiers import item_id, item_identity
 from conferente.operators.joins import look_up
 from conferente.operators.versions import latest_per_key
 from conferente.runtime.concurrency import in_parallel
@@ -32,7 +32,7 @@ from conferente.sources.deliveries import is_loadable, winning_deliveries
 from conferente.sources.invoices import explode_items
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import read_table, read_tables
-from conferente.sources.warehouse import copy_warehouse, require_unique_ids, store_invoices
+from conferente.sources.warehouse import copy_warehouse, reserve_item_ids, store_invoices
 
 # Of two attempts on a file, the one that is greater in these columns is the later.
 ATTEMPT_ORDER = ("processado_em", "registro_id")
@@ -42,19 +42,29 @@ def merge_deliveries(
     warehouse: TableStore, deliveries: DataFrame, tables: Sequence[Table] = INVOICE_TABLES
 ) -> DataFrame:
     """Store each invoice's newest loadable delivery in one commit, and return those winners."""
-    winners = materialize(winning_deliveries(deliveries))
     with warehouse.transaction() as draft:
+        if ITEMS in tables:
+            deliveries = without_clashing(draft, deliveries)
+        winners = materialize(winning_deliveries(deliveries))
         in_parallel(
             draft.spark,
             lambda: store_invoices(draft, winners, tables),
-            lambda: set_aside_rejected(draft, deliveries),
+            lambda: set_aside(draft, deliveries.where(~is_loadable())),
         )
     return winners
 
 
-def set_aside_rejected(draft: Snapshot, deliveries: DataFrame) -> None:
-    """Keep each delivery that can't be loaded, once, in a table of its own."""
-    rejected = deliveries.where(~is_loadable())
+def without_clashing(draft: Snapshot, deliveries: DataFrame) -> DataFrame:
+    """Reserve the deliveries' item ids; set those aside that need one that is taken."""
+    clashing = reserve_item_ids(draft, deliveries.where(is_loadable()), "entrega_id")
+    if clashing is None:
+        return deliveries
+    set_aside(draft, deliveries.join(clashing, "entrega_id", "left_semi"))
+    return deliveries.join(clashing, "entrega_id", "left_anti")
+
+
+def set_aside(draft: Snapshot, rejected: DataFrame) -> None:
+    """Keep each delivery that can't be stored, once, in a table of its own."""
     draft.upsert(REJECTED_DELIVERIES, rejected.dropDuplicates(["entrega_id"]), keys=rejected)
 
 
@@ -92,13 +102,17 @@ def replace_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stable_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id that a load gives each stored or delivered item; redelivery never changes it."""
+    """A 128-bit id for each stored or delivered item, which redelivery never changes."""
     items, deliveries = read_tables(spark, data_dir, ITEMS, DELIVERIES)
     winners = materialize(winning_deliveries(deliveries, "itens"))
     kept = items.join(winners, KEY, "left_anti").select(KEY, "num_item")
     lines = kept.union(explode_items(winners, KEY).select(KEY, "num_item"))
-    require_unique_ids(lines.withColumn("id", item_id()))
-    return lines.withColumn("item_id", item_id())
+    identified = lines.withColumn("item_id", item_identity())
+    # An unrelated second hash tells the items apart at a fraction of the width of their keys.
+    shared = (F.min(item_id()) != F.max(item_id())).alias("shared")
+    if not identified.groupBy("item_id").agg(shared).where("shared").isEmpty():
+        raise ValueError("two different items have the same id")
+    return identified
 
 
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from conferente.models.catalog import GOLD_ALERTS, GOLD_SUPPLIER_TAXES, SILVER_ITEMS
@@ -18,10 +18,10 @@ from conferente.operators.checks import Check
 from conferente.plans.build import build_models
 from conferente.plans.export import export_gold
 from conferente.plans.load import Backlog, find_backlog, load_inbox
-from conferente.runtime.frames import literal_frame, union_all
-from conferente.runtime.scratch import materialize_measured
+from conferente.runtime.frames import literal_frame
+from conferente.runtime.scratch import scratch_scope
 from conferente.sources.inbox import Inbox, TableInbox
-from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, OFFICIAL_NAMESPACE
+from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, OFFICIAL_NAMESPACE, Constraints
 from conferente.sources.store import TableStore
 from conferente.sources.targets import ExportTarget, FolderTarget
 from conferente.sources.warehouse import copy_warehouse
@@ -48,6 +48,7 @@ class RunOptions:
     stop_on_rejected_files: bool = True
     stop_on_failed_checks: bool = True
     checks: Sequence[Check] = CHECKS
+    constraints: Constraints | None = None
 
 
 class Outcome(NamedTuple):
@@ -68,7 +69,7 @@ class RunResult:
     spark: SparkSession
     stages: dict[str, Outcome] = field(default_factory=lambda: dict.fromkeys(STAGES, Outcome()))
     counters: dict[str, dict[str, int]] = field(default_factory=dict)
-    closing: DataFrame | None = None
+    closing: list[Row] = field(default_factory=list)
 
     def report(self) -> DataFrame:
         """The counters of load, checks and export, then the alerts and the largest suppliers."""
@@ -77,8 +78,7 @@ class RunResult:
             for section, counts in self.counters.items()
             for position, (label, count) in enumerate(counts.items(), start=1)
         )
-        counters = literal_frame(self.spark, lines, _REPORT_SCHEMA)
-        report = counters if self.closing is None else union_all([counters, self.closing])
+        report = literal_frame(self.spark, [*lines, *self.closing], _REPORT_SCHEMA)
         return report.orderBy(F.array_position(F.lit(_SECTIONS), report.section), "position")
 
     def finish(self, stage: str, figure: int, must_be_zero: bool = False) -> None:
@@ -101,6 +101,13 @@ def run_once(
     inbox: Inbox, warehouse: TableStore, target: ExportTarget, options: RunOptions = RunOptions()
 ) -> RunResult:
     """Go through all stages. Raises `RunFailed` when a rejected file or a check stops the run."""
+    with scratch_scope(warehouse.spark):
+        return _run_stages(inbox, warehouse, target, options)
+
+
+def _run_stages(
+    inbox: Inbox, warehouse: TableStore, target: ExportTarget, options: RunOptions
+) -> RunResult:
     run, stored = RunResult(warehouse.spark), warehouse.snapshot()
     backlog = find_backlog(inbox, stored)
     if options.stop_when_idle and not backlog.pending and not stored.progress.get(_UNFINISHED):
@@ -132,7 +139,7 @@ def _load_and_publish(
     target: ExportTarget,
     options: RunOptions,
 ) -> None:
-    load = load_inbox(inbox, warehouse, options.namespace, backlog)
+    load = load_inbox(inbox, warehouse, options.namespace, backlog, options.constraints)
     run.counters["load"] = load.counts
     run.finish("load", load.rejected, must_be_zero=options.stop_on_rejected_files)
 
@@ -147,8 +154,8 @@ def _load_and_publish(
     run.finish("export", sum(run.counters["export"].values()))
 
     closing = closing_report(models[GOLD_ALERTS.name], models[GOLD_SUPPLIER_TAXES.name])
-    run.closing, measured = materialize_measured(closing, lines=F.count("*"))
-    run.finish("report", measured["lines"])
+    run.closing = closing.collect()
+    run.finish("report", len(run.closing))
 
 
 def scheduled_run(

@@ -13,6 +13,7 @@ class Location:
     """A file or folder, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,6 +30,10 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below the folder."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def matches(self) -> list[str]:
         """Read the path as a glob and return what it matches."""
         return [match.getPath().toString() for match in self._fs.globStatus(self._path) or ()]
@@ -45,8 +50,8 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> bool:
-        """Make a new file appear with all its content at once; false if it exists already."""
+    def create_text(self, text: str) -> "OwnPath | None":
+        """Make a new file appear with all its content at once; None if it exists already."""
         unfinished = self._to_path(self._path.getParent(), f".{uuid4().hex}.tmp")
         stream = self._fs.create(unfinished, False)
         try:
@@ -55,22 +60,28 @@ class Location:
             stream.close()
         with _renaming:
             if not self.exists() and self._fs.rename(unfinished, self._path):
-                return True
+                return OwnPath(self._spark, self.uri)
         self._fs.delete(unfinished, False)
         if not self.exists():
             raise OSError(f"could not create {self.uri}")
-        return False
+        return None
 
 
-class TemporaryFolder(Location):
-    """A new folder with a random name. Only such folders are ever removed."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
+class OwnPath(Location):
+    """A path that this process makes itself. No other kind is ever removed."""
 
     def remove(self) -> None:
+        """Doing it again changes nothing."""
         self._fs.delete(self._path, True)
 
+
+class UniqueFolder(OwnPath):
+    """A folder with a new random name, not made until something is written there."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
     def remove_at_exit(self) -> None:
+        self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from conferente.runtime.filesystem import TemporaryFolder
+from conferente.runtime.filesystem import UniqueFolder
 
 _run_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -42,12 +42,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside the block when it ends."""
-    folder = TemporaryFolder(spark, _current_folder(spark), "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Yield the folder of the intermediate tables made inside the block, and then remove it."""
+    folder = UniqueFolder(spark, _current_folder(spark), "scope")
     token = _scope.set(folder.uri)
     try:
-        yield
+        yield folder.uri
     finally:
         _scope.reset(token)
         folder.remove()
@@ -68,7 +68,7 @@ def _current_folder(spark: SparkSession) -> str:
         return scope
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        folder = TemporaryFolder(spark, shared, "conferente")
+        folder = UniqueFolder(spark, shared, "conferente")
         folder.remove_at_exit()
         _run_folders[shared] = folder.uri
     return _run_folders[shared]

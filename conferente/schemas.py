@@ -20,12 +20,14 @@ class Table:
     """A table's name, its column types, and the key under which new rows replace stored ones.
 
     A derived table may leave `columns` empty; it then takes the columns of the rows written to it.
+    Files are `sorted_by` a column so that a filter on it can skip most of their pages.
     """
 
     name: str
     columns: Mapping[str, str] = field(default_factory=dict, compare=False)
     key: tuple[str, ...] = ()
     nullable_key: bool = False
+    sorted_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -83,6 +85,8 @@ LEDGER = Table(
 )
 INVOICE_TABLES = (HEADERS, ITEMS, TOTALS)
 WAREHOUSE_TABLES = (*INVOICE_TABLES, LEDGER)
+# The recipient's state of each stored invoice. It is kept beside the warehouse; no load writes it.
+DESTINATIONS = Table("nfe_destinos", {KEY: "string", "dest_uf": "string"}, key=(KEY,))
 
 FILES = Table(
     "xml_arquivos", {"caminho": "string", "modificado_em": "timestamp", "conteudo": "binary"}

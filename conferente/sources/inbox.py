@@ -82,21 +82,6 @@ def files_in_folder(table: DataFrame, folder: str = INBOX_FOLDER) -> DataFrame:
     return table.where(inside).select(name.alias("arquivo"), "conteudo")
 
 
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`arquivo` and `conteudo` of a folder's invoice files, as they land.
-
-    Spark's file stream offers a name only once and skips empty and hidden files. Those stay
-    pending in the ledger, so a batch load of the same folder deals with them.
-    """
-    folder = Location(spark, str(folder)).uri
-    landed = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(f"{folder}/*{INVOICE_SUFFIX}")
-    )
-    return files_in_folder(landed.selectExpr("path AS caminho", "content AS conteudo"), folder)
-
-
 def spread(files: DataFrame) -> DataFrame:
     """Give every core a share of the files, however few bytes they take."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "arquivo")

@@ -1,6 +1,6 @@
 """Turning XML files into typed invoices, each with a verdict on whether it can be loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,11 @@ from conferente.sources.invoices import repeats_item_number
 OFFICIAL_NAMESPACE = "http://www.portalfiscal.inf.br/nfe"
 EXAMPLE_NAMESPACE = "http://fiscal.example/nfe"
 
+# What the item table demands of each new item, by description. Null counts as false.
+Constraints = Mapping[str, Callable[[Column], Column]]
+# The reason of a sound file whose rows the warehouse can't take.
+REFUSED = "refused"
+
 # What counts as a number. Spark's cast alone would also take '2.5d', 'NaN' and hexadecimal.
 _NUMBER_PATTERNS = {
     "int": r"\A[+-]?[0-9]+\z",
@@ -23,13 +28,17 @@ _NUMBER_PATTERNS = {
 
 
 def parse_files(
-    files: DataFrame, namespace: str = OFFICIAL_NAMESPACE, with_item_fields: bool = True
+    files: DataFrame,
+    namespace: str = OFFICIAL_NAMESPACE,
+    with_item_fields: bool = True,
+    constraints: Constraints | None = None,
 ) -> DataFrame:
     """Parse `arquivo` and `conteudo` into one row per file. No content can fail the job.
 
     Every row has `arquivo`, `status` and the columns of a whole invoice. A rejected file also has
     a `reason` code, an explanation in `detalhes`, and keeps its bytes in `conteudo`. Without
-    `with_item_fields` items have only their number, which saves a third of the time.
+    `with_item_fields` items have only their number, which saves a third of the time. A sound file
+    with an item that breaks one of the `constraints` is rejected as `REFUSED`.
     """
     reader = InvoiceReader(namespace, with_item_fields)
     read = F.arrow_udf(reader.read_batch, from_arrow_type(DOCUMENT))
@@ -37,8 +46,10 @@ def parse_files(
     document = read.asNondeterministic()("conteudo")
     located = files.select("arquivo", "conteudo", document.alias("document"))
     judged = located.withColumns(_invoice_columns()).withColumn("reason", _rejection_reason())
+    judged = judged.withColumn("broken", F.when(is_accepted(), _first_broken(constraints or {})))
+    judged = judged.withColumn("reason", F.nvl2("broken", F.lit(REFUSED), "reason"))
     rejected = judged.reason.isNotNull()
-    explanation = F.concat_ws(": ", "reason", "document.fault", "document.missing_block")
+    explanation = F.concat_ws(": ", "reason", "document.fault", "document.missing_block", "broken")
     return judged.select(
         "arquivo",
         F.when(rejected, ERROR).otherwise(SUCCESS).alias("status"),
@@ -81,6 +92,14 @@ def _rejection_reason() -> Column:
     return F.coalesce(*(F.when(applies, code) for code, applies in in_order_of_precedence.items()))
 
 
+def _first_broken(constraints: Constraints) -> Column:
+    def is_broken(holds: Callable[[Column], Column]) -> Column:
+        return F.exists("itens", lambda item: ~holds(item).eqNullSafe(True))
+
+    broken = (F.when(is_broken(holds), description) for description, holds in constraints.items())
+    return F.coalesce(*broken, F.lit(None).cast("string"))
+
+
 def _typed(texts: Column, fields: Mapping[str, str]) -> Column:
     return F.struct(*(_value(texts[name], kind).alias(name) for name, kind in fields.items()))
 

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from conferente.functions.identifiers import item_id
 from conferente.functions.money import sum_money
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.filesystem import Location
-from conferente.runtime.scratch import materialize_measured
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize, materialize_measured
 from conferente.schemas import (
     HEADERS,
     INVOICE_TABLES,
@@ -20,13 +22,13 @@ from conferente.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from conferente.sources.invoices import TABLE_ROWS
+from conferente.sources.invoices import TABLE_ROWS, explode_items
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.tables import table_path
 
-# Session setting. Checking new item ids reads the ids of all stored items, and from a few billion
-# items on some 64-bit ids are bound to collide. No job joins on them, so it can be set to false.
-VERIFY_ITEM_IDS = "spark.conferente.verifyItemIds"
+# The item that each id belongs to, named by a second hash: all that a load must read to find out
+# whether an id is free.
+ITEM_IDS = Table("ids_de_itens", {"id": "bigint", "owner": "bigint"}, sorted_by="id")
 
 # Every invoice that was stored, under the number of the change that did it. The store's progress
 # holds the last number under the table's name, and the last one in the models under `BUILT_UP_TO`.
@@ -34,10 +36,6 @@ CHANGE_LOG = Table("notas_alteradas", {KEY: "string", LOADED_AT: "timestamp", "c
 BUILT_UP_TO = "models_built_up_to"
 
 
-class ItemIdCollision(RuntimeError):
-    """Two different items would be stored under one id."""
-
-
 def create_warehouse(store: TableStore) -> None:
     """Add whichever of the four tables is missing. Doing it again changes nothing."""
     with store.transaction() as draft:
@@ -72,14 +70,11 @@ def store_invoices(
 ) -> None:
     """Let each invoice replace its key's header, totals and all items, even if it has none.
 
-    `invoices` has one row per key and is read several times, so it should be materialized.
+    `invoices` has one row per key and is read several times, so it should be materialized. The
+    ids of its items must have been reserved.
     """
     keys = invoices.select(KEY)
-    rows = {table: TABLE_ROWS[table](invoices) for table in tables}
-    jobs = [partial(draft.upsert, table, rows[table], keys) for table in tables]
-    if ITEMS in tables and draft.spark.conf.get(VERIFY_ITEM_IDS, "true") == "true":
-        same_ids = draft.read(ITEMS, matching=rows[ITEMS].select("id"))
-        jobs.append(partial(require_unique_ids, rows[ITEMS].unionByName(same_ids)))
+    jobs = [partial(draft.upsert, table, TABLE_ROWS[table](invoices), keys) for table in tables]
     if set(tables) == set(INVOICE_TABLES):
         draft.progress[CHANGE_LOG.name] = change = draft.progress.get(CHANGE_LOG.name, 0) + 1
         logged = invoices.withColumn("change", F.lit(change).cast("bigint"))
@@ -104,14 +99,32 @@ def changed_invoices(stored: Snapshot, after: int) -> tuple[DataFrame, DataFrame
     return items, headers, keys
 
 
-def require_unique_ids(items: DataFrame) -> None:
-    """Raise if two items that differ in key or number have the same `id`."""
-    # An unrelated second hash tells the items apart at a fraction of the width of their keys.
-    identity = F.xxhash64(F.lit("identity"), "num_item", KEY)
-    uses = items.groupBy("id").agg((F.min(identity) != F.max(identity)).alias("shared"))
-    clash = uses.where("shared").agg(F.min("id")).first()[0]
-    if clash is not None:
-        raise ItemIdCollision(f"two items have the id {clash}; nothing was stored")
+def reserve_item_ids(draft: Snapshot, invoices: DataFrame, name: str) -> DataFrame | None:
+    """Reserve the ids of the invoices' items for good, without reading the item table again.
+
+    Returns the column `name` of each invoice with an item whose id belongs to another item, or None
+    if there is no such invoice. Of two new items with one id, the same one always gets it.
+    """
+    owner = F.xxhash64(F.lit("owner"), "num_item", KEY).alias("owner")
+    claims = explode_items(invoices, name, KEY).select(name, item_id().alias("id"), owner)
+    if is_listed := draft.has(ITEM_IDS):
+        taken = draft.read(ITEM_IDS, matching=claims.select("id"))
+    else:
+        taken = draft.read(ITEMS).select("id", owner)
+    holders = (
+        union_all([taken.toDF("id", "holder"), claims.drop(name)])
+        .groupBy("id")
+        .agg(F.min("holder"), F.min("owner"), F.max("owner"))
+        .toDF("id", "holder", "low", "high")
+        .withColumn("owner", F.coalesce("holder", "low"))
+    )
+    contested = Observation()
+    holders = holders.observe(contested, F.expr("count_if(low != owner OR high != owner) AS ids"))
+    draft.append(ITEM_IDS, holders.where(holders.holder.isNull()) if is_listed else holders)
+    if not contested.get["ids"]:
+        return None
+    settled = draft.read(ITEM_IDS, matching=claims.select("id"))
+    return materialize(claims.join(settled, ["id", "owner"], "left_anti").select(name).distinct())
 
 
 def stored_invoices(snapshot: Snapshot) -> DataFrame:

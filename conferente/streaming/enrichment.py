@@ -1,9 +1,9 @@
 """Joining items with their header while the two arrive as separate streams.
 
 Spark's outer stream-stream join needs a watermark: it drops late rows, and holds back the last
-unmatched items until newer data comes. This join keeps its state in tables instead. An invoice has
-one header, so an item is settled for good once that header is known, in time or not; only items
-without one wait, and meanwhile show as unmatched.
+unmatched items until newer data comes. This join keeps its state in tables instead. An item waits,
+and shows as unmatched, until a header arrives that was loaded within half an hour of it. So a
+micro-batch reads only the history of the half hours around its own rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,47 +12,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize
 from conferente.schemas import HEADERS, ITEMS, KEY, LOADED_AT, Table
 from conferente.sources.store import Snapshot, TableStore
+from conferente.streaming.history import SLOT_MICROSECONDS, near, time_slot
 from conferente.streaming.runner import catch_up, start_stream
 
-MAX_MICROSECONDS_APART = 30 * 60 * 10**6
-
 _ITEM = {"id": "bigint", KEY: "string", "num_item": "int", "valor_produto": "double"}
 _HEADER = {"emit_cnpj": "string", "data_emissao": "string", "ambiente": "string"}
+_TIME = {LOADED_AT: "timestamp", "slot": "bigint"}
 SETTLED_ITEMS = Table("enriched_items", {**_ITEM, "matched": "boolean", **_HEADER})
-WAITING_ITEMS = Table("items_awaiting_header", {**_ITEM, LOADED_AT: "timestamp"})
-SEEN_HEADERS = Table("headers_seen", {KEY: "string", **_HEADER, "header_time": "timestamp"})
+WAITING_ITEMS = Table("items_awaiting_header", {**_ITEM, **_TIME}, ("id",), sorted_by="slot")
+SEEN_HEADERS = Table("headers_seen", {KEY: "string", **_HEADER, **_TIME}, sorted_by="slot")
 
 
 def start_enrichment(
     items: DataFrame, headers: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Give each item the fields of its header, if the two were loaded within half an hour."""
-    timed_headers = headers.withColumnRenamed(LOADED_AT, "header_time")
-    both = union_all(
-        [items.select(*WAITING_ITEMS.columns), timed_headers.select(*SEEN_HEADERS.columns)]
-    )
+    both = union_all([items.select(*_ITEM, LOADED_AT), headers.select(KEY, *_HEADER, LOADED_AT)])
+    both = both.withColumn("slot", time_slot(LOADED_AT))
     return start_stream(both, store, SETTLED_ITEMS.name, _settle, interval)
 
 
 def _settle(draft: Snapshot, arrived: DataFrame) -> None:
     new_headers = arrived.where(arrived.id.isNull()).select(*SEEN_HEADERS.columns)
     new_items = arrived.where(arrived.id.isNotNull()).select(*WAITING_ITEMS.columns)
-    # An item that waits has none of the earlier headers, so only new items need to look there.
-    earlier = draft.read(SEEN_HEADERS).join(new_items.select(KEY).distinct(), KEY, "left_semi")
-    headers = earlier.union(new_headers)
-    items = draft.read(WAITING_ITEMS).union(new_items)
+
+    def earlier(table: Table, partners: DataFrame) -> DataFrame:
+        stored = draft.read(table, matching=partners.select(KEY).distinct())
+        return stored.where(near(partners, "slot", reach=1))
+
+    headers = earlier(SEEN_HEADERS, new_items).union(new_headers)
+    headers = headers.drop("slot").withColumnRenamed(LOADED_AT, "header_time")
     apart = F.abs(F.unix_micros(LOADED_AT) - F.unix_micros("header_time"))
-    settled = (
-        items.join(headers, KEY)
-        .withColumn("matched", apart <= MAX_MICROSECONDS_APART)
-        .withColumns({name: F.when(F.col("matched"), F.col(name)) for name in _HEADER})
-    )
+    waiting = earlier(WAITING_ITEMS, new_headers).withColumn("waited", F.lit(True))
+    items = union_all([waiting, new_items])
+    matched = materialize(items.join(headers, KEY).where(apart <= SLOT_MICROSECONDS))
+    unmatched = new_items.join(matched, "id", "left_anti")
     in_parallel(
         draft.spark,
-        lambda: draft.append(SETTLED_ITEMS, settled),
-        lambda: draft.replace(WAITING_ITEMS, items.join(headers, KEY, "left_anti")),
+        lambda: draft.append(SETTLED_ITEMS, matched.withColumn("matched", F.lit(True))),
+        lambda: draft.upsert(WAITING_ITEMS, unmatched, keys=matched.where("waited")),
         lambda: draft.append(SEEN_HEADERS, new_headers),
     )
 

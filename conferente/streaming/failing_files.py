@@ -10,12 +10,15 @@ from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.scratch import materialize
 from conferente.schemas import ATTEMPTS, ERROR, Table
 from conferente.sources.store import Snapshot, TableStore
+from conferente.streaming.history import hash_bucket, near
 from conferente.streaming.runner import catch_up, start_stream
 
 # The first try and two retries.
 MIN_FAILURES = 3
 
-ATTEMPT_HISTORY = Table("load_attempts", ATTEMPTS.columns)
+ATTEMPT_HISTORY = Table(
+    "load_attempts", {**ATTEMPTS.columns, "bucket": "bigint"}, sorted_by="bucket"
+)
 STREAKS = Table(
     "failure_streaks",
     {
@@ -66,14 +69,14 @@ def start_failure_watch(
 
     def update(draft: Snapshot, arrived: DataFrame) -> None:
         files = materialize(arrived.select("arquivo").distinct())
-        earlier = draft.read(ATTEMPT_HISTORY).join(files, "arquivo", "left_semi")
+        earlier = draft.read(ATTEMPT_HISTORY, matching=files).where(near(arrived, "bucket"))
         in_parallel(
             draft.spark,
             lambda: draft.upsert(STREAKS, failure_streaks(earlier.unionByName(arrived)), files),
             lambda: draft.append(ATTEMPT_HISTORY, arrived),
         )
 
-    distinct = attempts.dropDuplicates(["registro_id"])
+    distinct = attempts.dropDuplicates(["registro_id"]).withColumn("bucket", hash_bucket("arquivo"))
     return start_stream(distinct, store, STREAKS.name, update, interval)
 
 

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from conferente.operators.versions import with_stored_version
-from conferente.plans.load import attempt_files, not_yet_loaded, record_attempts, winning_files
-from conferente.plans.merge import set_aside_rejected
+from conferente.plans.load import (
+    attempt_files,
+    find_backlog,
+    not_yet_loaded,
+    record_attempts,
+    winning_files,
+)
+from conferente.plans.merge import set_aside, without_clashing
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.scratch import materialize
 from conferente.schemas import DELIVERIES, HEADERS, KEY, LEDGER, Table
-from conferente.sources.deliveries import DELIVERY_ORDER, winning_deliveries
-from conferente.sources.inbox import spread
+from conferente.sources.deliveries import DELIVERY_ORDER, is_loadable, winning_deliveries
+from conferente.sources.inbox import Inbox, spread
 from conferente.sources.invoice_xml import OFFICIAL_NAMESPACE, is_accepted
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.warehouse import store_invoices, stored_invoices
@@ -44,26 +50,51 @@ def start_file_load(
 
     def load(draft: Snapshot, arrived: DataFrame) -> None:
         pending = not_yet_loaded(arrived, draft.read(LEDGER, matching=arrived.select("arquivo")))
-        attempts, _, _ = attempt_files(spread(pending).dropDuplicates(["arquivo"]), namespace)
-        keys = attempts.select(KEY).distinct()
-        stored = draft.read(HEADERS, matching=keys).select(KEY, "arquivo_origem")
-        compared = with_stored_version(winning_files(attempts), stored, KEY, ["arquivo_origem"])
-        in_parallel(
-            draft.spark,
-            lambda: store_invoices(draft, materialize(compared.where("is_newer"))),
-            lambda: record_attempts(draft, attempts),
-            lambda: draft.append(ACCEPTED_FILES, attempts.where(is_accepted())),
-        )
+        _load_files(draft, spread(pending).dropDuplicates(["arquivo"]), namespace)
 
     return start_stream(files, warehouse, "file_load", load, interval)
 
 
+def start_folder_load(
+    inbox: Inbox,
+    warehouse: TableStore,
+    interval: str | None = None,
+    namespace: str = OFFICIAL_NAMESPACE,
+) -> StreamingQuery:
+    """`start_file_load` for a folder: every trigger loads the files that the ledger doesn't know.
+
+    Spark's own file stream would skip empty files and names that start with `_` or `.`.
+    """
+
+    def load(draft: Snapshot, _: DataFrame) -> None:
+        unknown = find_backlog(inbox, draft).names.where("previous_status IS NULL")
+        if not unknown.isEmpty():
+            _load_files(draft, inbox.files(unknown), namespace)
+
+    clock = inbox.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(clock, warehouse, "folder_load", load, interval)
+
+
+def _load_files(draft: Snapshot, files: DataFrame, namespace: str) -> None:
+    attempts, _, _ = attempt_files(draft, files, namespace)
+    keys = attempts.select(KEY).distinct()
+    stored = draft.read(HEADERS, matching=keys).select(KEY, "arquivo_origem")
+    compared = with_stored_version(winning_files(attempts), stored, KEY, ["arquivo_origem"])
+    in_parallel(
+        draft.spark,
+        lambda: store_invoices(draft, materialize(compared.where("is_newer"))),
+        lambda: record_attempts(draft, attempts),
+        lambda: draft.append(ACCEPTED_FILES, attempts.where(is_accepted())),
+    )
+
+
 def start_delivery_load(
     deliveries: DataFrame, warehouse: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each invoice's newest loadable delivery in the warehouse; set unloadable ones aside."""
 
     def load(draft: Snapshot, arrived: DataFrame) -> None:
+        arrived = without_clashing(draft, arrived)
         winners = winning_deliveries(arrived, versions=F.count("*"))
         stored = draft.read(CURRENT_DELIVERIES, matching=arrived.select(KEY).distinct())
         compared = materialize(with_stored_version(winners, stored, KEY, DELIVERY_ORDER))
@@ -77,7 +108,7 @@ def start_delivery_load(
             draft.spark,
             lambda: store_invoices(draft, compared.where("is_newer")),
             lambda: draft.upsert(CURRENT_DELIVERIES, current),
-            lambda: set_aside_rejected(draft, arrived),
+            lambda: set_aside(draft, arrived.where(~is_loadable())),
         )
 
     distinct = deliveries.dropDuplicates(["entrega_id"])

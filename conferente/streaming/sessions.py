@@ -6,20 +6,19 @@ always share a session, so sessions are merged from slots, of which an issuer ha
 and only the sessions that a micro-batch touches are counted again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from conferente.operators.joins import join_group_values
 from conferente.runtime.concurrency import in_parallel
-from conferente.runtime.scratch import materialize_measured
+from conferente.runtime.scratch import materialize
 from conferente.schemas import DELIVERIES, KEY, Table
 from conferente.sources.deliveries import is_loadable
 from conferente.sources.store import Snapshot, TableStore
+from conferente.streaming.history import SLOT_MICROSECONDS, near, time_slot
 from conferente.streaming.runner import catch_up, start_stream
 
-GAP_MICROSECONDS = 30 * 60 * 10**6
-
 SESSIONS = Table(
     "upload_sessions",
     {
@@ -34,7 +33,9 @@ SESSIONS = Table(
 )
 UPLOADS = Table(
     "uploads",
-    {"emit_cnpj": "string", "recebido_em": "timestamp", KEY: "string", "loadable": "boolean"},
+    {"emit_cnpj": "string", "recebido_em": "timestamp", KEY: "string", "loadable": "boolean"}
+    | {"slot": "bigint"},
+    sorted_by="slot",
 )
 
 
@@ -44,7 +45,7 @@ def start_sessions(
     """Keep `SESSIONS` current. A late delivery can extend a session or join two into one."""
     uploads = (
         deliveries.where(F.col("emit_cnpj").isNotNull())
-        .withColumn("loadable", is_loadable())
+        .withColumns({"loadable": is_loadable(), "slot": time_slot("recebido_em")})
         .select("entrega_id", *UPLOADS.columns)
         .dropDuplicates(["entrega_id"])
         .drop("entrega_id")
@@ -53,24 +54,26 @@ def start_sessions(
 
 
 def _apply_uploads(draft: Snapshot, arrived: DataFrame) -> None:
-    sessions = draft.read(SESSIONS, matching=arrived.select("emit_cnpj").distinct())
-    spans, measured = materialize_measured(
-        _touched_spans(arrived, sessions), earliest=F.min(F.unix_micros("session"))
+    issuers = arrived.select("emit_cnpj").distinct()
+    spans = materialize(_touched_spans(arrived, draft.read(SESSIONS, matching=issuers)))
+    covered = F.sequence(time_slot("session_start"), time_slot("session_end"))
+    slots = (
+        spans.withColumn("slot", F.explode(covered))
+        .groupBy("emit_cnpj", "slot", "session")
+        .agg(F.sum("deliveries").alias("at_most"))
     )
-    if measured["earliest"] is None:
-        return
-    since = F.col("recebido_em") >= F.timestamp_micros(F.lit(measured["earliest"]))
-    uploads = draft.read(UPLOADS).where(since).unionByName(arrived)
+    earlier = draft.read(UPLOADS, matching=slots.select("emit_cnpj", "slot"))
+    uploads = earlier.where(near(slots, "slot")).unionByName(arrived)
     in_parallel(
         draft.spark,
-        lambda: draft.upsert(SESSIONS, _count_sessions(uploads, spans), keys=spans),
+        lambda: draft.upsert(SESSIONS, _count_sessions(uploads, slots), keys=spans),
         lambda: draft.append(UPLOADS, arrived),
     )
 
 
 def _touched_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
     """The new slots and the stored sessions they reach, each with its merged `session` start."""
-    new = arrived.groupBy("emit_cnpj", _slot("recebido_em")).agg(
+    new = arrived.groupBy("emit_cnpj", "slot").agg(
         F.min("recebido_em").alias("session_start"),
         F.max("recebido_em").alias("session_end"),
         F.count("*").alias("deliveries"),
@@ -81,7 +84,7 @@ def _touched_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
 
     in_time = Window.partitionBy("emit_cnpj").orderBy("session_start", "is_new")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("session_start") - F.unix_micros(reached) <= GAP_MICROSECONDS
+    continues = F.unix_micros("session_start") - F.unix_micros(reached) <= SLOT_MICROSECONDS
     opened_at = F.when(continues, None).otherwise(F.col("session_start"))
     return (
         spans.withColumn("opened_at", opened_at)
@@ -92,16 +95,9 @@ def _touched_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def _count_sessions(uploads: DataFrame, spans: DataFrame) -> DataFrame:
-    covered = F.sequence(_slot("session_start"), _slot("session_end"))
-    slots = (
-        spans.withColumn("slot", F.explode(covered))
-        .groupBy("emit_cnpj", "slot", "session")
-        .agg(F.sum("deliveries").alias("at_most"))
-    )
-    slotted = uploads.withColumn("slot", _slot("recebido_em"))
+def _count_sessions(uploads: DataFrame, slots: DataFrame) -> DataFrame:
     return (
-        join_group_values(slotted, slots, ["emit_cnpj", "slot"], size="at_most")
+        join_group_values(uploads, slots, ["emit_cnpj", "slot"], size="at_most")
         .groupBy("emit_cnpj", F.col("session").alias("session_start"))
         .agg(
             F.max("recebido_em").alias("session_end"),
@@ -112,11 +108,6 @@ def _count_sessions(uploads: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _slot(instant: str) -> Column:
-    micros = F.unix_micros(instant)
-    return ((micros - F.pmod(micros, GAP_MICROSECONDS)) / GAP_MICROSECONDS).cast("long")
-
-
 def stream_upload_sessions(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:

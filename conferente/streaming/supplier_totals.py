@@ -1,6 +1,6 @@
 """Supplier totals that follow corrections: a new version takes back what the old one added."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,6 @@ from conferente.functions.classification import is_production
 from conferente.functions.money import from_cents
 from conferente.functions.taxes import TAXES
 from conferente.operators.versions import latest_per_key, with_stored_version
-from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.frames import union_all
 from conferente.runtime.scratch import materialize
 from conferente.schemas import DELIVERIES, KEY, Table
@@ -19,6 +18,10 @@ from conferente.streaming.runner import catch_up, start_stream
 
 # Decimal, so that taking an amount back leaves no residue, however large or fine it was.
 _CENTS = "decimal(38, 6)"
+# An amount of so many cents could overflow a sum of those. It is kept as a double instead, and a
+# supplier's outsized amounts are added up afresh rather than taken back.
+_OUTSIZED_FROM = 1e20
+_OUTSIZED = {"goods_cents": "outsized_goods_cents", "tax_cents": "outsized_tax_cents"}
 _MEASURES = {
     "qtd_notas": "bigint",
     "qtd_itens": "bigint",
@@ -27,7 +30,10 @@ _MEASURES = {
     "itens_inconsistentes": "bigint",
 }
 SUPPLIER_TOTALS = Table(
-    "live_supplier_totals", {"emit_cnpj": "string", **_MEASURES}, ("emit_cnpj",), nullable_key=True
+    "live_supplier_totals",
+    {"emit_cnpj": "string", **_MEASURES, **dict.fromkeys(_OUTSIZED.values(), "double")},
+    key=("emit_cnpj",),
+    nullable_key=True,
 )
 # What the current version of each invoice adds to its supplier; zeros if it doesn't count.
 CONTRIBUTIONS = Table(
@@ -49,11 +55,13 @@ def start_supplier_totals(
         "tax_cents": item_cents(*(f"{tax}_valor_declarado" for tax in TAXES)),
         "itens_inconsistentes": inconsistent_items(),
     }
-    counted = {
-        name: F.zeroifnull(F.when(counts, value.try_cast(_MEASURES[name])))
-        for name, value in measures.items()
-    }
-    offered = deliveries.where(is_loadable()).withColumns(counted).select(*CONTRIBUTIONS.columns)
+    counted = {name: F.zeroifnull(F.when(counts, value)) for name, value in measures.items()}
+    offered = deliveries.where(is_loadable()).withColumns(counted)
+    for usual, outsized in _OUTSIZED.items():
+        amount, fits = F.col(usual), F.abs(usual) < _OUTSIZED_FROM
+        parts = {usual: F.when(fits, amount).otherwise(0), outsized: F.when(~fits, amount)}
+        offered = offered.withColumns(parts)
+    offered = offered.select(*(F.col(c).cast(kind) for c, kind in CONTRIBUTIONS.columns.items()))
     return start_stream(offered, store, SUPPLIER_TOTALS.name, _apply_contributions, interval)
 
 
@@ -65,30 +73,34 @@ def _apply_contributions(draft: Snapshot, offered: DataFrame) -> None:
     taken_back = accepted.where(accepted.stored.isNotNull()).select(
         "stored.emit_cnpj", *((-accepted.stored[name]).alias(name) for name in _MEASURES)
     )
-    changes = accepted.select(*SUPPLIER_TOTALS.columns).unionByName(taken_back)
+    changes = accepted.select("emit_cnpj", *_MEASURES).unionByName(taken_back)
     touched = changes.select("emit_cnpj").distinct()
-    same_supplier = F.expr("emit_cnpj <=> touched")
-    so_far = draft.read(SUPPLIER_TOTALS).join(touched.toDF("touched"), same_supplier, "left_semi")
+    draft.upsert(CONTRIBUTIONS, accepted)
+    # Parquet's null counts let this scan skip every file without such an amount.
+    is_outsized = " OR ".join(f"{name} IS NOT NULL" for name in _OUTSIZED.values())
+    outsized = draft.read(CONTRIBUTIONS).where(is_outsized).select("emit_cnpj", *_OUTSIZED.values())
+    so_far = union_all([draft.read(SUPPLIER_TOTALS).drop(*_OUTSIZED.values()), outsized])
+    so_far = so_far.join(touched.toDF("touched"), F.expr("emit_cnpj <=> touched"), "left_semi")
     totals = (
         union_all([so_far, changes])
         .groupBy("emit_cnpj")
-        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    )
-    in_parallel(
-        draft.spark,
-        lambda: draft.upsert(CONTRIBUTIONS, accepted),
-        lambda: draft.upsert(SUPPLIER_TOTALS, totals.where("qtd_notas > 0"), keys=touched),
+        .agg(*(F.sum(name).alias(name) for name in (*_MEASURES, *_OUTSIZED.values())))
     )
+    draft.upsert(SUPPLIER_TOTALS, totals.where("qtd_notas > 0"), keys=touched)
 
 
 def live_supplier_totals(stored: Snapshot) -> DataFrame:
     """The totals as of a commit, in reais."""
+
+    def reais(cents: str) -> Column:
+        return from_cents(F.col(cents).cast("double") + F.zeroifnull(_OUTSIZED[cents]))
+
     return stored.read(SUPPLIER_TOTALS).select(
         "emit_cnpj",
         "qtd_notas",
         "qtd_itens",
-        from_cents(F.col("goods_cents").cast("double")).alias("total_mercadorias"),
-        from_cents(F.col("tax_cents").cast("double")).alias("total_impostos"),
+        reais("goods_cents").alias("total_mercadorias"),
+        reais("tax_cents").alias("total_impostos"),
         "itens_inconsistentes",
     )
 

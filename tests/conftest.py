@@ -64,8 +64,7 @@ def every_written_plan_is_scalable():
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """An empty store that treats every table as large, so that changes pile up as batches."""
-    return TableStore(spark, str(tmp_path / "store"), rewrite_below=0)
+    return TableStore(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture

@@ -24,7 +24,7 @@ _ERRORS = [0.0] * 30 + [0.01, 0.02, -0.02, 0.03, 5.0, 5.01, -10.0, 10.01, 20.0,
 
 
 def awkward_tables(seed):
-    """Rows for all seven tables, as keyword arguments of `write_tables`."""
+    """Rows for all tables, as keyword arguments of `write_tables`."""
     random = Random(seed)
     choose = random.choice
     keys = [_access_key(n, choose(_COMPANIES), valid=n % 4 > 0) for n in range(150)]
@@ -126,6 +126,10 @@ def awkward_tables(seed):
         "files": [packed_file(path, content) for path, content in files.items()],
         "deliveries": resent([deliver(number) for number in range(200)]),
         "attempts": resent([attempt(number) for number in range(200)]),
+        "destinations": [
+            {KEY: key, "dest_uf": choose(["35", "35", "31", "EX", "ex", "34", "35 ", "", None])}
+            for key in keys[:-20]
+        ],
     }
 
 

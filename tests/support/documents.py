@@ -68,7 +68,7 @@ CASES = {
     "utf32.xml": (wrapped(invoice("16"), "UTF-32"), None),
     "_marked [1]+%20.xml": (codecs.BOM_UTF8 + document("17"), None),
     ".hidden.xml": (document("18"), None),
-    "cdata.xml": (document("19", name="<xNome><![CDATA[A&B]]><!-- x -->&#231;</xNome>"), None),
+    "cdata.xml": (document("19", name="<xNome><![CDATA[A&B]]>&#231;<!-- x -->C</xNome>"), None),
     "padded.xml": (document("20", name="<xNome>\u00a0 A  B\u2003\n</xNome>"), None),
     "blank.xml": (document("21", name="<xNome> </xNome><xNome>second</xNome>"), None),
     "repeated.xml": (document("22", name="<xNome/><xNome>one</xNome><xNome>two</xNome>"), None),

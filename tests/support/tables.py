@@ -15,6 +15,7 @@ TABLES = {
     "items": schemas.ITEMS,
     "totals": schemas.TOTALS,
     "ledger": schemas.LEDGER,
+    "destinations": schemas.DESTINATIONS,
     "files": schemas.FILES,
     "deliveries": schemas.DELIVERIES,
     "attempts": schemas.ATTEMPTS,
@@ -72,7 +73,7 @@ def write_rows(path, table, rows):
 
 
 def write_tables(folder, **rows):
-    """Write all seven tables, empty unless rows are given, and return the folder."""
+    """Write all tables, empty unless rows are given, and return the folder."""
     for short_name, table in TABLES.items():
         write_rows(f"{folder}/{table.name}.parquet", table, rows.get(short_name, []))
     return str(folder)

@@ -1,17 +1,21 @@
+from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from conferente.audits.loads import changed_loaded_files
-from conferente.plans import drills, load
+from conferente.functions.identifiers import item_id
+from conferente.plans import load
 from conferente.schemas import FILES, HEADERS, ITEMS, KEY, LEDGER, QUARANTINE, WAREHOUSE_TABLES
 from conferente.sources.inbox import FolderInbox
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE
-from conferente.sources.warehouse import create_warehouse, stored_invoices
+from conferente.sources.warehouse import copy_warehouse, create_warehouse, stored_invoices
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.documents import document, line, write_folder
+from tests.support.outages import FailingStore, Outage
 from tests.support.sequential import Warehouse, parse_inbox, pick
-from tests.support.tables import packed_file, write_rows
+from tests.support.tables import item, packed_file, write_rows, write_tables
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -56,27 +60,50 @@ def test_the_ledger_matches_a_sequential_load(spark, data_dir):
     assert all(r["has_details"] == (r["status"] == "erro") for r in rows if r["attempted"])
 
 
-def test_a_second_run_adds_nothing(spark, data_dir):
+def test_refused_files_match_a_sequential_load_and_are_retried(spark, data_dir):
+    def is_refused(file):
+        return any(row["valor_produto"] is None or row["valor_produto"] < 0 for row in file.items)
+
     warehouse, inbox, expected = Warehouse(data_dir), parse_inbox(data_dir), []
-    for run in (1, 2):
-        expected.append({"run": run, **warehouse.load(inbox)})
-        expected[-1] |= {
-            "header_rows": len(warehouse.headers),
-            "item_rows": sum(map(len, warehouse.items.values())),
-            "totals_rows": len(warehouse.totals),
-            "ledger_rows": len(warehouse.ledger),
-        }
-    assert_same_rows(drills.inbox_load_rerun(spark, data_dir), expected)
-
-
-def test_items_after_an_interruption_match_a_sequential_load(spark, data_dir):
-    warehouse = loaded_sequentially(data_dir)
-    expected = [
-        {KEY: key, **item, "arquivo_origem": warehouse.headers.get(key, {}).get("arquivo_origem")}
-        for key, items in warehouse.items.items()
-        for item in items
-    ]
-    assert_same_rows(drills.inbox_load_resume(spark, data_dir), expected)
+    refused = {name: replace(f, reason="storage") for name, f in inbox.items() if is_refused(f)}
+    for run, files in enumerate([inbox | refused, inbox], start=1):
+        tried = {name: f for name, f in files.items() if warehouse.ledger.get(name) != "sucesso"}
+        warehouse.load(files)
+        expected += [
+            {"run": run, "arquivo": name, "status": file.status, KEY: file.key}
+            | {"cause": file.reason if file.reason in (None, "storage") else "document"}
+            | {"stored_from": warehouse.headers.get(file.key, {}).get("arquivo_origem")}
+            | {"qtd_itens": len(warehouse.items[file.key])}
+            for name, file in tried.items()
+        ]
+    assert_same_rows(load.inbox_load_storage_errors(spark, data_dir), expected)
+
+
+def test_a_file_that_breaks_a_constraint_loses_its_key_and_is_quarantined(spark, store, tmp_path):
+    files = {"a.xml": document("1"), "b.xml": document("1", [line(), line("2", "-0.01")])}
+    inbox = FolderInbox(spark, write_folder(tmp_path / "inbox", files))
+    load.load_inbox(inbox, store, EXAMPLE_NAMESPACE, constraints=load.PRICED_ITEMS)
+    assert sizes(store) == [("1", "a.xml", 1)]
+    explanation = "refused: valor_produto must be given and not negative"
+    assert store.read(QUARANTINE).collect() == [("b.xml", files["b.xml"], "refused", explanation)]
+    load.load_inbox(inbox, store, EXAMPLE_NAMESPACE)
+    assert sizes(store) == [("1", "b.xml", 2)] and store.read(QUARANTINE).isEmpty()
+
+
+def test_a_taken_item_id_fails_only_its_own_file(spark, store, load_files, tmp_path):
+    taken = spark.sql(f"SELECT '1' AS {KEY}, 2 AS num_item").select(item_id()).first()[0]
+    earlier = write_tables(tmp_path / "earlier", items=[item("old", id=taken)])
+    copy_warehouse(spark, earlier, store)
+    clashing = document("1", map(line, "12"))
+    counts = load_files({"a.xml": document("1"), "b.xml": clashing, "c.xml": document("2")})
+    assert counts == {"sucesso": 2, "ignorado": 0, "erro": 1}
+    assert sizes(store) == [("1", "a.xml", 1), ("2", "c.xml", 1)]
+    assert store.read(LEDGER).where("status = 'erro'").first().arquivo == "b.xml"
+    assert store.read(QUARANTINE).first()[:3] == ("b.xml", clashing, "refused")
+
+    # Corrupted on purpose: a later load would fail if it read the item table.
+    Path(earlier, f"{ITEMS.name}.parquet").write_bytes(b"not Parquet")
+    assert load_files({"d.xml": document("3")}) == {"sucesso": 1, "ignorado": 2, "erro": 1}
 
 
 def test_a_first_load_matches_a_sequential_one(spark, data_dir):
@@ -147,8 +174,8 @@ def test_new_versions_replace_old_ones_and_repaired_files_are_retried(store, loa
 
 def test_the_ledger_never_runs_ahead_of_the_invoices(store, load_files):
     create_warehouse(store)
-    with pytest.raises(drills.Outage):
-        load_files({"a.xml": document("1")}, drills.FailingStore(store, commits=1))
+    with pytest.raises(Outage):
+        load_files({"a.xml": document("1")}, FailingStore(store, commits=1))
     assert (store.read(HEADERS).count(), store.read(LEDGER).count()) == (1, 0)
     assert load_files({}) == {"sucesso": 1, "ignorado": 0, "erro": 0}
     assert (sizes(store), store.read(LEDGER).count()) == ([("1", "a.xml", 1)], 1)

@@ -1,5 +1,4 @@
-import pytest
-
+from conferente.functions.identifiers import item_id
 from conferente.models.silver import read_invoices
 from conferente.plain_sql import statement
 from conferente.plans import merge, refresh
@@ -7,7 +6,6 @@ from conferente.plans.compaction import by_month, compact_warehouse
 from conferente.schemas import (
     ATTEMPTS,
     DELIVERIES,
-    HEADERS,
     INVOICE_TABLES,
     ITEMS,
     KEY,
@@ -15,7 +13,7 @@ from conferente.schemas import (
     WAREHOUSE_TABLES,
 )
 from conferente.sources.tables import read_table, read_tables
-from conferente.sources.warehouse import ItemIdCollision, copy_warehouse
+from conferente.sources.warehouse import copy_warehouse
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of
 from tests.support.tables import delivery, item, run_sql, write_tables
@@ -45,7 +43,7 @@ def test_item_ids_depend_on_key_and_number_alone(spark, tmp_path):
     sent = write_tables(tmp_path / "b", deliveries=[delivery(1, "1", 0, [{"num_item": 23}, None])])
     ids = {row[:2]: row.item_id for row in merge.stable_item_ids(spark, stored).collect()}
     again = {row[:2]: row.item_id for row in merge.stable_item_ids(spark, sent).collect()}
-    assert len(set(ids.values())) == len(lines)
+    assert len({value for value in ids.values() if len(bytes.fromhex(value)) == 16}) == len(lines)
     assert again == {line: ids[line] for line in [("1", 23), ("1", None)]}
 
 
@@ -54,14 +52,14 @@ def test_every_merged_item_gets_an_id(spark, awkward_dir):
     assert_same_rows(merge.stable_item_ids(spark, awkward_dir).drop("item_id"), lines)
 
 
-def test_a_taken_id_stops_the_merge_before_anything_is_stored(spark, tmp_path, store):
-    deliveries = [delivery(1, "new", 0, [{"num_item": 1}])]
+def test_a_delivery_that_needs_a_taken_id_is_set_aside(spark, tmp_path, store):
+    deliveries = [delivery(n, "new", n, [{"num_item": n}]) for n in (1, 2)]
     sent = write_tables(tmp_path / "a", deliveries=deliveries)
-    taken = merge.stable_item_ids(spark, sent).first().item_id
+    taken = spark.sql(f"SELECT 'new' AS {KEY}, 2 AS num_item").select(item_id()).first()[0]
     copy_warehouse(spark, write_tables(tmp_path / "b", items=[item("old", id=taken)]), store)
-    with pytest.raises(ItemIdCollision):
-        merge.merge_deliveries(store, read_table(spark, sent, DELIVERIES))
-    assert (store.read(HEADERS).count(), store.read(ITEMS).count()) == (0, 1)
+    merge.merge_deliveries(store, read_table(spark, sent, DELIVERIES))
+    assert sorted(store.read(ITEMS).select(KEY, "num_item").collect()) == [("new", 1), ("old", 1)]
+    assert store.read(REJECTED_DELIVERIES).select("entrega_id").collect() == [(2,)]
 
 
 def test_refreshes_in_any_order_equal_a_full_build(spark, awkward_dir, store):

@@ -1,6 +1,7 @@
 """The plans of the central jobs read and shuffle no more than they must."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conferente.analytics.recipients import recipient_review_queue
 from conferente.analytics.suppliers import supplier_master
+from conferente.jobs import JOBS
 from conferente.models import gold, silver
 from conferente.operators.joins import look_up
 from conferente.plans.extract import xml_items
@@ -55,6 +57,17 @@ def test_a_table_that_was_never_written_costs_no_join(spark, store, tiny_dir):
     assert "Join" not in plan_of(not_yet_loaded(names, store.read(LEDGER)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    ["quality_checks", "quality_failures", "gold_export", "final_report"]
+    + ["unit_price_outliers", "icms_rate_outliers", "state_trade_flows", "warehouse_profile"],
+)
+def test_the_items_are_scanned_once(spark, tiny_dir, job):
+    with patch("tests.conftest.assert_scalable") as inspect_write:
+        frames = [JOBS[job](spark, tiny_dir)] + [call.args[0] for call in inspect_write.mock_calls]
+    assert sum(plan_of(frame).count(f"{ITEMS.name}.parquet") for frame in frames) == 1
+
+
 def test_each_file_is_parsed_once(spark, tiny_dir):
     assert plan_of(xml_items(spark, tiny_dir)).count("ArrowEvalPython") == 1
 

@@ -1,4 +1,5 @@
 import shutil
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -25,10 +26,9 @@ def local_files(frame):
     return [Path(file.removeprefix("file:")) for file in frame.inputFiles()]
 
 
-@pytest.mark.parametrize("rewrite_below", [0, 2**30])
-def test_a_series_of_changes_matches_a_list(spark, tmp_path, monkeypatch, rewrite_below):
+def test_a_series_of_changes_matches_a_list(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_BATCHES", 4)
-    store, random, expected = TableStore(spark, tmp_path, rewrite_below), Random(2), []
+    store, random, expected = TableStore(spark, tmp_path, timedelta(0)), Random(2), []
     for step in range(10):
         keys = random.sample(["a", "b", "c", "d", "", None], 3)
         rows = [(key, step) for key in random.choices(keys[:2], k=3)]
@@ -42,10 +42,10 @@ def test_a_series_of_changes_matches_a_list(spark, tmp_path, monkeypatch, rewrit
         assert sorted(map(tuple, store.read(PAIRS).collect()), key=str) == sorted(expected, key=str)
         wanted = store.snapshot().read(PAIRS, matching=pairs(spark, ("a", 0)).select("k"))
         assert sorted(wanted.collect()) == sorted(row for row in expected if row[0] == "a")
-        assert len(store.snapshot().folders()) <= (1 if rewrite_below else 7)
+        assert len(store.snapshot().folders()) <= 7
 
 
-def test_a_change_to_a_large_table_leaves_its_files_alone(spark, store):
+def test_a_change_to_a_table_leaves_its_files_alone(spark, store):
     with store.transaction() as draft:
         bulk = draft.replace(PAIRS, pairs(spark, ("a", 1), ("b", 1)))
     with store.transaction() as draft:
@@ -56,7 +56,7 @@ def test_a_change_to_a_large_table_leaves_its_files_alone(spark, store):
     assert by_old_value.collect() == [("b", 1)]
 
 
-def test_small_batches_are_merged_without_rewriting_the_large_ones(spark, store, monkeypatch):
+def test_changes_are_folded_without_rewriting_the_bulk(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_BATCHES", 4)
 
     def append(rows):
@@ -64,8 +64,7 @@ def test_small_batches_are_merged_without_rewriting_the_large_ones(spark, store,
             draft.append(PAIRS, spark.range(0, rows, 1, 1).selectExpr("md5(string(id)) k", "1 v"))
         return store.snapshot().folders()
 
-    append(8_000)
-    large = append(2_000)
+    large = append(10_000)
     for _ in range(8):
         folders = append(1)
     assert large < folders and len(folders) <= 5
@@ -89,7 +88,32 @@ def test_a_reader_keeps_its_version(spark, store):
     with store.transaction() as draft:
         draft.replace(OTHER, spark.range(2))
     assert (earlier.read(OTHER).count(), store.read(OTHER).count()) == (1, 2)
-    assert set(store.superseded_folders()) == earlier.folders()
+    assert store.expired() == []
+    impatient = TableStore(spark, store.root, timedelta(0))
+    assert impatient.expired() == [*earlier.folders(), f"{store.uri}/_versions/{1:012}.json"]
+    for _ in range(2):
+        impatient.free()
+    assert (impatient.expired(), store.read(OTHER).count()) == ([], 2)
+    assert len(list(Path(store.root, OTHER.name).iterdir())) == 1
+
+
+def test_only_what_this_process_wrote_and_replaced_is_freed(spark, store, tmp_path):
+    with store.transaction() as draft:
+        adopted = draft.replace(PAIRS, pairs(spark, ("a", 1)))
+        draft.replace(OTHER, spark.range(1))
+    inherited = TableStore(spark, shutil.copytree(store.root, tmp_path / "copy"), timedelta(0))
+    left_by_others, running = inherited.snapshot().folders(), Table("running")
+    with inherited.transaction() as draft:
+        draft.adopt(PAIRS, adopted)
+    with inherited.transaction() as slow:
+        slow.replace(running, spark.range(3))
+        for _ in range(3):
+            with inherited.transaction() as draft:
+                draft.replace(PAIRS, pairs(spark, ("b", 2)))
+                draft.replace(OTHER, spark.range(2))
+        assert set(inherited.expired()[:-1]) == left_by_others
+    assert (store.read(PAIRS).count(), inherited.read(running).count()) == (1, 3)
+    assert len(list(Path(inherited.root, OTHER.name).iterdir())) == 2
 
 
 def test_the_slower_of_two_writers_to_one_table_fails(spark, store):
