@@ -4,7 +4,8 @@ Given the true class, a voter fires with a probability that may depend on one ot
 dependencies form the tree of greatest conditional mutual information (Chow and Liu, 1968), so two
 voters that fire together for some other reason aren't counted as two pieces of evidence. Rates and
 tree are fitted by expectation maximisation, for which it is enough to know how many texts have
-each pattern of votes. Texts with a known label keep it.
+each pattern of votes. Texts with a known label keep it, and correct the guess for all others with
+the same votes. No such model is quite right, and unlabelled texts alone would amplify its errors.
 """
 
 import numpy as np
@@ -28,8 +29,11 @@ class LabelModel:
     ):
         # Below this, a dependency isn't worth its parameters by the Bayesian information criterion.
         significant = np.log(counts.sum() + 1) / (counts.sum() + 1)
+        unknown, pattern = np.isnan(labels), np.unique(votes, axis=0, return_inverse=True)[1]
+        alike = np.bincount(pattern, counts * ~unknown)[pattern]
+        toxic_alike = np.bincount(pattern, counts * np.nan_to_num(labels))[pattern]
         for needed in np.maximum(_ADMISSION, significant):
-            toxic = np.where(np.isnan(labels), guesses, labels)
+            toxic = np.where(unknown, (toxic_alike + guesses) / (alike + 1), labels)
             self._maximize(votes, counts * np.stack([1 - toxic, toxic]))
             self.parents = _strongest_forest(self.dependence, needed)
             guesses = self.posterior(votes)

@@ -42,6 +42,10 @@ class Terms:
         is_long = pc.greater(pc.utf8_length(self._words), _STEM_LETTERS)
         self._stems = pc.if_else(is_long, pc.binary_join_element_wise(openings, "*", ""), None)
 
+    def listed(self) -> set[str]:
+        """All the terms that the words stand for."""
+        return {*self._words.to_pylist(), *self._stems.drop_null().to_pylist()}
+
     def hits(self, lexicon: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The row and the term of each word that a lexicon lists, whole or else by its stem."""
         lexicon = pa.array(lexicon, pa.string())

@@ -41,8 +41,10 @@ class Voters:
 
     @classmethod
     def with_mined(cls, mined: MinedTerms) -> "Voters":
-        """The standard voters, and more from the mined terms."""
-        terms, evidence = np.array(mined.terms, object), mined.evidence()
+        """The standard voters, and more from the mined terms that those don't know yet."""
+        standard = Terms(pa.array(sum(LEXICONS.values(), []))).listed()
+        is_new = np.array([term not in standard for term in mined.terms], bool)
+        terms, evidence = np.array(mined.terms, object)[is_new], mined.evidence()[is_new]
         sure = terms[evidence >= _SURE_EVIDENCE].tolist()
         likely = terms[(evidence >= _LIKELY_EVIDENCE) & (evidence < _SURE_EVIDENCE)].tolist()
         lexicons = dict(LEXICONS)
