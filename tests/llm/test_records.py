@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from conferente.llm import queries, records
+from conferente.llm.batches import pieces
 from conferente.llm.subwords import Encoder, tokenizer_path
 from tests.llm.corpora import awkward_rows, bag, documents, stored_rows, tuples
 
@@ -79,6 +81,21 @@ def test_shuffled_reads_of_wide_ids_and_a_damaged_shard(spark, tmp_path, tokeniz
         records.read_records(spark, str(folder)).collect()
 
 
+def test_a_task_that_dies_halfway_leaves_no_partial_shard(
+    spark, tmp_path, tokenizer_file, monkeypatch
+):
+    def dying_pieces(*arguments):
+        yield from pieces(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    monkeypatch.setattr(records, "pieces", dying_pieces)
+    rows, folder = awkward_rows(), str(tmp_path / "dataset")
+    records.write_records(documents(spark, rows), folder, tokenizer_file, 2)
+    expected = Counter(encoded_in_order(rows, tokenizer_file))
+    assert bag(records.read_records(spark, folder)) == expected
+
+
 def test_every_damaged_byte_and_every_cut_is_noticed():
     stored = records.framed(records.Record(7, np.array([1, 2], "<u2")))
     assert len(stored) == 8 + 4 + 10 + 4 + 4 and stored[:8] == (14).to_bytes(8, "little")
