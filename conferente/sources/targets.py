@@ -116,7 +116,7 @@ class JdbcTarget:
         rows.write.options(**self._write_options).jdbc(self._url, table, "append", self._properties)
 
     def _connect(self) -> Any:
-        """Connect as Spark's tasks do. Java's own lookup misses a `driver` given with `--jars`."""
+        """Connect as Spark's tasks do. Java's own lookup misses a class given with `--jars`."""
         jvm = self._spark._jvm
         settings = jvm.PythonUtils.toScalaMap(self._properties)
         sql = jvm.org.apache.spark.sql
