@@ -2,6 +2,9 @@
 
 The operators take a frame of documents with a long `doc_id` and a string `text`. Spark partitions
 and shuffles the work; numpy and Arrow handle one bounded batch, tile or block at a time.
+
+Every operator takes texts of any length whole, gives an empty result for an empty table, and
+accepts further columns of any name. Its docstring says what nulls, ties and repeated rows do.
 """
 
 import sys

@@ -5,8 +5,7 @@ import pytest
 import corpus_pipeline
 from conferente.llm import records
 from conferente.runtime.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, Prose, data_folder, documents, tuples
-from tests.llm.test_toxicity import INSULTS, abusive
+from tests.llm.corpora import INSULTS, ODD_TEXTS, Prose, abusive, data_folder, documents, tuples
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):

@@ -8,15 +8,16 @@ from conferente.llm.label_model import LabelModel
 from conferente.llm.tables import LABELS
 from conferente.llm.toxicity import drop_toxic, fit_toxicity
 from conferente.runtime.frames import literal_frame
-from tests.llm.corpora import ODD_TEXTS, Prose, data_folder, documents, stored_rows, tuples
-
-# Abuse in no language, made up for the test.
-INSULTS = ["xurq", "yhwox", "qwyx", "hjux", "wyrch", "cyxh"]
-
-
-def abusive(prose, insults, length=60):
-    words = prose.words(length) + prose.random.choices(insults, k=prose.random.randint(3, 6))
-    return " ".join(prose.random.sample(words, len(words)))
+from tests.llm.corpora import (
+    INSULTS,
+    ODD_TEXTS,
+    Prose,
+    abusive,
+    data_folder,
+    documents,
+    stored_rows,
+    tuples,
+)
 
 
 def test_the_label_model_finds_accuracies_and_the_voter_that_echoes_another():
