@@ -16,6 +16,7 @@ from conferente.llm.arrays import offsets_of
 
 # Attention scores are clipped to this size, so their softmax needs no search for a maximum.
 _SCORE_LIMIT = 30.0
+_STRIP_COLUMNS = 832
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,10 @@ class Architecture:
             "key": (self.width, self.width),
             "value": (self.width, self.hidden),
             "residual": (self.width, self.hidden),
-            "output": (self.hidden, self.classes),
+            # The last row holds the classes' biases.
+            "output": (self.hidden + 1, self.classes),
             "distance_bias": (self.context,),
             "hidden_bias": (self.hidden,),
-            "class_bias": (self.classes,),
         }
 
     def named(self, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -61,19 +62,26 @@ class Architecture:
         return {name: part.reshape(shape) for (name, shape), part in parts}
 
 
-class _Activations(NamedTuple):
+class _Attended(NamedTuple):
+    """A row for each token, but for `attention`, which has a matrix for each window."""
+
     x: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     attention_scale: np.ndarray
     mixed: np.ndarray
+
+
+class _Predicted(NamedTuple):
+    """A column for each token, which keeps numpy's inner loops long."""
+
     hidden: np.ndarray
     odds: np.ndarray
     total_odds: np.ndarray
 
 
 class Network:
-    """An architecture with its weights. Inputs and targets have one row for each window."""
+    """An architecture with its weights. Inputs have one row for each window."""
 
     def __init__(self, architecture: Architecture, weights: np.ndarray):
         self.architecture = architecture
@@ -85,26 +93,29 @@ class Network:
         self._distance = np.abs(positions[:, None] - positions)
         self._causal_mask = np.tri(architecture.context, dtype=weights.dtype)
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, given the inputs up to its place."""
-        seen = self._forward(inputs)
-        chosen = seen.odds.ravel()[self._cells(targets)]
-        return np.log(chosen / seen.total_odds).reshape(targets.shape)
+    def log_probabilities(
+        self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
+    ) -> np.ndarray:
+        """The natural logarithm of each `counted` target's probability, given the inputs so far."""
+        seen, places = self._attend(inputs), np.flatnonzero(counted)
+        predicted = self._predict(seen.x.take(places, axis=0), seen.mixed.take(places, axis=0))
+        return np.log(predicted.odds.take(_cells(targets.take(places))) / predicted.total_odds)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of the `counted` targets; valid until the next call."""
-        weight, into, seen = self._named, self._named_gradient, self._forward(inputs)
+        weight, into, seen = self._named, self._named_gradient, self._attend(inputs)
+        hidden, d_logits, total_odds = self._predict(seen.x, seen.mixed)
         windows = (*inputs.shape, -1)
         share = counted.ravel().astype(self.weights.dtype) / int(np.count_nonzero(counted))
 
-        d_logits = seen.odds
-        d_logits *= share / seen.total_odds
-        d_logits.ravel()[self._cells(targets)] -= share
-        into["output"][:] = seen.hidden @ d_logits.T
-        into["class_bias"][:] = _row_sums(d_logits)
+        # Each token's factor is left out here, and applied to the much smaller hidden layer.
+        d_logits.ravel()[_cells(targets)] -= total_odds
+        factor = share / total_odds
+        strips = zip(_strips(hidden * factor), _strips(d_logits), strict=True)
+        into["output"][:] = sum(below @ above.T for below, above in strips)
 
-        d_hidden = weight["output"] @ d_logits
-        d_hidden *= 1 - np.square(seen.hidden)
+        d_hidden = _times_columns(weight["output"][:-1], d_logits)
+        d_hidden *= (1 - np.square(hidden[:-1])) * factor
         into["residual"][:] = (d_hidden @ seen.x).T
         into["value"][:] = (d_hidden @ seen.mixed).T
         into["hidden_bias"][:] = _row_sums(d_hidden)
@@ -125,12 +136,11 @@ class Network:
         d_x += d_queries @ self._query_key().T
         d_x += (seen.attention.mT @ d_mixed.reshape(windows)).reshape(d_x.shape)
         d_x += (d_scores.mT @ seen.queries.reshape(windows)).reshape(d_x.shape)
-        rows = inputs.ravel().astype(np.intp)
         for column, values in zip(into["embedding"].T, d_x.T, strict=True):
-            column[:] = np.bincount(rows, values, len(column))
+            column[:] = np.bincount(inputs.ravel(), values, len(column))
         return self._gradient
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
+    def _attend(self, inputs: np.ndarray) -> _Attended:
         weight, windows = self._named, (*inputs.shape, -1)
         x = weight["embedding"].take(inputs.ravel(), axis=0)
         queries = x @ self._query_key()
@@ -141,25 +151,24 @@ class Network:
         attention_scale = 1 / _row_sums(attention.reshape(len(x), -1))[:, None]
         mixed = (attention @ x.reshape(windows)).reshape(x.shape)
         mixed *= attention_scale
-        # From here on a token is a column, which keeps numpy's inner loops long.
-        hidden = weight["residual"].T @ x.T
-        hidden += weight["value"].T @ mixed.T
-        hidden += weight["hidden_bias"][:, None]
-        odds = weight["output"].T @ np.tanh(hidden, out=hidden)
-        odds += weight["class_bias"][:, None]
+        return _Attended(x, queries, attention, attention_scale, mixed)
+
+    def _predict(self, x: np.ndarray, mixed: np.ndarray) -> _Predicted:
+        weight = self._named
+        total = weight["residual"].T @ x.T
+        total += weight["value"].T @ mixed.T
+        total += weight["hidden_bias"][:, None]
+        hidden = np.empty((len(total) + 1, len(x)), total.dtype)
+        np.tanh(total, out=hidden[:-1])
+        hidden[-1] = 1
+        odds = _times_columns(weight["output"].T, hidden)
         np.exp(odds, out=odds)
-        return _Activations(
-            x, queries, attention, attention_scale, mixed, hidden, odds, _row_sums(odds.T)
-        )
+        return _Predicted(hidden, odds, _row_sums(odds.T))
 
     def _query_key(self) -> np.ndarray:
         """With one head, both projections fold into a matrix that only the queries go through."""
         return self._named["query"] @ self._named["key"].T * self.architecture.width**-0.5
 
-    @staticmethod
-    def _cells(targets: np.ndarray) -> np.ndarray:
-        return targets.ravel().astype(np.intp) * targets.size + np.arange(targets.size)
-
 
 def initial_weights(architecture: Architecture, class_shares: np.ndarray, seed: int) -> np.ndarray:
     """Random weights that predict each class by its share, and attend mostly to recent tokens."""
@@ -169,10 +178,27 @@ def initial_weights(architecture: Architecture, class_shares: np.ndarray, seed:
     named = architecture.named(weights)
     named["output"][:] = named["hidden_bias"][:] = 0
     named["distance_bias"][:] = -np.log1p(np.arange(architecture.context))
-    named["class_bias"][:] = np.log(class_shares)
+    named["output"][-1] = np.log(class_shares)
     return weights
 
 
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each token's target lies in a matrix of classes by tokens."""
+    return targets.ravel() * targets.size + np.arange(targets.size)
+
+
+def _strips(wide: np.ndarray) -> list[np.ndarray]:
+    """A wide matrix in parts so narrow that BLAS multiplies them without copying them first."""
+    return [wide[:, i : i + _STRIP_COLUMNS] for i in range(0, wide.shape[1], _STRIP_COLUMNS)]
+
+
+def _times_columns(small: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    product = np.empty((len(small), wide.shape[1]), wide.dtype)
+    for strip, result in zip(_strips(wide), _strips(product), strict=True):
+        np.matmul(small, strip, out=result)
+    return product
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """Several times faster than `sum` when the rows are short."""
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)

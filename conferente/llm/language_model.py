@@ -19,15 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conferente.llm.adam import Adam
-from conferente.llm.arrays import binaries, bytes_of, owners_of, ranges
+from conferente.llm.arrays import binaries, bytes_of, owners_of, ranges, sums
 from conferente.llm.attention import Architecture, Network, initial_weights
 from conferente.llm.batches import broadcast, pieces, piecewise_udf
 from conferente.llm.subwords import Encoder
-from conferente.llm.tables import write_down
+from conferente.llm.tables import tasks_for, write_down
 from conferente.llm.word_counts import WordCounts
 
 _BYTES_AT_ONCE = 8 * 2**20
+_BYTES_IN_CACHE = 2**17
 _WINDOWS_AT_ONCE = 100
+_TOKENS_PER_TASK = 64 * 2**20
 # Added to each token's count, so that one that training never saw is still possible.
 _PSEUDO_COUNT = 0.1
 # A token's overall share of its class counts as much as this many pairs with the token before.
@@ -100,9 +102,9 @@ class LanguageModel:
         shares = (counts + _PSEUDO_COUNT) / (counts + _PSEUDO_COUNT).sum()
         by_frequency = np.argsort(-counts, kind="stable")
         ranks = np.argsort(by_frequency)
-        self._embeddings = np.minimum(ranks, shape.embeddings - 1)
+        self._embeddings = np.minimum(ranks, shape.embeddings - 1).astype(np.int32)
         self._classes_by_rank = _equal_bins(shares[by_frequency], shape.classes)
-        self._classes = self._classes_by_rank[ranks]
+        self._classes = self._classes_by_rank[ranks].astype(np.int32)
         class_shares = np.bincount(self._classes, shares)
         self._shares = (shares / class_shares[self._classes]).astype(np.float32)
         self.learn_pairs(*np.empty((2, 0), np.int64))
@@ -112,9 +114,10 @@ class LanguageModel:
         """How often each token with an embedding of its own follows each, the pair as one `id`."""
         size = self.architecture.embeddings
         counts = np.zeros((size, size), np.int64)
-        for piece in pieces(batches, "ids"):
-            tokens = self._embeddings.take(bytes_of(piece["ids"])[0].view(self.id_type))
-            np.add.at(counts.ravel(), np.roll(tokens, 1) * size + tokens, 1)
+        for piece in pieces(batches, "ids", _BYTES_IN_CACHE):
+            tokens, offsets = self._tokens(piece["ids"])
+            pairs = self._inputs(tokens, offsets) * size + self._embeddings.take(tokens)
+            np.add.at(counts.ravel(), pairs, 1)
         counts[:, -1] = 0
         yield _sparse(counts.ravel())
 
@@ -135,18 +138,17 @@ class LanguageModel:
 
     def score(self, sequence: Column) -> Column:
         """`log_probabilities` as a column `score`."""
-        return piecewise_udf(self.log_probabilities, "double")(sequence).alias("score")
+        score = piecewise_udf(self.log_probabilities, "double", _BYTES_IN_CACHE)
+        return score(sequence).alias("score")
 
     def log_probabilities(self, sequences: pa.Array) -> pa.Array:
         """Each sequence's log10 probability, by overlapping windows that score each token once."""
-        network, totals = Network(self.architecture, self.weights), np.zeros(len(sequences))
-        windows = self._windows(sequences, self.architecture.overlap, _WINDOWS_AT_ONCE)
-        for rows, tokens, counted in windows:
-            inputs, targets = self._inputs_and_targets(tokens)
-            scores = network.log_probabilities(inputs, targets)
-            scores += np.log(self._share_of_class(inputs, targets, tokens[:, 1:]))
-            np.add.at(totals, rows, (scores * counted).sum(axis=1, dtype=np.float64))
-        return pa.array(totals / np.log(10))
+        network = Network(self.architecture, self.weights)
+        tokens, offsets = self._tokens(sequences)
+        windows = self._windows(tokens, offsets, self.architecture.overlap, _WINDOWS_AT_ONCE)
+        scores = np.concatenate([network.log_probabilities(*batch) for batch in windows])
+        scores += np.log(self._share_of_class(tokens, offsets))
+        return pa.array(sums(scores, offsets, np.float64) / np.log(10))
 
     def train_on(
         self, rate: float, training: Training, batches: Iterator[pa.RecordBatch]
@@ -155,51 +157,58 @@ class LanguageModel:
         network = Network(self.architecture, self.weights.copy())
         optimizer, random = Adam(network.weights, rate), np.random.default_rng(training.seed)
         for piece in pieces(batches, "ids", _BYTES_AT_ONCE):
-            windows = self._windows(piece["ids"], 0, training.windows_per_step, random)
-            for _, tokens, counted in windows:
-                optimizer.step(network.gradient(*self._inputs_and_targets(tokens), counted))
+            tokens, offsets = self._tokens(piece["ids"])
+            for batch in self._windows(tokens, offsets, 0, training.windows_per_step, random):
+                optimizer.step(network.gradient(*batch))
         if optimizer.steps:
             places = np.arange(len(network.weights))
             steps = np.full(len(places), optimizer.steps)
             yield pa.record_batch({"place": places, "weight": network.weights, "steps": steps})
 
-    def _share_of_class(
-        self, before: np.ndarray, classes: np.ndarray, tokens: np.ndarray
-    ) -> np.ndarray:
+    def _tokens(self, sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(sequences)
+        return data.view(self.id_type), offsets // self.id_type.itemsize
+
+    def _inputs(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The embedding of the token before each."""
+        before = np.roll(tokens, 1)
+        before[offsets[offsets < len(tokens)]] = len(self._embeddings) - 1
+        return self._embeddings.take(before)
+
+    def _share_of_class(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         shape, (pairs, class_pairs) = self.architecture, self._pair_tables
+        before = self._inputs(tokens, offsets)
         seen = pairs.take(before * shape.embeddings + self._embeddings.take(tokens))
-        seen_in_class = class_pairs.take(before * shape.classes + classes)
+        seen_in_class = class_pairs.take(before * shape.classes + self._classes.take(tokens))
         return (seen + _PRIOR_PAIRS * self._shares.take(tokens)) / (seen_in_class + _PRIOR_PAIRS)
 
-    def _inputs_and_targets(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._embeddings.take(tokens[:, :-1]), self._classes.take(tokens[:, 1:])
-
     def _windows(
         self,
-        sequences: pa.Array,
+        tokens: np.ndarray,
+        offsets: np.ndarray,
         overlap: int,
         at_once: int,
         random: np.random.Generator | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of windows: their rows, their tokens and the one before, and which of them count.
+        """Batches of windows: their inputs, their targets, and which of those count.
 
-        A token doesn't count where it only repeats the window before, or lies past the sequence's
+        A target doesn't count where it only repeats the window before, or lies past the sequence's
         end. The causal mask keeps the latter from affecting those that do.
         """
-        context, end_id = self.architecture.context, len(self._classes) - 1
-        data, offsets = bytes_of(sequences)
-        offsets = offsets // self.id_type.itemsize
-        padded = np.pad(np.insert(data.view(self.id_type), offsets[:-1], end_id), (0, context))
-        lengths, places = np.diff(offsets), np.arange(context)
+        context = self.architecture.context
+        inputs, targets = (
+            sliding_window_view(np.pad(values, (0, context)), context)
+            for values in (self._inputs(tokens, offsets), self._classes.take(tokens))
+        )
+        lengths = np.diff(offsets)
         n_windows = 1 - np.minimum(context - lengths, 0) // (context - overlap)
         rows, within = owners_of(n_windows), ranges(0, n_windows) * (context - overlap)
-        tokens, starts = sliding_window_view(padded, context + 1), offsets[rows] + rows + within
-        first, stop = (overlap * (within > 0))[:, None], (lengths[rows] - within)[:, None]
+        first, stop = overlap * (within > 0), np.minimum(lengths[rows] - within, context)
+        is_before, starts = np.tri(context + 1, context, -1, bool), offsets[rows] + within
+        counted = is_before.take(stop, axis=0) & ~is_before.take(first, axis=0)
         order = np.arange(len(rows)) if random is None else random.permutation(len(rows))
-        for start in range(0, len(order), at_once):
-            batch = order[start : start + at_once]
-            counted = (places >= first[batch]) & (places < stop[batch])
-            yield rows[batch], tokens[starts[batch]], counted
+        for batch in np.split(order, range(at_once, len(order), at_once)):
+            yield inputs[starts[batch]], targets[starts[batch]], counted[batch]
 
 
 def train(
@@ -218,10 +227,12 @@ def train(
     counts = np.bincount(*totals(partial(_count_ids, end_id + 1, id_type)), end_id + 1)
     model = LanguageModel(counts, id_type, architecture, training.seed)
     model.learn_pairs(*totals(model.count_pairs))
+    tasks = tasks_for(examples, int(counts.sum()) // training.phases, _TOKENS_PER_TASK)
     for phase in range(training.phases):
         step = partial(model.train_on, training.rate * (1 - phase / training.phases), training)
         averaged = (
             examples.where(F.pmod(F.xxhash64("ids"), training.phases) == phase)
+            .coalesce(tasks)
             .mapInArrow(step, "place long, weight float, steps long")
             .groupBy("place")
             .agg(F.expr("sum(weight * steps) / sum(steps) AS weight"))
@@ -235,7 +246,7 @@ def _count_ids(
     n_ids: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(n_ids, np.int64)
-    for piece in pieces(batches, "ids"):
+    for piece in pieces(batches, "ids", _BYTES_IN_CACHE):
         counts += np.bincount(bytes_of(piece["ids"])[0].view(id_type), minlength=n_ids)
     yield _sparse(counts)
 

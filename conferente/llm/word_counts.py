@@ -18,8 +18,8 @@ from conferente.llm.batches import broadcast, pieces, piecewise_udf, struct_arra
 from conferente.llm.tables import write_down
 from conferente.llm.words import split_words
 
-# A word is frequent if it is one in so many tokens, so no more than this many can be.
-FREQUENT_WORDS = 2_000_000
+# No more words than this are broadcast.
+FREQUENT_WORDS = 750_000
 # No word is empty, so this can stand for the end of a text.
 _END = ""
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
@@ -38,7 +38,11 @@ class WordCounts:
             ends=F.sum(F.when(F.col("word") == _END, F.col("count"))),
         )
         self.tokens, self.distinct, self._ends = (measured[x] for x in ("tokens", "rows", "ends"))
-        self._is_frequent = F.col("count") >= self.tokens / frequent_words
+        # At most 64 rows: the number of words whose count has each binary magnitude.
+        magnitude = F.floor(F.log2("count"))
+        sizes = dict(self._counts.groupBy(magnitude).count().collect())
+        fitting = [m for m in sizes if sum(sizes[n] for n in sizes if n >= m) <= frequent_words]
+        self._is_frequent = magnitude.isin(fitting)
 
     def look_up_frequent(self, text: Column) -> Column:
         """The first half of scoring a text, which needs no shuffle."""

@@ -65,7 +65,7 @@ def test_the_gradient_is_that_of_the_loss():
 
     def loss(change):
         changed = Network(TINY, network.weights + change)
-        return -changed.log_probabilities(inputs, targets)[counted].mean()
+        return -changed.log_probabilities(inputs, targets, counted).mean()
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
     assert network.gradient(inputs, targets, counted) == pytest.approx(slopes, abs=1e-7)
@@ -73,8 +73,8 @@ def test_the_gradient_is_that_of_the_loss():
 
 def test_no_position_sees_a_later_one():
     inputs = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 0, 5, 6]])
-    first, second = Network(TINY, random_weights(TINY)).log_probabilities(inputs, inputs * 0)
-    assert np.isclose(first, second).tolist() == [True] * 3 + [False] * 3
+    scores = Network(TINY, random_weights(TINY)).log_probabilities(inputs, inputs * 0, inputs >= 0)
+    assert np.isclose(scores[:6], scores[6:]).tolist() == [True] * 3 + [False] * 3
 
 
 @pytest.mark.parametrize("length", [0, 1, 5, 6, 7, 9, 10, 11, 23])
