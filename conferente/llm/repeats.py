@@ -15,9 +15,10 @@ such that equal windows always meet, and a `Search` then decides within each blo
 Hashes only decide where a passage goes. Whether it is removed is decided on the text itself.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -106,13 +107,19 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: Search, layout: La
     """
     named = docs.where(F.col("doc_id").isNotNull() & (F.col("text") != ""))
     texts, measured = write_down(
-        named.groupBy("text").agg(F.min("doc_id").alias("doc_id")),
+        named.groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+        .sortWithinPartitions("text_hash")
+        .withColumn("row", F.monotonically_increasing_id()),
         size=F.sum(F.octet_length("text")),
     )
     shards = parts_for(measured["size"], layout.shard_bytes)
-    found = _find_spans(texts, shards, windows, search, layout)
+    # A shard is a run of rows as they were written, where long and short texts are well mixed.
+    shard = F.floor(texts.row / parts_for(measured["rows"], shards))
+    sharded = texts.withColumn("destination", shard).drop("row")
+    found = _find_spans(sharded, shards, windows, search, layout)
     spans, _ = write_down(
-        texts.select("doc_id", F.xxhash64("text").alias("text_hash"))
+        texts.select("doc_id", "text_hash")
         .unionByName(found, allowMissingColumns=True)
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_list("span").alias("spans"))
@@ -133,7 +140,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: Search, layout: La
 
 
 def _find_spans(
-    texts: DataFrame, shards: int, windows: Windows, search: Search, layout: Layout
+    sharded: DataFrame, shards: int, windows: Windows, search: Search, layout: Layout
 ) -> DataFrame:
     """The `doc_id` and `text_hash` of each repeated `span` in distinct texts. Spans may overlap."""
 
@@ -141,10 +148,8 @@ def _find_spans(
         tasks = tasks_for(frame, groups, _GROUPS_PER_TASK)
         return frame.repartition(tasks, "destination").groupBy("destination")
 
-    text_hash = F.xxhash64("text")
-    sharded = texts.withColumns({"text_hash": text_hash, "destination": F.pmod(text_hash, shards)})
-    counts = grouped(sharded, shards).applyInArrow(
-        lambda shard: _count_anchors(shard, windows, shards),
+    counts = sharded.select("destination", "text").mapInArrow(
+        partial(_count_shards, windows, shards),
         "destination long, tag array<int>, passages array<int>, texts array<byte>, shard long",
     )
     shared, measured = write_down(
@@ -218,6 +223,16 @@ def _lowest_hashes(codes: np.ndarray, windows: Windows) -> np.ndarray:
     return lowest
 
 
+def _count_shards(
+    windows: Windows, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Counts add up, so it doesn't matter if a shard is read in several parts."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["destination"].to_numpy())) + 1
+        for start, stop in pairwise([0, *changes, len(batch)]):
+            yield from _count_anchors(pa.table(batch[start:stop]), windows, buckets).to_batches()
+
+
 def _count_anchors(shard: pa.Table, windows: Windows, buckets: int) -> pa.Table:
     """A shard's distinct anchors, each with its passages and whether one text holds it or more."""
     passages = _Passages(shard, windows, buckets)
