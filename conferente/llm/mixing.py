@@ -117,6 +117,7 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     budget = F.round("target").cast("long")
     epochs = F.zeroifnull(_whole_times(budget, F.col("source_size")))
     budgets = targets.withColumns({"epochs": epochs, "rest": budget - epochs * targets.source_size})
+    budgets = materialize(budgets)
     running = over_groups(sizes, ["group"], ["key"], so_far=running_sum("size"))
     left = F.col("rest") - (F.col("so_far") - F.col("size"))
     cuts = (
@@ -125,7 +126,8 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         .select("group", "key", F.round(left / F.col("rows")).cast("long"))
         .toDF("group", "cut_key", "cut_words")
     )
-    return materialize(budgets.join(cuts, "group", "left"))
+    # Spark splits a hot source in the join above only if no other join relies on its partitioning.
+    return materialize(budgets.join(materialize(cuts), "group", "left"))
 
 
 def _whole_times(dividend: Column, divisor: Column) -> Column:
