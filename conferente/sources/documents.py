@@ -8,8 +8,10 @@ It is sent to executors by value, so they need no install.
 """
 
 import codecs
+import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 import pyarrow as pa
@@ -69,6 +71,7 @@ _ENCODING_MARKS = {
 _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([\w.-]+)["']""")
 
 _BYTES_PER_BATCH = 32 * 2**20
+_NAMES_PER_BATCH = 100_000
 
 
 def _texts(blocks: dict[str, dict[str, str]], *others: str) -> pa.StructType:
@@ -168,9 +171,14 @@ def _decode(content: bytes) -> str:
 def list_files(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The names of the files directly in a folder; none if it doesn't exist."""
     system, path = file_system(folder)
-    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    names = pa.array((entry.base_name for entry in entries if entry.is_file), pa.string())
-    yield from pa.table({"arquivo": names}).to_batches(max_chunksize=100_000)
+    if isinstance(system, fs.LocalFileSystem) and os.path.isdir(path):
+        # Unlike Arrow's listing, this one never holds all of a shared disk's folder in memory.
+        names = (entry.name for entry in os.scandir(path) if entry.is_file())
+    else:
+        entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        names = (entry.base_name for entry in entries if entry.is_file)
+    while some := list(islice(names, _NAMES_PER_BATCH)):
+        yield pa.record_batch({"arquivo": some})
 
 
 def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.frames import literal_frame
 from conferente.runtime.scratch import materialize, scratch_scope, shared_folder
 from conferente.schemas import Table
-from conferente.sources import store as store_module
 from conferente.sources.store import ConflictingWrite, TableStore
 
 PAIRS = Table("pairs", {"k": "string", "v": "int"}, key=("k",), nullable_key=True)
@@ -27,7 +26,7 @@ def local_files(frame):
 
 
 def test_a_series_of_changes_matches_a_list(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_BATCHES", 4)
+    monkeypatch.setattr("conferente.sources.store.FOLD", 2)
     store, random, expected = TableStore(spark, tmp_path, timedelta(0)), Random(2), []
     for step in range(10):
         keys = random.sample(["a", "b", "c", "d", "", None], 3)
@@ -56,9 +55,7 @@ def test_a_change_to_a_table_leaves_its_files_alone(spark, store):
     assert by_old_value.collect() == [("b", 1)]
 
 
-def test_changes_are_folded_without_rewriting_the_bulk(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_BATCHES", 4)
-
+def test_changes_are_folded_without_rewriting_the_bulk(spark, store):
     def append(rows):
         with store.transaction() as draft:
             draft.append(PAIRS, spark.range(0, rows, 1, 1).selectExpr("md5(string(id)) k", "1 v"))
