@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from conferente.llm.arrays import gram_hashes, lists, offsets_of, owners_of, ranges, slices
 from conferente.llm.batches import broadcast, piecewise_udf, struct_array
 from conferente.llm.tables import parts_for, write_down
+from conferente.runtime.frames import union_all
+from conferente.runtime.scratch import materialize
 
 # The index of so much benchmark text takes about 150 MB in each Python worker.
 BLOCK_CHARACTERS = 2 * 2**20
@@ -76,14 +78,21 @@ def with_leaks(
         characters=F.sum(F.length("text")),
     )
     blocks = parts_for(measured["characters"], block_characters)
-    found = docs.select(F.struct("*").alias("document"), F.array().cast(_LEAKS).alias("leaks"))
-    for block in range(blocks):
-        if block:
-            found, _ = write_down(found)
+
+    def leaks_of(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        leaks = _leaks(F.col("document.text"), own, matching)
-        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
-    return found
+        return _leaks(F.col("text"), own, matching)
+
+    digest = F.md5("text").alias("digest")
+    found = docs.select(F.struct("*").alias("document"), digest, leaks_of(0).alias("leaks"))
+    if blocks > 1:
+        # Only the texts with a leak are written down, so no pass leaves a copy of the corpus.
+        passes = (docs.select(digest, F.explode(leaks_of(block))) for block in range(1, blocks))
+        leaks = union_all(map(materialize, passes)).toDF("digest", "leak")
+        further = materialize(leaks.groupBy("digest").agg(F.collect_set("leak").alias("further")))
+        found = found.join(further, "digest", "left")
+        found = found.withColumn("leaks", F.concat("leaks", F.coalesce("further", F.array())))
+    return found.select("document", F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(
