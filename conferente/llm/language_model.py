@@ -14,6 +14,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from conferente.llm.adam import Adam
 from conferente.llm.arrays import binaries, bytes_of, owners_of, ranges, sums
 from conferente.llm.attention import Architecture, Network, initial_weights
-from conferente.llm.batches import broadcast, pieces, piecewise_udf
+from conferente.llm.batches import broadcast, pieces, piecewise_udf, struct_array
 from conferente.llm.subwords import Encoder
 from conferente.llm.tables import tasks_for, write_down
-from conferente.llm.word_counts import WordCounts
+from conferente.llm.word_counts import LOOKED_UP, FrequentWords, WordCounts
+from conferente.llm.words import Texts
 
 _BYTES_AT_ONCE = 8 * 2**20
 _BYTES_IN_CACHE = 2**17
@@ -38,7 +40,7 @@ _PRIOR_PAIRS = 2.0
 
 @dataclass(frozen=True)
 class Training:
-    """The weights are averaged after each of the `phases`, and the `rate` falls from each on."""
+    """The weights are averaged after each of the `phases`, and the learning `rate` is lowered."""
 
     phases: int = 4
     rate: float = 0.02
@@ -56,24 +58,24 @@ def score_documents(
     """Train on all rows but those that are `held_out`, and score every row's whole text.
 
     Returns `doc_id`, `held_out`, the word counts and `base_score` of `WordCounts`, and the model's
-    log10 probability of the text and its end, `score`, over so many `n_subwords`. A null text is an
-    empty one, and repeated rows count each time. With nothing to learn from, all ids are as likely.
+    log10 probability of the text and its end, `score`, over so many `n_subwords`. A to Z are
+    lower-cased, a null text is an empty one, and repeated rows count each time. With nothing to
+    learn from, all ids are equally likely.
     """
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     counts = WordCounts(rows.where(~rows.held_out))
     encoder = Encoder(tokenizer_file)
     end_id = encoder.vocabulary_size
-    shared = broadcast(docs.sparkSession, encoder)
+    shared = broadcast(docs.sparkSession, (encoder, counts.frequent()))
     encode = piecewise_udf(
-        lambda texts: binaries(*shared.value.encode(texts, end_id)), "binary", _BYTES_AT_ONCE
+        lambda texts: _encode(texts, *shared.value),
+        f"ids binary, words struct<{LOOKED_UP}>",
+        _BYTES_AT_ONCE,
     )
     encoded, _ = write_down(
-        rows.select(
-            "doc_id",
-            "held_out",
-            encode("text").alias("ids"),
-            counts.look_up_frequent(rows.text).alias("words"),
-        ).withColumn("row", F.monotonically_increasing_id())
+        rows.withColumn("encoded", encode("text"))
+        .select("doc_id", "held_out", "encoded.*")
+        .withColumn("row", F.monotonically_increasing_id())
     )
     examples = encoded.where(~encoded.held_out).select("ids")
     model = train(examples, end_id, encoder.id_type(end_id), architecture, training)
@@ -242,6 +244,12 @@ def train(
     return model
 
 
+def _encode(texts: pa.Array, encoder: Encoder, frequent: FrequentWords) -> pa.Array:
+    lower_cased = Texts(pc.ascii_lower(texts))
+    ids = binaries(*encoder.encode(lower_cased, end_id=encoder.vocabulary_size))
+    return struct_array(ids=ids, words=frequent.look_up(lower_cased))
+
+
 def _count_ids(
     n_ids: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,7 @@ from conferente.llm.arrays import binaries, offsets_of
 from conferente.llm.batches import broadcast, pieces
 from conferente.llm.subwords import Encoder
 from conferente.llm.tables import tasks_for
+from conferente.llm.words import Texts
 from conferente.operators.ordering import over_groups, running_sum
 from conferente.runtime.filesystem import Location
 from conferente.runtime.scratch import materialize
@@ -153,7 +154,7 @@ def _write_shard(
         system.open_output_stream(f"{attempt}.idx", buffer_size=_BUFFER_BYTES) as index,
     ):
         for piece in pieces(batches, "text", _TEXT_BYTES_AT_ONCE):
-            ids, offsets = encoder.value.encode(piece["text"], end_id)
+            ids, offsets = encoder.value.encode(Texts(piece["text"]), end_id)
             spans = pairwise(offsets.tolist())
             for doc_id, (start, end) in zip(piece["doc_id"].to_pylist(), spans, strict=True):
                 index.write(struct.pack(_INDEX_ENTRY, records.tell(), n_tokens))

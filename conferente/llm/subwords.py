@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from conferente.llm.arrays import binaries, bytes_of, lists, offsets_of, slices
-from conferente.llm.words import split_words
+from conferente.llm.words import Texts, places_in, split_words
 
 # Every kind of white space, at both ends and between letters, digits and punctuation.
 _SPACED_TEXT = " Ab  cd\t's\n1 2\r\n. .\x0be\x0c\u0301f "
@@ -49,15 +49,14 @@ class Encoder:
         marks = filter(self._always_ends_a_word, punctuation)
         self._ends_word = np.isin(np.arange(256), list(map(ord, marks)))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, `end_id` after each, and their offsets. A null is an empty text."""
         if self._drops_spaces:
-            words, first_words = split_words(texts)
-            encoded = words.dictionary_encode()
-            ids = self._encode_words(encoded.dictionary).take(encoded.indices)
+            distinct, which, first_words = texts.words
+            ids = self._encode_words(distinct).take(which)
             offsets = ids.offsets.to_numpy()[first_words]
         else:
-            ids = self._tokenize(texts.fill_null(""))
+            ids = self._tokenize(texts.whole.fill_null(""))
             offsets = ids.offsets.to_numpy()
         narrow = ids.values.to_numpy().astype(self.id_type(end_id))
         return np.insert(narrow, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -80,10 +79,7 @@ class Encoder:
             # The words that were met first are the frequent ones.
             self._words = self._words[: self._remembered_words // 2]
             self._ids_of_words = self._ids_of_words[: len(self._words)]
-        asked_for = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_for >= 0)
-        places = np.full(len(distinct), -1)
-        places[asked_for[known]] = known
+        places = places_in(self._words, distinct)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new[i : i + _WORDS_PER_CALL] for i in range(0, len(new), _WORDS_PER_CALL))

@@ -6,17 +6,18 @@ others by a join, in which no key can therefore be hot.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conferente.llm.arrays import lists, offsets_of, sums
-from conferente.llm.batches import broadcast, pieces, piecewise_udf, struct_array
+from conferente.llm.arrays import lists, sums
+from conferente.llm.batches import pieces, struct_array
 from conferente.llm.tables import write_down
-from conferente.llm.words import split_words
+from conferente.llm.words import Texts, places_in, split_words
 
 # No more words than this are broadcast.
 FREQUENT_WORDS = 750_000
@@ -24,7 +25,28 @@ FREQUENT_WORDS = 750_000
 _END = ""
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
 _WORDS_IN_MEMORY = 1_000_000
-_LOOKED_UP = "n_tokens long, n_known long, log_counts double, rare array<string>"
+LOOKED_UP = "n_tokens long, n_known long, log_counts double, rare array<string>"
+
+
+class FrequentWords(NamedTuple):
+    """Words with log10(count + 1), a zero after those for all others, and the count of ends."""
+
+    words: pa.Array
+    log_counts: np.ndarray
+    ends: int
+
+    def look_up(self, lower_cased: Texts) -> pa.Array:
+        """`LOOKED_UP`: each text's totals over its frequent tokens, and its other words."""
+        distinct, which, offsets = lower_cased.words
+        log_counts = self.log_counts.take(places_in(self.words, distinct)).take(which)
+        rare = np.flatnonzero(log_counts == 0)
+        rare_offsets = np.searchsorted(rare, offsets)
+        return struct_array(
+            n_tokens=np.diff(offsets) + 1,
+            n_known=np.diff(offsets - rare_offsets) + (self.ends > 0),
+            log_counts=sums(log_counts, offsets, np.float64) + np.log10(self.ends + 1),
+            rare=lists(distinct.take(which.take(rare)), rare_offsets),
+        )
 
 
 class WordCounts:
@@ -44,18 +66,16 @@ class WordCounts:
         fitting = [m for m in sizes if sum(sizes[n] for n in sizes if n >= m) <= frequent_words]
         self._is_frequent = magnitude.isin(fitting)
 
-    def look_up_frequent(self, text: Column) -> Column:
-        """The first half of scoring a text, which needs no shuffle."""
-        frequent = self._counts.where(self._is_frequent).toArrow().combine_chunks()
-        table, ends = broadcast(self._counts.sparkSession, frequent), self._ends
-        return piecewise_udf(
-            lambda texts: _look_up(texts, table.value, ends), _LOOKED_UP, _TEXT_BYTES_AT_ONCE
-        )(text)
+    def frequent(self) -> FrequentWords:
+        """The first half of scoring, which needs no shuffle."""
+        table = self._counts.where(self._is_frequent).toArrow()
+        log_counts = np.log10(np.append(table["count"].to_numpy(), 0) + 1)
+        return FrequentWords(table["word"].combine_chunks(), log_counts, self._ends)
 
     def scores(self, looked_up: DataFrame) -> DataFrame:
         """`row`, `n_tokens`, `n_known` and `base_score`, the log10 probability of the text.
 
-        `looked_up` has a unique `row`, and as `words` the result of `look_up_frequent`.
+        `looked_up` has a unique `row`, and as `words` the result of `FrequentWords.look_up`.
         """
         rare = (
             looked_up.select("row", F.explode("words.rare").alias("word"))
@@ -88,17 +108,3 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added[: len(counts)] += counts
         words, counts = encoded.dictionary, added
     yield pa.record_batch({"word": words, "count": counts})
-
-
-def _look_up(texts: pa.Array, frequent: pa.Table, ends: int) -> pa.Array:
-    words, offsets = split_words(pc.ascii_lower(texts))
-    places = pc.index_in(words, frequent["word"]).fill_null(len(frequent)).to_numpy()
-    is_rare = places == len(frequent)
-    log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1), 0).take(places)
-    n_rare = sums(is_rare, offsets, np.int64)
-    return struct_array(
-        n_tokens=np.diff(offsets) + 1,
-        n_known=np.diff(offsets) - n_rare + (ends > 0),
-        log_counts=sums(log_counts, offsets, np.float64) + np.log10(ends + 1),
-        rare=lists(words.filter(is_rare), offsets_of(n_rare)),
-    )

@@ -1,5 +1,7 @@
 """Words, as every operator here means them: runs of anything but ASCII white space."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,28 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()]
 
 
+class Texts:
+    """Texts that are cut into words at most once, however many kernels need them."""
+
+    def __init__(self, whole: pa.Array):
+        self.whole = whole
+
+    @cached_property
+    def words(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words, each word's place among those, and each text's offset."""
+        words, offsets = split_words(self.whole)
+        encoded = words.dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy(), offsets
+
+
+def places_in(table: pa.Array | pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+    """Each distinct word's place in a larger table, or -1. Only the smaller side is indexed."""
+    asked_for = pc.index_in(table, distinct).fill_null(-1).to_numpy()
+    listed, places = np.flatnonzero(asked_for >= 0), np.full(len(distinct), -1)
+    places[asked_for[listed]] = listed
+    return places
+
+
 def hashes_of(strings: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8 bytes."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

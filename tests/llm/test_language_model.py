@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from conferente.llm import queries
 from conferente.llm.attention import Architecture, Network, initial_weights
 from conferente.llm.language_model import LanguageModel, Training, score_documents, train
 from conferente.llm.word_counts import WordCounts
+from conferente.llm.words import Texts
 from conferente.runtime.frames import literal_frame
-from conferente.runtime.scratch import materialize
 from tests.llm.corpora import Prose, ascii_lower_words, awkward_rows, documents, stored_rows, tuples
 
 TINY = Architecture(context=6, overlap=2, embeddings=7, width=4, hidden=5, classes=3)
@@ -52,8 +53,11 @@ def test_rare_words_are_scored_like_frequent_ones(spark, like_a_cluster):
     texts = [text for _, text in awkward_rows()]
     docs = documents(spark, enumerate(texts))
     counts = WordCounts(docs.where("doc_id % 2 = 0"), frequent_words=300)
-    words = counts.look_up_frequent(docs.text).alias("words")
-    found = sorted(tuples(counts.scores(materialize(docs.select(docs.doc_id.alias("row"), words)))))
+    frequent = counts.frequent()
+    assert 100 < len(frequent.words) <= 300
+    words = frequent.look_up(Texts(pc.ascii_lower(texts)))
+    looked_up = spark.createDataFrame(pa.table({"row": range(len(texts)), "words": words}))
+    found = sorted(tuples(counts.scores(looked_up)))
     expected = [(*row[:2], row[3]) for row in unigram_scores(texts, texts[::2])]
     assert [(*row[1:3], round(row[3], 4)) for row in found] == expected
 

@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 from conferente.llm import queries, records
 from conferente.llm.batches import pieces
 from conferente.llm.subwords import Encoder, tokenizer_path
+from conferente.llm.words import Texts
 from tests.llm.corpora import awkward_rows, bag, documents, stored_rows, tuples
 
 
@@ -42,7 +43,7 @@ def test_remembering_words_changes_no_id(name):
     encoder = Encoder(tokenizer_path(name), remembered_words=100)
     texts = [text for _, text in awkward_rows()]
     for first in range(0, len(texts), 7):
-        ids, offsets = encoder.encode(pa.array(texts[first : first + 7], pa.string()), 2)
+        ids, offsets = encoder.encode(Texts(pa.array(texts[first : first + 7], pa.string())), 2)
         for text, own in zip(texts[first:], np.split(ids, offsets[1:-1]), strict=False):
             assert own.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
@@ -59,7 +60,7 @@ FRAGMENTS = [*"aJsé1 \n.'`<=|\u030c\u0338\u212a\xa0", "'re", "<|endoftext|>", "
 @settings(deadline=None, max_examples=500)
 def test_cutting_and_joining_words_changes_no_id(both_encoders, texts):
     tokenizer, encoder = both_encoders
-    ids, offsets = encoder.encode(pa.array(texts), 2)
+    ids, offsets = encoder.encode(Texts(pa.array(texts)), 2)
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
