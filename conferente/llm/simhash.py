@@ -29,6 +29,7 @@ from conferente.runtime.scratch import materialize
 # The pairs of two such tiles take 8 MB.
 TILE_SIZE = 1024
 ZONE_SIZE = 4096
+_TILES_PER_LANE = 16
 _FINGERPRINTS_PER_TASK = 250_000
 _SHINGLES_AT_ONCE = 2**16 - 1
 
@@ -87,11 +88,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     If several rows have the first id and text, the one stays whose columns, as text, come first.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
-    keyed = docs.select(
-        F.struct("*").alias("document"),
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
-    )
+
+    def key(text_hash: Column) -> Column:
+        return F.concat_ws(":", "doc_id", text_hash).alias("key")
+
+    firsts = groups.where("is_first").select(key(groups.text_hash))
+    keyed = docs.select(F.struct("*").alias("document"), key(F.xxhash64("text")))
     repeats = Window.partitionBy("key").orderBy(F.col("document").dropFields("text").cast("string"))
     once = keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
     return once.join(materialize(firsts), "key", "left_semi").select("document.*")
@@ -121,14 +123,20 @@ def _links(
 ) -> DataFrame:
     """`src` and `dst`: enough pairs of fingerprints to connect all those within the radius."""
     tiles = _tiles(distinct, parts_for(count, zone_size), radius + 1, tile_size)
+    place, meeting = F.struct("ones", "part"), ["zone", "ones", "lane"]
+    # Tiles meet in lanes of a few right-hand ones each, so that a crowded zone is not one task's.
+    right = tiles.select("zone", "ones", F.floor(tiles.part / _TILES_PER_LANE), place, "members")
+    right = right.toDF(*meeting, "right_place", "right")
     within_reach = F.explode(F.sequence(F.col("ones"), F.col("ones") + radius))
-    place = F.struct("ones", "part")
-    left = tiles.select("zone", within_reach, place, "members")
-    right = tiles.select("zone", "ones", place, "members")
-    tasks = tasks_for(distinct, count, _FINGERPRINTS_PER_TASK)
-    left = left.toDF("zone", "ones", "left_place", "left").repartition(tasks, "zone", "ones")
-    pairs = left.join(right.toDF("zone", "ones", "right_place", "right"), ["zone", "ones"])
-    pairs = pairs.where("left_place <= right_place").select("left", "right")
+    pairs = (
+        tiles.select("zone", within_reach, place, "members")
+        .toDF("zone", "ones", "left_place", "left")
+        .join(materialize(right.select(*meeting).distinct()), ["zone", "ones"])
+        .repartition(tasks_for(distinct, count, _FINGERPRINTS_PER_TASK), *meeting)
+        .join(right, meeting)
+        .where("left_place <= right_place")
+        .select("left", "right")
+    )
     return pairs.mapInArrow(partial(_compare_tiles, radius), "src long, dst long")
 
 

@@ -7,6 +7,7 @@ from xxhash import xxh64_intdigest
 
 from conferente.llm import queries, simhash
 from tests.llm.corpora import ascii_lower_words, awkward_rows, bag, documents, stored_rows, tuples
+from tests.support.plans import plan_of
 
 
 def fingerprint_of(text):
@@ -49,6 +50,7 @@ def test_small_tiles_and_many_zones_lose_no_link(spark, like_a_cluster, monkeypa
         value = chance.choice(values[-20:]) if chance.random() < 0.9 else chance.getrandbits(64)
         flipped = chance.sample(range(64), chance.randint(0, 6))
         values.append(value ^ sum(1 << bit for bit in flipped))
+    monkeypatch.setattr(simhash, "_TILES_PER_LANE", 2)
     monkeypatch.setattr(simhash, "simhash", lambda text, _: text.cast("long"))
     docs = documents(spark, [(i, str(v - (v >> 63 << 64))) for i, v in enumerate(values)])
     groups = simhash.near_duplicate_groups(docs, radius=radius, zone_size=100, tile_size=4)
@@ -62,11 +64,11 @@ def test_a_text_of_more_shingles_than_a_counter_holds(spark):
     assert value % 2**64 == fingerprint_of(text)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_each_side(spark, like_a_cluster):
     rows = awkward_rows()
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange") == 2
     groups = with_smallest_ids([(doc_id, fingerprint_of(text)) for doc_id, text in rows])
     components = components_of(value for _, value, _ in groups)
     found = Counter((components[fingerprint_of(row.text)], row.doc_id) for row in kept.collect())
