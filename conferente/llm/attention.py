@@ -3,8 +3,8 @@
 For the embeddings `x` of a window of tokens, the network predicts the class of each next token:
 
     attention = softmax(x Q (x K)' / sqrt(width) + bias[distance], future positions masked)
-    hidden    = tanh(x R + attention x V + b)
-    classes   = softmax(hidden O + c)
+    hidden    = tanh(H [x, 1, attention x])
+    classes   = softmax(O [hidden, 1])
 """
 
 from dataclasses import dataclass
@@ -44,15 +44,12 @@ class Architecture:
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The shape of each parameter, in the order in which they are stored."""
         return {
-            "embedding": (self.embeddings, self.width),
+            "embedding": (self.width, self.embeddings),
             "query": (self.width, self.width),
             "key": (self.width, self.width),
-            "value": (self.width, self.hidden),
-            "residual": (self.width, self.hidden),
-            # The last row holds the classes' biases.
-            "output": (self.hidden + 1, self.classes),
             "distance_bias": (self.context,),
-            "hidden_bias": (self.hidden,),
+            "hidden": (self.hidden, self.width + 1 + self.width),
+            "output": (self.classes, self.hidden + 1),
         }
 
     def named(self, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -63,17 +60,16 @@ class Architecture:
 
 
 class _Attended(NamedTuple):
-    """A row for each token, but for `attention`, which has a matrix for each window."""
+    """`features` stacks each token's embedding, a one, and its mixture of the tokens it sees."""
 
-    x: np.ndarray
+    features: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    attention_scale: np.ndarray
-    mixed: np.ndarray
+    total_attention: np.ndarray
 
 
 class _Predicted(NamedTuple):
-    """A column for each token, which keeps numpy's inner loops long."""
+    """`hidden` ends with a row of ones."""
 
     hidden: np.ndarray
     odds: np.ndarray
@@ -81,7 +77,12 @@ class _Predicted(NamedTuple):
 
 
 class Network:
-    """An architecture with its weights. Inputs have one row for each window."""
+    """An architecture with its weights. Inputs have one row for each window.
+
+    Inside, every token is a column, which keeps the inner loops of numpy and BLAS long. Attention
+    has a matrix of keys by queries for each window. Both softmaxes put off their division until it
+    can be applied to something smaller.
+    """
 
     def __init__(self, architecture: Architecture, weights: np.ndarray):
         self.architecture = architecture
@@ -91,79 +92,81 @@ class Network:
         self._named_gradient = architecture.named(self._gradient)
         positions = np.arange(architecture.context)
         self._distance = np.abs(positions[:, None] - positions)
-        self._causal_mask = np.tri(architecture.context, dtype=weights.dtype)
+        self._causal_mask = (positions[:, None] <= positions).astype(weights.dtype)
 
     def log_probabilities(
         self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of each `counted` target's probability, given the inputs so far."""
-        seen, places = self._attend(inputs), np.flatnonzero(counted)
-        predicted = self._predict(seen.x.take(places, axis=0), seen.mixed.take(places, axis=0))
+        places = np.flatnonzero(counted)
+        predicted = self._predict(self._attend(inputs).features.take(places, axis=1))
         return np.log(predicted.odds.take(_cells(targets.take(places))) / predicted.total_odds)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean loss of the `counted` targets; valid until the next call."""
         weight, into, seen = self._named, self._named_gradient, self._attend(inputs)
-        hidden, d_logits, total_odds = self._predict(seen.x, seen.mixed)
-        windows = (*inputs.shape, -1)
-        share = counted.ravel().astype(self.weights.dtype) / int(np.count_nonzero(counted))
-
-        # Each token's factor is left out here, and applied to the much smaller hidden layer.
+        hidden, d_logits, total_odds = self._predict(seen.features)
         d_logits.ravel()[_cells(targets)] -= total_odds
-        factor = share / total_odds
-        strips = zip(_strips(hidden * factor), _strips(d_logits), strict=True)
-        into["output"][:] = sum(below @ above.T for below, above in strips)
+        factor = counted.ravel() / (total_odds * int(np.count_nonzero(counted)))
+        into["output"][:] = _summed_products(d_logits, hidden * factor)
 
-        d_hidden = _times_columns(weight["output"][:-1], d_logits)
+        d_hidden = _times_columns(weight["output"][:, :-1].T, d_logits)
         d_hidden *= (1 - np.square(hidden[:-1])) * factor
-        into["residual"][:] = (d_hidden @ seen.x).T
-        into["value"][:] = (d_hidden @ seen.mixed).T
-        into["hidden_bias"][:] = _row_sums(d_hidden)
-
-        d_mixed = d_hidden.T @ weight["value"].T
-        d_mixed *= seen.attention_scale
-        d_scores = d_mixed.reshape(windows) @ seen.x.reshape(windows).mT
-        d_scores -= _row_sums(d_mixed * seen.mixed).reshape(windows)
+        into["hidden"][:] = _summed_products(d_hidden, seen.features)
+
+        d_x = self._attention_gradient(seen, _times_columns(weight["hidden"].T, d_hidden))
+        rows = inputs.ravel().astype(np.intp)
+        for dimension, values in zip(into["embedding"], d_x, strict=True):
+            dimension[:] = np.bincount(rows, values, len(dimension))
+        return self._gradient
+
+    def _attend(self, inputs: np.ndarray) -> _Attended:
+        weight, width, windows = self._named, self.architecture.width, self._by_window
+        features = np.empty((2 * width + 2, inputs.size), self.weights.dtype)
+        x, mixed = features[: width + 1], features[width + 1 :]
+        weight["embedding"].take(inputs.ravel(), axis=1, out=x[:-1], mode="clip")
+        x[-1] = 1
+        queries = self._query_key().T @ x[:-1]
+        attention = windows(x[:-1]).mT @ windows(queries)
+        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        attention *= np.exp(weight["distance_bias"])[self._distance] * self._causal_mask
+        # The mixture of the ones is the softmax's denominator.
+        np.matmul(windows(x), attention, out=windows(mixed))
+        mixed[:-1] /= mixed[-1]
+        return _Attended(features[:-1], queries, attention, mixed[-1])
+
+    def _attention_gradient(self, seen: _Attended, d_features: np.ndarray) -> np.ndarray:
+        """Fill in the gradients of the attention's parameters; return that of the embeddings."""
+        weight, into = self._named, self._named_gradient
+        width, windows = self.architecture.width, self._by_window
+        x, mixed = seen.features[: width + 1], seen.features[width + 1 :]
+        d_x, d_mixed = d_features[:width], d_features[width + 1 :] / seen.total_attention
+        d_sums = np.vstack([d_mixed, -(d_mixed * mixed).sum(axis=0)])
+        d_scores = windows(x).mT @ windows(d_sums)
         d_scores *= seen.attention
         into["distance_bias"][:] = np.bincount(self._distance.ravel(), d_scores.sum(0).ravel())
 
-        d_queries = (d_scores @ seen.x.reshape(windows)).reshape(seen.x.shape)
-        d_query_key = seen.x.T @ d_queries * self.architecture.width**-0.5
+        d_queries = np.empty_like(seen.queries)
+        np.matmul(windows(x[:-1]), d_scores, out=windows(d_queries))
+        d_query_key = x[:-1] @ d_queries.T * width**-0.5
         into["query"][:] = d_query_key @ weight["key"]
         into["key"][:] = d_query_key.T @ weight["query"]
 
-        d_x = d_hidden.T @ weight["residual"].T
-        d_x += d_queries @ self._query_key().T
-        d_x += (seen.attention.mT @ d_mixed.reshape(windows)).reshape(d_x.shape)
-        d_x += (d_scores.mT @ seen.queries.reshape(windows)).reshape(d_x.shape)
-        for column, values in zip(into["embedding"].T, d_x.T, strict=True):
-            column[:] = np.bincount(inputs.ravel(), values, len(column))
-        return self._gradient
+        as_value_and_key = windows(d_mixed) @ seen.attention.mT
+        as_value_and_key += windows(seen.queries) @ d_scores.mT
+        windows(d_x)[:] += as_value_and_key
+        return d_x + self._query_key() @ d_queries
 
-    def _attend(self, inputs: np.ndarray) -> _Attended:
-        weight, windows = self._named, (*inputs.shape, -1)
-        x = weight["embedding"].take(inputs.ravel(), axis=0)
-        queries = x @ self._query_key()
-        attention = queries.reshape(windows) @ x.reshape(windows).mT
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.exp(weight["distance_bias"])[self._distance] * self._causal_mask
-        # The softmax's division is applied to the mixture, which is smaller than the attention.
-        attention_scale = 1 / _row_sums(attention.reshape(len(x), -1))[:, None]
-        mixed = (attention @ x.reshape(windows)).reshape(x.shape)
-        mixed *= attention_scale
-        return _Attended(x, queries, attention, attention_scale, mixed)
-
-    def _predict(self, x: np.ndarray, mixed: np.ndarray) -> _Predicted:
-        weight = self._named
-        total = weight["residual"].T @ x.T
-        total += weight["value"].T @ mixed.T
-        total += weight["hidden_bias"][:, None]
-        hidden = np.empty((len(total) + 1, len(x)), total.dtype)
-        np.tanh(total, out=hidden[:-1])
+    def _predict(self, features: np.ndarray) -> _Predicted:
+        hidden = np.empty((self.architecture.hidden + 1, features.shape[1]), features.dtype)
+        np.tanh(_times_columns(self._named["hidden"], features), out=hidden[:-1])
         hidden[-1] = 1
-        odds = _times_columns(weight["output"].T, hidden)
+        odds = _times_columns(self._named["output"], hidden)
         np.exp(odds, out=odds)
-        return _Predicted(hidden, odds, _row_sums(odds.T))
+        return _Predicted(hidden, odds, np.ones(len(odds), odds.dtype) @ odds)
+
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        return columns.reshape(len(columns), -1, self.architecture.context).swapaxes(0, 1)
 
     def _query_key(self) -> np.ndarray:
         """With one head, both projections fold into a matrix that only the queries go through."""
@@ -176,9 +179,9 @@ def initial_weights(architecture: Architecture, class_shares: np.ndarray, seed:
     weights = np.random.default_rng(seed).standard_normal(size, np.float32)
     weights *= architecture.width**-0.5
     named = architecture.named(weights)
-    named["output"][:] = named["hidden_bias"][:] = 0
+    named["output"][:] = named["hidden"][:, architecture.width] = 0
     named["distance_bias"][:] = -np.log1p(np.arange(architecture.context))
-    named["output"][-1] = np.log(class_shares)
+    named["output"][:, -1] = np.log(class_shares)
     return weights
 
 
@@ -199,6 +202,7 @@ def _times_columns(small: np.ndarray, wide: np.ndarray) -> np.ndarray:
     return product
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """Several times faster than `sum` when the rows are short."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left @ right.T`, for two wide matrices."""
+    strips = zip(_strips(left), _strips(np.asfortranarray(right)), strict=True)
+    return sum(a @ b.T for a, b in strips)

@@ -6,6 +6,7 @@ others by a join, in which no key can therefore be hot.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from conferente.llm.arrays import lists, sums
 from conferente.llm.batches import pieces, struct_array
 from conferente.llm.tables import write_down
-from conferente.llm.words import Texts, places_in, split_words
+from conferente.llm.words import Texts, places_in
 
 # No more words than this are broadcast.
 FREQUENT_WORDS = 750_000
 # No word is empty, so this can stand for the end of a text.
 _END = ""
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
-_WORDS_IN_MEMORY = 1_000_000
+_PIECES_PER_SUM = 4
 LOOKED_UP = "n_tokens long, n_known long, log_counts double, rare array<string>"
 
 
@@ -96,15 +97,14 @@ class WordCounts:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's tokens, passing the counts on whenever they hold too many words."""
-    words, counts = pa.array([], pa.string()), np.empty(0, np.int64)
-    for piece in pieces(batches, "text", _TEXT_BYTES_AT_ONCE):
-        if len(words) > _WORDS_IN_MEMORY:
-            yield pa.record_batch({"word": words, "count": counts})
-            words, counts = words[:0], counts[:0]
-        tokens = [split_words(pc.ascii_lower(piece["text"]))[0], pa.repeat(_END, len(piece))]
-        encoded = pa.concat_arrays([words, *tokens]).dictionary_encode()
-        added = np.bincount(encoded.indices[len(words) :], minlength=len(encoded.dictionary))
-        added[: len(counts)] += counts
-        words, counts = encoded.dictionary, added
-    yield pa.record_batch({"word": words, "count": counts})
+    """Count the tokens of each piece of a task, and pass on the sums of several at a time."""
+    counted = map(_count_piece, pieces(batches, "text", _TEXT_BYTES_AT_ONCE))
+    while several := list(islice(counted, _PIECES_PER_SUM)):
+        by_word = pa.concat_tables(several).group_by("word", use_threads=False)
+        yield from by_word.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"}).to_batches()
+
+
+def _count_piece(piece: pa.RecordBatch) -> pa.Table:
+    distinct, which, _ = Texts(pc.ascii_lower(piece["text"])).words
+    words = pa.concat_arrays([distinct, pa.array([_END])])
+    return pa.table({"word": words, "n": np.append(np.bincount(which), len(piece))})
