@@ -24,14 +24,15 @@ from conferente.llm.arrays import binaries, bytes_of, owners_of, ranges, sums
 from conferente.llm.attention import Architecture, Network, initial_weights
 from conferente.llm.batches import broadcast, pieces, piecewise_udf, struct_array
 from conferente.llm.subwords import Encoder
-from conferente.llm.tables import tasks_for, write_down
+from conferente.llm.tables import parts_for, tasks_for, write_down
 from conferente.llm.word_counts import LOOKED_UP, FrequentWords, WordCounts
 from conferente.llm.words import Texts
 
 _BYTES_AT_ONCE = 8 * 2**20
 _BYTES_IN_CACHE = 2**17
 _WINDOWS_AT_ONCE = 100
-_TOKENS_PER_TASK = 64 * 2**20
+# About what one task trains on in a phase. With fewer, it takes too few steps to get anywhere.
+_FEWEST_TOKENS, _MOST_TOKENS = 2**19, 2**26
 # Added to each token's count, so that one that training never saw is still possible.
 _PSEUDO_COUNT = 0.1
 # A token's overall share of its class counts as much as this many pairs with the token before.
@@ -229,7 +230,8 @@ def train(
     counts = np.bincount(*totals(partial(_count_ids, end_id + 1, id_type)), end_id + 1)
     model = LanguageModel(counts, id_type, architecture, training.seed)
     model.learn_pairs(*totals(model.count_pairs))
-    tasks = tasks_for(examples, int(counts.sum()) // training.phases, _TOKENS_PER_TASK)
+    tokens = int(counts.sum()) // training.phases
+    tasks = min(tasks_for(examples, tokens, _MOST_TOKENS), parts_for(tokens, _FEWEST_TOKENS))
     for phase in range(training.phases):
         step = partial(model.train_on, training.rate * (1 - phase / training.phases), training)
         averaged = (
