@@ -1,22 +1,23 @@
 """Finding benchmark items in documents, allowing for edits, by q-gram filtering and alignment.
 
-Texts are case-folded, and each run of anything but letters and digits becomes one space. Items are
-cut into overlapping probes, and an item has leaked into a document if some stretch of the document
-is within the edit budget of one of its probes.
+Texts are case-folded, and each run of anything but letters and digits becomes one space. Every
+stretch of an item of a given length is a probe, whatever its offset, and an item has leaked into a
+document if some stretch of the document is within the edit budget of one of its probes.
 
 By the q-gram lemma, a probe of length n that aligns with k edits shares at least n + 1 - q(k + 1)
-q-grams with the text, on k + 1 adjacent diagonals. Shared q-grams are counted in the band that
-starts at each diagonal, and only bands that reach the bound are verified by a banded alignment.
-The filter loses no match. Documents stay where they are: the probes come to them, in blocks.
+q-grams with the text, on k + 1 adjacent diagonals. An item's q-grams are indexed once, and those
+that it shares are counted in a window that slides along each band of diagonals. Probes that reach
+the bound, and also the one for grams half as long, are verified by a banded alignment. The filters
+lose no match. Documents stay where they are: the items come to them, in blocks.
 """
 
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,11 @@ from conferente.runtime.scratch import materialize
 # The index of so much benchmark text takes about 150 MB in each Python worker.
 BLOCK_CHARACTERS = 2 * 2**20
 _LEAKS = "array<struct<item_id: long, edits: int, coverage: double>>"
-# Characters plus q-gram hits, and alignments, that are handled at once.
+# The q-gram hits, letters of regions, and alignments that are handled at once.
 _WORK_AT_ONCE = 2**17
+_LETTERS_AT_ONCE = 2**16
 _ALIGNMENTS_AT_ONCE = 2**12
-# A hit is one number: its probe, above so many bits for its diagonal.
+# A hit is one number: its item, above so many bits for its diagonal.
 _DIAGONAL_BITS = 36
 _SPACE, _GAP = ord(" "), 0
 
@@ -41,13 +43,12 @@ _SPACE, _GAP = ord(" "), 0
 class Matching:
     """What counts as a leak, in characters of normalized text.
 
-    Probes of `probe_length` start every `probe_step`, so any passage of an item as long as both
-    together holds a whole one. A shorter item is its only probe, but below `min_length` it would
-    match by chance and is ignored. A probe may need `error_rate` edits for each character.
+    A probe of `probe_length` starts at every offset of an item. A shorter item is its only probe,
+    but below `min_length` it would match by chance and is ignored. A probe may need `error_rate`
+    edits for each character.
     """
 
     probe_length: int = 80
-    probe_step: int = 40
     min_length: int = 24
     error_rate: float = 0.1
     q: int = 8
@@ -107,31 +108,43 @@ def _leaks(text: Column, block: DataFrame, matching: Matching) -> Column:
     return piecewise_udf(lambda texts: probes.value.search(texts), _LEAKS, 2**17)(text)
 
 
+class _Regions(NamedTuple):
+    """Runs of an item's probes in one band: where each starts among the items and in the texts."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    n_probes: np.ndarray
+
+
 class _Probes:
-    """The probes of a block of items, and a hash table from q-grams to their places in them."""
+    """A block of items, and a hash table from q-grams to their places in them.
+
+    A probe is known by the position of its first letter among the items' code points.
+    """
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._q, self._longest = matching.q, matching.probe_length
         self._most_edits = int(matching.edit_budget(matching.probe_length))
+        # The diagonals, counted from a band's first, that an alignment found in it can touch.
+        self._reach = np.arange(-self._most_edits, 2 * self._most_edits + 1)
         self._is_kept = np.char.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
         self._item_ids = items["item_id"].combine_chunks()
 
-        codes, item_starts, item_lengths = self._normalize(items["text"].combine_chunks())
-        slack = np.maximum(item_lengths - matching.probe_length, 0)
-        self._n_probes = (1 - -slack // matching.probe_step) * (item_lengths >= matching.min_length)
-        self._items = owners_of(self._n_probes)
-        within = np.minimum(ranges(0, self._n_probes) * matching.probe_step, slack[self._items])
-        starts = item_starts[self._items] + within
-        self._lengths = np.minimum(item_lengths, matching.probe_length)[self._items]
-        self._letters = sliding_window_view(codes, self._longest)[starts]
+        self._letters, self._starts, item_lengths = self._normalize(items["text"].combine_chunks())
+        is_used = item_lengths >= matching.min_length
+        self._lengths = np.minimum(item_lengths, matching.probe_length)
+        self._n_probes = (item_lengths - self._lengths + 1) * is_used
         self._budgets = matching.edit_budget(self._lengths)
         self._thresholds = self._lengths + 1 - self._q * (self._budgets + 1)
-
-        n_grams = self._lengths - self._q + 1
-        self._slot_bits = int(4 * n_grams.sum() + 1).bit_length()
-        slots = self._slots(codes)[ranges(starts, n_grams)]
-        # Adding a position in a text to a posting gives the hit's probe and diagonal.
-        postings = (owners_of(n_grams) << _DIAGONAL_BITS) - ranges(0, n_grams)
+        self._fewest_hits = self._thresholds.min(where=is_used, initial=self._longest)
+
+        n_grams = (item_lengths - self._q + 1) * is_used
+        grams = ranges(self._starts, n_grams)
+        self._slot_bits = int(8 * n_grams.sum() + 1).bit_length()
+        slots = self._slots(self._letters)[grams]
+        # Adding a position in a text to a posting gives the hit's item and a positive diagonal.
+        postings = (owners_of(n_grams) << _DIAGONAL_BITS) + len(self._letters) - grams
         self._postings = postings[np.argsort(slots)]
         sizes = np.bincount(slots, minlength=2**self._slot_bits)
         self._slot_offsets = offsets_of(sizes).astype(np.int32)
@@ -139,12 +152,14 @@ class _Probes:
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
         codes, starts, _ = self._normalize(texts)
-        found = [np.empty((0, 3), np.int64)]
-        for bands in self._promising_bands(codes):
-            probes, edits, ends = self._align(codes, bands)
-            rows = np.searchsorted(starts, ends - self._lengths[probes] // 2, "right") - 1
-            found.append(np.unique(np.column_stack([rows, probes, edits]), axis=0))
-        return self._summarize(len(texts), *np.concatenate(found).T)
+        found = [np.empty((4, 0), np.int64)]
+        for regions in self._promising_regions(codes):
+            for items, probes, edits, ends in self._verify(codes, regions):
+                rows = np.searchsorted(starts, ends - self._lengths[items] // 2, "right") - 1
+                keys = (rows * len(self._letters) + probes) * (self._most_edits + 1) + edits
+                _, distinct = np.unique(keys, return_index=True)
+                found.append(np.stack([rows, items, probes, edits])[:, distinct])
+        return self._summarize(len(texts), *np.ascontiguousarray(np.hstack(found)))
 
     def _normalize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Code points with each text's start and length, between gaps that no band can bridge."""
@@ -167,59 +182,124 @@ class _Probes:
         """Different q-grams may share a slot, which can only add to the counts."""
         return (gram_hashes(codes, self._q) >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
-    def _promising_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """Bands with enough hits, by probe and first diagonal, rounded down to merge neighbours."""
+    def _promising_regions(self, codes: np.ndarray) -> Iterator[_Regions]:
+        """The probes that share enough q-grams with a band of the texts, some at a time."""
         slots = self._slots(codes)
         firsts = self._slot_offsets.take(slots)
         counts = self._slot_offsets[1:].take(slots) - firsts
         positions = np.flatnonzero((counts > 0) & (codes[: len(counts)] != _GAP))
         firsts, counts = firsts.take(positions), counts.take(positions)
-        width = self._most_edits + 1
         for part in slices(counts, _WORK_AT_ONCE):
-            part = slice(part.start, part.stop + self._longest + width)
-            hits = self._postings.take(ranges(firsts[part], counts[part]))
-            hits += np.repeat(positions[part], counts[part])
-            hits.sort()
-            # A band holds t hits if the one t - 1 places after its first is still inside it.
-            ahead = hits[self._thresholds.min() - 1 :]
-            first = np.flatnonzero(ahead - hits[: len(ahead)] < width)
-            last = first + self._thresholds[hits[first] >> _DIAGONAL_BITS] - 1
-            enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits[first] < width)
-            bands = np.unique(hits[first[enough]] // width) * width
-            for start in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
-                yield bands[start : start + _ALIGNMENTS_AT_ONCE]
-
-    def _align(self, codes: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Probe, edits and end in the text of the best alignment of each band that has one.
+            part = slice(part.start, part.stop + self._longest + self._most_edits + 1)
+            places = np.repeat(positions[part], counts[part])
+            hits = self._postings.take(ranges(firsts[part], counts[part])) + places
+            order = np.argsort(hits)
+            regions = self._slide(hits.take(order), places.take(order))
+            for some in slices(regions.n_probes + self._longest, _LETTERS_AT_ONCE):
+                yield _Regions(*(values[some] for values in regions))
+
+    def _bands(self, hits: np.ndarray) -> np.ndarray:
+        """Bands with enough hits, by item and first diagonal, rounded down to merge neighbours."""
+        width = self._most_edits + 1
+        # A band holds t hits if the one t - 1 places after its first is still inside it.
+        ahead = hits[self._fewest_hits - 1 :]
+        first = np.flatnonzero(ahead - hits[: len(ahead)] < width)
+        last = first + self._thresholds[hits[first] >> _DIAGONAL_BITS] - 1
+        enough = (last < len(hits)) & (hits.take(last, mode="clip") - hits[first] < width)
+        return np.unique(hits[first[enough]] // width) * width
+
+    def _slide(self, hits: np.ndarray, places: np.ndarray) -> _Regions:
+        """In each band, the probes that hold enough of the sorted hits, which lie at `places`."""
+        bands = self._bands(hits)
+        begins = np.searchsorted(hits, bands)
+        sizes = np.searchsorted(hits, bands + self._reach[-1], "right") - begins
+        inside = ranges(begins, sizes)
+        grams = places[inside] + len(self._letters) - hits[inside] % 2**_DIAGONAL_BITS
+        keys = np.sort((owners_of(sizes) << _DIAGONAL_BITS) + grams)
+        numbers, grams = np.divmod(keys, 2**_DIAGONAL_BITS)
+        items, diagonals = np.divmod(bands[numbers], 2**_DIAGONAL_BITS)
+
+        # The probes from `low` to `high` hold a hit and the t - 1 after it. Both only ever rise.
+        last = np.arange(len(keys)) + self._thresholds[items] - 1
+        slack = self._lengths[items] - self._q - (keys.take(last, mode="clip") - keys)
+        low = np.maximum(grams - slack, self._starts[items])
+        high = np.minimum(grams, self._starts[items] + self._n_probes[items] - 1)
+        held = np.flatnonzero((last < len(keys)) & (low <= high))
+        opens = np.ones(len(held), bool)
+        opens[1:] = (np.diff(numbers[held]) > 0) | (low[held[1:]] > high[held[:-1]] + 1)
+        first, final = held[opens], held[np.roll(opens, -1)]
+        places = low[first] + diagonals[first] - len(self._letters)
+        return _Regions(items[first], low[first], places, high[final] - low[first] + 1)
+
+    def _verify(self, codes: np.ndarray, regions: _Regions) -> Iterator[np.ndarray]:
+        """Item, probe, edits and end in the text of the regions' probes that align.
+
+        One shared phrase is enough to make all the probes around it promising. The bound for
+        shorter grams rules out nearly all of those, at one comparison of letters for the region.
+        """
+        sizes = regions.n_probes + self._lengths[regions.items] - 1
+        positions, places = ranges(regions.starts, sizes), ranges(regions.places, sizes)
+        letters, lowest = self._letters.take(positions), places + self._reach[0]
+        same = np.stack([codes[d:].take(lowest) == letters for d in range(len(self._reach))])
+        short = self._q // 2
+        shared = offsets_of(_runs(same, short).any(axis=0))
+
+        at = ranges(offsets_of(sizes)[:-1], regions.n_probes)
+        items = np.repeat(regions.items, regions.n_probes)
+        n_grams = self._lengths[items] - short + 1
+        enough = shared[at + n_grams] - shared[at] >= n_grams - short * self._budgets[items]
+        at, items = at[enough], items[enough]
+        if not len(at):
+            return
+
+        # A probe that stands in the text letter for letter needs no alignment.
+        whole = _runs(np.pad(same, ((0, 0), (0, self._longest))), self._longest)[:, at]
+        exact = whole.any(axis=0) & (self._lengths[items] == self._longest)
+        ends = places[at] + self._reach[whole.argmax(axis=0)] + self._longest
+        yield np.stack([items, positions[at], np.zeros_like(at), ends])[:, exact]
+        others = np.stack([items, positions[at], places[at]])[:, ~exact]
+        for start in range(0, others.shape[1], _ALIGNMENTS_AT_ONCE):
+            yield self._align(codes, *others[:, start : start + _ALIGNMENTS_AT_ONCE])
+
+    def _align(
+        self, codes: np.ndarray, items: np.ndarray, probes: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Item, probe, edits and end in the text of the best alignment of each band that has one.
 
         `cost[d, b]` is the fewest edits that align the probe's letters so far, from anywhere in
         band `b`, and end on its diagonal `d`. A band is given up when it exceeds the budget.
         """
-        probes, diagonals = np.divmod(bands, 2**_DIAGONAL_BITS)
-        diagonals = diagonals + np.arange(-self._most_edits, 2 * self._most_edits + 1)[:, None]
+        diagonals = places + self._reach[:, None]
         cost = np.zeros(diagonals.shape, np.int16)
-        aligned = [np.empty((3, 0), np.int64)]
+        aligned = [np.empty((4, 0), np.int64)]
         for done in range(1, self._longest + 1):
             skipping_letter = cost[1:] + 1
-            cost += codes[done - 1 :].take(diagonals) != self._letters[probes, done - 1]
+            cost += codes[done - 1 :].take(diagonals) != self._letters[done - 1 :].take(probes)
             np.minimum(cost[:-1], skipping_letter, out=cost[:-1])
             for skipped in (2**power for power in range(self._most_edits.bit_length())):
                 np.minimum(cost[skipped:], cost[:-skipped] + skipped, out=cost[skipped:])
             edits = cost.min(axis=0)
-            alive, ended = edits <= self._budgets[probes], self._lengths[probes] == done
+            alive, ended = edits <= self._budgets[items], self._lengths[items] == done
             if (good := alive & ended).any():
                 ends = diagonals[0, good] + cost[:, good].argmin(axis=0) + done
-                aligned.append(np.stack([probes[good], edits[good], ends]))
+                aligned.append(np.stack([items[good], probes[good], edits[good], ends]))
             if not (alive := alive & ~ended).any():
                 break
             if not alive.all():
-                probes, diagonals, cost = (x.compress(alive, -1) for x in (probes, diagonals, cost))
-        return tuple(np.hstack(aligned))
+                items, probes, diagonals, cost = (
+                    values.compress(alive, -1) for values in (items, probes, diagonals, cost)
+                )
+        return np.hstack(aligned)
 
     def _summarize(
-        self, n_texts: int, rows: np.ndarray, probes: np.ndarray, edits: np.ndarray
+        self,
+        n_texts: int,
+        rows: np.ndarray,
+        items: np.ndarray,
+        probes: np.ndarray,
+        edits: np.ndarray,
     ) -> pa.Array:
-        matches = pa.table(dict(row=rows, item=self._items[probes], probe=probes, edits=edits))
+        matches = pa.table(dict(row=rows, item=items, probe=probes, edits=edits))
         by_item = matches.group_by(["row", "item"], use_threads=False)
         leaks = by_item.aggregate([("edits", "min"), ("probe", "count_distinct")]).sort_by("row")
         items = leaks["item"].to_numpy()
@@ -229,3 +309,12 @@ class _Probes:
             coverage=leaks["probe_count_distinct"].to_numpy() / self._n_probes[items],
         )
         return lists(values, np.searchsorted(leaks["row"].to_numpy(), np.arange(n_texts + 1)))
+
+
+def _runs(same: np.ndarray, length: int) -> np.ndarray:
+    """Whether `length` values in a row are true from each column on, in log(length) passes."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        same, covered = same[:, :-step] & same[:, step:], covered + step
+    return same

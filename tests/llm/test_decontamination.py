@@ -28,8 +28,7 @@ def fewest_edits(probe, text):
 def leaks_of(text, items, matching):
     for item_id, item in enumerate(map(normalized, items)):
         last = max(len(item) - matching.probe_length, 0)
-        starts = {*range(0, last, matching.probe_step), last}
-        probes = [item[start : start + matching.probe_length] for start in starts]
+        probes = [item[start : start + matching.probe_length] for start in range(last + 1)]
         edits = [fewest_edits(probe, normalized(text)) for probe in probes]
         within = [n for n in edits if n <= matching.edit_budget(len(probes[0]))]
         if within and len(item) >= matching.min_length:
@@ -39,7 +38,7 @@ def leaks_of(text, items, matching):
 @pytest.mark.parametrize("seed", range(4))
 def test_filter_and_bands_agree_with_the_full_edit_distance(monkeypatch, seed):
     monkeypatch.setattr(decontamination, "_WORK_AT_ONCE", 200)
-    chance, matching = random.Random(seed), Matching(24, 10, 8, error_rate=0.2, q=3 + seed % 2)
+    chance, matching = random.Random(seed), Matching(24, 8, error_rate=0.2, q=3 + seed % 2)
 
     def letters(most):
         return "".join(chance.choices("abcdé ", k=chance.randint(0, most)))
@@ -59,6 +58,22 @@ def test_filter_and_bands_agree_with_the_full_edit_distance(monkeypatch, seed):
     assert 10 < sum(map(bool, found)) < 70
 
 
+@pytest.mark.parametrize(
+    ("length", "typos", "edits"),
+    [(97, 0, [0]), (80, 0, [0]), (72, 0, [8]), (71, 0, []), (80, 8, [8]), (80, 9, [])],
+)
+def test_a_quote_is_judged_alike_from_every_offset(length, typos, edits):
+    # Random letters, with digits as typos and as surroundings, made up for the test.
+    item = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=300))
+    quotes = [item[start : start + length] for start in range(len(item) - length + 1)]
+    for place in range(7, 8 * typos, 8):
+        quotes = [f"{quote[:place]}0{quote[place + 1 :]}" for quote in quotes]
+    texts = [f"{'1' * (n % 13)}{quote}{'2' * (n % 5)}" for n, quote in enumerate(quotes)]
+    probes = decontamination._Probes(pa.table({"item_id": [0], "text": [item]}), Matching())
+    found = probes.search(pa.array(texts)).to_pylist()
+    assert [[leak["edits"] for leak in leaks] for leaks in found] == [edits] * len(texts)
+
+
 @pytest.mark.parametrize("block_characters", [400, 10**6])
 def test_disguised_and_partial_leaks(spark, block_characters):
     prose = Prose(3)
