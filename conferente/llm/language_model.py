@@ -3,6 +3,8 @@
 A softmax over the whole vocabulary would cost a hundred times the rest of so small a network. So
 tokens are binned into classes of equal frequency (Mikolov et al., 2011). The network predicts the
 next token's class, and the token's share of that class, after the token before it, is counted.
+Every pair of ids is counted. Those of two frequent tokens are looked up in a dense table, the most
+common of the rest in a list of bounded size, and all others by a join.
 
 Training sees every token once. In each of a few phases, every task continues from the current
 weights on its own part of the texts, and Spark averages the results.
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conferente.llm.adam import Adam
-from conferente.llm.arrays import binaries, bytes_of, owners_of, ranges, sums
+from conferente.llm.arrays import binaries, bytes_of, lists, owners_of, ranges, sums
 from conferente.llm.attention import Architecture, Network, initial_weights
 from conferente.llm.batches import broadcast, pieces, piecewise_udf, struct_array
 from conferente.llm.subwords import Encoder
@@ -28,9 +30,13 @@ from conferente.llm.tables import parts_for, tasks_for, write_down
 from conferente.llm.word_counts import LOOKED_UP, FrequentWords, WordCounts
 from conferente.llm.words import Texts
 
+# No more pairs with a rare token than this are held in memory.
+COMMON_PAIRS = 500_000
 _BYTES_AT_ONCE = 8 * 2**20
+_PAIRS_AT_ONCE = 2**21
 _BYTES_IN_CACHE = 2**17
 _WINDOWS_AT_ONCE = 100
+_COUNTS = "id long, count long"
 # About what one task trains on in a phase. With fewer, it takes too few steps to get anywhere.
 _FEWEST_TOKENS, _MOST_TOKENS = 2**19, 2**26
 # Added to each token's count, so that one that training never saw is still possible.
@@ -81,7 +87,7 @@ def score_documents(
     examples = encoded.where(~encoded.held_out).select("ids")
     model = train(examples, end_id, encoder.id_type(end_id), architecture, training)
     n_subwords = (F.length("ids") / model.id_type.itemsize).cast("long").alias("n_subwords")
-    scores = encoded.select("row", "doc_id", "held_out", model.score(encoded.ids), n_subwords)
+    scores = model.scores(encoded.select("row", "doc_id", "held_out", "ids", n_subwords))
     return scores.join(counts.scores(encoded), "row").select(
         "doc_id",
         "held_out",
@@ -98,6 +104,8 @@ class LanguageModel:
     """The network's weights, and each token's embedding, class and share of that class.
 
     A sequence is the bytes of its ids and ends with the greatest id, which also stands before it.
+    A pair is one number: the frequency rank of its first token times `stride`, plus that of its
+    second. The places past the last rank stand for the classes.
     """
 
     def __init__(self, counts: np.ndarray, id_type: np.dtype, shape: Architecture, seed: int = 0):
@@ -105,7 +113,7 @@ class LanguageModel:
         shares = (counts + _PSEUDO_COUNT) / (counts + _PSEUDO_COUNT).sum()
         by_frequency = np.argsort(-counts, kind="stable")
         ranks = np.argsort(by_frequency)
-        self._embeddings = np.minimum(ranks, shape.embeddings - 1).astype(np.int32)
+        self._ranks, self.stride = ranks.astype(np.int32), len(counts) + shape.classes
         self._classes_by_rank = _equal_bins(shares[by_frequency], shape.classes)
         self._classes = self._classes_by_rank[ranks].astype(np.int32)
         class_shares = np.bincount(self._classes, shares)
@@ -113,39 +121,77 @@ class LanguageModel:
         self.learn_pairs(*np.empty((2, 0), np.int64))
         self.weights = initial_weights(shape, class_shares, seed)
 
+    def __getstate__(self) -> dict:
+        """Tasks get the model without the frame of pairs that are joined."""
+        return self.__dict__ | {"_joined_pairs": None}
+
+    def vocabulary(self) -> pa.Table:
+        """Each token's `rank`, its `class` and its overall `share` of that class."""
+        return pa.table({"rank": self._ranks, "class": self._classes, "share": self._shares})
+
     def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How often each token with an embedding of its own follows each, the pair as one `id`."""
-        size = self.architecture.embeddings
-        counts = np.zeros((size, size), np.int64)
+        """How often each token follows each, the pair as one `id`, in partial counts."""
+        size, none = self.architecture.embeddings, np.empty(0, np.int64)
+        dense, rare, waiting = np.zeros((size, size), np.int64), [none], 0
         for piece in pieces(batches, "ids", _BYTES_IN_CACHE):
-            tokens, offsets = self._tokens(piece["ids"])
-            pairs = self._inputs(tokens, offsets) * size + self._embeddings.take(tokens)
-            np.add.at(counts.ravel(), pairs, 1)
-        counts[:, -1] = 0
-        yield _sparse(counts.ravel())
-
-    def learn_pairs(self, pairs: np.ndarray, counts: np.ndarray) -> None:
-        """Take in the totals of `count_pairs`."""
-        self._pairs, self._pair_counts = pairs.astype(np.int32), counts.astype(np.float32)
+            before, after = self._ranked_pairs(*self._tokens(piece["ids"]))
+            np.add.at(dense.ravel(), self._cells(before, after), 1)
+            rare.append(self._rare_pairs(before, after)[1])
+            if (waiting := waiting + len(rare[-1])) >= _PAIRS_AT_ONCE:
+                pairs, counts = np.unique(np.concatenate(rare), return_counts=True)
+                yield pa.record_batch({"id": pairs, "count": counts})
+                rare, waiting = [none], 0
+        pairs, counts = np.unique(np.concatenate(rare), return_counts=True)
+        before, after = np.nonzero(dense[:-1, :-1])
+        pairs = np.append(pairs, before * self.stride + after)
+        yield pa.record_batch({"id": pairs, "count": np.append(counts, dense[before, after])})
+
+    def learn_pairs(
+        self, pairs: np.ndarray, counts: np.ndarray, joined: DataFrame | None = None
+    ) -> None:
+        """Take in the totals of `count_pairs`.
+
+        Pairs may be added up by their second token's class instead. `joined` then has the `id` of
+        each, and the `gain` in log10 probability that it has over never having been seen.
+        """
+        order = np.argsort(pairs)
+        self._pairs, self._pair_counts = pairs[order], counts[order].astype(np.float32)
+        self._joined_pairs = joined
 
     @cached_property
     def _pair_tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """After each token, the counts of tokens and of classes. Tasks unfold these themselves."""
+        """After each token, the counts of frequent tokens and of classes. Tasks unfold these."""
         shape = self.architecture
+        first, second = np.divmod(self._pairs, self.stride)
+        dense = np.maximum(first, second) < min(shape.embeddings - 1, len(self._ranks))
         tokens = np.zeros((shape.embeddings, shape.embeddings), np.float32)
-        classes = np.zeros((shape.embeddings, shape.classes))
-        first, second = np.divmod(self._pairs, shape.embeddings)
-        tokens[first, second] = self._pair_counts
-        np.add.at(classes, (first, self._classes_by_rank[second]), self._pair_counts)
+        tokens[first[dense], second[dense]] = self._pair_counts[dense]
+        class_of = np.append(self._classes_by_rank, np.arange(shape.classes))
+        cells = first * shape.classes + class_of[second]
+        classes = np.bincount(cells, self._pair_counts, len(self._ranks) * shape.classes)
         return tokens, classes.astype(np.float32)
 
-    def score(self, sequence: Column) -> Column:
-        """`log_probabilities` as a column `score`."""
+    def scores(self, sequences: DataFrame) -> DataFrame:
+        """A frame with a unique `row`, its `ids` replaced by their log10 probability, `score`."""
         score = piecewise_udf(self.log_probabilities, "double", _BYTES_IN_CACHE)
-        return score(sequence).alias("score")
+        scored = sequences.withColumn("score", score("ids")).drop("ids")
+        if self._joined_pairs is None:
+            return scored
+        missing = piecewise_udf(self._missing_pairs, "array<long>", _BYTES_IN_CACHE)
+        gains = (
+            sequences.select("row", F.explode(missing("ids")).alias("id"))
+            .join(self._joined_pairs, "id")
+            .groupBy("row")
+            .agg(F.sum("gain").alias("gain"))
+        )
+        scored = scored.join(gains, "row", "left")
+        return scored.withColumn("score", F.col("score") + F.zeroifnull("gain")).drop("gain")
 
     def log_probabilities(self, sequences: pa.Array) -> pa.Array:
-        """Each sequence's log10 probability, by overlapping windows that score each token once."""
+        """Each sequence's log10 probability, by overlapping windows that score each token once.
+
+        The gains of the pairs that are joined are left for `scores` to add.
+        """
         network = Network(self.architecture, self.weights)
         tokens, offsets = self._tokens(sequences)
         windows = self._windows(tokens, offsets, self.architecture.overlap, _WINDOWS_AT_ONCE)
@@ -172,16 +218,47 @@ class LanguageModel:
         data, offsets = bytes_of(sequences)
         return data.view(self.id_type), offsets // self.id_type.itemsize
 
+    def _ranked_pairs(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rank of the token before each, and its own."""
+        after = self._ranks.take(tokens)
+        before = np.roll(after, 1)
+        before[offsets[offsets < len(tokens)]] = self._ranks[-1]
+        return before, after
+
     def _inputs(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The embedding of the token before each."""
-        before = np.roll(tokens, 1)
-        before[offsets[offsets < len(tokens)]] = len(self._embeddings) - 1
-        return self._embeddings.take(before)
+        return np.minimum(self._ranked_pairs(tokens, offsets)[0], self.architecture.embeddings - 1)
+
+    def _cells(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Places in the dense table. A rare token falls on its last row or column, left empty."""
+        size = self.architecture.embeddings
+        return np.minimum(before, size - 1) * size + np.minimum(after, size - 1)
+
+    def _rare_pairs(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pairs with a rare token stand, and those pairs."""
+        places = np.flatnonzero(np.maximum(before, after) >= self.architecture.embeddings - 1)
+        return places, before[places].astype(np.int64) * self.stride + after[places]
+
+    def _held_counts(self, pairs: np.ndarray) -> np.ndarray:
+        """The count of each pair, or zero if it isn't held in memory."""
+        if not len(self._pairs):
+            return np.zeros(len(pairs), np.float32)
+        places = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return self._pair_counts[places] * (self._pairs[places] == pairs)
+
+    def _missing_pairs(self, sequences: pa.Array) -> pa.Array:
+        """The pairs of each sequence that only the join can tell about."""
+        tokens, offsets = self._tokens(sequences)
+        places, pairs = self._rare_pairs(*self._ranked_pairs(tokens, offsets))
+        missing = self._held_counts(pairs) == 0
+        return lists(pairs[missing], np.searchsorted(places[missing], offsets))
 
     def _share_of_class(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         shape, (pairs, class_pairs) = self.architecture, self._pair_tables
-        before = self._inputs(tokens, offsets)
-        seen = pairs.take(before * shape.embeddings + self._embeddings.take(tokens))
+        before, after = self._ranked_pairs(tokens, offsets)
+        seen = pairs.take(self._cells(before, after))
+        places, rare = self._rare_pairs(before, after)
+        seen[places] = self._held_counts(rare)
         seen_in_class = class_pairs.take(before * shape.classes + self._classes.take(tokens))
         return (seen + _PRIOR_PAIRS * self._shares.take(tokens)) / (seen_in_class + _PRIOR_PAIRS)
 
@@ -220,16 +297,12 @@ def train(
     id_type: np.dtype,
     architecture: Architecture = Architecture(),
     training: Training = Training(),
+    common_pairs: int = COMMON_PAIRS,
 ) -> LanguageModel:
     """A model of the sequences in the column `ids`. Only counts and weights are ever collected."""
-
-    def totals(counter: Callable) -> list[np.ndarray]:
-        summed = examples.mapInArrow(counter, "id long, count long").groupBy("id").sum("count")
-        return [column.to_numpy() for column in summed.toArrow().columns]
-
-    counts = np.bincount(*totals(partial(_count_ids, end_id + 1, id_type)), end_id + 1)
+    partial_counts = examples.mapInArrow(partial(_count_ids, end_id + 1, id_type), _COUNTS)
+    counts = np.bincount(*_collected(_totals(partial_counts)), end_id + 1)
     model = LanguageModel(counts, id_type, architecture, training.seed)
-    model.learn_pairs(*totals(model.count_pairs))
     tokens = int(counts.sum()) // training.phases
     tasks = min(tasks_for(examples, tokens, _MOST_TOKENS), parts_for(tokens, _FEWEST_TOKENS))
     for phase in range(training.phases):
@@ -243,9 +316,41 @@ def train(
             .toArrow()
         )
         model.weights[averaged["place"].to_numpy()] = averaged["weight"]
+    _fit_pairs(model, examples, common_pairs)
     return model
 
 
+def _fit_pairs(model: LanguageModel, examples: DataFrame, common_pairs: int) -> None:
+    """Count all pairs; give the model those that it can hold, and a frame of the others."""
+    second = F.col("id") % model.stride
+    first = F.expr(f"id div {model.stride}")
+    is_rare = F.greatest(first, second) >= model.architecture.embeddings - 1
+    pairs, measured = write_down(
+        _totals(examples.mapInArrow(model.count_pairs, _COUNTS)),
+        rare=F.sum(F.when(is_rare, F.col("count"))),
+        distinct_rare=F.count_if(is_rare),
+    )
+    if measured["distinct_rare"] <= common_pairs:
+        model.learn_pairs(*_collected(pairs))
+        return
+    is_held = ~is_rare | (F.col("count") / measured["rare"] * common_pairs >= 1)
+    vocabulary = examples.sparkSession.createDataFrame(model.vocabulary())
+    others = pairs.where(~is_held).join(F.broadcast(vocabulary), second == F.col("rank"))
+    class_place = (first + 1) * model.stride - model.architecture.classes + F.col("class")
+    by_class = _totals(others.select(class_place.alias("id"), "count"))
+    gain = F.log10(1 + F.col("count") / (_PRIOR_PAIRS * F.col("share"))).alias("gain")
+    held = _collected(pairs.where(is_held).unionByName(by_class))
+    model.learn_pairs(*held, joined=others.select("id", gain))
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("id").agg(F.sum("count").alias("count"))
+
+
+def _collected(frame: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in frame.toArrow().columns]
+
+
 def _encode(texts: pa.Array, encoder: Encoder, frequent: FrequentWords) -> pa.Array:
     lower_cased = Texts(pc.ascii_lower(texts))
     ids = binaries(*encoder.encode(lower_cased, end_id=encoder.vocabulary_size))

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,39 @@ def test_training_learns_what_only_attention_can_see(spark):
     assert perplexity < 2.5
 
 
+def test_a_rare_token_is_likelier_after_the_one_that_it_followed():
+    """All four ids share the last embedding and a class, so only their pairs tell them apart."""
+    model = LanguageModel(np.array([5.0] * 4 + [50.0] * 6), ID_TYPE, TINY)
+    seen = pa.record_batch({"ids": sequences_of([[0, 1, 9], [2, 3, 9]] * 5)})
+    model.learn_pairs(*(column.to_numpy() for column in next(model.count_pairs([seen])).columns))
+    scores = model.log_probabilities(sequences_of([[0, 1], [2, 3], [0, 3], [2, 1]])).to_numpy()
+    assert min(scores[:2]) > max(scores[2:]) + 1
+
+
+@pytest.mark.parametrize("common_pairs", [0, 150, 10**6])
+def test_every_pair_counts_whether_it_is_held_or_joined(spark, common_pairs):
+    chance, end = np.random.default_rng(3), 19
+    texts = [[*(chance.zipf(1.3, size=n % 30) % end).tolist(), end] for n in range(80)]
+    ids = sequences_of(texts)
+    rows = literal_frame(spark, list(enumerate(ids.to_pylist())), "row long, ids binary")
+    examples = rows.where("row < 60").select("ids")
+    model = train(examples, end, ID_TYPE, TINY, Training(phases=1), common_pairs)
+
+    without_pairs = LanguageModel(np.bincount(np.concatenate(texts[:60])), ID_TYPE, TINY)
+    without_pairs.weights = model.weights
+    _, classes, shares = model.vocabulary().to_pydict().values()
+    pairs = Counter(pair for text in texts[:60] for pair in pairwise([end, *text]))
+    by_class = Counter((a, classes[b]) for a, b in pairs.elements())
+
+    def gain(a, b):
+        return math.log10((pairs[a, b] / shares[b] + 2) / (by_class[a, classes[b]] + 2))
+
+    gains = [sum(gain(*pair) for pair in pairwise([end, *text])) for text in texts]
+    expected = without_pairs.log_probabilities(ids).to_numpy() + gains
+    found = [score for _, score in sorted(tuples(model.scores(rows)))]
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_held_out_prose_scores_better_than_noise(spark, tokenizer_file):
     prose = Prose(5)
     rows = [(i, prose.text(200)) for i in range(300)]
