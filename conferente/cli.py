@@ -83,7 +83,7 @@ def watch(store: TableStore, args: argparse.Namespace) -> None:
         files = files_in_folder(stream_table(store.spark, args.packed_in, FILES), args.inbox)
         running = ingest.start_file_load(files, store, args.every, args.namespace)
     else:
-        inbox = FolderInbox(store.spark, args.inbox)
+        inbox = FolderInbox(store.spark, args.inbox, args.listed_in)
         running = ingest.start_folder_load(inbox, store, args.every, args.namespace)
     running.awaitTermination()
 
@@ -172,7 +172,7 @@ def _hours(text: str) -> timedelta:
 def _inbox(spark: SparkSession, args: argparse.Namespace) -> Inbox:
     if args.packed_in:
         return TableInbox.read(spark, args.packed_in, args.inbox)
-    return FolderInbox(spark, args.inbox)
+    return FolderInbox(spark, args.inbox, args.listed_in)
 
 
 def _target(spark: SparkSession, args: argparse.Namespace) -> ExportTarget:
@@ -203,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     loaders = [run, load, watch]
     option(loaders, "--inbox", "the folder of XML files", required=True)
     option(loaders, "--packed-in", "data folder whose table of files holds the inbox folder")
+    option(loaders, "--listed-in", "Parquet table of paths to read instead of listing the folder")
     option([*loaders, report], "--namespace", "of the invoice XML", default=OFFICIAL_NAMESPACE)
     option([run, export], "--target", "a JDBC URL or a folder", required=True)
     option([adopt, merge, stream], "--data", "the folder of input tables", required=True)

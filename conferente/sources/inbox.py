@@ -34,15 +34,25 @@ class FolderInbox:
     Spark's `binaryFile` source would skip empty files and names starting with `_` or `.`, which
     must show up in the ledger, and would open every file that was ever loaded again on each run.
     Here tasks open just the files that they are asked for.
+
+    Only one task can list a folder. For a large one, give as `listing` a Parquet table to which
+    whoever delivers a file adds its `caminho`, from the folder's own name on, such as `raw/a.xml`.
+    That table is scanned in parallel, anew for every load, and the folder is never listed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, listing: str | None = None):
         self.spark = spark
         self._folder = Location(spark, str(folder)).uri
+        self._listing = listing
 
     def names(self) -> DataFrame:
-        listing = partial(documents.list_files, self._folder)
-        names = self.spark.range(1, numPartitions=1).mapInArrow(listing, "arquivo string")
+        if self._listing is None:
+            listing = partial(documents.list_files, self._folder)
+            names = self.spark.range(1, numPartitions=1).mapInArrow(listing, "arquivo string")
+        else:
+            paths = self.spark.read.parquet(str(self._listing))
+            own_name = self._folder.rstrip("/").rpartition("/")[2]
+            names = _in_folder(paths, own_name).distinct()
         # Written down, the listing stays the same while files keep landing, and its size is known.
         return materialize(names.where(names.arquivo.endswith(INVOICE_SUFFIX)))
 
@@ -76,10 +86,14 @@ class TableInbox:
 
 def files_in_folder(table: DataFrame, folder: str = INBOX_FOLDER) -> DataFrame:
     """`arquivo` and `conteudo` of the invoice files that a table has directly in a folder."""
+    return _in_folder(table, folder, "conteudo")
+
+
+def _in_folder(table: DataFrame, folder: str, *columns: str) -> DataFrame:
     path, prefix = F.col("caminho"), f"{folder}/"
     name = F.substr(path, F.lit(len(prefix) + 1))
     inside = path.startswith(prefix) & path.endswith(INVOICE_SUFFIX) & ~name.contains("/")
-    return table.where(inside).select(name.alias("arquivo"), "conteudo")
+    return table.where(inside).select(name.alias("arquivo"), *columns)
 
 
 def spread(files: DataFrame) -> DataFrame:

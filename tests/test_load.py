@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from conferente.audits.loads import changed_loaded_files
+from conferente.cli import main
 from conferente.functions.identifiers import item_id
 from conferente.plans import load
+from conferente.runtime.frames import literal_frame
 from conferente.schemas import FILES, HEADERS, ITEMS, KEY, LEDGER, QUARANTINE, WAREHOUSE_TABLES
 from conferente.sources.inbox import FolderInbox
 from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE
@@ -90,6 +92,27 @@ def test_a_file_that_breaks_a_constraint_loses_its_key_and_is_quarantined(spark,
     assert sizes(store) == [("1", "b.xml", 2)] and store.read(QUARANTINE).isEmpty()
 
 
+@pytest.mark.parametrize("command", ["load", "watch"])
+def test_a_table_of_paths_stands_in_for_listing(spark, store, tmp_path, monkeypatch, command):
+    monkeypatch.delattr("conferente.sources.documents.list_files")
+    listing = str(tmp_path / "paths")
+
+    def deliver(files, *other_paths):
+        paths = [*(f"inbox/{name}" for name in files), *other_paths]
+        rows = literal_frame(spark, [(path,) for path in paths], "caminho string")
+        rows.write.parquet(listing, mode="append")
+        source = ["--inbox", write_folder(tmp_path / "inbox", files), "--listed-in", listing]
+        assert main([command, store.root, *source, "--namespace", EXAMPLE_NAMESPACE], spark) == 0
+        return sorted(store.read(LEDGER).select("arquivo", "status").collect())
+
+    files = {"_a.xml": document("1"), "e.xml": b""}
+    ledger = [("_a.xml", "sucesso"), ("e.xml", "erro")]
+    outside = ["inbox/old/b.xml", "inbox/b.txt", "samples/b.xml", None]
+    assert deliver(files, "inbox/_a.xml", *outside) == ledger
+    assert deliver({"f.xml": document("2")}) == [*ledger, ("f.xml", "sucesso")]
+    assert sizes(store) == [("1", "_a.xml", 1), ("2", "f.xml", 1)]
+
+
 def test_a_taken_item_id_fails_only_its_own_file(spark, store, load_files, tmp_path):
     taken = spark.sql(f"SELECT '1' AS {KEY}, 2 AS num_item").select(item_id()).first()[0]
     earlier = write_tables(tmp_path / "earlier", items=[item("old", id=taken)])
