@@ -42,7 +42,7 @@ PLAIN_RULES = [
 
 def scanned(doc_id, text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -66,10 +66,20 @@ def test_boundaries_and_odd_rows_without_python(spark, like_a_cluster, tmp_path)
     rows = [*enumerate(TEXTS), (0, TEXTS[0]), (0, TEXTS[1]), (None, TEXTS[0])]
     result = queries.secret_scan(spark, data_folder(tmp_path, rows))
     assert bag(result) == Counter(scanned(*row) for row in rows)
-    assert scanned(0, TEXTS[0])[-1] == "assign:12:44,hex:12:44,access:50:66"
+    assert scanned(0, TEXTS[0])[-1] == "assign:3:44,hex:12:44,access:50:66"
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = ["é password = 'abcdefgh'", "é password = 'abcdefg'", OTHER_KINDS["url_login"]]
+    found = secrets.find_secrets(documents(spark, enumerate(texts)))
+    assert dict(tuples(found)) == {
+        0: [{"kind": "assign", "start": 2, "end": 22}],
+        1: [],
+        2: [{"kind": "url_login", "start": 10, "end": 14}],
+    }
+
+
 def test_each_further_rule_through_a_stored_index(spark):
     docs = documents(spark, enumerate(f"see {text} here" for text in OTHER_KINDS.values()))
     found = secrets.find_secrets(docs, index=materialize(secrets.trigram_index(docs)))
