@@ -19,6 +19,7 @@ from conferente.functions.taxes import (
 from conferente.models import catalog
 from conferente.models.silver import count_flagged, enrich_items, join_production, read_invoices
 from conferente.operators.ordering import with_position
+from conferente.runtime.frames import union_all
 from conferente.runtime.scratch import materialize_measured
 from conferente.schemas import HEADERS, ITEMS, KEY
 from conferente.sources.store import TableStore
@@ -138,7 +139,16 @@ def monthly_totals(invoices: DataFrame, *group_by: str) -> DataFrame:
 
 def invoice_operations(taxed_items: DataFrame) -> DataFrame:
     """Partial sums per invoice and operation code, the input of `operation_profile`."""
-    return taxed_items.groupBy(KEY, "cfop").agg(
+    return _operation_sums(taxed_items, KEY).withColumn("invoices", F.lit(1))
+
+
+def listed_operations(taxed_items: DataFrame, codes: DataFrame) -> DataFrame:
+    """That input without a shuffle by invoice, where `codes` has each invoice's `cfop`s once."""
+    return union_all([_operation_sums(taxed_items), codes.withColumn("invoices", F.lit(1))])
+
+
+def _operation_sums(taxed_items: DataFrame, *group_by: str) -> DataFrame:
+    return taxed_items.groupBy(*group_by, "cfop").agg(
         F.count("*").alias("items"),
         F.sum(to_cents("valor_produto")).alias("goods_cents"),
         F.count("valor_produto").alias("priced_items"),
@@ -156,7 +166,7 @@ def operation_profile(operations: DataFrame) -> DataFrame:
     per_code = operations.groupBy("cfop").agg(
         operation_category(F.col("cfop")).alias("cfop_categoria"),
         operation_description(F.col("cfop")).alias("cfop_descricao"),
-        F.count("*").alias("qtd_notas"),
+        F.sum("invoices").alias("qtd_notas"),
         F.sum("items").alias("qtd_itens"),
         goods.alias("valor_total"),
         round2(F.try_divide(goods, F.sum("priced_items"))).alias("valor_medio_item"),

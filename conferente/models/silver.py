@@ -1,8 +1,9 @@
 """Silver layer: items with recomputed taxes, and one summary per invoice."""
 
+from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conferente.functions.classification import (
@@ -12,7 +13,7 @@ from conferente.functions.classification import (
     operation_category,
     operation_description,
 )
-from conferente.functions.money import percent, round1, sum_money
+from conferente.functions.money import from_cents, percent, round1, to_cents
 from conferente.functions.taxes import TAXES, with_taxes
 from conferente.models.catalog import SILVER_INVOICES, SILVER_ITEMS
 from conferente.schemas import HEADERS, ITEM_FIELDS, ITEMS, KEY
@@ -36,6 +37,9 @@ _INVOICE_TOTALS = {
     "cofins_calculado": "cofins_valor_calculado",
 }
 
+# What `enrich_and_total` adds to one item of each invoice: its totals and its operation codes.
+_TOTALS, _OPERATIONS = CARRIED = ("_totals", "_operations")
+
 
 def with_labels(items: DataFrame) -> DataFrame:
     """Add the operation's category and description and the category of the goods."""
@@ -45,7 +49,45 @@ def with_labels(items: DataFrame) -> DataFrame:
 def enrich_items(items: DataFrame, headers: DataFrame) -> DataFrame:
     """Every item with its taxes checked, its labels, and its header's fields if it has a header."""
     # Joining first keeps the computed columns out of the shuffle.
-    joined = items.join(headers.select(KEY, *_HEADER_COLUMNS, "ambiente"), KEY, "left")
+    return _enriched(items.join(_header_fields(headers), KEY, "left"))
+
+
+def enrich_and_total(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """`enrich_items` with the `CARRIED` columns, which the join's own shuffle is enough for.
+
+    All items of an invoice are handled by one task.
+    """
+    invoice = Window.partitionBy(KEY)
+    is_first = F.row_number().over(invoice.orderBy(KEY)) == 1
+    fields = _header_fields(headers).withColumn("first_header", is_first)
+    joined = items.withColumn("first_item", is_first).join(fields, KEY, "left")
+    taxed = _enriched(joined, "first_item", "first_header")
+    totals = F.struct(*_measures(lambda aggregate: aggregate.over(invoice)))
+    # Inside a struct, a missing code is collected too.
+    codes = F.collect_set(F.when(~taxed.flag_nota_homologacao, F.struct("cfop"))).over(invoice)
+    carried = {
+        _TOTALS: F.when(taxed.first_item, totals),
+        _OPERATIONS: F.when(taxed.first_item & taxed.first_header, codes),
+    }
+    return taxed.withColumns(carried).drop("first_item", "first_header")
+
+
+def carried_summaries(totalled: DataFrame) -> DataFrame:
+    """`summarise_invoices` from the rows of `enrich_and_total`, without a shuffle."""
+    firsts = totalled.where(F.col(_TOTALS).isNotNull())
+    return _summaries(firsts.select(KEY, *_HEADER_COLUMNS, "ambiente", f"{_TOTALS}.*"))
+
+
+def carried_operations(totalled: DataFrame) -> DataFrame:
+    """From the rows of `enrich_and_total`, each `cfop` once per production invoice that has it."""
+    return totalled.select(F.inline(_OPERATIONS))
+
+
+def _header_fields(headers: DataFrame) -> DataFrame:
+    return headers.select(KEY, *_HEADER_COLUMNS, "ambiente")
+
+
+def _enriched(joined: DataFrame, *keep: str) -> DataFrame:
     return with_labels(with_taxes(joined)).select(
         KEY,
         *(name for name in ITEM_FIELDS if not name.startswith(TAXES)),
@@ -55,6 +97,7 @@ def enrich_items(items: DataFrame, headers: DataFrame) -> DataFrame:
         "ambiente",
         *(f"flag_{name}_inconsistente" for name in (*TAXES, "item")),
         is_test_invoice().alias("flag_nota_homologacao"),
+        *keep,
     )
 
 
@@ -65,8 +108,12 @@ def summarise_invoices(taxed_items: DataFrame, headers: DataFrame) -> DataFrame:
     reuses their partitioning, and the size of an invoice doesn't matter.
     """
     sums = taxed_items.groupBy(KEY).agg(*_invoice_measures())
+    return _summaries(sums.join(_header_fields(headers), KEY, "left"))
+
+
+def _summaries(sums: DataFrame) -> DataFrame:
     share = round1(percent(F.col("qtd_itens_inconsistentes"), F.col("qtd_itens")))
-    return sums.join(headers.select(KEY, *_HEADER_COLUMNS, "ambiente"), KEY, "left").select(
+    return sums.select(
         KEY,
         *_HEADER_COLUMNS,
         "qtd_itens",
@@ -126,12 +173,22 @@ def _labels() -> dict[str, Column]:
 
 @cache
 def _invoice_measures() -> tuple[Column, ...]:
+    return _measures(lambda aggregate: aggregate)
+
+
+def _measures(per_invoice: Callable[[Column], Column]) -> tuple[Column, ...]:
+    def total(amount: str) -> Column:
+        return from_cents(per_invoice(F.sum(to_cents(amount))))
+
+    def any_flagged(name: str) -> Column:
+        return per_invoice(F.bool_or(f"flag_{name}_inconsistente"))
+
     return (
-        F.count("*").alias("qtd_itens"),
-        *(sum_money(amount).alias(total) for total, amount in _INVOICE_TOTALS.items()),
-        *(F.bool_or(f"flag_{t}_inconsistente").alias(f"tem_{t}_inconsistente") for t in TAXES),
-        F.bool_or("flag_item_inconsistente").alias("nota_tem_inconsistencia"),
-        count_flagged("flag_item_inconsistente").alias("qtd_itens_inconsistentes"),
+        per_invoice(F.count("*")).alias("qtd_itens"),
+        *(total(amount).alias(name) for name, amount in _INVOICE_TOTALS.items()),
+        *(any_flagged(tax).alias(f"tem_{tax}_inconsistente") for tax in TAXES),
+        any_flagged("item").alias("nota_tem_inconsistencia"),
+        per_invoice(count_flagged("flag_item_inconsistente")).alias("qtd_itens_inconsistentes"),
     )
 
 

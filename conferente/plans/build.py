@@ -10,13 +10,17 @@ from conferente.functions.money import sum_money
 from conferente.functions.taxes import with_taxes
 from conferente.models import catalog, gold, silver
 from conferente.models.catalog import MODELS, Model
+from conferente.operators.joins import ROWS_PER_TASK
 from conferente.runtime.concurrency import in_parallel
 from conferente.runtime.frames import literal_frame, union_all
 from conferente.runtime.scratch import scratch_scope
-from conferente.schemas import HEADERS, ITEMS
+from conferente.schemas import HEADERS, ITEMS, KEY
 from conferente.sources.store import Snapshot, TableStore
 from conferente.sources.warehouse import BUILT_UP_TO, CHANGE_LOG, changed_invoices, copy_warehouse
 
+# The size of invoices is estimated from one item in this many. It chooses a plan, never a row.
+_PROBE_STEP = 1000
+
 
 def build_models(
     warehouse: TableStore, keep_test_invoices: bool = False, incremental: bool = False
@@ -51,9 +55,15 @@ def _write_models(
     def write(model: Model, rows: DataFrame, only: DataFrame | None = None) -> DataFrame:
         return model.write(draft, rows, built_at, only)
 
-    taxed = write(catalog.SILVER_ITEMS, silver.enrich_items(items, headers), keys)
-    summaries = silver.summarise_invoices(taxed if keys is None else with_taxes(items), headers)
-    operations = gold.invoice_operations(taxed.where(~taxed.flag_nota_homologacao))
+    in_production = ~F.col("flag_nota_homologacao")
+    if keys is None and not _has_huge_invoice(items):
+        taxed = _write_totalled_items(draft, items, headers, built_at)
+        summaries, codes = silver.carried_summaries(taxed), silver.carried_operations(taxed)
+        operations = gold.listed_operations(taxed.where(in_production), codes)
+    else:
+        taxed = write(catalog.SILVER_ITEMS, silver.enrich_items(items, headers), keys)
+        summaries = silver.summarise_invoices(taxed if keys is None else with_taxes(items), headers)
+        operations = gold.invoice_operations(taxed.where(in_production))
 
     def write_invoice_models() -> None:
         invoices = write(catalog.SILVER_INVOICES, summaries, keys)
@@ -72,6 +82,22 @@ def _write_models(
     )
 
 
+def _write_totalled_items(
+    draft: Snapshot, items: DataFrame, headers: DataFrame, built_at: datetime
+) -> DataFrame:
+    """Write silver items with their invoices' totals, so no later model shuffles by invoice."""
+    rows = catalog.SILVER_ITEMS.stamped(silver.enrich_and_total(items, headers), built_at)
+    folder = draft.replace(catalog.SILVER_ITEMS.table, rows, hidden=silver.CARRIED)
+    return draft.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _has_huge_invoice(items: DataFrame) -> bool:
+    """Whether an invoice is too much for one task, and so has to be added up in parts."""
+    probed = items.where(F.xxhash64("id", "num_item") % _PROBE_STEP == 0)
+    sizes = probed.groupBy(KEY).agg((F.count("*") * _PROBE_STEP).alias("size"))
+    return not sizes.where(sizes.size > ROWS_PER_TASK).isEmpty()
+
+
 def built_models(store: TableStore) -> dict[str, DataFrame]:
     """The models of the store's last build, by name."""
     stored = store.snapshot()
