@@ -32,6 +32,7 @@ from conferente.sources.invoice_xml import (
     EXAMPLE_NAMESPACE,
     OFFICIAL_NAMESPACE,
     REFUSED,
+    SMALL_BATCHES,
     Constraints,
     is_accepted,
     parse_files,
@@ -133,7 +134,9 @@ def attempt_files(
 ) -> tuple[DataFrame, int, int]:
     """Parse each file once and reserve its item ids; also count those accepted and rejected."""
     parsed = parse_files(files, namespace, constraints=constraints)
-    attempts, accepted, rejected = _counted(parsed.withColumn(LOADED_AT, F.current_timestamp()))
+    stamped = parsed.withColumn(LOADED_AT, F.current_timestamp())
+    with SMALL_BATCHES.applied_to(files.sparkSession):
+        attempts, accepted, rejected = _counted(stamped)
     if accepted:
         clashing = reserve_item_ids(draft, attempts.where(is_accepted()), "arquivo")
         if clashing is not None:

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results don't depend on any of them."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +43,29 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class SharedSettings:
+    """`changed_settings` for blocks that overlap, as in threads: the last to end restores them."""
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings = settings
+        self._lock = Lock()
+        self._blocks: Counter[SparkSession] = Counter()
+        self._changes: dict[SparkSession, ExitStack] = {}
+
+    @contextmanager
+    def applied_to(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if not self._blocks[spark]:
+                self._changes[spark] = ExitStack()
+                self._changes[spark].enter_context(changed_settings(spark, self._settings))
+            self._blocks[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._blocks[spark] -= 1
+                if not self._blocks[spark]:
+                    del self._blocks[spark]
+                    self._changes.pop(spark).close()

@@ -72,6 +72,8 @@ _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([\w.-]+
 
 _BYTES_PER_BATCH = 32 * 2**20
 _NAMES_PER_BATCH = 100_000
+# As Python objects, fields take several times the bytes of their XML, so few are kept in that form.
+_BYTES_AS_OBJECTS = 2**19
 
 
 def _texts(blocks: dict[str, dict[str, str]], *others: str) -> pa.StructType:
@@ -106,7 +108,14 @@ class InvoiceReader:
 
     def read_batch(self, contents: pa.Array) -> pa.Array:
         """One `DOCUMENT` for each file content."""
-        return pa.array([self.read(content) for content in contents.to_pylist()], DOCUMENT)
+        parts, documents, size = [], [], 0
+        for content in (value.as_py() for value in contents):
+            documents.append(self.read(content))
+            size += len(content or b"")
+            if size >= _BYTES_AS_OBJECTS:
+                parts.append(pa.array(documents, DOCUMENT))
+                documents, size = [], 0
+        return pa.concat_arrays([*parts, pa.array(documents, DOCUMENT)])
 
     def read(self, content: bytes | None) -> dict:
         """The parts of a `DOCUMENT` that one file has. It never raises for a file's content."""

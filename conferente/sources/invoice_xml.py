@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from conferente.runtime.session import SharedSettings
 from conferente.schemas import ERROR, HEADER_FIELDS, ITEM_FIELDS, KEY, SUCCESS, TOTAL_FIELDS
 from conferente.sources.documents import DOCUMENT, InvoiceReader
 from conferente.sources.invoices import repeats_item_number
@@ -20,6 +21,9 @@ Constraints = Mapping[str, Callable[[Column], Column]]
 # The reason of a sound file whose rows the warehouse can't take.
 REFUSED = "refused"
 
+# For jobs that compute `parse_files`: each Python worker holds a few batches of files at once.
+SMALL_BATCHES = SharedSettings({"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+
 # What counts as a number. Spark's cast alone would also take '2.5d', 'NaN' and hexadecimal.
 _NUMBER_PATTERNS = {
     "int": r"\A[+-]?[0-9]+\z",

@@ -1,5 +1,6 @@
 import os
 from contextlib import ExitStack
+from functools import wraps
 from pathlib import Path
 from unittest.mock import patch
 
@@ -7,10 +8,12 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from conferente.runtime.session import build_session, changed_settings
+from conferente.sources.documents import InvoiceReader
 from conferente.sources.store import TableStore
 from tests.support.awkward import awkward_tables
+from tests.support.documents import document
 from tests.support.plans import LIKE_A_CLUSTER, assert_scalable
-from tests.support.tables import write_tables
+from tests.support.tables import packed_file, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +52,23 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def bulky_inbox(spark, tmp_path, monkeypatch):
+    """A data folder with 8 MB of files per core, and their number; parsing 4 MB at once fails."""
+    read_batch, count = InvoiceReader.read_batch, 32 * spark.sparkContext.defaultParallelism
+
+    @wraps(read_batch)
+    def with_little_memory(reader, contents):
+        if contents.nbytes > 4 * 2**20:
+            raise MemoryError(f"a batch of {contents.nbytes} bytes")
+        return read_batch(reader, contents)
+
+    monkeypatch.setattr(InvoiceReader, "read_batch", with_little_memory)
+    # The invoices are made up for the test, and padded with spaces.
+    files = [packed_file(f"raw/{n}.xml", document(str(n)) + b" " * 2**18) for n in range(count)]
+    return write_tables(tmp_path / "bulky", files=files), count
+
+
 @pytest.fixture(scope="session", autouse=True)
 def every_written_plan_is_scalable():
     """Jobs run most of their work while writing tables, so each such plan is inspected too."""

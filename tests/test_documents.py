@@ -1,5 +1,6 @@
 """Properties of the per-file reader, on documents and bytes made up by Hypothesis."""
 
+import tracemalloc
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -69,3 +70,17 @@ def test_an_entity_bomb_is_refused():
     entities = "".join(f'<!ENTITY e{n} "' + f"&e{n - 1};" * 10 + '">' for n in range(1, 10))
     bomb = f'<!DOCTYPE a [<!ENTITY e0 "made up">{entities}]><a>&e9;</a>'
     assert "amplification" in READER.read(bomb.encode())["fault"]
+
+
+def test_a_large_batch_is_never_held_as_python_objects():
+    contents = pa.array([None, *(document(str(n)) for n in range(10_000))])
+    tracemalloc.start()
+    try:
+        found = READER.read_batch(contents)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < contents.nbytes
+    assert found[0]["fault"].as_py() == "the file is gone"
+    assert found[1:].field("fields").field("id").to_pylist() == [f"NFe{n}" for n in range(10_000)]
+    assert len(READER.read_batch(contents[:0])) == 0

@@ -214,3 +214,9 @@ def test_creating_the_warehouse_again_changes_nothing(store):
 def test_without_a_ledger_every_file_is_pending(spark, tmp_path):
     write_rows(tmp_path / f"{FILES.name}.parquet", FILES, [packed_file("raw/a.xml", b"")])
     assert load.pending_files(spark, str(tmp_path)).collect() == [("a.xml", None)]
+
+
+def test_a_bulky_inbox_enters_the_ledger_in_little_memory(spark, bulky_inbox):
+    folder, files = bulky_inbox
+    ledger = load.inbox_load_ledger(spark, folder)
+    assert ledger.groupBy("status", "attempted").count().collect() == [("sucesso", True, files)]
