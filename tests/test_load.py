@@ -220,3 +220,10 @@ def test_a_bulky_inbox_enters_the_ledger_in_little_memory(spark, bulky_inbox):
     folder, files = bulky_inbox
     ledger = load.inbox_load_ledger(spark, folder)
     assert ledger.groupBy("status", "attempted").count().collect() == [("sucesso", True, files)]
+
+
+def test_bulky_files_are_refused_and_retried_in_little_memory(spark, bulky_inbox):
+    folder, files = bulky_inbox
+    runs = load.inbox_load_storage_errors(spark, folder, {"free": lambda i: i.valor_produto == 0})
+    outcomes = runs.groupBy("run", "status", "cause").count().collect()
+    assert sorted(outcomes) == [(1, "erro", "storage", files), (2, "sucesso", None, files)]
