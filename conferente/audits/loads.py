@@ -23,7 +23,12 @@ from conferente.schemas import (
     WAREHOUSE_TABLES,
 )
 from conferente.sources.inbox import Inbox, TableInbox
-from conferente.sources.invoice_xml import EXAMPLE_NAMESPACE, is_accepted, parse_files
+from conferente.sources.invoice_xml import (
+    EXAMPLE_NAMESPACE,
+    SMALL_BATCHES,
+    is_accepted,
+    parse_files,
+)
 from conferente.sources.invoices import explode_items
 from conferente.sources.tables import read_table, read_tables
 
@@ -73,12 +78,13 @@ def changed_loaded_files(
         .when(F.col("stored_file") != F.col("arquivo"), "other_file")
         .when(header != F.col("stored_header"), "changed")
     )
-    files = materialize(
-        parse_files(inbox.files(skipped), namespace)
-        .withColumn(KEY, F.when(is_accepted(), F.col(KEY)))
-        .join(stored_headers, KEY, "left")
-        .select("arquivo", KEY, "itens", "totais", verdict.alias("verdict"))
-    )
+    with SMALL_BATCHES.applied_to(inbox.spark):
+        files = materialize(
+            parse_files(inbox.files(skipped), namespace)
+            .withColumn(KEY, F.when(is_accepted(), F.col(KEY)))
+            .join(stored_headers, KEY, "left")
+            .select("arquivo", KEY, "itens", "totais", verdict.alias("verdict"))
+        )
     # At most one file per key is still undecided: the one that the stored header names.
     changed = _differing_files(files.where(files.verdict.isNull()), items, totals)
     return files.join(changed.withColumn("inside", F.lit("changed")), "arquivo", "left").select(

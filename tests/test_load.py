@@ -17,7 +17,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.documents import document, line, write_folder
 from tests.support.outages import FailingStore, Outage
 from tests.support.sequential import Warehouse, parse_inbox, pick
-from tests.support.tables import item, packed_file, write_rows, write_tables
+from tests.support.tables import at, item, packed_file, write_rows, write_tables
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -227,3 +227,14 @@ def test_bulky_files_are_refused_and_retried_in_little_memory(spark, bulky_inbox
     runs = load.inbox_load_storage_errors(spark, folder, {"free": lambda i: i.valor_produto == 0})
     outcomes = runs.groupBy("run", "status", "cause").count().collect()
     assert sorted(outcomes) == [(1, "erro", "storage", files), (2, "sucesso", None, files)]
+
+
+def test_bulky_loaded_files_are_audited_in_little_memory(spark, bulky_inbox):
+    folder, files = bulky_inbox
+    loaded = {"status": "sucesso", "processado_em": at()}
+    ledger = [{"arquivo": f"{n}.xml", **loaded} for n in range(files)]
+    write_rows(f"{folder}/{LEDGER.name}.parquet", LEDGER, ledger)
+    before = spark.conf.getAll
+    verdicts = changed_loaded_files(spark, folder).collect()
+    assert sorted(verdicts) == sorted((f"{n}.xml", str(n), "not_stored") for n in range(files))
+    assert spark.conf.getAll == before
