@@ -74,6 +74,8 @@ _BYTES_PER_BATCH = 32 * 2**20
 _NAMES_PER_BATCH = 100_000
 # As Python objects, fields take several times the bytes of their XML, so few are kept in that form.
 _BYTES_AS_OBJECTS = 2**19
+# Allocators keep the freed buffers of batches this large, so a worker would grow with each one.
+_LARGE_BATCH_BYTES = 4 * 2**20
 
 
 def _texts(blocks: dict[str, dict[str, str]], *others: str) -> pa.StructType:
@@ -108,6 +110,9 @@ class InvoiceReader:
 
     def read_batch(self, contents: pa.Array) -> pa.Array:
         """One `DOCUMENT` for each file content."""
+        if contents.nbytes > _LARGE_BATCH_BYTES:
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
         parts, documents, size = [], [], 0
         for content in (value.as_py() for value in contents):
             documents.append(self.read(content))

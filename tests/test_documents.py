@@ -1,6 +1,7 @@
 """Properties of the per-file reader, on documents and bytes made up by Hypothesis."""
 
 import tracemalloc
+from unittest.mock import patch
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -84,3 +85,12 @@ def test_a_large_batch_is_never_held_as_python_objects():
     assert found[0]["fault"].as_py() == "the file is gone"
     assert found[1:].field("fields").field("id").to_pylist() == [f"NFe{n}" for n in range(10_000)]
     assert len(READER.read_batch(contents[:0])) == 0
+
+
+@pytest.mark.parametrize("pool", ["default_memory_pool", "system_memory_pool"])
+@pytest.mark.parametrize(("padding", "releases"), [(0, 0), (8 * 2**20, 1)])
+def test_freed_memory_is_handed_back_before_a_large_batch(pool, padding, releases):
+    with patch.object(pa, pool) as allocator:
+        found = READER.read_batch(pa.array([document("1") + b" " * padding]))
+    assert allocator.return_value.release_unused.call_count == releases
+    assert found.field("fields").field("id").to_pylist() == ["NFe1"]
